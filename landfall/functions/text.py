@@ -9,9 +9,10 @@ def tidy(text: Column | str) -> Column:
     return F.trim(F.upper(text))
 
 
-def without_leading_zeros(text: Column | str) -> Column:
+def without_leading_zeros(text: Column) -> Column:
     """Turn "00042" into "42" and "000" into "0"."""
-    return F.regexp_replace(text, r"(?s)\A0+(?=.)", "")
+    rest = F.ltrim(text, F.lit("0"))
+    return F.when(rest != "", rest).otherwise(F.substring(text, 1, 1))
 
 
 def starts_with_any(text: Column, prefixes: tuple[str, ...]) -> Column:

@@ -63,7 +63,7 @@ def frequent_routes(raw: DataFrame, min_share: float) -> DataFrame:
     routes = raw.selectExpr("i94cit AS country_code", "airline", "i94port AS port_code")
     routes = routes.where(all_present(*routes.columns))
     counts = routes.groupBy(*routes.columns).agg(F.count("*").alias("reports_estimate"))
-    counts = counts.withColumn("total_reports", F.lit(routes.count()).cast("bigint"))
+    counts = counts.withColumn("total_reports", counts.agg(F.sum("reports_estimate")).scalar())
     return counts.where(F.try_divide("reports_estimate", "total_reports") >= min_share)
 
 

@@ -40,7 +40,7 @@ def forecast_arrivals(daily: DataFrame, cut_off: date) -> DataFrame:
     `daily` holds `port_code`, `arrival_date` and `arrivals`. Beside each `forecast` stand the
     `actual` count and the `baseline`, which is the mean of the last seven days.
     """
-    days = scratch.checkpoint(_port_days(daily, cut_off))
+    days = scratch.checkpoint(_port_days(scratch.checkpoint(daily), cut_off))
     # One number per day of history, however many ports and arrivals there are.
     network = dict(days.where("day <= 0").groupBy("day").agg(F.sum("usual")).collect())
     levels = scratch.checkpoint(_levels(days, network))

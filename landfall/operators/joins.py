@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall import scratch
 
 # Measured as stored, that is compressed; in memory it is several times as much.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -36,23 +36,37 @@ def lookup(
     return rows.join(broadcast_if_small(table), on, how)
 
 
+def present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that match a row of `keys` in all of its columns. Nulls equal nulls.
+
+    If the join has to shuffle, no later grouping can reuse its partitioning. That leaves adaptive
+    execution free to split a hot key over many tasks.
+    """
+    return _filter_by_keys(rows, broadcast_if_small(keys), "<=>", "left_semi")
+
+
 def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Prepare a large table for a join with a batch of rows.
 
     If the batch is small, its keys are broadcast and the table keeps only their rows, which
     spares the table a shuffle. Otherwise the table is returned as it is.
     """
-    keys = rows.select(*key)
-    if is_small(stored) or not is_small(keys):
+    if is_small(stored) or not is_small(rows):
         return stored
-    return _filter_by_keys(stored, F.broadcast(keys.distinct()), key, "left_semi")
+    return present_in(stored, rows.select(*key).distinct())
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is not in `stored`. Nulls equal nulls."""
-    return _filter_by_keys(rows, narrowed_to(stored, rows, key), key, "left_anti")
+def absent_from(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], nulls_equal: bool = False
+) -> DataFrame:
+    """Keep the rows whose key is not in `stored`.
+
+    Without `nulls_equal`, rows that were just grouped by the key need no second shuffle.
+    """
+    keys = narrowed_to(stored.select(*key), rows, key)
+    return _filter_by_keys(rows, keys, "<=>" if nulls_equal else "=", "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = other.selectExpr(*(f"`{name}` AS `other_{name}`" for name in key))
-    return rows.join(keys, F.expr(" AND ".join(f"`{n}` <=> `other_{n}`" for n in key)), how)
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, equals: str, how: str) -> DataFrame:
+    same_key = " AND ".join(f"`{name}` {equals} `other_{name}`" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"other_{name}" for name in keys.columns)), F.expr(same_key), how)

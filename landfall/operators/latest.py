@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup
+from landfall.operators.joins import present_in
 from landfall.operators.keys import all_present
 
 
@@ -17,15 +17,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """
     rows = rows.where(all_present(*key, time))
     latest = rows.groupBy(*key).agg(F.max(time).alias(time))
-    return lookup(rows, latest, [*key, time], "left_semi").select(*rows.columns).distinct()
-
-
-def precedence(rows: DataFrame, key: Sequence[str], priority: Column) -> Column:
-    """Order a key's rows totally: by `priority`, then by the other columns, nulls lowest."""
-    return F.struct(priority.alias("_priority"), *(c for c in rows.columns if c not in key))
+    return present_in(rows, latest).distinct()
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], priority: Column) -> DataFrame:
-    """Keep one row per key, that of greatest `precedence`. A retried task picks the same row."""
-    best = rows.groupBy(*key).agg(F.max(precedence(rows, key, priority)).alias("best"))
+    """Keep one row per key: the greatest by `priority`, then by the other columns, nulls lowest.
+
+    The order is total, so a repeated task picks the same row.
+    """
+    rank = F.struct(priority.alias("_priority"), *(c for c in rows.columns if c not in key))
+    best = rows.groupBy(*key).agg(F.max(rank).alias("best"))
     return best.select(*(name if name in key else f"best.{name}" for name in rows.columns))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import present_in
 from landfall.plans.arrivals import convert_reports
 from landfall.sources.layouts import RAW_ARRIVALS
 from landfall.sources.readers import Sources, read_source
@@ -20,8 +21,10 @@ DATE_PROBLEMS = {
 def find_conflicts(raw: DataFrame) -> DataFrame:
     """The ids with more than one version of their raw values, and the columns that differ."""
     compared = sorted(set(raw.columns) - {"cicid", "file_month"})
+    # Few ids are reported twice, and counting the id column alone finds them.
+    repeated = raw.groupBy("cicid").count().where("cicid IS NOT NULL AND count > 1")
     versions = (
-        raw.where("cicid IS NOT NULL")
+        present_in(raw, repeated.select("cicid"))
         .groupBy("cicid", *compared)
         .agg(
             F.count("*").alias("reports"),

@@ -3,46 +3,39 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from landfall import scratch
-from landfall.operators.joins import absent_from, narrowed_to
-from landfall.operators.latest import greatest_per_key, precedence
+from landfall.operators.joins import absent_from
+from landfall.operators.latest import greatest_per_key
 from landfall.sinks.tables import ParquetTable
 
 
 def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-    """Append the rows whose key, by default the whole row, is not stored yet.
+    """Append the rows that are not stored yet. Stored rows never change.
 
-    `rows` must hold each key once. Stored rows never change.
+    Rows are told apart by a `key` without nulls, or else by all their values, and must not repeat.
     """
-    key = key or list(table.layout.columns)
     if table.exists():
-        rows = absent_from(rows, table.read_overlapping(rows, key), key)
+        compared = key or list(table.layout.columns)
+        stored = table.read_overlapping(rows, compared)
+        rows = absent_from(rows, stored, compared, nulls_equal=key is None)
     table.append(rows)
 
 
 def upsert(table: ParquetTable, rows: DataFrame, key: Sequence[str], priority: Column) -> None:
-    """Merge rows into a partitioned table so that each key keeps its row of greatest precedence.
+    """Merge rows into a partitioned table so that each key keeps its `greatest_per_key`.
 
-    Keys must not be null. Since precedence is a total order, the outcome does not depend on how
-    rows are spread over merges. Only partitions that lose a row are rewritten; the others are
-    appended to or left alone.
+    Keys must not be null. Since that order is total, the outcome does not depend on how rows are
+    spread over merges. A join on the key alone finds the partitions that may gain or lose a row,
+    and only those are rewritten.
     """
     table.recover()
-    incoming = greatest_per_key(rows.select(*table.layout.columns), key, priority)
+    rows = rows.select(*table.layout.columns)
     if not table.exists():
-        table.append(incoming)
+        table.append(greatest_per_key(rows, key, priority))
         return
 
-    rank = precedence(incoming, key, priority)
-    stored = narrowed_to(table.read_overlapping(rows, key), rows, key)
-    contest = incoming.join(stored.select(*key, rank.alias("replaced")), list(key), "left")
-    with scratch.staged(contest.where(F.isnull("replaced") | (rank > F.col("replaced")))) as won:
-        vacated = table.partitions_of(won.where("replaced IS NOT NULL").select("replaced.*"))
-        winners, in_vacated = won.drop("replaced"), table.in_partitions(vacated)
-        if vacated:
-            replaced = won.where("replaced IS NOT NULL").select(*key)
-            survivors = table.read().where(in_vacated).join(replaced, list(key), "left_anti")
-            table.rewrite(survivors.unionByName(winners.where(in_vacated)), vacated)
-        table.append(winners.where(~in_vacated))
+    keys = rows.select(*key).distinct()
+    contested = table.read_overlapping(rows, key).join(keys, list(key), "left_semi")
+    touched = table.partitions_of(rows.unionByName(contested))
+    candidates = table.read().where(table.in_partitions(touched)).unionByName(rows)
+    table.rewrite(greatest_per_key(candidates, key, priority), touched)
