@@ -78,7 +78,9 @@ def _list_jobs() -> None:
 
 
 def _own_parameters(job: Callable) -> dict[str, inspect.Parameter]:
-    return dict(list(inspect.signature(job).parameters.items())[2:])
+    """Those after the session and the sources. Keyword-only ones take Python objects."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {item.name: item for item in parameters if item.kind is not item.KEYWORD_ONLY}
 
 
 def _config(arguments: argparse.Namespace) -> Config:

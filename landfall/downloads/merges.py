@@ -1,5 +1,6 @@
 """Merging downloaded records into stored tables. Per key the last line of the last download wins.
 
+Stored rows remember their line, so downloads can be merged in any order and any number of times.
 Downloads are incomplete, so a merge never deletes a key that they lack.
 """
 
@@ -7,43 +8,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.downloads.records import PROVENANCE, vetted_records
+from landfall.frames import schema_text, union_all
+from landfall.operators.joins import broadcast_if_small
 from landfall.operators.keys import all_present
-from landfall.operators.latest import greatest_per_key
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import AIRPORT_CODES, CITY_READINGS, SourceLayout
+from landfall.sources.layouts import AIRPORT_CODES, CITY_READINGS
 from landfall.sources.readers import Sources, read_source
 
+# A row's `line` is its place in the downloads, or null if it was stored before them.
+_LINE = "struct<fetched_on date, file_name string, line_no bigint>"
+_LINE_OF_RECORD = f"struct({', '.join(PROVENANCE)}) AS line"
+
 # Downloads bring recent readings, so a merge leaves the files of earlier decades alone.
 READING_HISTORY = TableLayout(
     "city_reading_history",
-    {**CITY_READINGS.columns, "origin": "string", "decade": "int"},
+    {**CITY_READINGS.columns, "origin": "string", "line": _LINE, "decade": "int"},
     partition_by=("decade",),
 )
-
-AIRPORT_LIST = TableLayout("airport_list", {**AIRPORT_CODES.columns, "change": "string"})
-
-
-def newest_records(records: DataFrame, layout: SourceLayout) -> DataFrame:
-    """Keep each key's winning record, in the columns of its source."""
-    return greatest_per_key(records, layout.key, F.struct(*PROVENANCE)).select(*layout.columns)
-
-
-def _with_decade(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("decade", F.expr("int(year(dt) DIV 10 * 10)"))
+_DECADE = "int(year(dt) DIV 10 * 10) AS decade"
+
+_DETAILS = {name: kind for name, kind in AIRPORT_CODES.columns.items() if name != "ident"}
+
+# `first_listed` keeps the details that a download has replaced.
+AIRPORT_LIST = TableLayout(
+    "airport_list",
+    {
+        **AIRPORT_CODES.columns,
+        "change": "string",
+        "line": _LINE,
+        "first_listed": f"struct<{schema_text(_DETAILS)}>",
+    },
+)
 
 
 def merge_readings(history: ParquetTable, records: DataFrame) -> None:
     """Let each winning record replace all stored readings of its city and date."""
     history.recover()
     key = list(CITY_READINGS.key)
-    touched = history.partitions_of(_with_decade(records))
+    records = records.selectExpr(*CITY_READINGS.columns, _LINE_OF_RECORD, _DECADE)
+    touched = history.partitions_of(records)
     stored = history.read().where(history.in_partitions(touched))
-    winners = _with_decade(newest_records(records, CITY_READINGS))
+    keys = broadcast_if_small(records.select(*key).distinct())
 
-    original_keys = stored.where("origin <> 'inserted'").selectExpr(*key, "'replaced' AS origin")
-    merged = winners.join(original_keys.distinct(), key, "left").fillna({"origin": "inserted"})
-    history.rewrite(stored.join(winners, key, "left_anti").unionByName(merged), touched)
+    contenders = union_all([stored.join(keys, key, "left_semi"), records])
+    winners = contenders.groupBy(*key, "decade").agg(
+        F.expr("max(struct(line, average_temperature, average_temperature_uncertainty)) AS winner"),
+        F.expr("if(bool_or(origin <> 'inserted'), 'replaced', 'inserted') AS origin"),
+    )
+    winners = winners.select(*key, "decade", "winner.*", "origin")
+    history.rewrite(stored.join(keys, key, "left_anti").unionByName(winners), touched)
 
 
 def merge_temperature_downloads(
@@ -57,27 +71,31 @@ def merge_temperature_downloads(
     job = "merge_temperature_downloads"
     warehouse = Warehouse(spark, output_dir)
     readings = read_source(spark, sources, CITY_READINGS).where(all_present(*CITY_READINGS.key))
-    first_history = _with_decade(readings.distinct()).withColumn("origin", F.lit("kept"))
+    first_history = readings.distinct().selectExpr("*", "'kept' origin", "NULL line", _DECADE)
     history = warehouse.seeded_table(READING_HISTORY, first_history)
     with vetted_records(warehouse, job, sources, "city_temperatures") as records:
         merge_readings(history, records)
-    return history.read().drop("decade")
+    return history.read().drop("line", "decade")
 
 
 def merge_airports(airports: ParquetTable, records: DataFrame) -> None:
     """Let each winning record replace its airport's whole row, and note what that changes."""
     airports.recover()
-    details = F.struct(*(name for name in AIRPORT_CODES.columns if name != "ident"))
-    stored = airports.read().select("ident", details.alias("old"), "change")
-    winners = newest_records(records, AIRPORT_CODES).select("ident", details.alias("new"))
-    merged = stored.join(winners, "ident", "full").selectExpr(
-        "ident",
-        "coalesce(new, old) AS final",
-        """CASE WHEN old IS NULL OR change = 'inserted' THEN 'inserted'
-                WHEN new <> old THEN 'updated'
-                ELSE change END AS change""",
+    details = F.struct(*_DETAILS)
+    records = records.selectExpr(*AIRPORT_CODES.columns, _LINE_OF_RECORD)
+    first_listed = F.when(F.isnull("line"), details).otherwise(F.col("first_listed"))
+    merged = (
+        union_all([airports.read(), records])
+        .groupBy("ident")
+        .agg(
+            F.max(F.struct("line", details.alias("details"))).alias("winner"),
+            F.max(first_listed).alias("first_listed"),
+        )
     )
-    airports.rewrite(merged.select("ident", "final.*", "change"))
+    change = """CASE WHEN first_listed IS NULL THEN 'inserted'
+                     WHEN first_listed <> winner.details THEN 'updated'
+                     ELSE 'unchanged' END AS change"""
+    airports.rewrite(merged.selectExpr("*", "winner.details.*", "winner.line", change))
 
 
 def merge_airport_downloads(
@@ -90,8 +108,8 @@ def merge_airport_downloads(
     """
     warehouse = Warehouse(spark, output_dir)
     first_list = read_source(spark, sources, AIRPORT_CODES).distinct()
-    first_list = first_list.withColumn("change", F.lit("unchanged"))
+    first_list = first_list.selectExpr("*", "'unchanged' change", "NULL line", "NULL first_listed")
     airports = warehouse.seeded_table(AIRPORT_LIST, first_list)
     with vetted_records(warehouse, "merge_airport_downloads", sources, "airports") as records:
         merge_airports(airports, records)
-    return airports.read()
+    return airports.read().drop("line", "first_listed")

@@ -50,6 +50,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a uniquely named folder under `parent` that is removed when the application ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    storage, location = _resolve(spark, folder)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder under `parent`, and remove it when the block succeeds.

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import tidy
+from landfall.operators.id_sets import id_block, id_mask, member_count
 from landfall.operators.joins import lookup
 from landfall.operators.keys import all_present
-from landfall.plans.arrivals import read_reports
+from landfall.plans.arrivals import ARRIVAL_ID, read_reports
 from landfall.plans.ports import read_ports
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
@@ -31,7 +32,7 @@ MONTHLY_SUMMARY = TableLayout(
 def summarise_months(reports: DataFrame) -> DataFrame:
     """Count arrivals by month, port, citizenship, visa type and mode; null is a value like any."""
     return reports.groupBy(*_SUMMARY_GROUP).agg(
-        F.count_distinct("immigration_id").alias("arrivals"),
+        F.count_distinct(ARRIVAL_ID).alias("arrivals"),
         F.min("arrival_date").alias("first_arrival"),
         F.max("arrival_date").alias("last_arrival"),
     )
@@ -54,14 +55,18 @@ def roll_up_geography(reports: DataFrame, ports: DataFrame) -> DataFrame:
     month = ["year", "month"]
     states = ports.select("port_code", tidy("state_code").alias("state"))
     located = lookup(reports.where(all_present(*month)), states, "port_code", "left")
-    by_port = [*month, "state", "port_code"]
+    total = [*month, "block"]
+    by_port = [*total, "state", "port_code"]
     level = """CASE WHEN grouping(state) = 1 THEN 'total'
                     WHEN grouping(port_code) = 1 THEN 'state'
                     ELSE 'port' END AS level"""
-    counts = located.groupingSets([by_port, [*month, "state"], month], *by_port).agg(
-        F.expr(level), F.count_distinct("immigration_id").alias("arrivals")
+    blocks = (
+        located.withColumn("block", id_block(ARRIVAL_ID))
+        .groupingSets([by_port, [*total, "state"], total], *by_port)
+        .agg(F.expr(level), id_mask(ARRIVAL_ID).alias("ids"))
     )
-    return counts.select(*month, "level", "state", "port_code", "arrivals")
+    groups = blocks.groupBy(*month, "level", "state", "port_code")
+    return groups.agg(member_count("ids").alias("arrivals"))
 
 
 def arrivals_geography_rollup(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import NOT_REPORTED, UNKNOWN, VISA_TYPES
+from landfall.operators.id_sets import count_ids
 from landfall.operators.ranking import share_of_group
-from landfall.plans.arrivals import count_arrivals, read_reports
+from landfall.plans.arrivals import ARRIVAL_ID, count_arrivals, read_reports
 from landfall.plans.countries import read_countries
 from landfall.sources.readers import Sources
 
@@ -13,24 +14,16 @@ from landfall.sources.readers import Sources
 AGE = "if(bigint(year) - birth_year BETWEEN 0 AND 119, int(bigint(year) - birth_year), NULL)"
 
 _VISA_COLUMNS = {
-    label.lower().replace(" ", "_"): label
+    label.lower().replace(" ", "_"): f"visa_type = '{label}'"
     for label in (*VISA_TYPES.values(), NOT_REPORTED, UNKNOWN)
 }
 
 
 def visa_mix(reports: DataFrame, countries: DataFrame) -> DataFrame:
-    """Count each citizenship's arrivals in total and under each visa type.
-
-    Flags per id take one shuffle, where six distinct counts would copy each row six times.
-    """
-    visitors = (
-        reports.where("country_of_citizenship IS NOT NULL")
-        .groupBy(F.col("country_of_citizenship").alias("country_code"), "immigration_id")
-        .agg(*(F.expr(f"max(visa_type = '{v}') AS `{name}`") for name, v in _VISA_COLUMNS.items()))
-    )
-    counts = visitors.groupBy("country_code").agg(
-        F.count("*").alias("arrivals"), *(F.count_if(name).alias(name) for name in _VISA_COLUMNS)
-    )
+    """Count each citizenship's arrivals in total and under each visa type."""
+    reports = reports.withColumnRenamed("country_of_citizenship", "country_code")
+    reports = reports.where("country_code IS NOT NULL")
+    counts = count_ids(reports, ARRIVAL_ID, ["country_code"], arrivals="true", **_VISA_COLUMNS)
     return counts.join(countries, "country_code", "left").select(
         "country_code",
         "country",

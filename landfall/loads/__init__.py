@@ -10,6 +10,7 @@ from landfall.loads.landing import ingest_sas_files, scan_monthly_files
 from landfall.loads.new_files import load_new_monthly_files
 from landfall.loads.port_summary import maintain_port_month_summary
 from landfall.loads.reloads import backfill_arrival_days, reload_month_partition
+from landfall.loads.star import refresh_star_schema
 
 __all__ = [
     "backfill_arrival_days",
@@ -17,6 +18,7 @@ __all__ = [
     "ingest_sas_files",
     "load_new_monthly_files",
     "maintain_port_month_summary",
+    "refresh_star_schema",
     "reload_month_partition",
     "scan_monthly_files",
     "upsert_arrival_corrections",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.loads.batches import apply_new_files
-from landfall.plans.arrivals import ARRIVAL_KEY, IMMIGRATIONS, read_reports
+from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, read_reports
 from landfall.sinks.merges import upsert
 from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
@@ -25,7 +25,7 @@ def merge_reports(facts: ParquetTable, reports: DataFrame) -> None:
 
     Rows remember their file, so files can be merged in any order and any number of times.
     """
-    upsert(facts, reports, ARRIVAL_KEY, priority=F.col("file_month"))
+    upsert(facts, reports, [ARRIVAL_ID], priority=F.col("file_month"))
 
 
 def upsert_arrival_corrections(

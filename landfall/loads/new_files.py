@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.loads.batches import FILES_PER_BATCH, file_months, from_files
 from landfall.operators.latest import greatest_per_key
-from landfall.plans.arrivals import ARRIVAL_KEY, IMMIGRATIONS, convert_reports
+from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, convert_reports
 from landfall.sinks.merges import append_missing
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
@@ -43,8 +43,8 @@ def earliest_file_first() -> Column:
 
 def append_first_reports(facts: ParquetTable, reports: DataFrame) -> None:
     """Append one row, from its earliest file, for each id that is not stored yet."""
-    firsts = greatest_per_key(reports, ARRIVAL_KEY, earliest_file_first())
-    append_missing(facts, firsts, ARRIVAL_KEY)
+    firsts = greatest_per_key(reports, [ARRIVAL_ID], earliest_file_first())
+    append_missing(facts, firsts, [ARRIVAL_ID])
 
 
 def load_files(

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import union_all
 from landfall.loads.batches import FILES_PER_BATCH, apply_new_files
-from landfall.operators.joins import narrowed_to
-from landfall.plans.arrivals import ARRIVAL_KEY, read_reports
+from landfall.plans.arrivals import ARRIVAL_ID, read_reports
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
@@ -33,7 +32,7 @@ PORT_MONTH_MOVES = TableLayout(
     "port_month_moves",
     {"immigration_id": "bigint", "origin": _PLACEMENT, "target": _PLACEMENT, "revision": "int"},
     partition_by=("revision",),
-    sort_by="immigration_id",
+    id_column=ARRIVAL_ID,
     rebalance=False,
 )
 
@@ -64,9 +63,9 @@ def apply_reports(summary: ParquetTable, log: ParquetTable, reports: DataFrame)
     """Bring the stored summary up to date with some reports. Ones it has seen move nothing."""
     summary.recover()
     (revision,) = summary.read().selectExpr("coalesce(max(revision), 0) + 1").first()
-    earlier = log.read_overlapping(reports, ARRIVAL_KEY).where(F.col("revision") < revision)
-    moves = find_moves(narrowed_to(earlier, reports, ARRIVAL_KEY), reports)
-    log.overwrite_partitions(moves.withColumn("revision", F.lit(revision)))
+    earlier = log.read_overlapping(reports, [ARRIVAL_ID]).where(F.col("revision") < revision)
+    moves = find_moves(earlier, reports).withColumn("revision", F.lit(revision))
+    log.overwrite_partitions(moves, [f"revision={revision}"])
 
     adjusted = adjust_summary(summary.read(), log.read().where(F.col("revision") == revision))
     summary.rewrite(adjusted.withColumn("revision", F.lit(revision)))

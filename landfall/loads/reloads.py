@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import is_one_of_dates, near_sas_days, sas_date
-from landfall.plans.arrivals import IMMIGRATIONS, arrivals_fact
+from landfall.operators.id_sets import id_block, id_mask, member_count
+from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, arrivals_fact
 from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
@@ -40,8 +41,8 @@ def reload_month_partition(
     If there is no such table yet, it is first loaded as it stood when that month's file came in.
     """
     raw = read_source(spark, sources, RAW_ARRIVALS)
-    delivered_by_then = raw.where(F.col("file_month") <= date(year, month, 1))
-    facts = Warehouse(spark, output_dir).seeded_table(IMMIGRATIONS, arrivals_fact(delivered_by_then))
+    known_by_then = arrivals_fact(raw.where(F.col("file_month") <= date(year, month, 1)))
+    facts = Warehouse(spark, output_dir).seeded_table(IMMIGRATIONS, known_by_then)
     reload_month(facts, raw, year, month)
     return facts.read()
 
@@ -55,14 +56,21 @@ def load_days(facts: ParquetTable, raw: DataFrame, days: Sequence[date]) -> None
 
 def summarise_days(facts: DataFrame) -> DataFrame:
     """Count each arrival day's distinct ids, ports, and ids with a known departure, in one scan."""
-    by_id, by_port = ["arrival_date", "immigration_id"], ["arrival_date", "port_code"]
-    seen = facts.groupingSets([by_id, by_port], *by_id, "port_code").agg(
-        F.count("departure_date").alias("departures")
+    by_block, by_port = ["arrival_date", "block"], ["arrival_date", "port_code"]
+    seen = (
+        facts.withColumn("block", id_block(ARRIVAL_ID))
+        .groupingSets([by_block, by_port], *by_block, "port_code")
+        .agg(
+            id_mask(ARRIVAL_ID).alias("arrived"),
+            id_mask(ARRIVAL_ID, "departure_date IS NOT NULL").alias("departed"),
+        )
     )
-    return seen.groupBy("arrival_date").agg(
-        F.count("immigration_id").alias("arrivals"),
+    masks = {mask: F.when(F.isnotnull("block"), F.col(mask)) for mask in ("arrived", "departed")}
+    days = seen.withColumns(masks).groupBy("arrival_date")
+    return days.agg(
+        member_count("arrived").alias("arrivals"),
         F.count("port_code").alias("ports"),
-        F.expr("count(immigration_id) FILTER (WHERE departures > 0) AS departures_known"),
+        member_count("departed").alias("departures_known"),
     )
 
 

@@ -1,24 +1,20 @@
 """Filling in a visitor's visa type and length of stay from their other details.
 
 All features are coarse categories, so the training visitors reduce to weighted profiles whose
-number hardly grows with the data. Only that reduction and the scoring touch every visitor.
+number has a ceiling. Only that reduction and the scoring touch every visitor.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Predictor
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import scratch
-from landfall.frames import local_frame, union_all
 from landfall.functions.codes import VISA_TYPES
+from landfall.functions.numbers import truncate_to_int
 from landfall.insights.stays import STAY_DAYS
 from landfall.insights.visitors import AGE
+from landfall.models.additive import fit_linear, fit_multinomial
 from landfall.plans.arrivals import convert_reports
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
@@ -32,7 +28,6 @@ VISA_FEATURES = ("citizenship", "mode", "age_band", "month", "weekday", "stay_ba
 STAY_FEATURES = ("citizenship", "mode", "age_band", "visa")
 
 _PROBABILITIES = {label: f"p_{label.lower()}" for label in VISA_TYPES.values()}
-_HASH_BUCKETS = 2**13
 
 VISA_PREDICTIONS = TableLayout(
     "visa_type_predictions",
@@ -62,7 +57,7 @@ def describe_visitors(raw: DataFrame) -> DataFrame:
         .groupBy("immigration_id")
         .agg(
             F.min("country_of_citizenship").alias("citizenship"),
-            F.min("i94mode").alias("mode"),
+            F.min(truncate_to_int(F.col("i94mode"))).alias("mode"),
             F.min("month").alias("month"),
             F.expr(f"min({AGE}) DIV 4 AS age_band"),
             F.expr(f"int(min(i94visa) FILTER (WHERE i94visa IN ({visa_codes}))) AS visa"),
@@ -86,18 +81,17 @@ def classify_visa_types(visitors: DataFrame) -> DataFrame:
         .groupBy(*VISA_FEATURES, F.expr("double(visa - 1) AS label"))
         .agg(F.count("*").alias("weight"))
     )
-    learner = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4
-    )
-    model = _fit(learner, profiles, VISA_FEATURES, [code - 1.0 for code in VISA_TYPES])
-    scored = model.transform(visitors).withColumn("p", vector_to_array(F.col("probability")))
+    scores = fit_multinomial(profiles, VISA_FEATURES, classes=len(VISA_TYPES))
+    names = list(_PROBABILITIES.values())
+    odds = visitors.withColumns({name: F.exp(score.column()) for name, score in zip(names, scores)})
     labels = ", ".join(f"'{label}'" for label in _PROBABILITIES)
-    return scored.selectExpr(
+    likeliest = " ".join(f"WHEN {name} THEN '{label}'" for label, name in _PROBABILITIES.items())
+    return odds.selectExpr(
         "immigration_id",
         "split",
         f"elt(visa, {labels}) AS visa_type",
-        f"elt(int(prediction) + 1, {labels}) AS predicted_type",
-        *(f"p[{index}] AS {name}" for index, name in enumerate(_PROBABILITIES.values())),
+        f"CASE greatest({', '.join(names)}) {likeliest} END AS predicted_type",
+        *(f"{name} / ({' + '.join(names)}) AS {name}" for name in names),
     )
 
 
@@ -139,13 +133,8 @@ def estimate_stay_lengths(visitors: DataFrame) -> DataFrame:
         .groupBy(*STAY_FEATURES)
         .agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("weight"))
     )
-    learner = LinearRegression(
-        solver="l-bfgs", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4
-    )
-    model = _fit(learner, profiles, STAY_FEATURES, [0.0])
-    return model.transform(visitors).selectExpr(
-        "immigration_id", "split", "stay_days", "greatest(expm1(prediction), 0) AS predicted_days"
-    )
+    days = F.greatest(F.expm1(fit_linear(profiles, STAY_FEATURES).column()), F.lit(0.0))
+    return visitors.select("immigration_id", "split", "stay_days", days.alias("predicted_days"))
 
 
 def stay_errors(predictions: DataFrame) -> dict[str, float | None]:
@@ -180,26 +169,3 @@ def _split(visitors: DataFrame, label: str, features: Sequence[str]) -> DataFram
                      WHEN immigration_id % {TEST_EVERY} = 0 THEN 'test'
                      ELSE 'train' END AS split"""
     return scratch.materialize(visitors.selectExpr("immigration_id", split, label, *features))
-
-
-def _fit(
-    learner: Predictor, profiles: DataFrame, features: Sequence[str], prior_labels: list[float]
-) -> PipelineModel:
-    """Fit to the profiles plus one featureless visitor per prior label.
-
-    Those few make the model know every class, and exist at all, however little was labelled.
-    Hashing needs no vocabulary, so missing and unseen values are no obstacle.
-    """
-    priors = local_frame(
-        profiles.sparkSession,
-        {"label": "double", "weight": "bigint"},
-        [(label, 1) for label in prior_labels],
-    )
-    hasher = FeatureHasher(
-        inputCols=list(features),
-        categoricalCols=list(features),
-        outputCol="features",
-        numFeatures=_HASH_BUCKETS,
-    )
-    training = scratch.checkpoint(union_all([profiles, priors]).hint("rebalance"))
-    return Pipeline(stages=[hasher, learner]).fit(training)

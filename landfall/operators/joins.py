@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from landfall import scratch
 
-# Measured as stored, that is compressed; in memory it is several times as much.
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+# The limit applies to the size as stored, that is compressed; in memory it is several times that.
+BROADCAST_LIMIT_SETTING = "spark.landfall.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
 def is_small(frame: DataFrame) -> bool:
     """Tell from the size of a frame's files, without running it, that it is safe to broadcast."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= BROADCAST_LIMIT_BYTES
+    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= int(limit)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if its size allows.
 
-    An aggregate of a large table may or may not be small, so it is stored and measured. If it is
-    too large the join shuffles, and adaptive execution splits the partitions of hot keys.
+    If it is too large the join shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    if is_small(frame):
-        return F.broadcast(frame)
-    frame = scratch.materialize(frame)
+    frame = _measurable(frame)
     return F.broadcast(frame) if is_small(frame) else frame
 
 
@@ -45,17 +44,6 @@ def present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, broadcast_if_small(keys), "<=>", "left_semi")
 
 
-def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Prepare a large table for a join with a batch of rows.
-
-    If the batch is small, its keys are broadcast and the table keeps only their rows, which
-    spares the table a shuffle. Otherwise the table is returned as it is.
-    """
-    if is_small(stored) or not is_small(rows):
-        return stored
-    return present_in(stored, rows.select(*key).distinct())
-
-
 def absent_from(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], nulls_equal: bool = False
 ) -> DataFrame:
@@ -63,8 +51,26 @@ def absent_from(
 
     Without `nulls_equal`, rows that were just grouped by the key need no second shuffle.
     """
-    keys = narrowed_to(stored.select(*key), rows, key)
-    return _filter_by_keys(rows, keys, "<=>" if nulls_equal else "=", "left_anti")
+    return _filter_by_keys(rows, stored.select(*key), "<=>" if nulls_equal else "=", "left_anti")
+
+
+def narrowed_to(stored: DataFrame, rows: DataFrame, value: Column) -> DataFrame:
+    """Drop from a large table what shares no `value` with a batch, if that takes no shuffle.
+
+    The cost of a load then follows the batch and not the history. If the batch has too many
+    values to broadcast, the table is returned whole.
+    """
+    if is_small(stored):
+        return stored
+    wanted = _measurable(rows.select(value.alias("wanted")).distinct())
+    if not is_small(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), value == F.col("wanted"), "left_semi")
+
+
+def _measurable(frame: DataFrame) -> DataFrame:
+    """An aggregate of a large table may or may not be small; only storing it shows its size."""
+    return frame if is_small(frame) else scratch.materialize(frame)
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, equals: str, how: str) -> DataFrame:

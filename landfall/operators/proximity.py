@@ -1,10 +1,10 @@
 """Counting the places around given places on the globe, and finding the nearest.
 
 Positions become points in space, so the poles and the date line need no special care. Space is cut
-into cubes as wide as the search radius, and a centre looks only at the cubes around it. Positions
-are compared one by one only in sparse cubes. A crowded cube is counted as a whole if it lies within
-the radius and cannot hold the nearest place, and is otherwise cut finer. The result is exact, and
-a dense cluster never turns into all its pairs.
+into cubes as wide as the search radius, and a centre looks only at the cubes around it. A cube is
+counted as a whole if it lies within the radius and cannot hold the nearest place. Of the others,
+crowded ones are cut finer, and only in sparse ones are positions compared one by one. The result
+is exact, and a dense cluster never turns into all its pairs.
 """
 
 import math
@@ -93,22 +93,16 @@ def _search(
             frontier = _descend(frontier, cubes)
         else:
             frontier = frontier.join(cubes, _CUBE)
-        frontier = scratch.checkpoint(_within_reach(frontier, origins.columns))
+        judged = scratch.materialize(_judge_cubes(frontier, origins.columns))
+        findings.append(judged.where("settled").select(*_CENTRE, "places"))
 
+        unsettled = judged.where("NOT settled")
         is_crowded = (F.col("positions") > sparse_positions) & F.lit(level < _LAST_LEVEL)
-        sparse = frontier.where(~is_crowded).select(*_CENTRE, *_CUBE)
+        sparse = unsettled.where(~is_crowded).select(*_CENTRE, *_CUBE)
         findings.append(_compare_positions(sparse.join(placed, _CUBE), radius_km))
-        crowded = frontier.where(is_crowded)
-        if crowded.isEmpty():
+        frontier = unsettled.where(is_crowded).select(*origins.columns, *_CUBE)
+        if frontier.isEmpty():
             break
-
-        # A crowded cube holds other positions, so the nearest is no farther than its far corner.
-        nearest_bound = F.min("far").over(Window.partitionBy(*_CENTRE)) + _MARGIN
-        crowded = crowded.withColumn(
-            "settled", (F.col("far") < 1 - 2 * _MARGIN) & (F.col("near") > nearest_bound)
-        )
-        findings.append(crowded.where("settled").select(*_CENTRE, "places"))
-        frontier = crowded.where("NOT settled").select(*origins.columns, *_CUBE)
     return union_all(findings)
 
 
@@ -124,10 +118,11 @@ def _point_columns(radius_km: float) -> dict[str, Column]:
 
 
 def _summarise_cubes(placed: DataFrame) -> DataFrame:
-    """Count each cube's positions and places, and find the box that encloses them."""
+    """Count each cube's positions and places, and give one `example` and the box around all."""
     return placed.groupBy(*_CUBE).agg(
         F.count("*").alias("positions"),
         F.sum("places").alias("places"),
+        F.min(F.struct(*_AXES)).alias("example"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
@@ -140,15 +135,26 @@ def _descend(frontier: DataFrame, finer_cubes: DataFrame) -> DataFrame:
     return frontier.join(finer_cubes.withColumns(parents), list(parents))
 
 
-def _within_reach(frontier: DataFrame, centre_columns: list[str]) -> DataFrame:
-    """Measure how `near` and `far` each cube's box is, and drop those outside the radius."""
-    gaps = (f"greatest(low_{a} - centre_{a}, centre_{a} - high_{a}, 0)" for a in _AXES)
-    spans = (f"greatest(centre_{a} - low_{a}, high_{a} - centre_{a})" for a in _AXES)
-    near, far = (" + ".join(f"pow({side}, 2)" for side in sides) for sides in (gaps, spans))
-    measured = frontier.selectExpr(
-        *centre_columns, *_CUBE, "positions", "places", f"sqrt({near}) near", f"sqrt({far}) far"
+def _judge_cubes(frontier: DataFrame, centre_columns: list[str]) -> DataFrame:
+    """Drop the cubes outside a centre's radius, and mark as `settled` those to count as a whole."""
+
+    def length(side: str) -> Column:
+        return F.expr(f"sqrt({' + '.join(f'pow({side.format(a=axis)}, 2)' for axis in _AXES)})")
+
+    measured = frontier.select(
+        *centre_columns,
+        *_CUBE,
+        "positions",
+        "places",
+        length("greatest(low_{a} - centre_{a}, centre_{a} - high_{a}, 0)").alias("near"),
+        length("greatest(centre_{a} - low_{a}, high_{a} - centre_{a})").alias("far"),
+        length("example.{a} - centre_{a}").alias("to_example"),
     )
-    return measured.where("near <= 1")
+    # The nearest place is no farther than any example that is not the centre itself.
+    bound = F.expr("min(nullif(to_example, 0))").over(Window.partitionBy(*_CENTRE))
+    settled = (F.col("far") < 1 - 2 * _MARGIN) & (F.col("near") > bound + _MARGIN)
+    judged = measured.where("near <= 1").withColumn("settled", F.coalesce(settled, F.lit(False)))
+    return judged.drop("near", "far", "to_example")
 
 
 def _compare_positions(pairs: DataFrame, radius_km: float) -> DataFrame:

@@ -60,12 +60,17 @@ def airport_dimension(ports: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def build_airport_dimension(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    *,
+    ports: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite the `airports` table, partitioned by state, and return the stored rows."""
     warehouse = Warehouse(spark, output_dir)
+    ports = read_ports(spark, sources) if ports is None else ports
     (airports,) = extract(warehouse, "build_airport_dimension", sources, AIRPORT_CODES)
     table = warehouse.table(AIRPORTS)
-    table.overwrite(airport_dimension(read_ports(spark, sources), airports))
+    table.overwrite(airport_dimension(ports, airports))
     # A folder name cannot tell an empty state from none, and a port with none has no airport.
     return table.read().fillna({"state_code": ""})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landfall.functions.codes import travel_mode, visa_type
 from landfall.functions.dates import sas_date
 from landfall.functions.numbers import truncate_to_int
+from landfall.operators.id_sets import count_ids
 from landfall.plans.extraction import ROWS_READ
 from landfall.sinks.merges import append_missing
 from landfall.sinks.tables import TableLayout
@@ -21,6 +22,8 @@ from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
 from landfall.sources.readers import Sources, read_source
 
+ARRIVAL_ID = "immigration_id"
+
 IMMIGRATIONS = TableLayout(
     "immigrations",
     {
@@ -38,11 +41,9 @@ IMMIGRATIONS = TableLayout(
         "departure_date": "date",
     },
     partition_by=("year", "month"),
-    sort_by="immigration_id",
+    id_column=ARRIVAL_ID,
 )
 
-ARRIVAL_KEY = ("immigration_id",)
-
 BY_AIR = "mode_of_travel = 'Air'"
 
 # The arrival that is traced when no id is given.
@@ -89,8 +90,8 @@ def arrivals_fact(raw: DataFrame) -> DataFrame:
 
 
 def count_arrivals(reports: DataFrame, *group: Column | str) -> DataFrame:
-    """Count `arrivals` per group. Spark shuffles by group and id, which spreads a hot group."""
-    return reports.groupBy(*group).agg(F.expr("count(DISTINCT immigration_id) AS arrivals"))
+    """Count each group's distinct ids as `arrivals`."""
+    return count_ids(reports, ARRIVAL_ID, group, arrivals="true")
 
 
 def record_reports_read(warehouse: Warehouse, job: str, raw: DataFrame) -> None:
@@ -119,4 +120,4 @@ def lookup_arrivals_by_id(
     spark: SparkSession, sources: Sources, ids: Sequence[int] = (EXAMPLE_ARRIVAL_ID,)
 ) -> DataFrame:
     """Trace arrival ids through the monthly files: each converted version, once per file."""
-    return read_reports(spark, sources).where(F.col("immigration_id").isin(*ids)).distinct()
+    return read_reports(spark, sources).where(F.col(ARRIVAL_ID).isin(list(ids))).distinct()

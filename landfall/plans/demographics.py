@@ -44,11 +44,16 @@ def demographics_dimension(ports: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def build_demographics_dimension(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    *,
+    ports: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite the `demographics` table, and return the stored rows."""
     warehouse = Warehouse(spark, output_dir)
+    ports = read_ports(spark, sources) if ports is None else ports
     (census,) = extract(warehouse, "build_demographics_dimension", sources, CITY_DEMOGRAPHICS)
     table = warehouse.table(DEMOGRAPHICS)
-    table.overwrite(demographics_dimension(read_ports(spark, sources), census))
+    table.overwrite(demographics_dimension(ports, census))
     return table.read()

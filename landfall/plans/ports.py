@@ -28,6 +28,14 @@ def port_cities(ports: DataFrame) -> DataFrame:
     )
 
 
+def extract_ports(warehouse: Warehouse, sources: Sources) -> DataFrame:
+    """Read the port list, record its size, and offer it to the session as the view `ports`."""
+    (port_codes,) = extract(warehouse, "load_port_lookup", sources, PORT_CODES)
+    ports = port_lookup(port_codes)
+    ports.replace("", None, ["port_city", "state_code"]).createOrReplaceTempView(PORTS_VIEW)
+    return ports
+
+
 def load_port_lookup(
     spark: SparkSession, sources: Sources, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,7 +44,5 @@ def load_port_lookup(
     Codes stay text, so "042" and "42" are two ports. Values are unchanged, except that an empty
     city or state is null.
     """
-    (port_codes,) = extract(Warehouse(spark, output_dir), "load_port_lookup", sources, PORT_CODES)
-    ports = port_lookup(port_codes).replace("", None, ["port_city", "state_code"])
-    ports.createOrReplaceTempView(PORTS_VIEW)
-    return ports
+    extract_ports(Warehouse(spark, output_dir), sources)
+    return spark.table(PORTS_VIEW)

@@ -1,14 +1,16 @@
-"""Asking the star questions in SQL."""
+"""Asking questions in SQL, of the star or of the raw sources."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.functions.sql import register_sql_functions
 from landfall.operators.joins import broadcast_if_small
 from landfall.plans.arrivals import IMMIGRATIONS, arrivals_fact
 from landfall.plans.calendar import TIME, time_dimension
 from landfall.plans.countries import COUNTRIES, country_dimension, read_countries
-from landfall.plans.star import STAR_TABLES
-from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import COUNTRY_READINGS, RAW_ARRIVALS
+from landfall.plans.star import read_star
+from landfall.sources.layouts import COUNTRY_READINGS, RAW_ARRIVALS, STAR_SOURCES
 from landfall.sources.readers import Sources, read_source
 
 # A country may have several rows, one per rival temperature, so it is reduced before the join.
@@ -27,15 +29,24 @@ LEFT JOIN names ON country_code = country_of_citizenship
 GROUP BY year, quarter, country, mode_of_travel
 """
 
+FILE_CONTENTS = """
+SELECT file_month, mode_of_travel, visa_type,
+       count(*) AS reports, count_if(cicid IS NULL) AS without_id,
+       count(departure_date) AS with_departure,
+       min(arrival_date) AS first_arrival, max(arrival_date) AS last_arrival
+FROM (
+    SELECT file_month, cicid, travel_mode(i94mode) AS mode_of_travel,
+           visa_type(i94visa) AS visa_type,
+           sas_date(arrdate) AS arrival_date, sas_date(depdate) AS departure_date
+    FROM raw_arrivals
+)
+GROUP BY file_month, mode_of_travel, visa_type
+"""
+
 
 def offer_stored_star(spark: SparkSession, output_dir: str) -> None:
     """Offer the six tables of a built star to the session's SQL, under their names."""
-    warehouse = Warehouse(spark, output_dir)
-    for layout in STAR_TABLES:
-        table = warehouse.table(layout)
-        if not table.exists():
-            raise ValueError(f"{table.path} has not been built")
-        table.read().createOrReplaceTempView(layout.name)
+    _offer(read_star(spark, output_dir))
 
 
 def sql_star_report(
@@ -53,6 +64,23 @@ def sql_star_report(
         TIME.name: broadcast_if_small(time_dimension(raw)),
         COUNTRIES.name: country_dimension(read_countries(spark, sources), readings),
     }
+    _offer(views)
+    return spark.sql(question)
+
+
+def sql_source_report(
+    spark: SparkSession, sources: Sources, question: str = FILE_CONTENTS
+) -> DataFrame:
+    """Answer SQL over the seven raw sources, with functions that convert their values.
+
+    The functions are `sas_date`, `travel_mode`, `visa_type` and `feet_to_metres`. The default
+    question shows what each monthly file holds before anything is cleaned away.
+    """
+    register_sql_functions(spark)
+    _offer({layout.name: read_source(spark, sources, layout) for layout in STAR_SOURCES})
+    return spark.sql(question)
+
+
+def _offer(views: Mapping[str, DataFrame]) -> None:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return spark.sql(question)

@@ -1,5 +1,6 @@
 """Building the whole star schema, and publishing it."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,35 @@ from landfall.plans.calendar import TIME, build_time_dimension
 from landfall.plans.countries import COUNTRIES, build_country_dimension
 from landfall.plans.demographics import DEMOGRAPHICS, build_demographics_dimension
 from landfall.plans.extraction import count_rows, last_rows_read
-from landfall.plans.ports import load_port_lookup
+from landfall.plans.ports import extract_ports
 from landfall.plans.temperatures import CITY_TEMPERATURES, build_city_temperature_dimension
 from landfall.session import run_concurrently
 from landfall.sinks.databases import Database, configured_database
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
 
-# The star's tables, each with the job that builds it.
-_BUILDS = (
-    (IMMIGRATIONS, build_arrivals_fact),
-    (TIME, build_time_dimension),
-    (COUNTRIES, build_country_dimension),
-    (DEMOGRAPHICS, build_demographics_dimension),
-    (AIRPORTS, build_airport_dimension),
-    (CITY_TEMPERATURES, build_city_temperature_dimension),
-)
+STAR_TABLES = (IMMIGRATIONS, TIME, COUNTRIES, DEMOGRAPHICS, AIRPORTS, CITY_TEMPERATURES)
 
-STAR_TABLES = tuple(layout for layout, _ in _BUILDS)
+
+def read_star(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """Read the six tables of a built star, by name."""
+    tables = [Warehouse(spark, output_dir).table(layout) for layout in STAR_TABLES]
+    for table in tables:
+        if not table.exists():
+            raise ValueError(f"{table.path} has not been built")
+    return {table.layout.name: table.read() for table in tables}
+
+
+def place_dimension_builds(warehouse: Warehouse, sources: Sources) -> list[Callable[[], DataFrame]]:
+    """Load the port list, and prepare the builds of the four dimensions that describe places."""
+    arguments = (warehouse.spark, sources, warehouse.root)
+    ports = extract_ports(warehouse, sources)
+    return [
+        partial(build_country_dimension, *arguments),
+        partial(build_demographics_dimension, *arguments, ports=ports),
+        partial(build_airport_dimension, *arguments, ports=ports),
+        partial(build_city_temperature_dimension, *arguments, ports=ports),
+    ]
 
 
 def build_star_schema(
@@ -40,12 +52,13 @@ def build_star_schema(
     finished by running it again.
     """
     warehouse = Warehouse(spark, output_dir)
-    load_port_lookup(spark, sources, warehouse.root)
-    tables = run_concurrently(
-        spark, (partial(build, spark, sources, warehouse.root) for _, build in _BUILDS)
-    )
-    stored = count_rows({layout.name: rows for layout, rows in zip(STAR_TABLES, tables)})
-    read = last_rows_read(warehouse)
+    builds = [
+        partial(build_arrivals_fact, spark, sources, warehouse.root),
+        partial(build_time_dimension, spark, sources, warehouse.root),
+        *place_dimension_builds(warehouse, sources),
+    ]
+    run_concurrently(spark, builds)
+    read, stored = last_rows_read(warehouse), count_rows(read_star(spark, warehouse.root))
     return read.selectExpr("'source' AS role", "*").union(stored.selectExpr("'output'", "*"))
 
 
@@ -53,15 +66,19 @@ def publish_star_to_database(
     spark: SparkSession,
     sources: Sources,
     output_dir: str | None = None,
+    build: bool = True,
+    *,
     database: Database | None = None,
 ) -> DataFrame:
-    """Bring the star up to date and publish its six tables to a database that readers share.
+    """Publish the six tables of the star to a database that readers share.
 
-    `database` defaults to the one the session is configured for. Returns each table's row count
-    as a reader of that database sees it.
+    Without `build` they are published as they are stored. `database` defaults to the one that the
+    session is configured for. Returns each table's row count as a reader of that database sees it.
     """
     warehouse = Warehouse(spark, output_dir)
     database = database or configured_database(spark, f"{warehouse.root}/_catalog")
-    build_star_schema(spark, sources, warehouse.root)
+    if build:
+        build_star_schema(spark, sources, warehouse.root)
+    names = list(read_star(spark, warehouse.root))
     database.publish([warehouse.table(layout) for layout in STAR_TABLES])
-    return count_rows({layout.name: database.read(layout.name) for layout in STAR_TABLES})
+    return count_rows({name: database.read(name) for name in names})

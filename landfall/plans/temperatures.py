@@ -50,13 +50,18 @@ def city_temperature_dimension(ports: DataFrame, city_readings: DataFrame) -> Da
 
 
 def build_city_temperature_dimension(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    *,
+    ports: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite the `city_temperatures` table, and return the stored rows."""
     warehouse = Warehouse(spark, output_dir)
+    ports = read_ports(spark, sources) if ports is None else ports
     (readings,) = extract(warehouse, "build_city_temperature_dimension", sources, CITY_READINGS)
     table = warehouse.table(CITY_TEMPERATURES)
-    table.overwrite(city_temperature_dimension(read_ports(spark, sources), readings))
+    table.overwrite(city_temperature_dimension(ports, readings))
     return table.read()
 
 

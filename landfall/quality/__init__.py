@@ -13,10 +13,12 @@ from landfall.quality.deliveries import (
 from landfall.quality.port_coverage import port_dimension_fan_out, unmatched_port_airports
 from landfall.quality.reports import arrival_date_audit, conflicting_arrival_ids
 from landfall.quality.source_rows import require_primary_keys, source_row_counts
+from landfall.quality.stored_star import audit_star_keys
 
 __all__ = [
     "arrival_date_audit",
     "arrivals_null_profile",
+    "audit_star_keys",
     "conflicting_arrival_ids",
     "late_report_lag",
     "match_country_names",

@@ -48,7 +48,8 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: compressed, read by column, and of a size Spark knows."""
-    return store(frame, new_folder(frame.sparkSession, "frame"))
+    spark = frame.sparkSession
+    return store(frame, f"{files.session_folder(spark, shared_folder(spark))}/rows")
 
 
 @contextmanager

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from landfall import files, scratch
 from landfall.frames import Columns, empty_frame, schema_text
+from landfall.operators.id_sets import near_ids
+from landfall.operators.joins import is_small
 
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -19,7 +21,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 class TableLayout:
     """A stored table's columns and how its files are arranged.
 
-    sort_by: the column that files are ordered by, so that a filter on it skips most of them.
+    id_column: a whole-number id that is never null. Files are ordered by it, so that a search for
+        some ids skips most of them.
     rebalance: shuffle rows by partition before writing, which avoids a small file per task and
         partition. Spark splits large partitions again, so a hot one still gets many writers.
     """
@@ -27,7 +30,7 @@ class TableLayout:
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
-    sort_by: str | None = None
+    id_column: str | None = None
     rebalance: bool = True
 
 
@@ -58,6 +61,12 @@ class ParquetTable:
             return empty_frame(self.spark, self.layout.columns)
         return self._read_folder(self.path)
 
+    def partitions(self) -> set[str]:
+        """Name the partitions that have a folder."""
+        levels = self.layout.partition_by
+        folders = files.glob(self.spark, "/".join([self.path, *(f"{name}=*" for name in levels)]))
+        return {"/".join(folder.split("/")[-len(levels) :]) for folder in folders}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Name the partitions that the rows belong in."""
         return {name for (name,) in rows.selectExpr(self._partition_name()).distinct().collect()}
@@ -68,17 +77,13 @@ class ParquetTable:
         return F.expr(f"{self._partition_name()} IN ({names})" if names else "false")
 
     def read_overlapping(self, rows: DataFrame, key: Collection[str]) -> DataFrame:
-        """Read the table, less the partitions or ranges in which no key of `rows` can lie."""
+        """Read the table, less the partitions and ids in which no key of `rows` can lie."""
         layout, stored = self.layout, self.read()
-        if not self.exists():
+        if not self.exists() or is_small(stored):
             return stored
         if layout.partition_by and set(layout.partition_by) <= set(key):
-            return stored.where(self.in_partitions(self.partitions_of(rows)))
-        if layout.sort_by in key:
-            value = F.col(layout.sort_by)
-            lowest, highest = rows.agg(F.min(value), F.max(value)).first()
-            return stored.where(value.between(lowest, highest) | value.isNull())
-        return stored
+            stored = stored.where(self.in_partitions(self.partitions_of(rows)))
+        return near_ids(stored, rows, layout.id_column) if layout.id_column in key else stored
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -96,9 +101,10 @@ class ParquetTable:
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that the rows belong in, and leave the files of others alone.
 
-        Those of `partitions` for which there is no row are replaced by an empty partition.
+        Stored ones among `partitions` for which there is no row are replaced by an empty partition.
         """
-        emptied = set(partitions) - self.partitions_of(rows) if partitions else ()
+        replaced = self.partitions() & set(partitions) if partitions else set()
+        emptied = replaced - self.partitions_of(rows) if replaced else ()
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
         for partition in emptied:
@@ -151,6 +157,6 @@ class ParquetTable:
         )
         if layout.partition_by and layout.rebalance:
             rows = rows.hint("rebalance", *layout.partition_by)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, layout.sort_by)
+        if layout.id_column:
+            rows = rows.sortWithinPartitions(*layout.partition_by, layout.id_column)
         return rows.write.partitionBy(*layout.partition_by)

@@ -7,16 +7,12 @@ from landfall.frames import Columns
 
 @dataclass(frozen=True)
 class SourceLayout:
-    """A source's columns and primary key, and how it looks as CSV.
-
-    `header` gives the names in the CSV header where they are not the column names.
-    """
+    """A source's columns and primary key, and its usual separator as CSV."""
 
     name: str
     columns: Columns
     key: tuple[str, ...]
     separator: str = ","
-    header: tuple[str, ...] = ()
 
 
 RAW_ARRIVALS = SourceLayout(
@@ -45,14 +41,12 @@ PORT_CODES = SourceLayout(
     "port_codes",
     {"code": "string", "city": "string", "state": "string"},
     key=("code",),
-    header=("Code", "City", "State"),
 )
 
 COUNTRY_CODES = SourceLayout(
     "country_codes",
     {"code": "bigint", "country": "string"},
     key=("code",),
-    header=("Code", "Country"),
 )
 
 AIRPORT_CODES = SourceLayout(
@@ -92,20 +86,6 @@ CITY_DEMOGRAPHICS = SourceLayout(
     },
     key=("city", "state_code", "race"),
     separator=";",
-    header=(
-        "City",
-        "State",
-        "Median Age",
-        "Male Population",
-        "Female Population",
-        "Total Population",
-        "Number of Veterans",
-        "Foreign-born",
-        "Average Household Size",
-        "State Code",
-        "Race",
-        "Count",
-    ),
 )
 
 _READING = {
@@ -113,20 +93,17 @@ _READING = {
     "average_temperature": "double",
     "average_temperature_uncertainty": "double",
 }
-_READING_HEADER = ("dt", "AverageTemperature", "AverageTemperatureUncertainty")
 
 COUNTRY_READINGS = SourceLayout(
     "country_readings",
     {**_READING, "country": "string"},
     key=("dt", "country"),
-    header=(*_READING_HEADER, "Country"),
 )
 
 CITY_READINGS = SourceLayout(
     "city_readings",
     {**_READING, "city": "string", "country": "string"},
     key=("dt", "city", "country"),
-    header=(*_READING_HEADER, "City", "Country"),
 )
 
 DOWNLOAD_LINES = SourceLayout(

@@ -4,13 +4,13 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from landfall import files
 from landfall.frames import Columns, empty_frame, schema_text
 from landfall.functions.delimited import CSV_DIALECT
+from landfall.sources.csv_files import has_blank_heading, match_header, read_header
 from landfall.sources.layouts import SourceLayout
 from landfall.sources.monthly_files import list_monthly_files, month_of_path, monthly_file_glob
 from landfall.sources.sas import SAS_FORMAT, read_sas
@@ -64,9 +64,10 @@ def read_files(
         return empty_frame(spark, layout.columns)
     if source.format == SAS_FORMAT:
         rows = read_sas(spark, paths, _stored_columns(source, layout), **source.options)
-        return _conform(rows, source, layout, "file_path")
-    rows = _configure(spark.read, source, layout).load(paths)
-    return _conform(rows, source, layout, "_metadata.file_path")
+        return _conform(rows, source, layout, path_column="file_path")
+    scan = _describe_scan(spark, source, layout, paths)
+    rows = spark.read.load(paths, source.format, schema_text(scan.columns), **scan.options)
+    return _conform(rows, source, layout, scan.headings)
 
 
 def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -> DataFrame:
@@ -80,35 +81,60 @@ def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -
     if files.is_file(spark, path):
         # A stream accepts only a folder or a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    rows = _configure(spark.readStream, source, layout).load(path)
-    return _conform(rows, source, layout, "_metadata.file_path")
+    scan = _describe_scan(spark, source, layout, [path])
+    # By default a stream ignores a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    rows = reader.load(path, source.format, schema_text(scan.columns), **scan.options)
+    return _conform(rows, source, layout, scan.headings)
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """The schema and options to read files with, and the `headings` of columns named otherwise."""
+
+    columns: Columns
+    options: Mapping[str, str]
+    headings: Mapping[str, str] | None = None
 
 
 def _stored_columns(source: Source, layout: SourceLayout) -> Columns:
-    """The columns as the files name and type them, in the order of the layout."""
-    names = layout.header if source.format == "csv" and layout.header else layout.columns
+    """The declared columns that the files hold, with the types they have there."""
     return {
-        stored_name: source.stored_types.get(name, data_type)
-        for stored_name, (name, data_type) in zip(names, layout.columns.items(), strict=True)
+        name: source.stored_types.get(name, data_type)
+        for name, data_type in layout.columns.items()
         if not (source.monthly_files and name == "file_month")
     }
 
 
-def _configure[Reader: (DataFrameReader, DataStreamReader)](
-    reader: Reader, source: Source, layout: SourceLayout
-) -> Reader:
-    if source.format == "csv":
-        reader = reader.options(**CSV_DIALECT, header="true", sep=layout.separator)
-    schema = schema_text(_stored_columns(source, layout))
-    return reader.format(source.format).options(**source.options).schema(schema)
-
-
-def _conform(rows: DataFrame, source: Source, layout: SourceLayout, path_column: str) -> DataFrame:
-    stored_names = list(_stored_columns(source, layout))
+def _describe_scan(
+    spark: SparkSession, source: Source, layout: SourceLayout, paths: list[str]
+) -> _Scan:
+    columns = _stored_columns(source, layout)
+    if source.format != "csv":
+        return _Scan(columns, source.options)
+    options = {**CSV_DIALECT, "header": "true", "sep": layout.separator, **source.options}
+    header = read_header(spark, paths, options) if options["header"] == "true" else None
+    if header is None:
+        return _Scan(columns, options)
+
+    headings = match_header(header, columns)
+    types = {headings[name]: data_type for name, data_type in columns.items()}
+    if not has_blank_heading(header):
+        # Makes Spark refuse a file with another header, instead of reading it by position.
+        options.setdefault("enforceSchema", "false")
+    return _Scan({heading: types.get(heading, "string") for heading in header}, options, headings)
+
+
+def _conform(
+    rows: DataFrame,
+    source: Source,
+    layout: SourceLayout,
+    headings: Mapping[str, str] | None = None,
+    path_column: str = "_metadata.file_path",
+) -> DataFrame:
     if source.monthly_files:
         rows = rows.withColumn("file_month", month_of_path(F.col(path_column)))
-        stored_names.append("file_month")
-    declared = zip(stored_names, layout.columns.items(), strict=True)
+    stored = {name: name for name in layout.columns} | dict(headings or {})
     return rows.selectExpr(
-        *(f"try_cast(`{stored}` AS {kind}) AS `{name}`" for stored, (name, kind) in declared)
+        *(f"try_cast(`{stored[name]}` AS {kind}) `{name}`" for name, kind in layout.columns.items())
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.frames import Columns
-from landfall.operators.joins import absent_from, lookup
+from landfall.frames import Columns, union_all
+from landfall.operators.id_sets import id_block, id_mask, member_count
+from landfall.operators.joins import lookup, narrowed_to
 from landfall.operators.keys import all_present
 from landfall.operators.ranking import top_per_group
+from landfall.plans.arrivals import ARRIVAL_ID
 from landfall.plans.ports import port_cities, read_ports
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
@@ -16,10 +18,10 @@ from landfall.streaming.runner import run_stream, stream_reports
 _MONTH = {"year": "int", "month": "int"}
 _PORT_DAY = {"port_code": "string", "arrival_date": "date"}
 _MODE_CITY = {"mode_of_travel": "string", "city": "string", "state": "string"}
-_FIGURES = {"arrivals": "bigint", "reports": "bigint", "last_file": "date"}
+_REPORTS = {"reports": "bigint", "last_file": "date"}
 
 DAILY_PORT_COUNTS = TableLayout(
-    "daily_port_counts", {**_PORT_DAY, **_FIGURES, **_MONTH}, tuple(_MONTH)
+    "daily_port_counts", {**_PORT_DAY, "arrivals": "bigint", **_REPORTS, **_MONTH}, tuple(_MONTH)
 )
 
 CITY_LEADERBOARD = TableLayout(
@@ -30,45 +32,44 @@ CITY_LEADERBOARD = TableLayout(
 class RunningCounts:
     """Counts distinct ids per month and group over the batches of a stream.
 
-    It keeps two tables: the ids that each batch was first to show in a group, and what each batch
-    added to each group. A batch reads only what earlier batches wrote, for the months it touches,
-    and overwrites only partitions of its own. Repeating it therefore counts nothing twice.
+    Each batch stores, as bit masks, the ids that it was first to show in a group. It reads only what
+    earlier batches wrote for the months it touches, and overwrites only partitions of its own.
+    Repeating a batch therefore counts nothing twice.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, group: Columns):
-        def per_batch(suffix: str, columns: Columns) -> TableLayout:
-            columns = {**_MONTH, **group, **columns, "batch_id": "bigint"}
-            return TableLayout(f"_state/{name}_{suffix}", columns, (*_MONTH, "batch_id"))
-
         self._group = [*_MONTH, *group]
-        self._seen = warehouse.table(per_batch("seen", {"immigration_id": "bigint"}))
-        self._increments = warehouse.table(per_batch("increments", _FIGURES))
+        masks = {"block": "bigint", "members": "bigint"}
+        columns = {**_MONTH, **group, **masks, **_REPORTS, "batch_id": "bigint"}
+        self._seen = warehouse.table(TableLayout(f"_state/{name}", columns, (*_MONTH, "batch_id")))
 
     def add(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch in, and return the totals of all groups in the months that it touches.
 
         They are `arrivals`, the distinct ids; `reports`, the rows; and `last_file`.
         """
-        months = reports.select(*_MONTH).distinct().collect()
-        if not months:
-            return self._totals(self._increments.read().limit(0))
-        in_months = f"(year, month) IN ({', '.join(f'({y}, {m})' for y, m in months)})"
-        stamp = F.lit(batch_id)
-
-        key = [*self._group, "immigration_id"]
-        seen_before = self._seen.read().where(in_months).where(F.col("batch_id") < batch_id)
-        first_seen = absent_from(reports.select(*key).distinct(), seen_before, key)
-        self._seen.overwrite_partitions(first_seen.withColumn("batch_id", stamp))
-
-        first_seen = self._seen.read().where(F.col("batch_id") == batch_id)
-        tallies = first_seen.selectExpr(*self._group, "1 arrivals", "0 reports", "NULL last_file")
-        tallies = tallies.union(reports.selectExpr(*self._group, "0", "1", "file_month"))
-        self._increments.overwrite_partitions(self._totals(tallies).withColumn("batch_id", stamp))
-        return self._totals(self._increments.read().where(in_months))
-
-    def _totals(self, tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*self._group).agg(
-            F.sum("arrivals").alias("arrivals"),
+        months = ", ".join(f"({y}, {m})" for y, m in reports.select(*_MONTH).distinct().collect())
+        in_months = f"(year, month) IN ({months})" if months else "false"
+
+        reports = reports.withColumn("block", id_block(ARRIVAL_ID))
+        earlier = self._seen.read().where(in_months).where(F.col("batch_id") < batch_id)
+        earlier = narrowed_to(earlier, reports, F.col("block"))
+        unseen = F.expr("~coalesce(bit_or(members), 0L)")
+        blocks = (
+            union_all([reports, earlier])
+            .groupBy(*self._group, "block")
+            .agg(
+                id_mask(ARRIVAL_ID).bitwiseAND(unseen).alias("members"),
+                F.count(ARRIVAL_ID).alias("reports"),
+                F.max("file_month").alias("last_file"),
+                F.lit(batch_id).alias("batch_id"),
+            )
+        )
+        self._seen.overwrite_partitions(blocks.where("reports > 0"))
+
+        groups = self._seen.read().where(in_months).groupBy(*self._group)
+        return groups.agg(
+            member_count("members").alias("arrivals"),
             F.sum("reports").alias("reports"),
             F.max("last_file").alias("last_file"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.loads.new_files import FIRST_REPORTS, append_first_reports, earliest_file_first
-from landfall.plans.arrivals import ARRIVAL_KEY, convert_reports, record_reports_read
+from landfall.plans.arrivals import ARRIVAL_ID, convert_reports, record_reports_read
 from landfall.sinks.merges import upsert
 from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
@@ -27,7 +27,7 @@ def ingest_reports(facts: ParquetTable, reports: DataFrame) -> None:
     if facts.exists():
         (first_file,) = reports.agg(F.min("file_month")).first()
         if not facts.read().where(F.col("file_month") >= first_file).isEmpty():
-            upsert(facts, reports, ARRIVAL_KEY, earliest_file_first())
+            upsert(facts, reports, [ARRIVAL_ID], earliest_file_first())
             return
     append_first_reports(facts, reports)
 

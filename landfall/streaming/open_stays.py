@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import absent_from
-from landfall.plans.arrivals import ARRIVAL_KEY
+from landfall.frames import union_all
+from landfall.operators.id_sets import flag_members, pack_ids
+from landfall.plans.arrivals import ARRIVAL_ID
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
@@ -18,38 +19,46 @@ UNCLOSED_STAYS = TableLayout(
         "arrival_date": "date",
         "port_code": "string",
         "last_file": "date",
+        "arrival_month": "date",
     },
+    partition_by=("arrival_month",),
 )
 
-# An id may be listed more than once, which does no harm.
-CLOSED_STAYS = TableLayout(
-    "_state/closed_stays", {"immigration_id": "bigint"}, sort_by="immigration_id"
-)
+CLOSED_STAYS = TableLayout("_state/closed_stays", {"block": "bigint", "members": "bigint"})
+
+_ARRIVAL_MONTH = "trunc(arrival_date, 'month') AS arrival_month"
 
 
 def combine_stays(stays: DataFrame) -> DataFrame:
     """Reduce an id's rows to its earliest arrival, the least port named then, and its last file."""
     entry = "struct(arrival_date, port_code IS NULL AS unnamed, port_code)"
-    combined = stays.groupBy("immigration_id").agg(
+    combined = stays.groupBy(ARRIVAL_ID).agg(
         F.expr(f"min({entry}) FILTER (WHERE arrival_date IS NOT NULL) AS entry"),
         F.max("last_file").alias("last_file"),
     )
-    return combined.select("immigration_id", "entry.arrival_date", "entry.port_code", "last_file")
+    combined = combined.select(ARRIVAL_ID, "entry.arrival_date", "entry.port_code", "last_file")
+    return combined.selectExpr("*", _ARRIVAL_MONTH)
 
 
 def update_stays(unclosed: ParquetTable, closed: ParquetTable, reports: DataFrame) -> None:
     """Close the stays whose departure is reported, and open or update the others.
 
-    Closed ids are kept for good, so that no late or repeated report reopens a stay.
+    Closed ids are kept for good, at a bit each, so that no late or repeated report reopens a stay.
+    Only the months in which the reports may change a stay are rewritten.
     """
     unclosed.recover()
-    departed = reports.where("departure_date IS NOT NULL").select(*ARRIVAL_KEY).distinct()
-    undeparted = reports.where("departure_date IS NULL").withColumnRenamed("file_month", "last_file")
-    closed_before = closed.read_overlapping(undeparted, ARRIVAL_KEY)
-    reported = absent_from(combine_stays(undeparted), closed_before, ARRIVAL_KEY)
-    candidates = combine_stays(unclosed.read().unionByName(reported))
-    unclosed.rewrite(candidates.join(departed, list(ARRIVAL_KEY), "left_anti"))
-    closed.append(departed)
+    closed.append(pack_ids(reports.where("departure_date IS NOT NULL"), ARRIVAL_ID))
+
+    reported = reports.where("departure_date IS NULL").selectExpr(
+        ARRIVAL_ID, "arrival_date", "port_code", "file_month AS last_file", _ARRIVAL_MONTH
+    )
+    stored = unclosed.read()
+    mentioned = flag_members(stored, ARRIVAL_ID, pack_ids(reports, ARRIVAL_ID), "is_mentioned")
+    touched = unclosed.partitions_of(union_all([reported, mentioned.where("is_mentioned")]))
+
+    stays = combine_stays(stored.where(unclosed.in_partitions(touched)).unionByName(reported))
+    stays = flag_members(stays, ARRIVAL_ID, closed.read(), "is_closed")
+    unclosed.rewrite(stays.where("NOT is_closed"), touched)
 
 
 def stream_open_stays(
@@ -62,7 +71,7 @@ def stream_open_stays(
     warehouse = Warehouse(spark, output_dir)
     unclosed, closed = warehouse.table(UNCLOSED_STAYS), warehouse.table(CLOSED_STAYS)
     stream = stream_reports(spark, sources).select(
-        "immigration_id", "port_code", "arrival_date", "departure_date", "file_month"
+        ARRIVAL_ID, "port_code", "arrival_date", "departure_date", "file_month"
     )
     run_stream(
         warehouse,
@@ -71,4 +80,4 @@ def stream_open_stays(
         lambda reports, _: update_stays(unclosed, closed, reports),
         interval,
     )
-    return unclosed.read().where("arrival_date IS NOT NULL")
+    return unclosed.read().where("arrival_month IS NOT NULL").drop("arrival_month")
