@@ -43,7 +43,7 @@ def parse_lines(
     """Parse a feed's lines, headers aside, with the declared schema of its source.
 
     Each row has its provenance, the typed fields and a `rejection`, which is null for a sound line
-    and otherwise "field_count", "bad_<field>" or "missing_<field>". Rejected rows keep their `line`.
+    and otherwise "field_count", "bad_<field>" or "missing_<field>". Only then is `line` kept.
     """
     layout = FEEDS[feed]
     separator = separator or layout.separator
@@ -119,8 +119,9 @@ def stage_temperature_csv(
 
     Rival values for a city and date all stay. Staging a download again adds nothing.
     """
+    job = "stage_temperature_csv"
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(STAGED_READINGS)
-    with vetted_records(warehouse, "stage_temperature_csv", sources, "city_temperatures") as records:
+    with vetted_records(warehouse, job, sources, "city_temperatures") as records:
         append_missing(table, records.select(*STAGED_READINGS.columns).distinct())
     return table.read()

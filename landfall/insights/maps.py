@@ -23,7 +23,7 @@ def usable_airports(airports: DataFrame) -> DataFrame:
 
 
 def grid_arrivals(reports: DataFrame, ports: DataFrame, airports: DataFrame) -> DataFrame:
-    """Count ports and air arrivals per one-degree cell. A port lies at its airport of least ident."""
+    """Count ports and air arrivals per one-degree cell. The least ident's airport places a port."""
     placed = port_airports(ports, usable_airports(airports)).groupBy("port_code")
     cells = scratch.materialize(
         placed.agg(

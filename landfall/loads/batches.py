@@ -1,14 +1,18 @@
 """Taking the monthly files a few at a time, so that a stop costs one batch at most."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from landfall import files
 from landfall.functions.dates import is_one_of_dates
 from landfall.sinks.warehouse import Warehouse
+from landfall.sources.layouts import RAW_ARRIVALS
+from landfall.sources.monthly_files import list_monthly_files
+from landfall.sources.readers import Sources, locate, read_files, read_source
 
-FILES_PER_BATCH = 6
+FILES_PER_BATCH = 12
 
 
 def file_months(rows: DataFrame) -> set[date]:
@@ -16,19 +20,47 @@ def file_months(rows: DataFrame) -> set[date]:
     return {month for (month,) in rows.select("file_month").distinct().collect()}
 
 
-def from_files(rows: DataFrame, months: Iterable[date]) -> DataFrame:
-    """Keep the rows that these months' files delivered; other files are skipped unread."""
+def from_files(rows: DataFrame, months: Collection[date]) -> DataFrame:
+    """Keep the rows that these months' files delivered."""
     return rows.where(is_one_of_dates("file_month", months))
 
 
+def delivered_months(spark: SparkSession, sources: Sources) -> set[date]:
+    """The months for which a file of arrivals has come in.
+
+    The names of monthly files, or of a landed table's partitions, tell without a row being read,
+    so a run that finds nothing new costs one listing. Any other table has that column scanned.
+    """
+    source = locate(sources, RAW_ARRIVALS)
+    if source.monthly_files:
+        return {delivery.month for delivery in list_monthly_files(spark, source.path)}
+    if partitions := files.glob(spark, f"{source.path}/file_month=*"):
+        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in partitions}
+    return file_months(read_source(spark, sources, RAW_ARRIVALS))
+
+
+def read_months(spark: SparkSession, sources: Sources, months: Collection[date]) -> DataFrame:
+    """Read the raw reports of these months' files. Other months' files are not opened."""
+    source = locate(sources, RAW_ARRIVALS)
+    if not source.monthly_files:
+        return from_files(read_source(spark, sources, RAW_ARRIVALS), months)
+    deliveries = list_monthly_files(spark, source.path)
+    paths = [delivery.path for delivery in deliveries if delivery.month in months]
+    return read_files(spark, source, RAW_ARRIVALS, paths)
+
+
 def apply_new_files(
     warehouse: Warehouse,
     job: str,
-    rows: DataFrame,
+    sources: Sources,
     apply: Callable[[DataFrame], None],
     files_per_batch: int,
 ) -> None:
-    """Call `apply` on the rows of the files that the job has not had yet, in date order."""
+    """Call `apply` on the raw reports of the files that the job has not had yet, in date order."""
+    spark = warehouse.spark
     warehouse.load_in_batches(
-        job, file_months(rows), lambda months: apply(from_files(rows, months)), files_per_batch
+        job,
+        delivered_months(spark, sources),
+        lambda months: apply(read_months(spark, sources, months)),
+        files_per_batch,
     )

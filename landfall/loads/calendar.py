@@ -12,8 +12,7 @@ from landfall.plans.calendar import TIME, travel_dates
 from landfall.sinks.merges import append_missing
 from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.readers import Sources, read_source
+from landfall.sources.readers import Sources
 
 TRACED_TIME = replace(TIME, name="time_traced", columns={**TIME.columns, "added_by": "date"})
 
@@ -34,6 +33,6 @@ def extend_time_dimension(
     """Add the dates of new monthly files to a time table, and return it. No stored row changes."""
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(TRACED_TIME)
-    raw, extend = read_source(spark, sources, RAW_ARRIVALS), partial(add_missing_dates, table)
-    apply_new_files(warehouse, "extend_time_dimension", raw, extend, files_per_batch)
+    extend = partial(add_missing_dates, table)
+    apply_new_files(warehouse, "extend_time_dimension", sources, extend, files_per_batch)
     return table.read()

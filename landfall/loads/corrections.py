@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.loads.batches import apply_new_files
-from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, read_reports
+from landfall.loads.batches import FILES_PER_BATCH, apply_new_files
+from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, convert_reports
 from landfall.sinks.merges import upsert
 from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
@@ -20,16 +20,19 @@ LAST_REPORTS = replace(
 )
 
 
-def merge_reports(facts: ParquetTable, reports: DataFrame) -> None:
+def merge_reports(facts: ParquetTable, raw: DataFrame) -> None:
     """Let each id's report from the latest file replace its whole row, in whatever partition.
 
     Rows remember their file, so files can be merged in any order and any number of times.
     """
-    upsert(facts, reports, [ARRIVAL_ID], priority=F.col("file_month"))
+    upsert(facts, convert_reports(raw, "file_month"), [ARRIVAL_ID], priority=F.col("file_month"))
 
 
 def upsert_arrival_corrections(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None, files_per_batch: int = 12
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Merge new monthly files into a fact table of each id's newest report, and return it.
 
@@ -37,6 +40,6 @@ def upsert_arrival_corrections(
     """
     warehouse = Warehouse(spark, output_dir)
     facts = warehouse.table(LAST_REPORTS)
-    reports, merge = read_reports(spark, sources), partial(merge_reports, facts)
-    apply_new_files(warehouse, "upsert_arrival_corrections", reports, merge, files_per_batch)
+    merge = partial(merge_reports, facts)
+    apply_new_files(warehouse, "upsert_arrival_corrections", sources, merge, files_per_batch)
     return facts.read().drop("file_month")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from landfall.frames import local_frame
 from landfall.functions.dates import sas_date
-from landfall.loads.batches import from_files
+from landfall.loads.batches import delivered_months, from_files, read_months
 from landfall.plans.arrivals import record_reports_read
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.monthly_files import list_monthly_files, monthly_file_name
-from landfall.sources.readers import Source, Sources, locate, read_files
+from landfall.sources.monthly_files import monthly_file_name
+from landfall.sources.readers import Source, Sources, locate
 from landfall.sources.sas import SAS_FORMAT
 
 # The extension lets the output folder serve as the source folder of other jobs.
@@ -23,13 +23,12 @@ LANDED_ARRIVALS = TableLayout(
 )
 
 
-def _landing_folder(sources: Sources, file_format: str) -> Source:
+def _landing_folder(sources: Sources, file_format: str) -> Sources:
     if not isinstance(sources, Mapping):
-        return Source(str(sources), file_format, monthly_files=True)
-    source = locate(sources, RAW_ARRIVALS)
-    if not source.monthly_files:
+        return {RAW_ARRIVALS.name: Source(str(sources), file_format, monthly_files=True)}
+    if not locate(sources, RAW_ARRIVALS).monthly_files:
         raise ValueError(f"{RAW_ARRIVALS.name} is not configured as monthly files")
-    return source
+    return sources
 
 
 def scan_monthly_files(
@@ -40,15 +39,14 @@ def scan_monthly_files(
     `sources` is the landing folder itself, whose files are in `file_format`, or a configuration
     that names it. A file without rows is listed too.
     """
-    source = _landing_folder(sources, file_format)
-    deliveries = list_monthly_files(spark, source.path)
-    months = sorted({delivery.month for delivery in deliveries})
+    landing = _landing_folder(sources, file_format)
+    months = sorted(delivered_months(spark, landing))
     listing = local_frame(
         spark,
         {"file_name": "string", "file_month": "date", "is_latest": "boolean"},
         [(monthly_file_name(month), month, month == months[-1]) for month in months],
     )
-    raw = read_files(spark, source, RAW_ARRIVALS, [delivery.path for delivery in deliveries])
+    raw = read_months(spark, landing, months)
     arrival = sas_date(F.col("arrdate"))
     contents = raw.groupBy("file_month").agg(
         F.count("*").alias("rows_read"),
@@ -73,16 +71,14 @@ def ingest_sas_files(
     `sources` is the landing folder itself, or a configuration that names it. A file is decoded
     once, by many tasks, into the partition of its month; every later job then reads Parquet.
     """
-    source = _landing_folder(sources, SAS_FORMAT)
-    deliveries = list_monthly_files(spark, source.path)
+    landing = _landing_folder(sources, SAS_FORMAT)
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(LANDED_ARRIVALS)
 
     def land(months: Sequence[date]) -> None:
-        paths = [delivery.path for delivery in deliveries if delivery.month in months]
-        table.overwrite_partitions(read_files(spark, source, RAW_ARRIVALS, paths))
+        table.overwrite_partitions(read_months(spark, landing, months))
         record_reports_read(warehouse, "ingest_sas_files", from_files(table.read(), months))
 
-    months = {delivery.month for delivery in deliveries}
-    warehouse.load_in_batches("ingest_sas_files", months, land, files_per_batch)
+    available = delivered_months(spark, landing)
+    warehouse.load_in_batches("ingest_sas_files", available, land, files_per_batch)
     return table.read()

@@ -1,21 +1,23 @@
 """The append-only load: each arrival is stored once, as first reported, and a ledger is kept."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.loads.batches import FILES_PER_BATCH, file_months, from_files
+from landfall.frames import local_frame, union_all
+from landfall.loads.batches import FILES_PER_BATCH, delivered_months, from_files, read_months
 from landfall.operators.latest import greatest_per_key
 from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, convert_reports
 from landfall.sinks.merges import append_missing
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.readers import Sources, read_source
+from landfall.sources.readers import Sources
 
 FIRST_REPORTS = replace(
     IMMIGRATIONS,
@@ -36,6 +38,17 @@ LOAD_LEDGER = TableLayout(
 )
 
 
+class LedgerEntry(NamedTuple):
+    """What became of one file's rows, and the size of the fact table after it."""
+
+    file_month: date
+    rows_read: int
+    rows_rejected: int
+    rows_added: int
+    rows_skipped: int
+    rows_stored: int
+
+
 def earliest_file_first() -> Column:
     """The priority under which an id's earliest file wins."""
     return F.expr("-unix_date(file_month)")
@@ -47,30 +60,30 @@ def append_first_reports(facts: ParquetTable, reports: DataFrame) -> None:
     append_missing(facts, firsts, [ARRIVAL_ID])
 
 
-def load_files(
-    facts: ParquetTable, ledger: ParquetTable, raw: DataFrame, months: Sequence[date]
-) -> None:
-    """Load some files and then enter them in the ledger, in one file so that all or none count.
+def ledger_entries(
+    facts: DataFrame, raw: DataFrame, months: Sequence[date], stored_before: int
+) -> list[LedgerEntry]:
+    """Account for each of some files that were just loaded, even if it had no rows.
 
-    The rows a file added are counted in the fact table, where each carries its file. The ledger is
-    therefore right even if a stopped run had stored some of them already.
+    The rows a file added are counted in the fact table, where each carries its file. The entries
+    are therefore right even if a stopped run had stored some of them already.
     """
-    raw = from_files(raw, months)
-    append_first_reports(facts, convert_reports(raw, "file_month"))
-
-    delivered = raw.groupBy("file_month").agg(
-        F.count("*").alias("rows_read"), F.count_if(F.isnull("cicid")).alias("rows_rejected")
-    )
-    added = from_files(facts.read(), months).groupBy("file_month").count()
-    entries = delivered.join(added, "file_month", "left").selectExpr(
-        *delivered.columns, "coalesce(count, 0) AS rows_added"
+    fates = union_all(
+        [
+            raw.selectExpr("file_month", "if(cicid IS NULL, 'rejected', 'accepted') AS fate"),
+            from_files(facts, months).selectExpr("file_month", "'added' AS fate"),
+        ]
     )
-    stored_before = ledger.read().selectExpr("coalesce(sum(rows_added), 0)").scalar()
-    totals = {
-        "rows_skipped": F.expr("rows_read - rows_rejected - rows_added"),
-        "rows_stored": stored_before + F.sum("rows_added").over(Window.orderBy("file_month")),
-    }
-    ledger.append(entries.withColumns(totals))
+    tallies = fates.groupBy("file_month", "fate").count().collect()
+    counts = Counter({(month, fate): count for month, fate, count in tallies})
+    entries, stored = [], stored_before
+    for month in months:
+        rejected, accepted, added = (counts[month, f] for f in ("rejected", "accepted", "added"))
+        stored += added
+        entries.append(
+            LedgerEntry(month, accepted + rejected, rejected, added, accepted - added, stored)
+        )
+    return entries
 
 
 def load_new_monthly_files(
@@ -85,8 +98,13 @@ def load_new_monthly_files(
     """
     warehouse = Warehouse(spark, output_dir)
     facts, ledger = warehouse.table(FIRST_REPORTS), warehouse.table(LOAD_LEDGER)
-    raw = read_source(spark, sources, RAW_ARRIVALS)
-    new_months = sorted(file_months(raw) - file_months(ledger.read()))
-    for months in batched(new_months, files_per_batch):
-        load_files(facts, ledger, raw, months)
+    entries = ledger.read().collect()
+    new_months = delivered_months(spark, sources) - {entry.file_month for entry in entries}
+    for months in batched(sorted(new_months), files_per_batch):
+        raw = read_months(spark, sources, months)
+        append_first_reports(facts, convert_reports(raw, "file_month"))
+        stored_before = max((entry.rows_stored for entry in entries), default=0)
+        entries = ledger_entries(facts.read(), raw, months, stored_before)
+        # As one file, so that a stop leaves all of the batch's entries or none.
+        ledger.append(local_frame(spark, LOAD_LEDGER.columns, entries).coalesce(1))
     return ledger.read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import union_all
 from landfall.loads.batches import FILES_PER_BATCH, apply_new_files
-from landfall.plans.arrivals import ARRIVAL_ID, read_reports
+from landfall.plans.arrivals import ARRIVAL_ID, convert_reports
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
@@ -59,9 +59,10 @@ def adjust_summary(summary: DataFrame, moves: DataFrame) -> DataFrame:
     return totals.where("arrivals > 0")
 
 
-def apply_reports(summary: ParquetTable, log: ParquetTable, reports: DataFrame) -> None:
+def apply_reports(summary: ParquetTable, log: ParquetTable, raw: DataFrame) -> None:
     """Bring the stored summary up to date with some reports. Ones it has seen move nothing."""
     summary.recover()
+    reports = convert_reports(raw, "file_month")
     (revision,) = summary.read().selectExpr("coalesce(max(revision), 0) + 1").first()
     earlier = log.read_overlapping(reports, [ARRIVAL_ID]).where(F.col("revision") < revision)
     moves = find_moves(earlier, reports).withColumn("revision", F.lit(revision))
@@ -84,6 +85,5 @@ def maintain_port_month_summary(
     warehouse = Warehouse(spark, output_dir)
     summary = warehouse.table(PORT_MONTH_SUMMARY)
     apply = partial(apply_reports, summary, warehouse.table(PORT_MONTH_MOVES))
-    reports = read_reports(spark, sources)
-    apply_new_files(warehouse, "maintain_port_month_summary", reports, apply, files_per_batch)
+    apply_new_files(warehouse, "maintain_port_month_summary", sources, apply, files_per_batch)
     return summary.read().drop("revision")

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.loads.batches import apply_new_files
+from landfall.loads.batches import FILES_PER_BATCH, apply_new_files
 from landfall.plans.arrivals import IMMIGRATIONS, arrivals_fact, record_reports_read
 from landfall.plans.calendar import TIME, time_dimension
 from landfall.plans.extraction import count_rows
@@ -12,12 +12,14 @@ from landfall.plans.star import STAR_TABLES, place_dimension_builds
 from landfall.session import run_concurrently
 from landfall.sinks.merges import append_missing
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.readers import Sources, read_source
+from landfall.sources.readers import Sources
 
 
 def refresh_star_schema(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None, files_per_batch: int = 12
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Bring the star up to date from the monthly files it has not had, and count its rows.
 
@@ -32,7 +34,6 @@ def refresh_star_schema(
         append_missing(warehouse.table(TIME), time_dimension(raw), ["sas_date"])
         append_missing(warehouse.table(IMMIGRATIONS), arrivals_fact(raw))
 
-    delivered = read_source(spark, sources, RAW_ARRIVALS)
-    load_new_files = partial(apply_new_files, warehouse, job, delivered, load, files_per_batch)
+    load_new_files = partial(apply_new_files, warehouse, job, sources, load, files_per_batch)
     run_concurrently(spark, [load_new_files, *place_dimension_builds(warehouse, sources)])
     return count_rows({layout.name: warehouse.table(layout).read() for layout in STAR_TABLES})

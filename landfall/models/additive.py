@@ -51,7 +51,8 @@ def fit_multinomial(
     profiles: DataFrame, features: Sequence[str], classes: int
 ) -> list[AdditiveScore]:
     """Fit a logistic model to weighted profiles whose `label` is a class from 0: a score each."""
-    pipeline = _fit(LogisticRegression(family="multinomial", **_FITTING), profiles, features, classes)
+    learner = LogisticRegression(family="multinomial", **_FITTING)
+    pipeline = _fit(learner, profiles, features, classes)
     model = pipeline.stages[-1]
     rows = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True)
     return [_score(pipeline, features, intercept, weights) for intercept, weights in rows]

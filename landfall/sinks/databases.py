@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.frames import empty_frame, schema_text
 from landfall.sinks.tables import ParquetTable
@@ -99,11 +100,11 @@ class JdbcDatabase:
         """Copy the tables over at most `numPartitions` connections, then switch the views."""
         slot = "b" if self._live_slot() == "a" else "a"
         for table in tables:
-            self._load(table.read(), f"{table.layout.name}_{slot}")
+            self._load(table.read(), f"{table.layout.name}_{slot}", _indexed_column(table))
         with self._transaction() as connection:
             statement = connection.createStatement()
             for table in tables:
-                name, key = table.layout.name, next(iter(table.layout.columns))
+                name, key = table.layout.name, _indexed_column(table)
                 statement.execute(f'CREATE INDEX {name}_{slot}_key ON {name}_{slot} ("{key}")')
             for name in (table.layout.name for table in tables):
                 if self._has_view(connection, name):
@@ -125,11 +126,15 @@ class JdbcDatabase:
         row = self._read(self._LIVE_SLOT_TABLE).first()
         return row.slot if row else None
 
-    def _load(self, rows: DataFrame, target: str) -> None:
+    def _load(self, rows: DataFrame, target: str, key: str) -> None:
         """A task that commits just before its executor is lost runs twice, so count afterwards."""
-        expected = rows.count()
+        expected, width = rows.agg(F.count("*"), F.max(F.octet_length(key))).first()
+        options = dict(self.options)
+        if dict(rows.dtypes)[key] == "string":
+            # Not every database can index the unbounded text type that Spark would choose.
+            options["createTableColumnTypes"] = f"`{key}` VARCHAR({width or 1})"
         for _ in range(self._LOAD_ATTEMPTS):
-            rows.write.jdbc(self.url, target, "overwrite", self.options)
+            rows.write.jdbc(self.url, target, "overwrite", options)
             (found,) = self._read(f"(SELECT count(*) AS n FROM {target}) counted").first()
             if found == expected:
                 return
@@ -159,3 +164,8 @@ class JdbcDatabase:
             return found.next()
         finally:
             found.close()
+
+
+def _indexed_column(table: ParquetTable) -> str:
+    """Each table of the star begins with the column by which it is looked up."""
+    return next(iter(table.layout.columns))

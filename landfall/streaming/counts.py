@@ -32,8 +32,8 @@ CITY_LEADERBOARD = TableLayout(
 class RunningCounts:
     """Counts distinct ids per month and group over the batches of a stream.
 
-    Each batch stores, as bit masks, the ids that it was first to show in a group. It reads only what
-    earlier batches wrote for the months it touches, and overwrites only partitions of its own.
+    Each batch stores, as bit masks, the ids that it was first to show in a group. It reads only
+    what earlier batches wrote for the months it touches, and overwrites only partitions of its own.
     Repeating a batch therefore counts nothing twice.
     """
 
