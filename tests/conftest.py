@@ -7,6 +7,7 @@ import pytest
 
 from landfall.session import build_session
 from tests.odd_rows import odd_tables
+from tests.quarter import Quarter
 from tests.support import write_sources
 
 
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            # No query here runs long enough to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "3g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,6 +49,11 @@ def empty_sources(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def quarter(tmp_path) -> Quarter:
+    return Quarter(tmp_path)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")

@@ -1,0 +1,107 @@
+"""Writing small SAS7BDAT files in the variants that SAS produces on different machines."""
+
+import math
+import re
+import struct
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
+
+from pandas.io.sas import sas_constants as sas
+
+PAGE_BYTES = 4096
+ROWS_PER_PAGE = 5
+
+_HEADER_BYTES = 1024
+_TEXT_BYTES = 24
+_ENCODING_CODES = {name: code for code, name in sas.encoding_names.items()}
+
+
+@dataclass(frozen=True)
+class SasWriter:
+    """One variant of the format.
+
+    rows_on: "data" pages only, a "mixed" first page that also describes the columns, or
+        "compressed" rows among the descriptions.
+    """
+
+    word_bytes: int = 8
+    byte_order: str = "<"
+    rows_on: str = "data"
+    encoding: str = "utf-8"
+
+    def encode(self, columns: dict[str, type], rows: Sequence[tuple]) -> bytes:
+        """Give the bytes of a file whose columns are each `float` or `str`."""
+        records = [b"".join(map(self._cell, columns.values(), row)) for row in rows]
+        descriptions = self._describe(columns, len(rows))
+        blocks = list(batched(records, ROWS_PER_PAGE))
+        first_block = blocks.pop(0) if blocks and self.rows_on != "data" else ()
+        pages = [self._page(descriptions, first_block), *(self._page([], rows) for rows in blocks)]
+
+        header = bytearray(sas.magic.ljust(_HEADER_BYTES, b"\0"))
+        if self.word_bytes == 8:
+            header[sas.align_1_offset] = header[sas.align_2_offset] = ord("3")
+        header[sas.endianness_offset] = self.byte_order == "<"
+        header[sas.encoding_offset] = _ENCODING_CODES[self.encoding]
+        sizes = self._pack("IIW", _HEADER_BYTES, PAGE_BYTES, len(pages))
+        position = sas.header_size_offset + self.word_bytes - 4
+        header[position : position + len(sizes)] = sizes
+        return bytes(header) + b"".join(pages)
+
+    def _pack(self, fields: str, *values) -> bytes:
+        """Like `struct.pack`, with W and w for an unsigned and a signed word."""
+        words = str.maketrans("Ww", "Qq" if self.word_bytes == 8 else "Ii")
+        return struct.pack(self.byte_order + fields.translate(words), *values)
+
+    def _cell(self, kind: type, value) -> bytes:
+        if kind is str:
+            return (value or "").encode(self.encoding).ljust(_TEXT_BYTES)
+        return self._pack("d", math.nan if value is None else value)
+
+    def _describe(self, columns: dict[str, type], row_count: int) -> list[bytes]:
+        word = self.word_bytes
+        text = bytes(12) + (sas.rle_compression if self.rows_on == "compressed" else bytes(8))
+        names, attributes, row_bytes = b"", b"", 0
+        for name, kind in columns.items():
+            width = _TEXT_BYTES if kind is str else 8
+            names += self._pack("HHH2x", 0, len(text), len(name))
+            attributes += self._pack("WI2xBx", row_bytes, width, 2 if kind is str else 1)
+            text += name.encode()
+            row_bytes += width
+        sizes = (0xF7F7F7F7, row_bytes, row_count, len(columns), ROWS_PER_PAGE)
+        return [
+            self._pack(f"W{4 * word}xWW{2 * word}xW{5 * word}xW", *sizes).ljust(808, b"\0"),
+            self._pack("WW8x", 0xF6F6F6F6, len(columns)),
+            self._pack("wH", -3, len(text)) + text[2:],
+            self._pack("w8x", -1) + names + bytes(word + 4),
+            self._pack("w8x", -4) + attributes + bytes(word + 4),
+            *[self._pack("w56x", -1026)] * len(columns),
+        ]
+
+    def _page(self, descriptions: list[bytes], records: Sequence[bytes]) -> bytes:
+        subheaders = [(description, 0, 0) for description in descriptions]
+        kind = sas.page_mix_type if descriptions else sas.page_data_type
+        if self.rows_on == "compressed" or not records:
+            flags = sas.compressed_subheader_id, sas.compressed_subheader_type
+            subheaders += [(_compress(record), *flags) for record in records]
+            kind, records = sas.page_meta_type, ()
+
+        counts = kind, len(subheaders) + len(records), len(subheaders)
+        top, bottom = self._pack(f"{4 * self.word_bytes}xHHH2x", *counts), b""
+        for content, *flags in subheaders:
+            bottom = content + bottom
+            pointer = PAGE_BYTES - len(bottom), len(content), *flags
+            top += self._pack(f"WWBB{self.word_bytes - 2}x", *pointer)
+        top += bytes(len(top) % 8) + b"".join(records)
+        return top.ljust(PAGE_BYTES - len(bottom), b"\0") + bottom
+
+
+def _compress(record: bytes) -> bytes:
+    """Code runs of blanks by their length. A row that would not shrink is kept as it is."""
+    coded = b""
+    for position, stretch in enumerate(re.split(rb"( {2,17})", record)):
+        if position % 2:
+            coded += bytes([0xE0 + len(stretch) - 2])
+        else:
+            coded += b"".join(bytes([0x80 + len(run) - 1, *run]) for run in batched(stretch, 16))
+    return min(record, coded, key=len)

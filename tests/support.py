@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.definitions import sql_definition
 from landfall.functions.dates import sas_day_number
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import ALL_SOURCES
+from landfall.sources.layouts import ALL_SOURCES, RAW_ARRIVALS
+from landfall.sources.monthly_files import monthly_file_name
 
 _LAYOUTS = {layout.name: layout for layout in ALL_SOURCES}
 _ARROW_TYPES = {
@@ -68,6 +70,25 @@ def write_sources(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def deliver(landing: Path, file_month: date, reports: Iterable[dict | tuple]) -> None:
+    """Put a month's file in a landing folder. Only its name tells the month."""
+    landing.mkdir(exist_ok=True)
+    table = arrow_table(RAW_ARRIVALS.name, reports).drop_columns("file_month")
+    pq.write_table(table, landing / f"{monthly_file_name(file_month)}.parquet")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings that the session does not set otherwise, for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def run_sql(query: str, folder: str | Path) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the sources in a folder."""
     connection = duckdb.connect(config={"threads": 2})
@@ -107,9 +128,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [value for value in row if isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in floats], [
-        value is None for value in row
-    ]
+    nan_last = [(math.isnan(value), 0 if math.isnan(value) else value) for value in floats]
+    return exact, nan_last, [value is None for value in row]
 
 
 def _same(found, wanted) -> bool:
