@@ -8,12 +8,13 @@ from landfall.quality.code_lists import (
 from landfall.quality.deliveries import (
     arrivals_null_profile,
     late_report_lag,
+    monthly_file_drift,
     monthly_file_volume_check,
 )
 from landfall.quality.port_coverage import port_dimension_fan_out, unmatched_port_airports
 from landfall.quality.reports import arrival_date_audit, conflicting_arrival_ids
 from landfall.quality.source_rows import require_primary_keys, source_row_counts
-from landfall.quality.stored_star import audit_star_keys
+from landfall.quality.stored_star import audit_star_keys, reconcile_fact_partitions
 
 __all__ = [
     "arrival_date_audit",
@@ -22,9 +23,11 @@ __all__ = [
     "conflicting_arrival_ids",
     "late_report_lag",
     "match_country_names",
+    "monthly_file_drift",
     "monthly_file_volume_check",
     "orphan_foreign_keys",
     "port_dimension_fan_out",
+    "reconcile_fact_partitions",
     "require_primary_keys",
     "resolve_collapsed_ports",
     "source_row_counts",

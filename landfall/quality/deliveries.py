@@ -1,13 +1,19 @@
-"""Checks on the monthly files as a whole: how full, how large and how late they are."""
+"""Checks on the monthly files as a whole: how full, how large, how usual and how late they are."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.functions.dates import month_index
+from landfall.operators.joins import lookup
 from landfall.plans.arrivals import read_reports
 from landfall.sources.layouts import RAW_ARRIVALS
 from landfall.sources.readers import Sources, read_source
 
+CODED_COLUMNS = ("i94port", "i94cit", "i94mode", "i94visa", "airline")
+
 
 def null_profile(rows: DataFrame, by: str) -> DataFrame:
     """Count the nulls of every other column per value of `by`. NaN and empty text are not null."""
@@ -64,6 +70,52 @@ def monthly_file_volume_check(
     return judge_file_volumes(read_source(spark, sources, RAW_ARRIVALS), months_back, tolerance)
 
 
+def measure_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compare the shares of each column's values, null included, with those in the file before.
+
+    `drift` is the share of rows that would need another value to restore the earlier mix.
+    `most_changed` is the value whose share moved furthest, by `share_change`.
+    """
+    as_text = raw.select("file_month", *(F.col(name).cast("string") for name in columns))
+    cells = as_text.unpivot("file_month", list(columns), "column_name", "value")
+    counts = scratch.materialize(cells.groupBy(*cells.columns).count())
+
+    # The window is not partitioned: it runs over one row per file.
+    sizes = counts.where(F.col("column_name") == columns[0]).groupBy("file_month")
+    sizes = sizes.agg(F.sum("count").alias("rows_read"))
+    sizes = sizes.withColumn("next_file", F.lead("file_month").over(Window.orderBy("file_month")))
+    # A share counts for its own file and against the next, which also covers values that vanish.
+    shares = lookup(counts, sizes, "file_month").selectExpr(
+        "column_name",
+        "value",
+        "stack(2, file_month, count / rows_read, next_file, -count / rows_read) (file_month, share)",
+    )
+    changes = shares.groupBy("file_month", "column_name", "value").agg(
+        F.sum("share").alias("change"), F.expr("every(share > 0) AS is_new")
+    )
+    drifts = changes.groupBy("file_month", "column_name").agg(
+        F.count_if("is_new").alias("new_values"),
+        F.expr("sum(abs(change)) / 2 AS drift"),
+        F.expr("min(struct(-abs(change), value, change)) AS furthest"),
+        F.every("is_new").alias("is_first_file"),
+    )
+    return drifts.where("file_month IS NOT NULL AND NOT is_first_file").selectExpr(
+        "* EXCEPT (furthest, is_first_file)",
+        "furthest.value AS most_changed",
+        "furthest.change AS share_change",
+    )
+
+
+def monthly_file_drift(
+    spark: SparkSession, sources: Sources, columns: Sequence[str] = CODED_COLUMNS
+) -> DataFrame:
+    """Measure how far each file's mix of codes has moved from that of the file before.
+
+    A recoded or shifted column leaves a file's size and nulls as they were, but shows here.
+    """
+    return measure_drift(read_source(spark, sources, RAW_ARRIVALS), columns)
+
+
 def first_report_lags(reports: DataFrame) -> DataFrame:
     """Per month of arrival, count the ids by how many months later they were first reported."""
     first_reports = (

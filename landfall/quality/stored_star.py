@@ -1,4 +1,4 @@
-"""Checks on the stored star, since Parquet enforces neither primary nor foreign keys."""
+"""Checks on the stored star: its keys, which Parquet does not enforce, and its completeness."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import union_all
 from landfall.operators.keys import all_present
-from landfall.plans.arrivals import IMMIGRATIONS
+from landfall.plans.arrivals import IMMIGRATIONS, read_reports
 from landfall.plans.star import build_star_schema, read_star
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
@@ -84,6 +84,34 @@ def audit_star_keys(
     return check_star_keys(read_star(spark, root))
 
 
+def reconcile(reports: DataFrame, facts: DataFrame) -> DataFrame:
+    """Compare the stored facts, row by row, with the distinct reports of each year and month.
+
+    A row is missing if it was reported but is not stored. It is surplus if it is stored but was
+    not reported, or is a further copy of a stored row.
+    """
+    columns = list(IMMIGRATIONS.columns)
+    both = reports.selectExpr(*columns, "1 AS due", "0 AS stored").union(
+        facts.selectExpr(*columns, "0", "1")
+    )
+    versions = both.groupBy(*columns).agg(F.max("due").alias("due"), F.sum("stored").alias("stored"))
+    months = versions.groupBy(*IMMIGRATIONS.partition_by).agg(
+        F.sum("due").alias("rows_due"),
+        F.sum("stored").alias("rows_stored"),
+        F.expr("count_if(stored < due) AS rows_missing"),
+        F.expr("sum(greatest(stored - due, 0)) AS rows_surplus"),
+    )
+    return months.withColumn("needs_reload", F.expr("rows_missing + rows_surplus > 0"))
+
+
+def reconcile_fact_partitions(
+    spark: SparkSession, sources: Sources, output_dir: str | None = None
+) -> DataFrame:
+    """Find the months in which the stored fact table differs from the delivered files."""
+    facts = Warehouse(spark, output_dir).table(IMMIGRATIONS)
+    return reconcile(read_reports(spark, sources), facts.read())
+
+
 def _tally(groups: DataFrame) -> DataFrame:
     return groups.selectExpr(
         "coalesce(sum(row_count), 0) AS rows_checked",
