@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from landfall import downloads, insights, loads, models, plans, quality, streaming
@@ -39,15 +40,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     spark = build_session(config.spark_settings)
-    if arguments.command == "run":
-        result = JOBS[arguments.job](spark, arguments.sources or config.sources, **parameters)
-    else:
-        offer_stored_star(spark, config.output_dir)
-        result = spark.sql(arguments.question)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.rows, truncate=False)
+    try:
+        if arguments.command == "run":
+            result = JOBS[arguments.job](spark, arguments.sources or config.sources, **parameters)
+        else:
+            offer_stored_star(spark, config.output_dir)
+            result = spark.sql(arguments.question)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.rows, truncate=False)
+    except (AnalysisException, FileNotFoundError) as error:
+        # The first line names the wrong path or column; the rest is a query plan.
+        parser.exit(1, f"{parser.prog}: error: {str(error).strip().splitlines()[0]}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall import scratch
 from landfall.functions.delimited import field_count, parse_field, split_fields
-from landfall.sinks.merges import append_missing
+from landfall.sinks.merges import append_distinct, append_missing
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import AIRPORT_CODES, CITY_DEMOGRAPHICS, CITY_READINGS, DOWNLOAD_LINES
@@ -84,7 +84,8 @@ def vetted_records(
 ) -> Iterator[DataFrame]:
     """Parse a feed once, set its rejected lines aside, and lend out the records with a full key."""
     lines = read_source(warehouse.spark, sources, DOWNLOAD_LINES)
-    with scratch.staged(parse_lines(lines, feed, required=FEEDS[feed].key)) as parsed:
+    with scratch.scope(warehouse.spark):
+        parsed = scratch.materialize(parse_lines(lines, feed, required=FEEDS[feed].key))
         rejected = warehouse.table(rejected_lines_layout(feed))
         append_missing(rejected, parsed.where("rejection IS NOT NULL"), DOWNLOAD_LINES.key)
         yield accept_records(warehouse, job, parsed)
@@ -123,5 +124,5 @@ def stage_temperature_csv(
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(STAGED_READINGS)
     with vetted_records(warehouse, job, sources, "city_temperatures") as records:
-        append_missing(table, records.select(*STAGED_READINGS.columns).distinct())
+        append_distinct(table, records)
     return table.read()

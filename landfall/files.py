@@ -50,23 +50,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def session_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder under `parent` that is removed when the application ends."""
+def unique_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder under `parent` that nothing else uses."""
     folder = f"{parent}/{uuid.uuid4().hex}"
     storage, location = _resolve(spark, folder)
     storage.mkdirs(location)
+    return folder
+
+
+def session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a `unique_folder` that is removed when the application ends."""
+    folder = unique_folder(spark, parent)
+    storage, location = _resolve(spark, folder)
     storage.deleteOnExit(location)
     return folder
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a uniquely named folder under `parent`, and remove it when the block succeeds.
+    """Make a `unique_folder`, and remove it when the block succeeds.
 
     After a failure the folder stays, since the next run may need it to recover.
     """
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    storage, location = _resolve(spark, folder)
-    storage.mkdirs(location)
+    folder = unique_folder(spark, parent)
     yield folder
+    storage, location = _resolve(spark, folder)
     storage.delete(location, True)

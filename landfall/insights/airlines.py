@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.functions.text import tidy, without_leading_zeros
+from landfall.operators.joins import present_in
 from landfall.operators.ranking import share_of_group, top_per_group
 from landfall.plans.arrivals import BY_AIR, count_arrivals, read_reports
 from landfall.sources.readers import Sources
@@ -31,25 +33,22 @@ def airline_share_by_port(spark: SparkSession, sources: Sources) -> DataFrame:
 def top_flights(reports: DataFrame, top: int) -> DataFrame:
     """Rank each port's flights by arrivals, and find each flight's earliest fullest day.
 
-    An id may be reported on two days, so a flight's total is counted beside its days and is not
-    their sum.
+    An id may be reported on two days, so a flight's total is not the sum of its days. The totals
+    are ranked first, and days are counted only for the few flights that make the list.
     """
     flight = ["port_code", "airline", "flight"]
     dated = _flown(reports).where("arrival_date IS NOT NULL AND trim(arrival_flightnumber) <> ''")
     dated = dated.withColumn("flight", without_leading_zeros(tidy("arrival_flightnumber")))
-    flight_day = [*flight, "arrival_date"]
-    counts = dated.groupingSets([flight_day, flight], *flight_day).agg(
-        F.count_distinct("immigration_id").alias("ids")
+    totals = count_arrivals(dated, *flight)
+    busiest = scratch.materialize(top_per_group(totals, ["port_code"], "arrivals", top))
+
+    days = count_arrivals(present_in(dated, busiest.select(*flight)), *flight, "arrival_date")
+    peaks = days.groupBy(*flight).agg(
+        F.count("*").alias("days_flown"),
+        F.expr("min_by(arrival_date, struct(-arrivals, arrival_date)) AS peak_day"),
+        F.max("arrivals").alias("peak_arrivals"),
     )
-    flights = counts.groupBy(*flight).agg(
-        F.expr("max(ids) FILTER (WHERE arrival_date IS NULL) AS arrivals"),
-        F.count("arrival_date").alias("days_flown"),
-        F.expr("min(struct(-ids, arrival_date, ids)) FILTER (WHERE arrival_date IS NOT NULL) peak"),
-    )
-    flights = flights.selectExpr(
-        "* EXCEPT (peak)", "peak.arrival_date AS peak_day", "peak.ids AS peak_arrivals"
-    )
-    return top_per_group(flights, ["port_code"], "arrivals", top)
+    return busiest.join(peaks, flight).selectExpr("* EXCEPT (rank)", "rank")
 
 
 def busiest_flights(spark: SparkSession, sources: Sources, top: int = 5) -> DataFrame:

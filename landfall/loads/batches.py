@@ -10,7 +10,7 @@ from landfall.functions.dates import is_one_of_dates
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
 from landfall.sources.monthly_files import list_monthly_files
-from landfall.sources.readers import Sources, locate, read_files, read_source
+from landfall.sources.readers import Sources, decoded_once, locate, read_files, read_source
 
 FILES_PER_BATCH = 12
 
@@ -49,6 +49,11 @@ def read_months(spark: SparkSession, sources: Sources, months: Collection[date])
     return read_files(spark, source, RAW_ARRIVALS, paths)
 
 
+def read_batch(spark: SparkSession, sources: Sources, months: Collection[date]) -> DataFrame:
+    """Like `read_months`, for a load that passes over the reports several times."""
+    return decoded_once(read_months(spark, sources, months), locate(sources, RAW_ARRIVALS))
+
+
 def apply_new_files(
     warehouse: Warehouse,
     job: str,
@@ -61,6 +66,6 @@ def apply_new_files(
     warehouse.load_in_batches(
         job,
         delivered_months(spark, sources),
-        lambda months: apply(read_months(spark, sources, months)),
+        lambda months: apply(read_batch(spark, sources, months)),
         files_per_batch,
     )

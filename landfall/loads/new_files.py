@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.frames import local_frame, union_all
-from landfall.loads.batches import FILES_PER_BATCH, delivered_months, from_files, read_months
+from landfall.loads.batches import FILES_PER_BATCH, delivered_months, from_files, read_batch
 from landfall.operators.latest import greatest_per_key
 from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, convert_reports
 from landfall.sinks.merges import append_missing
@@ -101,10 +102,11 @@ def load_new_monthly_files(
     entries = ledger.read().collect()
     new_months = delivered_months(spark, sources) - {entry.file_month for entry in entries}
     for months in batched(sorted(new_months), files_per_batch):
-        raw = read_months(spark, sources, months)
-        append_first_reports(facts, convert_reports(raw, "file_month"))
         stored_before = max((entry.rows_stored for entry in entries), default=0)
-        entries = ledger_entries(facts.read(), raw, months, stored_before)
+        with scratch.scope(spark):
+            raw = read_batch(spark, sources, months)
+            append_first_reports(facts, convert_reports(raw, "file_month"))
+            entries = ledger_entries(facts.read(), raw, months, stored_before)
         # As one file, so that a stop leaves all of the batch's entries or none.
         ledger.append(local_frame(spark, LOAD_LEDGER.columns, entries).coalesce(1))
     return ledger.read()

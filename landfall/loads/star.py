@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.loads.batches import FILES_PER_BATCH, apply_new_files
-from landfall.plans.arrivals import IMMIGRATIONS, arrivals_fact, record_reports_read
+from landfall.plans.arrivals import IMMIGRATIONS, convert_reports, record_reports_read
 from landfall.plans.calendar import TIME, time_dimension
 from landfall.plans.extraction import count_rows
 from landfall.plans.star import STAR_TABLES, place_dimension_builds
 from landfall.session import run_concurrently
-from landfall.sinks.merges import append_missing
+from landfall.sinks.merges import append_distinct, append_missing
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
 
@@ -32,7 +32,7 @@ def refresh_star_schema(
     def load(raw: DataFrame) -> None:
         record_reports_read(warehouse, job, raw)
         append_missing(warehouse.table(TIME), time_dimension(raw), ["sas_date"])
-        append_missing(warehouse.table(IMMIGRATIONS), arrivals_fact(raw))
+        append_distinct(warehouse.table(IMMIGRATIONS), convert_reports(raw))
 
     load_new_files = partial(apply_new_files, warehouse, job, sources, load, files_per_batch)
     run_concurrently(spark, [load_new_files, *place_dimension_builds(warehouse, sources)])

@@ -55,5 +55,8 @@ def flag_members(rows: DataFrame, id_column: str, packed: DataFrame, flag: str)
 
 
 def near_ids(stored: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
-    """Shrink a large table before it is shuffled against a batch, keeping all ids of the batch."""
-    return narrowed_to(stored, rows, id_block(id_column))
+    """Shrink a large table before it is shuffled against a batch, keeping all ids of the batch.
+
+    What stays are the batch's blocks or, if those are too many, its ranges of a million ids.
+    """
+    return narrowed_to(stored, rows, id_block(id_column), F.shiftright(id_column, 20))

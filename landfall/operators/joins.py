@@ -1,7 +1,5 @@
 """Joins that broadcast a side only after checking its size, and shuffle otherwise."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +17,20 @@ def is_small(frame: DataFrame) -> bool:
     return int(str(size)) <= int(limit)
 
 
+def stored_if_large(frame: DataFrame) -> DataFrame:
+    """Compute a frame once if its input is large.
+
+    A filter or aggregate of a large table may or may not be small; only storing it shows its size.
+    """
+    return frame if is_small(frame) else scratch.materialize(frame)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if its size allows.
 
     If it is too large the join shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    frame = _measurable(frame)
+    frame = stored_if_large(frame)
     return F.broadcast(frame) if is_small(frame) else frame
 
 
@@ -41,38 +47,21 @@ def present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     If the join has to shuffle, no later grouping can reuse its partitioning. That leaves adaptive
     execution free to split a hot key over many tasks.
     """
-    return _filter_by_keys(rows, broadcast_if_small(keys), "<=>", "left_semi")
+    same_key = " AND ".join(f"`{name}` <=> `wanted_{name}`" for name in keys.columns)
+    wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+    return lookup(rows, wanted, F.expr(same_key), "left_semi")
 
 
-def absent_from(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], nulls_equal: bool = False
-) -> DataFrame:
-    """Keep the rows whose key is not in `stored`.
+def narrowed_to(stored: DataFrame, rows: DataFrame, *values: Column) -> DataFrame:
+    """Drop from a large table what shares no value with a batch, if that takes no shuffle.
 
-    Without `nulls_equal`, rows that were just grouped by the key need no second shuffle.
-    """
-    return _filter_by_keys(rows, stored.select(*key), "<=>" if nulls_equal else "=", "left_anti")
-
-
-def narrowed_to(stored: DataFrame, rows: DataFrame, value: Column) -> DataFrame:
-    """Drop from a large table what shares no `value` with a batch, if that takes no shuffle.
-
-    The cost of a load then follows the batch and not the history. If the batch has too many
-    values to broadcast, the table is returned whole.
+    The cost of a load then follows the batch and not the history. `values` go from fine to coarse,
+    and the first that is few enough to broadcast is used. If none is, the table is returned whole.
     """
     if is_small(stored):
         return stored
-    wanted = _measurable(rows.select(value.alias("wanted")).distinct())
-    if not is_small(wanted):
-        return stored
-    return stored.join(F.broadcast(wanted), value == F.col("wanted"), "left_semi")
-
-
-def _measurable(frame: DataFrame) -> DataFrame:
-    """An aggregate of a large table may or may not be small; only storing it shows its size."""
-    return frame if is_small(frame) else scratch.materialize(frame)
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, equals: str, how: str) -> DataFrame:
-    same_key = " AND ".join(f"`{name}` {equals} `other_{name}`" for name in keys.columns)
-    return rows.join(keys.toDF(*(f"other_{name}" for name in keys.columns)), F.expr(same_key), how)
+    for value in values:
+        wanted = stored_if_large(rows.select(value.alias("wanted")).distinct())
+        if is_small(wanted):
+            return stored.join(F.broadcast(wanted), value == F.col("wanted"), "left_semi")
+    return stored

@@ -16,11 +16,11 @@ from landfall.functions.dates import sas_date
 from landfall.functions.numbers import truncate_to_int
 from landfall.operators.id_sets import count_ids
 from landfall.plans.extraction import ROWS_READ
-from landfall.sinks.merges import append_missing
+from landfall.sinks.merges import append_distinct
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.readers import Sources, read_source
+from landfall.sources.readers import Sources, decoded_once, locate, read_source
 
 ARRIVAL_ID = "immigration_id"
 
@@ -100,8 +100,17 @@ def record_reports_read(warehouse: Warehouse, job: str, raw: DataFrame) -> None:
     warehouse.record(job, **{ROWS_READ + RAW_ARRIVALS.name: rows_read}, rows_rejected=rejected)
 
 
+def extract_arrivals(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Read the raw reports for a build, which passes over them several times."""
+    return decoded_once(read_source(spark, sources, RAW_ARRIVALS), locate(sources, RAW_ARRIVALS))
+
+
 def build_arrivals_fact(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    *,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Load arrival reports into the `immigrations` fact table, and return the stored rows.
 
@@ -109,10 +118,10 @@ def build_arrivals_fact(
     a time, and loading the same input again changes nothing.
     """
     warehouse = Warehouse(spark, output_dir)
-    raw = read_source(spark, sources, RAW_ARRIVALS)
+    raw = extract_arrivals(spark, sources) if raw is None else raw
     record_reports_read(warehouse, "build_arrivals_fact", raw)
     table = warehouse.table(IMMIGRATIONS)
-    append_missing(table, arrivals_fact(raw))
+    append_distinct(table, convert_reports(raw))
     return table.read()
 
 

@@ -38,9 +38,14 @@ def time_dimension(raw: DataFrame) -> DataFrame:
 
 
 def build_time_dimension(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    *,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add the dates of the arrival reports to the `time` table, and return the stored rows."""
     table = Warehouse(spark, output_dir).table(TIME)
-    append_missing(table, time_dimension(read_source(spark, sources, RAW_ARRIVALS)), ["sas_date"])
+    raw = read_source(spark, sources, RAW_ARRIVALS) if raw is None else raw
+    append_missing(table, time_dimension(raw), ["sas_date"])
     return table.read()

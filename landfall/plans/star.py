@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.airports import AIRPORTS, build_airport_dimension
-from landfall.plans.arrivals import IMMIGRATIONS, build_arrivals_fact
+from landfall.plans.arrivals import IMMIGRATIONS, build_arrivals_fact, extract_arrivals
 from landfall.plans.calendar import TIME, build_time_dimension
 from landfall.plans.countries import COUNTRIES, build_country_dimension
 from landfall.plans.demographics import DEMOGRAPHICS, build_demographics_dimension
@@ -26,7 +26,7 @@ def read_star(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     tables = [Warehouse(spark, output_dir).table(layout) for layout in STAR_TABLES]
     for table in tables:
         if not table.exists():
-            raise ValueError(f"{table.path} has not been built")
+            raise FileNotFoundError(f"{table.path} has not been built")
     return {table.layout.name: table.read() for table in tables}
 
 
@@ -52,9 +52,10 @@ def build_star_schema(
     finished by running it again.
     """
     warehouse = Warehouse(spark, output_dir)
+    raw = extract_arrivals(spark, sources)
     builds = [
-        partial(build_arrivals_fact, spark, sources, warehouse.root),
-        partial(build_time_dimension, spark, sources, warehouse.root),
+        partial(build_arrivals_fact, spark, sources, warehouse.root, raw=raw),
+        partial(build_time_dimension, spark, sources, warehouse.root, raw=raw),
         *place_dimension_builds(warehouse, sources),
     ]
     run_concurrently(spark, builds)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup
+from landfall.operators.joins import lookup, stored_if_large
 from landfall.operators.latest import latest_per_key
 from landfall.plans.extraction import extract
 from landfall.plans.ports import read_ports
@@ -43,7 +43,9 @@ def city_temperature_dimension(ports: DataFrame, city_readings: DataFrame) -> Da
     The readings name no state, so namesake ports share them. Each exact spelling of a city brings
     its own latest readings, and rival values on that date all stay.
     """
-    latest = latest_per_key(port_city_readings(ports, city_readings), ["city"], "dt")
+    # Few readings qualify and they are read twice, so storing them saves a scan of the source.
+    candidates = stored_if_large(port_city_readings(ports, city_readings))
+    latest = latest_per_key(candidates, ["city"], "dt")
     matched = lookup(latest, ports, F.expr("upper(city) = upper(port_city)"))
     matched = matched.withColumnRenamed("dt", "last_measured_date")
     return matched.select(*CITY_TEMPERATURES.columns).distinct()

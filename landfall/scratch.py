@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from landfall import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Get the folder that the cluster shares for intermediate results.
@@ -47,14 +50,21 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: compressed, read by column, and of a size Spark knows."""
+    """Like `checkpoint`, but as Parquet: compressed, read by column, and of a size Spark knows.
+
+    The files last until the enclosing `scope` ends, or else the application.
+    """
     spark = frame.sparkSession
-    return store(frame, f"{files.session_folder(spark, shared_folder(spark))}/rows")
+    folder = _scope_folder.get() or files.session_folder(spark, shared_folder(spark))
+    return store(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Materialize a frame for the length of a block, and free the space afterwards."""
-    spark = frame.sparkSession
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free what a block materializes when it ends, so that long runs do not fill the storage."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield store(frame, f"{folder}/rows")
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)

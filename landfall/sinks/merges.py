@@ -3,22 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landfall.operators.joins import absent_from
 from landfall.operators.latest import greatest_per_key
 from landfall.sinks.tables import ParquetTable
 
 
-def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str] | None = None) -> None:
-    """Append the rows that are not stored yet. Stored rows never change.
+def append_distinct(table: ParquetTable, rows: DataFrame) -> None:
+    """Append each distinct row that is not stored yet. Nulls equal nulls.
 
-    Rows are told apart by a `key` without nulls, or else by all their values, and must not repeat.
+    One grouping drops both repeats and stored rows, where an anti join would be a second shuffle.
     """
-    if table.exists():
-        compared = key or list(table.layout.columns)
-        stored = table.read_overlapping(rows, compared)
-        rows = absent_from(rows, stored, compared, nulls_equal=key is None)
-    table.append(rows)
+    columns = list(table.layout.columns)
+    stored = table.read_overlapping(rows, columns).selectExpr(*columns, "false AS is_new")
+    versions = rows.selectExpr(*columns, "true AS is_new").union(stored).groupBy(*columns)
+    table.append(versions.agg(F.every("is_new").alias("is_new")).where("is_new"))
+
+
+def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append the rows whose key is not stored yet. Keys must be neither null nor repeated."""
+    table.append(rows.join(table.read_overlapping(rows, key), list(key), "left_anti"))
 
 
 def upsert(table: ParquetTable, rows: DataFrame, key: Sequence[str], priority: Column) -> None:

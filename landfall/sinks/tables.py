@@ -21,8 +21,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 class TableLayout:
     """A stored table's columns and how its files are arranged.
 
-    id_column: a whole-number id that is never null. Files are ordered by it, so that a search for
-        some ids skips most of them.
+    id_column: a whole-number id that is never null. Each file is ordered by it, so that a search
+        for some ids skips most of its pages.
     rebalance: shuffle rows by partition before writing, which avoids a small file per task and
         partition. Spark splits large partitions again, so a hot one still gets many writers.
     """

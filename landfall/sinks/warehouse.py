@@ -67,7 +67,8 @@ class Warehouse:
         pending = sorted(day for day in available if day.isoformat() not in done)
         for batch in batched(pending, batch_size):
             logger.info("%s: loading %s to %s", job, batch[0], batch[-1])
-            load(batch)
+            with scratch.scope(self.spark):
+                load(batch)
             lines = "".join(f"{day.isoformat()}\n" for day in batch)
             files.write_text(self.spark, f"{folder}/{uuid.uuid4().hex}.txt", lines)
 

@@ -32,16 +32,21 @@ def monthly_file_name(month: date) -> str:
     return f"i94_{_MONTHS[month.month - 1]}{month.year % 100:02d}_sub"
 
 
-def monthly_file_glob(path: str) -> str:
-    """Match all deliveries in a folder, or just one if `path` itself names a delivery."""
+def monthly_file_glob(spark: SparkSession, path: str) -> str:
+    """Match all deliveries in a folder, or just one if `path` itself names a delivery.
+
+    The path must exist, or a misspelled one would pass for a folder without new files.
+    """
     path = path.rstrip("/")
+    if not files.glob(spark, path):
+        raise FileNotFoundError(f"there is no folder of monthly files at {path}")
     return path if _NAME.match(path.rpartition("/")[2]) else f"{path}/{_NAME_GLOB}"
 
 
 def list_monthly_files(spark: SparkSession, path: str) -> list[MonthlyFile]:
     """Find the deliveries, oldest first, without opening any."""
     found = []
-    for file_path in files.glob(spark, monthly_file_glob(path)):
+    for file_path in files.glob(spark, monthly_file_glob(spark, path)):
         month, year = _NAME.match(file_path.rpartition("/")[2]).groups()
         first_day = date(_CENTURY + int(year), _MONTHS.index(month) + 1, 1)
         found.append(MonthlyFile(first_day, file_path))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import files
+from landfall import files, scratch
 from landfall.frames import Columns, empty_frame, schema_text
 from landfall.functions.delimited import CSV_DIALECT
 from landfall.sources.csv_files import has_blank_heading, match_header, read_header
@@ -73,6 +73,15 @@ def read_files(
     return _conform(rows, source, layout, scan.headings)
 
 
+def decoded_once(rows: DataFrame, source: Source) -> DataFrame:
+    """Prepare a source's rows for several passes.
+
+    Columnar files are cheap to read again. Others would be decoded whole by every pass, so their
+    rows are stored as Parquet first.
+    """
+    return rows if source.format in ("parquet", "orc") else scratch.materialize(rows)
+
+
 def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -> DataFrame:
     """Like `read_source`, but as a stream that takes each file once."""
     source = locate(sources, layout)
@@ -80,7 +89,7 @@ def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -
         raise ValueError("SAS files cannot be streamed; land them with ingest_sas_files first")
     path = source.path
     if source.monthly_files:
-        path = monthly_file_glob(path)
+        path = monthly_file_glob(spark, path)
     if files.is_file(spark, path):
         # A stream accepts only a folder or a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import Columns, union_all
 from landfall.operators.id_sets import id_block, id_mask, member_count
-from landfall.operators.joins import lookup, narrowed_to
+from landfall.operators.joins import is_small, lookup, narrowed_to
 from landfall.operators.keys import all_present
 from landfall.operators.ranking import top_per_group
 from landfall.plans.arrivals import ARRIVAL_ID
@@ -48,12 +48,10 @@ class RunningCounts:
 
         They are `arrivals`, the distinct ids; `reports`, the rows; and `last_file`.
         """
-        months = ", ".join(f"({y}, {m})" for y, m in reports.select(*_MONTH).distinct().collect())
-        in_months = f"(year, month) IN ({months})" if months else "false"
-
         reports = reports.withColumn("block", id_block(ARRIVAL_ID))
-        earlier = self._seen.read().where(in_months).where(F.col("batch_id") < batch_id)
-        earlier = narrowed_to(earlier, reports, F.col("block"))
+        earlier = self._seen.read().where(F.col("batch_id") < batch_id)
+        if not is_small(earlier):
+            earlier = narrowed_to(earlier.where(_in_months_of(reports)), reports, F.col("block"))
         unseen = F.expr("~coalesce(bit_or(members), 0L)")
         blocks = (
             union_all([reports, earlier])
@@ -67,14 +65,21 @@ class RunningCounts:
         )
         self._seen.overwrite_partitions(blocks.where("reports > 0"))
 
-        groups = self._seen.read().where(in_months).groupBy(*self._group)
-        return groups.agg(
+        seen = self._seen.read()
+        touched = seen.where(_in_months_of(seen.where(F.col("batch_id") == batch_id)))
+        return touched.groupBy(*self._group).agg(
             member_count("members").alias("arrivals"),
             F.sum("reports").alias("reports"),
             F.max("last_file").alias("last_file"),
         )
 
 
+def _in_months_of(rows: DataFrame) -> str:
+    """A filter that skips the partitions of all months but those of the rows."""
+    months = ", ".join(f"({y}, {m})" for y, m in rows.select(*_MONTH).distinct().collect())
+    return f"(year, month) IN ({months})" if months else "false"
+
+
 def stream_daily_port_counts(
     spark: SparkSession,
     sources: Sources,

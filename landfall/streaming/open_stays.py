@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import union_all
 from landfall.operators.id_sets import flag_members, pack_ids
+from landfall.operators.joins import narrowed_to
 from landfall.plans.arrivals import ARRIVAL_ID
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
@@ -52,12 +53,13 @@ def update_stays(unclosed: ParquetTable, closed: ParquetTable, reports: DataFram
     reported = reports.where("departure_date IS NULL").selectExpr(
         ARRIVAL_ID, "arrival_date", "port_code", "file_month AS last_file", _ARRIVAL_MONTH
     )
-    stored = unclosed.read()
-    mentioned = flag_members(stored, ARRIVAL_ID, pack_ids(reports, ARRIVAL_ID), "is_mentioned")
+    stored, batch_ids = unclosed.read(), pack_ids(reports, ARRIVAL_ID)
+    mentioned = flag_members(stored, ARRIVAL_ID, batch_ids, "is_mentioned")
     touched = unclosed.partitions_of(union_all([reported, mentioned.where("is_mentioned")]))
 
     stays = combine_stays(stored.where(unclosed.in_partitions(touched)).unionByName(reported))
-    stays = flag_members(stays, ARRIVAL_ID, closed.read(), "is_closed")
+    closed_ids = narrowed_to(closed.read(), batch_ids, F.col("block"))
+    stays = flag_members(stays, ARRIVAL_ID, closed_ids, "is_closed")
     unclosed.rewrite(stays.where("NOT is_closed"), touched)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall import scratch
 from landfall.plans.arrivals import convert_reports
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
@@ -27,9 +28,14 @@ def run_stream(
     Returns when the files now available are done. With an `interval` it looks for new files that
     often, until the query is stopped.
     """
+
+    def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(warehouse.spark):
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_in_scope)
         .option("checkpointLocation", warehouse.stream_checkpoint(job))
         .trigger(**trigger)
         .start()

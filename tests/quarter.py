@@ -46,6 +46,7 @@ class Quarter:
             folder / "complete", raw_arrivals=reports, port_codes=PORTS, country_codes=COUNTRIES
         )
         self.landing = folder / "landing"
+        self.landing.mkdir()
         self.sources = {layout.name: locate(self._complete, layout) for layout in STAR_SOURCES}
         self.sources[RAW_ARRIVALS.name] = Source(str(self.landing), monthly_files=True)
 

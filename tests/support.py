@@ -72,7 +72,6 @@ def write_sources(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 
 def deliver(landing: Path, file_month: date, reports: Iterable[dict | tuple]) -> None:
     """Put a month's file in a landing folder. Only its name tells the month."""
-    landing.mkdir(exist_ok=True)
     table = arrow_table(RAW_ARRIVALS.name, reports).drop_columns("file_month")
     pq.write_table(table, landing / f"{monthly_file_name(file_month)}.parquet")
 

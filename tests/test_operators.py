@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.frames import local_frame
 from landfall.operators.chains import follow_chains
 from landfall.operators.id_sets import count_ids, flag_members, pack_ids
-from landfall.operators.joins import absent_from
+from landfall.operators.joins import present_in
 from landfall.operators.latest import greatest_per_key, latest_per_key
 from landfall.operators.proximity import neighbours_within
 from landfall.operators.ranking import describe_whole_numbers, top_per_group
@@ -36,10 +36,9 @@ def test_the_greatest_row_is_chosen_by_priority_and_then_by_value(spark):
     assert_same_rows(best, rows[2:])
 
 
-def test_null_keys_are_found_only_where_nulls_are_equal(spark):
-    rows = local_frame(spark, READINGS, [(None, 1, 1.0), ("a", 1, 1.0)])
-    assert_same_rows(absent_from(rows, rows, ["key"]), [(None, 1, 1.0)])
-    assert absent_from(rows, rows, ["key"], nulls_equal=True).isEmpty()
+def test_a_null_key_is_present_where_another_is(spark):
+    rows = local_frame(spark, READINGS, [(None, 1, 1.0), ("a", 2, 1.0)])
+    assert_same_rows(present_in(rows, rows.where("time = 1").select("key")), [(None, 1, 1.0)])
 
 
 def test_distinct_ids_are_counted_across_the_whole_range_of_longs(spark):

@@ -4,12 +4,12 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from landfall import downloads, insights, loads, plans, quality, streaming
 from landfall.cli import JOBS
 from landfall.loads.batches import read_months
-from landfall.operators.joins import BROADCAST_LIMIT_SETTING, narrowed_to
+from landfall.operators.id_sets import near_ids
+from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.quarter import FEBRUARY, JANUARY, MARCH
 from tests.support import assert_same_rows, defined_rows, month, session_settings
 
@@ -77,7 +77,11 @@ def test_loads_into_a_large_table_give_the_same_rows(spark, quarter, output_dir,
 
 
 def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark, plan_of):
-    history, batch = spark.range(5_000_000), spark.range(3, 6)
-    narrowed = narrowed_to(history, batch, F.col("id"))
+    narrowed = near_ids(spark.range(5_000_000), spark.range(3, 6), "id")
     assert "SortMergeJoin" not in plan_of(narrowed)
-    assert_same_rows(narrowed, batch)
+    assert_same_rows(narrowed, spark.range(64))
+
+
+def test_a_batch_of_too_many_blocks_narrows_by_wider_ranges(spark):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        assert near_ids(spark.range(5_000_000), spark.range(1_000_000), "id").count() == 2**20

@@ -68,6 +68,12 @@ def test_ids_stored_as_doubles_become_whole(spark, tmp_path):
     assert_same_rows(raw.select("cicid"), [(2**40,), (7,), (None,)])
 
 
+def test_a_misspelled_landing_folder_does_not_pass_for_an_empty_one(spark, tmp_path):
+    assert scan_monthly_files(spark, tmp_path).isEmpty()
+    with pytest.raises(FileNotFoundError, match="misspelled"):
+        scan_monthly_files(spark, tmp_path / "misspelled")
+
+
 def test_monthly_files_are_dated_by_name_and_ordered_by_the_calendar(spark, tmp_path):
     autumn = date(2015, 9, 1)
     deliver(tmp_path, autumn, [report(1, autumn), report(None, month(2)), report(2, arrdate=None)])

@@ -65,7 +65,7 @@ def test_tables_are_partitioned_for_their_usual_filters(star_dir):
 
 
 def test_a_star_that_was_never_built_cannot_be_published(spark, odd_sources, output_dir):
-    with pytest.raises(ValueError, match="has not been built"):
+    with pytest.raises(FileNotFoundError, match="has not been built"):
         plans.publish_star_to_database(spark, odd_sources, output_dir, build=False)
 
 

@@ -8,10 +8,11 @@ import pytest
 
 from landfall import scratch
 from landfall.frames import local_frame
+from landfall.sinks.merges import append_distinct, append_missing
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
 from tests.stops import Stopped, stop_after
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 
 LAYOUT = TableLayout("visits", {"id": "bigint", "year": "int"}, partition_by=("year",))
 ROWS = [(1, 2015), (2, 2016), (3, None)]
@@ -24,6 +25,12 @@ def table(spark, output_dir) -> ParquetTable:
     return stored
 
 
+def test_appends_skip_stored_rows_or_stored_keys(spark, table):
+    append_distinct(table, local_frame(spark, LAYOUT.columns, [(3, None), (2, None), (2, None)]))
+    append_missing(table, local_frame(spark, LAYOUT.columns, [(1, 2017), (4, 2017)]), ["id"])
+    assert_same_rows(table.read(), [*ROWS, (2, None), (4, 2017)])
+
+
 def test_a_rewrite_that_stopped_after_deleting_a_partition_is_finished(table):
     touched = ["year=2015", "year=2016"]
     moved = table.read().where(table.in_partitions(touched)).selectExpr("id", "2016 AS year")
@@ -52,6 +59,14 @@ def test_first_rows_are_written_again_only_after_a_stop(spark, output_dir):
     assert_same_rows(warehouse.seeded_table(LAYOUT, rows.where("id = 2")).read(), ROWS)
 
 
+def test_a_scope_frees_only_what_was_materialized_in_it(spark):
+    kept = scratch.materialize(spark.range(1))
+    before = data_files(scratch.shared_folder(spark).removeprefix("file:"))
+    with scratch.scope(spark):
+        assert_same_rows(scratch.materialize(kept), kept)
+    assert before and data_files(scratch.shared_folder(spark).removeprefix("file:")) == before
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(sparkContext=context, conf=settings)
