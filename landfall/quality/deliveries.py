@@ -88,7 +88,8 @@ def measure_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     shares = lookup(counts, sizes, "file_month").selectExpr(
         "column_name",
         "value",
-        "stack(2, file_month, count / rows_read, next_file, -count / rows_read) (file_month, share)",
+        """stack(2, file_month, count / rows_read,
+                    next_file, -count / rows_read) AS (file_month, share)""",
     )
     changes = shares.groupBy("file_month", "column_name", "value").agg(
         F.sum("share").alias("change"), F.expr("every(share > 0) AS is_new")

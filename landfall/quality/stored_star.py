@@ -94,7 +94,9 @@ def reconcile(reports: DataFrame, facts: DataFrame) -> DataFrame:
     both = reports.selectExpr(*columns, "1 AS due", "0 AS stored").union(
         facts.selectExpr(*columns, "0", "1")
     )
-    versions = both.groupBy(*columns).agg(F.max("due").alias("due"), F.sum("stored").alias("stored"))
+    versions = both.groupBy(*columns).agg(
+        F.max("due").alias("due"), F.sum("stored").alias("stored")
+    )
     months = versions.groupBy(*IMMIGRATIONS.partition_by).agg(
         F.sum("due").alias("rows_due"),
         F.sum("stored").alias("rows_stored"),

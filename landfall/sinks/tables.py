@@ -69,7 +69,8 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Name the partitions that the rows belong in."""
-        return {name for (name,) in rows.selectExpr(self._partition_name()).distinct().collect()}
+        values = rows.select(*self.layout.partition_by).distinct()
+        return {name for (name,) in values.selectExpr(self._partition_name()).collect()}
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """True for rows of these partitions. As a filter it skips the files of all others."""

@@ -34,9 +34,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the generated tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def generated_sources() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")

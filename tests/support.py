@@ -19,6 +19,7 @@ from landfall.sources.layouts import ALL_SOURCES, RAW_ARRIVALS
 from landfall.sources.monthly_files import monthly_file_name
 
 _LAYOUTS = {layout.name: layout for layout in ALL_SOURCES}
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -124,6 +125,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
 
 
+def assert_meets_definition(spark: SparkSession, job: Callable, sources: str) -> None:
+    """Compare a job's columns, types and rows with those of its SQL definition."""
+    result, defined = job(spark, sources), run_sql(sql_definition(job), sources)
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in defined.types]
+    assert result.dtypes == list(zip(defined.columns, types)), result.dtypes
+    assert_same_rows(result, defined.fetchall())
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [value for value in row if isinstance(value, float)]

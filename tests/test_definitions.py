@@ -1,35 +1,26 @@
 """Every job that has a SQL definition returns exactly the rows that it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from landfall.cli import JOBS
-from landfall.definitions import definition_path, sql_definition
-from tests.support import assert_same_rows, run_sql
+from landfall.definitions import definition_path
+from tests.support import assert_meets_definition
 
 DEFINED_JOBS = [job for job in JOBS.values() if definition_path(job).exists()]
 
-_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
-
-each_defined_job = pytest.mark.parametrize("job", DEFINED_JOBS, ids=lambda job: job.__name__)
-
-
-def assert_meets_definition(spark, job, sources):
-    result, defined = job(spark, sources), run_sql(sql_definition(job), sources)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in defined.types]
-    assert result.dtypes == list(zip(defined.columns, types))
-    assert_same_rows(result, defined.fetchall())
-
-
-@each_defined_job
-def test_on_generated_tables(spark, data_dir, job):
-    assert_meets_definition(spark, job, data_dir / "sf0.001")
-
 
-@each_defined_job
-def test_on_odd_rows(spark, odd_sources, job):
-    assert_meets_definition(spark, job, odd_sources)
+@pytest.fixture(scope="module", params=["generated_sources", "odd_sources", "empty_sources"])
+def comparisons(request, spark):
+    """Run the selected comparisons side by side; on such small tables one leaves most cores idle."""
+    sources = request.getfixturevalue(request.param)
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(call.params["job"] for call in selected)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {job: pool.submit(assert_meets_definition, spark, job, sources) for job in jobs}
 
 
-@each_defined_job
-def test_on_empty_tables(spark, empty_sources, job):
-    assert_meets_definition(spark, job, empty_sources)
+@pytest.mark.parametrize("job", DEFINED_JOBS)
+def test_a_job_meets_its_definition(comparisons, job):
+    comparisons[job].result()

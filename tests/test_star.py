@@ -69,13 +69,12 @@ def test_a_star_that_was_never_built_cannot_be_published(spark, odd_sources, out
         plans.publish_star_to_database(spark, odd_sources, output_dir, build=False)
 
 
-def test_the_star_is_copied_to_the_configured_database(spark, data_dir, output_dir, database_url):
-    sources = data_dir / "sf0.001"
+def test_the_star_is_copied_to_a_database(spark, generated_sources, output_dir, database_url):
     with session_settings(spark, {f"{JDBC_SETTINGS_PREFIX}url": database_url}):
-        counts = plans.publish_star_to_database(spark, sources, output_dir)
-    assert_same_rows(counts, defined_rows(plans.publish_star_to_database, sources))
+        counts = plans.publish_star_to_database(spark, generated_sources, output_dir)
+    assert_same_rows(counts, defined_rows(plans.publish_star_to_database, generated_sources))
     published = JdbcDatabase(spark, database_url).read("immigrations")
-    assert_same_rows(published, defined_rows(plans.build_arrivals_fact, sources))
+    assert_same_rows(published, defined_rows(plans.build_arrivals_fact, generated_sources))
 
 
 def test_readers_keep_the_last_release_until_the_next_is_whole(spark, output_dir, database_url):
