@@ -4,6 +4,8 @@ Stored rows remember their line, so downloads can be merged in any order and any
 Downloads are incomplete, so a merge never deletes a key that they lack.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def merge_readings(history: ParquetTable, records: DataFrame) -> None:
 
 
 def merge_temperature_downloads(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession, sources: Sources, output_dir: str | None = None, since: date = date.min
 ) -> DataFrame:
     """Upsert the temperature downloads into the stored history of city readings, and return it.
 
@@ -73,7 +75,7 @@ def merge_temperature_downloads(
     readings = read_source(spark, sources, CITY_READINGS).where(all_present(*CITY_READINGS.key))
     first_history = readings.distinct().selectExpr("*", "'kept' origin", "NULL line", _DECADE)
     history = warehouse.seeded_table(READING_HISTORY, first_history)
-    with vetted_records(warehouse, job, sources, "city_temperatures") as records:
+    with vetted_records(warehouse, job, sources, "city_temperatures", since) as records:
         merge_readings(history, records)
     return history.read().drop("line", "decade")
 
@@ -99,17 +101,18 @@ def merge_airports(airports: ParquetTable, records: DataFrame) -> None:
 
 
 def merge_airport_downloads(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession, sources: Sources, output_dir: str | None = None, since: date = date.min
 ) -> DataFrame:
     """Import the airport downloads into the stored airport list, and return it.
 
     `change` tells whether downloads have "inserted" or "updated" an airport since the list was
     first stored, or left it "unchanged".
     """
+    job = "merge_airport_downloads"
     warehouse = Warehouse(spark, output_dir)
     first_list = read_source(spark, sources, AIRPORT_CODES).distinct()
     first_list = first_list.selectExpr("*", "'unchanged' change", "NULL line", "NULL first_listed")
     airports = warehouse.seeded_table(AIRPORT_LIST, first_list)
-    with vetted_records(warehouse, "merge_airport_downloads", sources, "airports") as records:
+    with vetted_records(warehouse, job, sources, "airports", since) as records:
         merge_airports(airports, records)
     return airports.read().drop("line", "first_listed")

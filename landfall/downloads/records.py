@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,10 +81,14 @@ def accept_records(warehouse: Warehouse, job: str, parsed: DataFrame) -> DataFra
 
 @contextmanager
 def vetted_records(
-    warehouse: Warehouse, job: str, sources: Sources, feed: str
+    warehouse: Warehouse, job: str, sources: Sources, feed: str, since: date
 ) -> Iterator[DataFrame]:
-    """Parse a feed once, set its rejected lines aside, and lend out the records with a full key."""
+    """Parse a feed once, set its rejected lines aside, and lend out the records with a full key.
+
+    Downloads fetched before `since` are skipped, which spares a scheduled run those it has had.
+    """
     lines = read_source(warehouse.spark, sources, DOWNLOAD_LINES)
+    lines = lines.where(f"fetched_on >= DATE '{since.isoformat()}'")
     with scratch.scope(warehouse.spark):
         parsed = scratch.materialize(parse_lines(lines, feed, required=FEEDS[feed].key))
         rejected = warehouse.table(rejected_lines_layout(feed))
@@ -114,7 +119,7 @@ def read_demographics_csv(
 
 
 def stage_temperature_csv(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession, sources: Sources, output_dir: str | None = None, since: date = date.min
 ) -> DataFrame:
     """Convert the temperature downloads to a typed Parquet table without repeats, and return it.
 
@@ -123,6 +128,6 @@ def stage_temperature_csv(
     job = "stage_temperature_csv"
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(STAGED_READINGS)
-    with vetted_records(warehouse, job, sources, "city_temperatures") as records:
+    with vetted_records(warehouse, job, sources, "city_temperatures", since) as records:
         append_distinct(table, records)
     return table.read()

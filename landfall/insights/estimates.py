@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.loads.batches import apply_new_files
 from landfall.operators.keys import all_present
-from landfall.plans.arrivals import read_reports
+from landfall.plans.arrivals import convert_reports
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
@@ -43,14 +44,19 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_arrivals(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession, sources: Sources, output_dir: str | None = None, files_per_batch: int = 24
 ) -> DataFrame:
-    """Store a sketch per port and file, and estimate distinct arrivals from the stored sketches.
+    """Store a sketch per port of each new file, and estimate distinct arrivals from all sketches.
 
-    The sketches of files that are no longer among the sources stay, and still count.
+    A file is read only once, and still counts when it is no longer among the sources.
     """
-    table = Warehouse(spark, output_dir).table(ARRIVAL_SKETCHES)
-    table.overwrite_partitions(sketch_arrivals(read_reports(spark, sources)))
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table(ARRIVAL_SKETCHES)
+
+    def store_sketches(raw: DataFrame) -> None:
+        table.overwrite_partitions(sketch_arrivals(convert_reports(raw, "file_month")))
+
+    apply_new_files(warehouse, "approx_distinct_arrivals", sources, store_sketches, files_per_batch)
     return combine_sketches(table.read())
 
 

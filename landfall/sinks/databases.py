@@ -51,7 +51,10 @@ class CatalogDatabase:
         self.location = location
 
     def publish(self, tables: Sequence[ParquetTable]) -> None:
-        """Register each table as an external one, with its partitions."""
+        """Register each table as an external one, with its partitions.
+
+        A table that is registered already only gains its new partitions, so readers never miss it.
+        """
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :location",
             {"location": self.location},
@@ -65,18 +68,24 @@ class CatalogDatabase:
 
     def _register(self, table: ParquetTable) -> None:
         catalog, layout = self.spark.catalog, table.layout
-        name = f"`{self.name}`.`{layout.name}`"
+        name, origin = f"`{self.name}`.`{layout.name}`", f"Published from {table.path}"
         if catalog.tableExists(name):
+            known = catalog.getTable(name)
             # Dropping an external table only forgets it; dropping another kind would delete data.
-            if catalog.getTable(name).tableType != "EXTERNAL":
+            if known.tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
-        statement = f"CREATE TABLE {name} ({schema_text(layout.columns)}) USING parquet"
+            columns = {column.name: column.dataType for column in catalog.listColumns(name)}
+            if (known.description, columns) != (origin, layout.columns):
+                self.spark.sql(f"DROP TABLE {name}")
+
+        create = f"CREATE TABLE IF NOT EXISTS {name} ({schema_text(layout.columns)}) USING parquet"
         if layout.partition_by:
-            statement += f" PARTITIONED BY ({', '.join(layout.partition_by)})"
-        self.spark.sql(f"{statement} LOCATION :path", {"path": table.path})
+            create += f" PARTITIONED BY ({', '.join(layout.partition_by)})"
+        details = {"path": table.path, "origin": origin}
+        self.spark.sql(f"{create} LOCATION :path COMMENT :origin", details)
         if layout.partition_by:
             catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
 
 
 class JdbcDatabase:

@@ -13,7 +13,7 @@ DEFINED_JOBS = [job for job in JOBS.values() if definition_path(job).exists()]
 
 @pytest.fixture(scope="module", params=["generated_sources", "odd_sources", "empty_sources"])
 def comparisons(request, spark):
-    """Run the selected comparisons side by side; on such small tables one leaves most cores idle."""
+    """Run the selected comparisons side by side, since each alone leaves most cores idle."""
     sources = request.getfixturevalue(request.param)
     selected = [item.callspec for item in request.session.items if item.module is request.module]
     jobs = dict.fromkeys(call.params["job"] for call in selected)

@@ -56,3 +56,10 @@ def test_staging_again_adds_nothing_and_rejections_are_counted(spark, tmp_path,
         "lines_rejected:field_count": 1,
         "lines_rejected:missing_city": 1,
     }
+
+
+def test_downloads_before_a_given_day_are_skipped(spark, tmp_path):
+    for number in (1, 2):
+        sources = download(tmp_path, "city_temperatures", number, "2016-01-01,1,1,Ely,Oz")
+    staged = downloads.stage_temperature_csv(spark, sources, since=month(2))
+    assert_same_rows(staged.select("fetched_on"), [(month(2),)])

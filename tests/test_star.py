@@ -1,6 +1,7 @@
 """Building the whole star, building it again, and publishing it."""
 
 import uuid
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from landfall import plans
 from landfall.frames import local_frame
 from landfall.plans.star import read_star
-from landfall.sinks.databases import JDBC_SETTINGS_PREFIX, JdbcDatabase
+from landfall.sinks.databases import JDBC_SETTINGS_PREFIX, CatalogDatabase, JdbcDatabase
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import STAR_SOURCES
@@ -69,6 +70,24 @@ def test_a_star_that_was_never_built_cannot_be_published(spark, odd_sources, out
         plans.publish_star_to_database(spark, odd_sources, output_dir, build=False)
 
 
+def test_publishing_again_shows_new_partitions_and_spares_managed_tables(spark, output_dir):
+    layout = TableLayout("visits", {"id": "bigint", "year": "int"}, partition_by=("year",))
+    table = Warehouse(spark, output_dir).table(layout)
+    database = CatalogDatabase(spark, "republished", f"{output_dir}/_catalog")
+    table.append(local_frame(spark, layout.columns, [(1, 2015)]))
+    database.publish([table])
+    spark.sql("ALTER TABLE republished.visits SET TBLPROPERTIES (steward = 'tourism')")
+
+    table.append(local_frame(spark, layout.columns, [(2, 2015), (3, None)]))
+    database.publish([table])
+    assert_same_rows(database.read("visits"), [(1, 2015), (2, 2015), (3, None)])
+    assert ("steward", "tourism") in spark.sql("SHOW TBLPROPERTIES republished.visits").collect()
+
+    spark.sql("CREATE TABLE republished.managed (id bigint) USING parquet")
+    with pytest.raises(ValueError, match="not an external table"):
+        database.publish([Warehouse(spark, output_dir).table(replace(layout, name="managed"))])
+
+
 def test_the_star_is_copied_to_a_database(spark, generated_sources, output_dir, database_url):
     with session_settings(spark, {f"{JDBC_SETTINGS_PREFIX}url": database_url}):
         counts = plans.publish_star_to_database(spark, generated_sources, output_dir)
