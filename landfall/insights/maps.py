@@ -46,7 +46,7 @@ def port_neighbours(ports: DataFrame, airports: DataFrame, radius_km: float) ->
     """For each usable airport of a port, count the usable airports around it, in any country."""
     place = ["ident", "longitude", "latitude"]
     usable = usable_airports(airports)
-    centres = port_airports(ports, usable).select(*place, "port_code")
+    centres = scratch.materialize(port_airports(ports, usable).select(*place, "port_code"))
     found = neighbours_within(centres, usable.select(*place).distinct(), radius_km)
     return found.drop("longitude", "latitude")
 

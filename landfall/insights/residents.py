@@ -19,14 +19,15 @@ def census_cities(reports: DataFrame, ports: DataFrame, census: DataFrame) -> Da
     City-wide figures recur on each race row and may disagree; the greatest is taken.
     """
     by_size = F.struct(-F.col("count").cast("bigint"), "race")
-    figures = census.groupBy(F.upper("city").alias("city"), F.upper("state_code").alias("state"))
-    figures = figures.agg(
+    census = census.withColumns({"city": F.upper("city"), "state": F.upper("state_code")})
+    figures = census.groupBy(*_CITY).agg(
         F.max("total_population").alias("total_population"),
         F.max("foreign_born").alias("foreign_born"),
         F.min(F.when(all_present("count", "race"), by_size))["race"].alias("largest_race"),
     )
     codes = ports.selectExpr("port_code", "upper(port_city) AS city", "upper(state_code) AS state")
-    visitors = count_arrivals(lookup(reports, codes, "port_code"), *_CITY)
+    with_census = codes.join(census, _CITY, "left_semi")
+    visitors = count_arrivals(lookup(reports, with_census, "port_code"), *_CITY)
     cities = figures.join(codes, _CITY, "left_semi").join(visitors, _CITY, "left")
     return cities.selectExpr(
         *_CITY, "coalesce(arrivals, 0) visitors", "total_population", "foreign_born", "largest_race"

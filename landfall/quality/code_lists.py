@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.functions.text import starts_with_any
 from landfall.operators.chains import follow_chains
 from landfall.operators.joins import lookup
@@ -108,5 +109,5 @@ def credit_surviving_ports(reports: DataFrame, resolved: DataFrame) -> DataFrame
 
 def resolve_collapsed_ports(spark: SparkSession, sources: Sources) -> DataFrame:
     """Follow retired port codes to the surviving port, and credit their arrivals to it."""
-    resolved = resolve_ports(read_ports(spark, sources))
+    resolved = scratch.materialize(resolve_ports(read_ports(spark, sources)))
     return credit_surviving_ports(read_reports(spark, sources), resolved)

@@ -15,9 +15,6 @@ from landfall.sources.layouts import SourceLayout
 from landfall.sources.monthly_files import list_monthly_files, month_of_path, monthly_file_glob
 from landfall.sources.sas import SAS_FORMAT, read_sas
 
-# Unless its source says otherwise, a stream works off a backlog in batches of this size.
-STREAM_BATCH_BYTES = 2**40
-
 
 @dataclass(frozen=True)
 class Source:
@@ -96,8 +93,6 @@ def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -
     scan = _describe_scan(spark, source, layout, [path])
     # By default a stream ignores a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if "maxfilespertrigger" not in map(str.lower, scan.options):
-        reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     rows = reader.load(path, source.format, schema_text(scan.columns), **scan.options)
     return _conform(rows, source, layout, scan.headings)
 

@@ -18,7 +18,6 @@ from pandas.io.sas import sas_constants as sas
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.frames import Columns, schema_text
 

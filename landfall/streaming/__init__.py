@@ -3,6 +3,9 @@
 A job takes the files that are there and stops; given the same `output_dir` again it resumes with
 the files it has not taken. With `interval`, such as "10 minutes", it keeps running instead.
 
+All waiting files form one batch, since each batch revisits the months that it touches. The source
+option `maxBytesPerTrigger` cuts a backlog into smaller ones, of which a stop loses only the last.
+
 No report is ever too late and no stay expires, so there is no watermark by which Spark could drop
 state. What must be remembered is kept in Parquet tables instead of executor memory, and every
 batch is reduced before it is shuffled. Spark may hand a batch over twice after a stop; each step
