@@ -10,11 +10,15 @@ BROADCAST_LIMIT_SETTING = "spark.landfall.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Estimate a frame's size from that of its files, without running it."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Tell from the size of a frame's files, without running it, that it is safe to broadcast."""
+    """Tell from the size of a frame's files that it is safe to broadcast."""
     limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= int(limit)
+    return estimated_bytes(frame) <= int(limit)
 
 
 def stored_if_large(frame: DataFrame) -> DataFrame:

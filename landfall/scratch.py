@@ -43,20 +43,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
+def store(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a frame to a new Parquet folder and read it from there."""
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: compressed, read by column, and of a size Spark knows.
-
-    The files last until the enclosing `scope` ends, or else the application.
-    """
-    spark = frame.sparkSession
+def temporary_path(spark: SparkSession) -> str:
+    """Name a new path that lasts until the enclosing `scope` ends, or else the application."""
     folder = _scope_folder.get() or files.session_folder(spark, shared_folder(spark))
-    return store(frame, f"{folder}/{uuid.uuid4().hex}")
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: compressed, read by column, and of a size Spark knows."""
+    return store(frame, temporary_path(frame.sparkSession))
 
 
 @contextmanager
