@@ -49,6 +49,14 @@ def _column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def join_to_texts(texts: DataFrame, findings: DataFrame, how: str, on: str = "doc") -> DataFrame:
+    """Join slim findings to rows that hold texts or tokens, which stream past without a sort.
+
+    The findings grow with the corpus, so they are never broadcast, however few they happen to be.
+    """
+    return texts.join(findings.hint("shuffle_hash"), on, how)
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """Turn rows of (doc, start, stop) into one row per `doc` with its maximal `spans` in order.
 

@@ -20,6 +20,7 @@ from landfall.frames import union_all
 from landfall.llm.corpus import (
     DOCUMENT_KEY,
     document_key,
+    join_to_texts,
     merged_spans,
     restore,
     set_aside,
@@ -51,7 +52,7 @@ def remove_repeated_substrings(
         lambda: _repeated_spans(texts.select("doc", "bytes"), min_bytes, shard_bytes, group_rows),
     )
     removed = F.coalesce("spans", F.array())
-    cut = texts.join(spans, "doc", "left").withColumn("kept", _without(F.col("bytes"), removed))
+    cut = join_to_texts(texts, spans, "left").withColumn("kept", _without(F.col("bytes"), removed))
     return restore(
         cut,
         text=F.make_valid_utf8("kept"),
@@ -102,7 +103,7 @@ def _shared_contexts(anchors: DataFrame, texts: DataFrame) -> DataFrame:
     contexts = F.transform(
         "places", lambda at: at.withField("context", _slice("bytes", at.start, at.stop))
     )
-    return texts.join(wanted, "doc").select("doc", F.inline(contexts)).drop("stop")
+    return join_to_texts(texts, wanted, "inner").select("doc", F.inline(contexts)).drop("stop")
 
 
 def _merge(contexts: DataFrame, window: int, anchor_bytes: int, group_rows: int) -> DataFrame:
