@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import Batches, binaries, bounded
 from landfall.llm.components import connected_components
-from landfall.llm.corpus import DOCUMENT_KEY, document_key, restore, set_aside, whole_text
+from landfall.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    join_to_texts,
+    restore,
+    set_aside,
+    whole_text,
+)
 from landfall.llm.jaccard_tiles import prune, verify
 from landfall.llm.minhash import Similarity
 from landfall.llm.steps import outcome, shuffle_partitions, stored
@@ -42,7 +49,7 @@ def similarity_classes(
     """
     classes = outcome(documents.sparkSession, lambda: _classes(documents, similarity, block_texts))
     return restore(
-        set_aside(documents, document_key()).join(classes, "doc", "left"),
+        join_to_texts(set_aside(documents, document_key()), classes, "left"),
         class_id=F.coalesce("first", "doc").doc_id,
         n_links=F.coalesce("n_links", F.lit(0)),
     )
@@ -58,7 +65,7 @@ def drop_near_copies(
     classes = outcome(documents.sparkSession, lambda: _classes(documents, similarity, block_texts))
     later = classes.where(F.col("doc") != F.col("first"))
     others = F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("others")
-    kept = set_aside(documents, document_key(), others).join(later, "doc", "left_anti")
+    kept = join_to_texts(set_aside(documents, document_key(), others), later, "left_anti")
     turn = F.row_number().over(Window.partitionBy("doc").orderBy("others"))
     return restore(kept.withColumn("turn", turn).where(F.col("turn") == 1))
 
@@ -113,7 +120,7 @@ def _verified_links(
     tiles = _tiles(nodes, similarity, block_texts)
     needed = stored(by_tile(tiles).mapInArrow(partial(prune, similarity), tiles.schema))
     wanted = nodes.join(needed, "node", "left_semi").select("doc", "node", "copies")
-    fetched = stored(texts.join(wanted, "doc").drop("doc").distinct())
+    fetched = stored(join_to_texts(texts, wanted, "inner").drop("doc").distinct())
     return by_tile(needed.join(fetched, "node")).mapInArrow(
         partial(verify, similarity), "node bigint, root bigint, links bigint"
     )

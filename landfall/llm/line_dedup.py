@@ -8,7 +8,15 @@ of `n` lines; all but its earliest are deleted. Texts are shuffled once, to be r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import document_key, merged_spans, original, restore, set_aside, whole_text
+from landfall.llm.corpus import (
+    document_key,
+    join_to_texts,
+    merged_spans,
+    original,
+    restore,
+    set_aside,
+    whole_text,
+)
 from landfall.llm.prefix_doubling import common_prefixes, suffix_array, with_sort_key
 from landfall.llm.steps import numbered, outcome, stored
 
@@ -33,7 +41,7 @@ def delete_repeated_runs(
     lines = F.split(whole_text(original("text")), "\n")
     untouched = F.col("spans").isNull()
     return restore(
-        set_aside(documents, document_key()).join(runs, "doc", "left"),
+        join_to_texts(set_aside(documents, document_key()), runs, "left"),
         text=F.when(untouched, original("text")).otherwise(_without(lines, F.col("spans"))),
         n_lines=F.size(lines),
         removed_runs=F.coalesce("spans", F.array()),
