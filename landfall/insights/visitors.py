@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from landfall.functions.codes import NOT_REPORTED, UNKNOWN, VISA_TYPES
 from landfall.operators.id_sets import count_ids
 from landfall.operators.ranking import share_of_group
-from landfall.plans.arrivals import ARRIVAL_ID, count_arrivals, read_reports
+from landfall.plans.arrivals import ARRIVAL_ID, convert_reports, count_arrivals, read_reports
 from landfall.plans.countries import read_countries
-from landfall.sources.readers import Sources
+from landfall.sources.layouts import RAW_ARRIVALS
+from landfall.sources.readers import Sources, read_source
 
-# The age reached in the year of arrival; null if it is not one that a person can have.
-AGE = "if(bigint(year) - birth_year BETWEEN 0 AND 119, int(bigint(year) - birth_year), NULL)"
+# The age reached in the year of arrival; null if it is not one that a person can have. The raw
+# years are truncated as doubles, since their difference may be an age where neither fits an int.
+AGE_COLUMNS = ("i94yr", "biryear")
+_YEARS_APART = "(i94yr - i94yr % 1) - (biryear - biryear % 1)"
+AGE = f"if({_YEARS_APART} BETWEEN 0 AND 119, int({_YEARS_APART}), NULL)"
 
 _VISA_COLUMNS = {
     label.lower().replace(" ", "_"): f"visa_type = '{label}'"
@@ -38,9 +42,9 @@ def visa_mix_by_country(spark: SparkSession, sources: Sources) -> DataFrame:
     return visa_mix(read_reports(spark, sources), read_countries(spark, sources))
 
 
-def age_profile(reports: DataFrame) -> DataFrame:
+def age_profile(raw: DataFrame) -> DataFrame:
     """Count each port's and visa type's arrivals by ten-year band of age; null is a band too."""
-    group = ["port_code", "visa_type"]
+    reports, group = convert_reports(raw, *AGE_COLUMNS), ["port_code", "visa_type"]
     band = F.expr(f"int({AGE} DIV 10 * 10) AS age_band")
     counts = count_arrivals(reports.where("port_code IS NOT NULL"), *group, band)
     return counts.withColumn("share", share_of_group("arrivals", group))
@@ -48,4 +52,4 @@ def age_profile(reports: DataFrame) -> DataFrame:
 
 def visitor_age_profile(spark: SparkSession, sources: Sources) -> DataFrame:
     """Show the age distribution of visitors for each port and visa type."""
-    return age_profile(read_reports(spark, sources))
+    return age_profile(read_source(spark, sources, RAW_ARRIVALS))

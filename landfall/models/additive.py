@@ -1,4 +1,4 @@
-"""Linear models over categories, fitted by MLlib and applied as plain column expressions."""
+"""Linear models over categories, fitted by MLlib and applied by looking their effects up."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -6,56 +6,62 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall import scratch
 from landfall.frames import local_frame, union_all
-
-# Categories are whole numbers of up to three digits; wilder ones share a slot, and null has slot 0.
-# That bounds the size of a model without a vocabulary.
-_SLOT = "coalesce(int(pmod(`{}`, 1000)) + 1, 0)"
+from landfall.operators.joins import lookup
 
 _FITTING = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 30, "tol": 1e-4}
 
 
 @dataclass(frozen=True)
-class AdditiveScore:
-    """An intercept plus, for each feature, the effect of the row's category."""
+class AdditiveModel:
+    """One or more scores, each an intercept plus the effect of the row's category of each feature.
 
-    intercept: float
-    effects: Mapping[str, np.ndarray]
+    Every category that training met has effects of its own, and null is a category too.
+    """
 
-    def column(self) -> Column:
-        """The score of a row. A category that training never met has no effect.
+    intercepts: Sequence[float]
+    effects: Mapping[str, Mapping[str, Sequence[float]]]
 
-        A few array lookups in generated code cost far less than building a vector per row.
-        """
-        terms = [f"{self.intercept!r}D"]
+    def with_scores(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add the scores under these names. A category that training never met has no effect."""
+        scores = dict(zip(names, map(F.lit, self.intercepts), strict=True))
+        joined = rows
         for feature, effects in self.effects.items():
-            values = ", ".join(f"{effect!r}D" for effect in effects.tolist())
-            terms.append(f"coalesce(get(array({values}), {_SLOT.format(feature)}), 0D)")
-        return F.expr(" + ".join(terms))
-
-
-def fit_linear(profiles: DataFrame, features: Sequence[str]) -> AdditiveScore:
+            key, own = f"{feature}_category", {name: f"{feature}_on_{name}" for name in names}
+            table = local_frame(
+                rows.sparkSession,
+                {key: "string", **dict.fromkeys(own.values(), "double")},
+                [(category, *values) for category, values in effects.items()],
+            )
+            joined = lookup(joined, table, _category(feature) == F.col(key), "left")
+            scores = {name: scores[name] + F.coalesce(own[name], F.lit(0.0)) for name in names}
+        return joined.select(*rows.columns, *(scores[name].alias(name) for name in names))
+
+
+def fit_linear(profiles: DataFrame, features: Sequence[str]) -> AdditiveModel:
     """Fit the `label` of the profiles, each with its `weight`, by least squares."""
     pipeline = _fit(LinearRegression(solver="l-bfgs", **_FITTING), profiles, features, classes=1)
     model = pipeline.stages[-1]
-    return _score(pipeline, features, model.intercept, model.coefficients.toArray())
+    return _model(pipeline, features, [model.intercept], model.coefficients.toArray()[None])
 
 
-def fit_multinomial(
-    profiles: DataFrame, features: Sequence[str], classes: int
-) -> list[AdditiveScore]:
+def fit_multinomial(profiles: DataFrame, features: Sequence[str], classes: int) -> AdditiveModel:
     """Fit a logistic model to weighted profiles whose `label` is a class from 0: a score each."""
     learner = LogisticRegression(family="multinomial", **_FITTING)
     pipeline = _fit(learner, profiles, features, classes)
     model = pipeline.stages[-1]
-    rows = zip(model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True)
-    return [_score(pipeline, features, intercept, weights) for intercept, weights in rows]
+    intercepts = model.interceptVector.toArray().tolist()
+    return _model(pipeline, features, intercepts, model.coefficientMatrix.toArray())
+
+
+def _category(feature: str) -> Column:
+    return F.coalesce(F.col(feature).cast("string"), F.lit("null"))
 
 
 def _fit(
@@ -70,21 +76,27 @@ def _fit(
         {"label": "double", "weight": "bigint"},
         [(float(label), 1) for label in range(classes)],
     )
-    slots = union_all([profiles, priors]).selectExpr(
-        "label", "weight", *(f"{_SLOT.format(name)} AS `{name}`" for name in features)
+    categories = union_all([profiles, priors]).select(
+        "label", "weight", *(_category(name).alias(name) for name in features)
     )
-    encoded = [f"{name}_encoded" for name in features]
+    slots, encoded = ([f"{name}_{step}" for name in features] for step in ("slot", "encoded"))
+    # The indexer keeps a last slot for unseen categories, which the encoder leaves without effect.
+    indexer = StringIndexer(inputCols=list(features), outputCols=slots, handleInvalid="keep")
     stages = [
-        OneHotEncoder(inputCols=list(features), outputCols=encoded, dropLast=False),
+        indexer.setStringOrderType("alphabetAsc"),
+        OneHotEncoder(inputCols=slots, outputCols=encoded, dropLast=True),
         VectorAssembler(inputCols=encoded, outputCol="features"),
         learner,
     ]
-    return Pipeline(stages=stages).fit(scratch.checkpoint(slots.hint("rebalance")))
-
-
-def _score(
-    pipeline: PipelineModel, features: Sequence[str], intercept: float, weights: np.ndarray
-) -> AdditiveScore:
-    ends = np.cumsum(pipeline.stages[0].categorySizes)
-    effects = dict(zip(features, np.split(weights, ends[:-1]), strict=True))
-    return AdditiveScore(float(intercept), effects)
+    return Pipeline(stages=stages).fit(scratch.checkpoint(categories.hint("rebalance")))
+
+
+def _model(
+    pipeline: PipelineModel, features: Sequence[str], intercepts: list[float], weights: np.ndarray
+) -> AdditiveModel:
+    by_slot = iter(weights.T.tolist())
+    effects = {
+        feature: {category: next(by_slot) for category in categories}
+        for feature, categories in zip(features, pipeline.stages[0].labelsArray, strict=True)
+    }
+    return AdditiveModel(intercepts, effects)

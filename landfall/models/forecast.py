@@ -1,9 +1,10 @@
 """Forecasting each port's daily arrivals four weeks ahead.
 
-A forecast is a weekday factor times a blend of four levels: the port's mean over the last week,
-the last four weeks and the last year, and its mean around the same date a year before. Busy ports
-are best told by their season and quiet ones by a long mean, so the blend is chosen by trying it on
-the four weeks before the cut-off. Days are numbered from the cut-off, which is day 0.
+A forecast is a weekday factor times a blend of five levels: the port's mean over the last week,
+the last four weeks and the last year; its mean around the same date a year before; and its share
+of all arrivals ever, applied to the whole network's last four weeks. Busy ports are best told by
+their season and quiet ones by the long run, so the blend is chosen by trying it on the four weeks
+before the cut-off. Every day up to the cut-off counts in full. Days are numbered from it, as day 0.
 """
 
 from datetime import date
@@ -25,9 +26,7 @@ HORIZON = 28
 # Spans are whole weeks, so that the weekdays weigh the same in every mean.
 _YEAR = 364
 _TRAILING_SPANS = {"last_week": 7, "last_month": 28, "last_year": _YEAR}
-_LEVELS = (*_TRAILING_SPANS, "same_season")
-_HISTORY = _YEAR + 2 * HORIZON
-_WEEKDAY_SPAN = 182
+_LEVELS = (*_TRAILING_SPANS, "same_season", "long_run")
 
 # Each weekday starts with this many arrivals, which keeps the factors near 1 on little data.
 _WEEKDAY_PRIOR = 20
@@ -41,8 +40,8 @@ def forecast_arrivals(daily: DataFrame, cut_off: date) -> DataFrame:
     `actual` count and the `baseline`, which is the mean of the last seven days.
     """
     days = scratch.checkpoint(_port_days(scratch.checkpoint(daily), cut_off))
-    # One number per day of history, however many ports and arrivals there are.
-    network = dict(days.where("day <= 0").groupBy("day").agg(F.sum("usual")).collect())
+    # One number per calendar day, however many ports and arrivals there are.
+    network = dict(days.where("day <= 0").groupBy("day").agg(F.sum("known")).collect())
     levels = scratch.checkpoint(_levels(days, network))
     weights = _choose_blend(levels.where("day <= 0"))
     return levels.where("day > 0").select(
@@ -76,28 +75,26 @@ def forecast_port_arrivals(
 def _port_days(daily: DataFrame, cut_off: date) -> DataFrame:
     """Give each port's `actual` counts, with a row for every day of the trial and the forecast.
 
-    `usual` is what the model may learn from: null after the cut-off, and with surges clipped.
+    `known` is what the model may learn from: the same counts, but null after the cut-off.
     """
     counts = daily.select(
         "port_code",
         F.datediff("arrival_date", F.lit(cut_off)).alias("day"),
         F.col("arrivals").alias("actual"),
     )
-    ports = counts.where("day <= 0").groupBy("port_code")
-    ports = ports.agg(F.expr("2 * percentile(actual, 0.9) AS ceiling"))
+    ports = counts.where("day <= 0").select("port_code").distinct()
     targets = ports.selectExpr("port_code", f"explode(sequence({1 - HORIZON}, {HORIZON})) AS day")
-    days = (
-        union_all([counts.where(F.col("day").between(-_HISTORY, HORIZON)), targets])
+    return (
+        union_all([counts.where(F.col("day") <= HORIZON), targets])
         .groupBy("port_code", "day")
         .agg(F.expr("coalesce(sum(actual), 0) AS actual"))
-    )
-    return days.join(ports, "port_code").selectExpr(
-        *days.columns, "if(day <= 0, least(actual, bigint(ceiling)), NULL) AS usual"
+        .join(ports, "port_code", "left_semi")
+        .selectExpr("*", "if(day <= 0, actual, NULL) AS known")
     )
 
 
 def _levels(days: DataFrame, network: dict[int, int]) -> DataFrame:
-    """Give each trial and forecast day its four levels, as known before those four weeks began."""
+    """Give each trial and forecast day its five levels, as known before those four weeks began."""
     port = Window.partitionBy("port_code")
     is_forecast = F.col("day") > 0
 
@@ -106,15 +103,21 @@ def _levels(days: DataFrame, network: dict[int, int]) -> DataFrame:
         return F.sum(in_span).over(port) / span
 
     levels = {
-        name: F.when(is_forecast, trailing_mean("usual", 0, span)).otherwise(
-            trailing_mean("usual", -HORIZON, span)
+        name: F.when(is_forecast, trailing_mean("known", 0, span)).otherwise(
+            trailing_mean("known", -HORIZON, span)
         )
         for name, span in _TRAILING_SPANS.items()
     }
     a_year_before = port.orderBy("day").rangeBetween(-_YEAR - 14, -_YEAR + 13)
     growth = F.when(is_forecast, _growth(network, 0)).otherwise(_growth(network, -HORIZON))
-    levels["same_season"] = F.coalesce(F.sum("usual").over(a_year_before), F.lit(0)) / 28 * growth
+    levels["same_season"] = F.coalesce(F.sum("known").over(a_year_before), F.lit(0)) / 28 * growth
+
+    def long_run(last_day: int) -> Column:
+        ever = sum(count for day, count in network.items() if day <= last_day)
+        lately = sum(network.get(last_day - back, 0) for back in range(28)) / 28
+        return F.sum(F.expr(f"if(day <= {last_day}, known, 0)")).over(port) * lately / max(ever, 1)
 
+    levels["long_run"] = F.when(is_forecast, long_run(0)).otherwise(long_run(-HORIZON))
     weekday = F.lit(_weekday_factors(network))[F.pmod("day", F.lit(7))]
     columns = {name: level * weekday for name, level in levels.items()}
     columns["baseline"] = trailing_mean("actual", 0, 7)
@@ -133,17 +136,18 @@ def _growth(network: dict[int, int], last_day: int) -> float:
 
 def _weekday_factors(network: dict[int, int]) -> list[float]:
     """Each weekday's arrivals relative to an average day, indexed by the day number modulo 7."""
+    days = np.arange(min([-6, *network]), 1)
     totals = np.full(7, float(_WEEKDAY_PRIOR))
-    span = min(_WEEKDAY_SPAN, (1 - min(network, default=0)) // 7 * 7)
-    for day in range(1 - span, 1):
-        totals[day % 7] += network.get(day, 0)
-    return (totals / totals.mean()).tolist()
+    for day, count in network.items():
+        totals[day % 7] += count
+    means = totals / np.bincount(days % 7)
+    return (means / means.mean()).tolist()
 
 
 def _choose_blend(trial: DataFrame) -> dict[str, float]:
     """Find the weights, none negative and summing to 1, with the least squared error on trial."""
     products = ", ".join(
-        f"coalesce(sum(({a} - usual) * ({b} - usual)), 0)" for a in _LEVELS for b in _LEVELS
+        f"coalesce(sum(({a} - known) * ({b} - known)), 0)" for a in _LEVELS for b in _LEVELS
     )
     (sums,) = trial.selectExpr(f"array({products})").first()
     error_products = np.reshape(sums, (len(_LEVELS), len(_LEVELS)))

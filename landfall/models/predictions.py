@@ -1,7 +1,7 @@
 """Filling in a visitor's visa type and length of stay from their other details.
 
-All features are coarse categories, so the training visitors reduce to weighted profiles whose
-number has a ceiling. Only that reduction and the scoring touch every visitor.
+All features are coarse categories, so all training visitors reduce to far fewer weighted
+profiles. Only that reduction and the scoring touch every visitor.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from landfall import scratch
 from landfall.functions.codes import VISA_TYPES
 from landfall.functions.numbers import truncate_to_int
 from landfall.insights.stays import STAY_DAYS
-from landfall.insights.visitors import AGE
+from landfall.insights.visitors import AGE, AGE_COLUMNS
 from landfall.models.additive import fit_linear, fit_multinomial
 from landfall.plans.arrivals import convert_reports
 from landfall.sinks.tables import TableLayout
@@ -53,7 +53,7 @@ def describe_visitors(raw: DataFrame) -> DataFrame:
     """
     visa_codes = ", ".join(map(str, VISA_TYPES))
     visitors = (
-        convert_reports(raw, "i94mode", "i94visa")
+        convert_reports(raw, "i94mode", "i94visa", *AGE_COLUMNS)
         .groupBy("immigration_id")
         .agg(
             F.min("country_of_citizenship").alias("citizenship"),
@@ -81,9 +81,9 @@ def classify_visa_types(visitors: DataFrame) -> DataFrame:
         .groupBy(*VISA_FEATURES, F.expr("double(visa - 1) AS label"))
         .agg(F.count("*").alias("weight"))
     )
-    scores = fit_multinomial(profiles, VISA_FEATURES, classes=len(VISA_TYPES))
+    model = fit_multinomial(profiles, VISA_FEATURES, classes=len(VISA_TYPES))
     names = list(_PROBABILITIES.values())
-    odds = visitors.withColumns({name: F.exp(score.column()) for name, score in zip(names, scores)})
+    odds = model.with_scores(visitors, names).withColumns({name: F.exp(name) for name in names})
     labels = ", ".join(f"'{label}'" for label in _PROBABILITIES)
     likeliest = " ".join(f"WHEN {name} THEN '{label}'" for label, name in _PROBABILITIES.items())
     return odds.selectExpr(
@@ -133,8 +133,9 @@ def estimate_stay_lengths(visitors: DataFrame) -> DataFrame:
         .groupBy(*STAY_FEATURES)
         .agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("weight"))
     )
-    days = F.greatest(F.expm1(fit_linear(profiles, STAY_FEATURES).column()), F.lit(0.0))
-    return visitors.select("immigration_id", "split", "stay_days", days.alias("predicted_days"))
+    scored = fit_linear(profiles, STAY_FEATURES).with_scores(visitors, ["log_days"])
+    days = F.greatest(F.expm1("log_days"), F.lit(0.0))
+    return scored.select("immigration_id", "split", "stay_days", days.alias("predicted_days"))
 
 
 def stay_errors(predictions: DataFrame) -> dict[str, float | None]:

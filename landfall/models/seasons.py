@@ -1,16 +1,15 @@
 """Grouping ports by the season in which they are busy."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import scratch
 from landfall.plans.arrivals import count_arrivals, read_reports
 from landfall.sources.readers import Sources
 
-_MAX_STARTS = 10
-
 
 def seasonal_profiles(reports: DataFrame, min_arrivals: int) -> DataFrame:
     """Give each port with enough arrivals its `profile`: their shares by month, January first."""
@@ -25,22 +24,40 @@ def seasonal_profiles(reports: DataFrame, min_arrivals: int) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add each profile's k-means `cluster`, numbered from 0."""
-    points = scratch.checkpoint(profiles.withColumn("features", array_to_vector(F.col("profile"))))
-    clusters = min(clusters, points.select("profile").distinct().count())
+    """Add each profile's k-means `cluster`, from 0. All are used if as many profiles differ."""
+    profiles = scratch.checkpoint(profiles)
+    clusters = min(clusters, profiles.select("profile").distinct().count())
     if clusters < 2:
-        return points.drop("features").withColumn("cluster", F.lit(0))
-    return _fit(points, clusters).transform(points).drop("features")
-
-
-def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Run k-means until no point moves, and start again in the rare case that a cluster empties."""
-    for seed in range(_MAX_STARTS):
-        k_means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster")
-        model = k_means.fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+        return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    model = KMeans(k=clusters, seed=0, tol=0.0, maxIter=300).fit(points)
+    return settle(profiles, np.resize(model.clusterCenters(), (clusters, 12)))
+
+
+def settle(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Go on with k-means from these centres until none moves and no `cluster` is empty.
+
+    An empty cluster starts again at the profile that is farthest from its own centre. That lowers
+    the sum of squares, as every move does, so it ends if there are enough different profiles.
+    """
+    means = F.array(*(F.avg(F.col("profile")[month]) for month in range(centres.shape[1])))
+    while True:
+        distances = F.array(*map(_squared_distance, centres.tolist()))
+        nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+        assigned = profiles.withColumn("cluster", nearest)
+        found = dict(assigned.groupBy("cluster").agg(means).collect())
+        if empty := set(range(len(centres))) - set(found):
+            farthest = profiles.orderBy(F.array_min(distances).desc(), "profile").first()
+            centres = centres.copy()
+            centres[min(empty)] = farthest.profile
+        elif np.allclose(centres, moved := np.array([found[n] for n in sorted(found)]), 0, 1e-12):
+            return assigned
+        else:
+            centres = moved
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return F.expr(" + ".join(f"pow(profile[{n}] - {x!r}D, 2)" for n, x in enumerate(centre)))
 
 
 def cluster_ports_by_season(

@@ -6,10 +6,15 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import mean, median
 
+import numpy as np
 import pytest
 
 from landfall import models
+from landfall.frames import local_frame
 from landfall.functions.codes import VISA_TYPES
+from landfall.models.additive import fit_linear
+from landfall.models.forecast import forecast_arrivals
+from landfall.models.seasons import settle
 from tests.odd_rows import odd_tables
 from tests.support import assert_same_rows, figures, month, report, write_sources
 
@@ -98,6 +103,29 @@ def test_an_id_gets_a_prediction_even_if_nothing_is_labelled(spark, tmp_path, jo
     assert row.split == "unlabelled" and math.isfinite(row[-1])
 
 
+def test_every_category_has_its_own_effect_and_an_unseen_one_none(spark):
+    rows = [(101, 1.0, 10_000), (1101, 5.0, 10_000), (2**40, 9.0, 10_000)]
+    profiles = local_frame(spark, {"code": "bigint", "label": "double", "weight": "bigint"}, rows)
+    model = fit_linear(profiles, ["code"])
+
+    codes = local_frame(spark, {"code": "bigint"}, [(101,), (1101,), (2**40,), (2101,)])
+    expected = {101: 1, 1101: 5, 2**40: 9, 2101: model.intercepts[0]}
+    assert dict(model.with_scores(codes, ["score"]).collect()) == pytest.approx(expected, abs=0.02)
+
+
+def test_the_forecast_learns_from_every_day_in_full(spark):
+    def forecast(long_ago: int) -> list[float]:
+        days = [("AAA", CUT_OFF - timedelta(n), 10) for n in range(700)]
+        days.append(("AAA", CUT_OFF - timedelta(700), long_ago))
+        columns = {"port_code": "string", "arrival_date": "date", "arrivals": "bigint"}
+        ahead = forecast_arrivals(local_frame(spark, columns, days), CUT_OFF).sort("arrival_date")
+        return [row.forecast for row in ahead.collect()]
+
+    assert forecast(10) == pytest.approx([10] * 28, rel=0.01)
+    # That day was the same weekday as the seventh of the forecast.
+    assert 11 < forecast(500)[6] < forecast(1000)[6]
+
+
 def test_the_forecast_beats_last_week_and_ignores_later_days(spark, tmp_path, output_dir):
     rng = random.Random(12)
     daily = Counter()
@@ -152,6 +180,13 @@ def test_ports_with_the_same_high_season_share_a_cluster(spark, tmp_path):
     assert sorted(cluster for _, cluster in pairings) == [0, 1, 2, 3]
 
 
+def test_an_empty_cluster_starts_again_at_the_farthest_profile(spark):
+    rows = [([x, 0.0],) for x in (0.0, 1.0, 10.0, 11.0, 30.0)]
+    profiles = local_frame(spark, {"profile": "array<double>"}, rows)
+    settled = settle(profiles, np.array([[0.0, 0.0], [-50.0, 0.0], [0.0, 0.0]])).sort("profile")
+    assert [row.cluster for row in settled.collect()] == [0, 0, 2, 2, 1]
+
+
 def test_equal_profiles_share_a_cluster_even_if_that_leaves_some_unused(spark, tmp_path):
     reports = [report(cicid, i94port=port) for port in "ABCDE" for cicid in range(24)]
     clustered = models.cluster_ports_by_season(spark, write_sources(tmp_path, raw_arrivals=reports))
