@@ -1,6 +1,7 @@
 """Judging downloads by their own headers, without a declared schema."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,18 +71,27 @@ def quarantine_csv_lines(
     return table.read()
 
 
+def _fields(width: int, separator: str) -> Column:
+    """Split the line into an array of so many fields. The lambda makes Spark parse it only once."""
+    names = [f"field_{position}" for position in range(width)]
+    parsed = F.array(split_fields(F.col("line"), separator, names))
+    return F.transform(parsed, lambda split: F.array(*(split[name] for name in names)))[0]
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Find the narrowest type of each file's columns, from all lines that fit the header."""
     headers, body = measure_lines(lines)
     headers = headers.where("expected_fields > 0")
-    (width,) = headers.selectExpr("coalesce(max(expected_fields), 1)").first()
-    names = [f"field_{position}" for position in range(width)]
-    split = _per_separator(lambda separator: split_fields(F.col("line"), separator, names))
-    fields = f"slice(array({', '.join(f'split.{name}' for name in names)}), 1, expected_fields)"
+    # Widths are rounded up to a power of two, so that there are few, yet a file with a junk header
+    # of thousands of fields does not slow the parsing of the others.
+    width = F.expr("shiftleft(1, int(ceil(log2(expected_fields))))")
+    fields = F.lit(None).cast("array<string>")
+    for (known,) in headers.select(width).distinct().collect():
+        fields = F.when(width == known, _per_separator(partial(_fields, known))).otherwise(fields)
 
     def cells(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("split", split)
-        return rows.selectExpr("file_name", f"posexplode({fields}) AS (offset, value)")
+        own = F.slice(fields, 1, F.col("expected_fields"))
+        return rows.select("file_name", F.posexplode(own).alias("offset", "value"))
 
     values = cells(body.where("found_fields = expected_fields")).where("value IS NOT NULL")
     profiles = values.groupBy("file_name", "offset").agg(
