@@ -5,16 +5,20 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall import downloads, insights, loads, models, plans, quality, streaming
 from landfall.config import Config, load_config, parse_config
 from landfall.plans.questions import offer_stored_star
 from landfall.session import build_session
+from landfall.sinks.databases import configured_database
+from landfall.sinks.job_log import JobLog
+from landfall.sinks.warehouse import Warehouse
 
 JOB_PACKAGES = (plans, loads, streaming, downloads, quality, insights, models)
 
@@ -40,21 +44,37 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     spark = build_session(config.spark_settings)
+    job = arguments.job if arguments.command == "run" else None
+    if job == "publish_star_to_database" and not configured_database(spark, "").is_shared():
+        parser.error("nobody could read that database: configure a metastore or a JDBC URL")
     try:
-        if arguments.command == "run":
-            result = JOBS[arguments.job](spark, arguments.sources or config.sources, **parameters)
-        else:
-            offer_stored_star(spark, config.output_dir)
-            result = spark.sql(arguments.question)
-        if arguments.save:
-            result.write.parquet(arguments.save)
-        else:
-            result.show(arguments.rows, truncate=False)
+        with _logged(spark, config, job):
+            if job:
+                result = JOBS[job](spark, arguments.sources or config.sources, **parameters)
+            else:
+                offer_stored_star(spark, config.output_dir)
+                result = spark.sql(arguments.question)
+            if arguments.save:
+                result.write.parquet(arguments.save)
+            else:
+                result.show(arguments.rows, truncate=False)
     except (AnalysisException, FileNotFoundError) as error:
         # The first line names the wrong path or column; the rest is a query plan.
         parser.exit(1, f"{parser.prog}: error: {str(error).strip().splitlines()[0]}\n")
 
 
+def command_log(spark: SparkSession, output_dir: str) -> JobLog:
+    """The outcome and duration of every job that the command line has run with this folder."""
+    return JobLog(Warehouse(spark, output_dir), "commands")
+
+
+def _logged(spark: SparkSession, config: Config, job: str | None) -> AbstractContextManager:
+    if not (job and config.output_dir):
+        return nullcontext()
+    log = command_log(spark, config.output_dir)
+    return log.attempt(log.next_run_no(), job)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--config", metavar="FILE", help="TOML file of sources and output folder")

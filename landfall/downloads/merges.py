@@ -49,7 +49,7 @@ def merge_readings(history: ParquetTable, records: DataFrame) -> None:
     history.recover()
     key = list(CITY_READINGS.key)
     records = records.selectExpr(*CITY_READINGS.columns, _LINE_OF_RECORD, _DECADE)
-    touched = history.partitions_of(records)
+    touched = history.stored_partitions_of(records)
     stored = history.read().where(history.in_partitions(touched))
     keys = broadcast_if_small(records.select(*key).distinct())
 

@@ -1,7 +1,8 @@
 """Small file operations on whatever storage Spark is configured for: HDFS, S3, a local disk."""
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,31 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str], with_times: bool = False) -> str:
+    """Digest the names and sizes of the data files at or under some paths, without opening any.
+
+    Names count from each path on, so moving a whole folder changes nothing.
+    """
+
+    def describe(storage, status, prefix: str) -> Iterator[str]:
+        name = status.getPath().getName()
+        if prefix and (name.startswith(("_", ".")) or name.endswith("._COPYING_")):
+            return
+        if status.isDirectory():
+            for child in storage.listStatus(status.getPath()):
+                yield from describe(storage, child, f"{prefix}{name}/")
+        else:
+            yield f"{prefix}{name} {status.getLen()} {with_times and status.getModificationTime()}"
+
+    lines = [
+        line
+        for storage, location in (_resolve(spark, path) for path in paths)
+        for status in storage.globStatus(location) or ()
+        for line in describe(storage, status, "")
+    ]
+    return hashlib.sha256("\n".join(sorted(lines)).encode()).hexdigest()[:32]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small bookkeeping file."""
     storage, location = _resolve(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import schema_text
 from landfall.functions.dates import parse_iso_date
-from landfall.functions.numbers import parse_number
+from landfall.functions.numbers import parse_exported_number, parse_number
 
 # Spark's CSV options for that dialect. Spaces belong to the value.
 CSV_DIALECT = {
@@ -42,3 +42,10 @@ def parse_field(text: Column, data_type: str) -> Column:
     if data_type == "date":
         return parse_iso_date(text)
     return parse_number(text, data_type)
+
+
+def parse_exported_field(text: Column, data_type: str) -> Column:
+    """Like `parse_field`, but with numbers in any form that `parse_exported_number` reads."""
+    if data_type in ("string", "date"):
+        return parse_field(text, data_type)
+    return parse_exported_number(text, data_type)

@@ -8,6 +8,9 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 # Stricter than Spark's casts, which also take padding, "NaN", "Infinity", "1d" and hexadecimals.
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_WHOLE_WITH_ZEROS = r"\A[+-]?[0-9]+(?:\.0*)?\z"
+_WITH_EXPONENT = r"\A[+-]?[0-9]*\.?[0-9]*[eE](?:\+?[0-9]{1,3}|-0?[0-9])\z"
+_NOT_FINITE = r"\A(?i:nan|[+-]?inf(?:inity)?)\z"
 _NUMBER_PATTERNS = {
     "int": _WHOLE_NUMBER,
     "bigint": _WHOLE_NUMBER,
@@ -29,6 +32,19 @@ def parse_number(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
 
 
+def parse_exported_number(text: Column, data_type: str) -> Column:
+    """Read a number as programs export it; null for other text or a value outside the type.
+
+    A whole number may be written as `7.0` or `7E2`, and a double may be NaN or infinite.
+    """
+    if data_type not in ("int", "bigint"):
+        return F.when(text.rlike(f"{_DECIMAL_NUMBER}|{_NOT_FINITE}"), text.try_cast(data_type))
+    digits, exact = F.substring_index(text, ".", 1), text.try_cast("decimal(38, 19)")
+    return F.when(text.rlike(_WHOLE_WITH_ZEROS), digits.try_cast(data_type)).when(
+        text.rlike(_WITH_EXPONENT) & (exact == F.floor(exact)), exact.try_cast(data_type)
+    )
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark orders above every number, and for the infinities."""
     return F.abs(value) < float("inf")

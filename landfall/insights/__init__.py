@@ -8,6 +8,7 @@ from landfall.insights.airlines import airline_share_by_port, busiest_flights
 from landfall.insights.climate import climate_gap_by_route, port_monthly_climate
 from landfall.insights.estimates import approx_distinct_arrivals, approx_frequent_routes
 from landfall.insights.maps import air_arrivals_map, airports_near_ports
+from landfall.insights.periods import star_period_report
 from landfall.insights.popularity import (
     port_league_table,
     top_arrival_cities_monthly,
@@ -45,6 +46,7 @@ __all__ = [
     "monthly_arrival_summary",
     "port_league_table",
     "port_monthly_climate",
+    "star_period_report",
     "stay_length_by_country",
     "top_arrival_cities_monthly",
     "top_arrival_cities_weekly",

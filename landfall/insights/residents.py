@@ -41,12 +41,16 @@ def read_census_cities(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def foreign_born_correlation(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Measure whether cities with more foreign-born residents receive more visitors.
+    """Measure whether cities with more foreign-born residents receive more visitors."""
+    return correlate_foreign_born(read_census_cities(spark, sources))
+
+
+def correlate_foreign_born(cities: DataFrame) -> DataFrame:
+    """Correlate the visitors of `census_cities` with their foreign-born residents, where known.
 
     The Pearson correlation is null if either quantity is constant, where `corr` would fail.
     """
-    cities = read_census_cities(spark, sources).where("foreign_born IS NOT NULL")
-    return cities.selectExpr(
+    return cities.where("foreign_born IS NOT NULL").selectExpr(
         "count(*) AS cities",
         """CASE WHEN min(foreign_born) < max(foreign_born) AND min(visitors) < max(visitors)
                 THEN covar_pop(foreign_born, visitors)

@@ -5,6 +5,7 @@ at any point and run again without losing or doubling a row.
 """
 
 from landfall.loads.calendar import extend_time_dimension
+from landfall.loads.compaction import compact_fact_table
 from landfall.loads.corrections import upsert_arrival_corrections
 from landfall.loads.landing import ingest_sas_files, scan_monthly_files
 from landfall.loads.new_files import load_new_monthly_files
@@ -14,6 +15,7 @@ from landfall.loads.star import refresh_star_schema
 
 __all__ = [
     "backfill_arrival_days",
+    "compact_fact_table",
     "extend_time_dimension",
     "ingest_sas_files",
     "load_new_monthly_files",

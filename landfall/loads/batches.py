@@ -2,56 +2,59 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import files
 from landfall.functions.dates import is_one_of_dates
+from landfall.plans.extraction import sound_rows
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.monthly_files import list_monthly_files
-from landfall.sources.readers import Sources, decoded_once, locate, read_files, read_source
+from landfall.sources.monthly_files import MonthlyFile, list_monthly_files
+from landfall.sources.readers import Sources, locate, read_files, read_records
 
 FILES_PER_BATCH = 12
 
 
-def file_months(rows: DataFrame) -> set[date]:
-    """The months of the files that delivered the rows."""
-    return {month for (month,) in rows.select("file_month").distinct().collect()}
-
-
 def from_files(rows: DataFrame, months: Collection[date]) -> DataFrame:
     """Keep the rows that these months' files delivered."""
     return rows.where(is_one_of_dates("file_month", months))
 
 
-def delivered_months(spark: SparkSession, sources: Sources) -> set[date]:
-    """The months for which a file of arrivals has come in.
+def deliveries(spark: SparkSession, sources: Sources) -> dict[date, str]:
+    """Give each month for which arrivals have come in a version, which a late part changes.
 
-    The names of monthly files, or of a landed table's partitions, tell without a row being read,
-    so a run that finds nothing new costs one listing. Any other table has that column scanned.
+    For monthly files, or a landed table's partitions, that is a digest of their names and sizes, so
+    a run that finds nothing new costs a listing. Any other table has its rows counted by month.
     """
     source = locate(sources, RAW_ARRIVALS)
     if source.monthly_files:
-        return {delivery.month for delivery in list_monthly_files(spark, source.path)}
-    if partitions := files.glob(spark, f"{source.path}/file_month=*"):
-        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in partitions}
-    return file_months(read_source(spark, sources, RAW_ARRIVALS))
+        listing = list_monthly_files(spark, source.path, source.format)
+    elif folders := files.glob(spark, f"{source.path}/file_month=*"):
+        listing = [MonthlyFile(date.fromisoformat(path[-10:]), path) for path in folders]
+    else:
+        months = read_records(spark, source, RAW_ARRIVALS, [source.path]).groupBy("file_month")
+        return {month: str(rows) for month, rows in months.count().collect() if month}
+    return {
+        month: files.fingerprint(spark, (part.path for part in parts))
+        for month, parts in groupby(listing, lambda part: part.month)
+    }
 
 
 def read_months(spark: SparkSession, sources: Sources, months: Collection[date]) -> DataFrame:
     """Read the raw reports of these months' files. Other months' files are not opened."""
-    source = locate(sources, RAW_ARRIVALS)
-    if not source.monthly_files:
-        return from_files(read_source(spark, sources, RAW_ARRIVALS), months)
-    deliveries = list_monthly_files(spark, source.path)
-    paths = [delivery.path for delivery in deliveries if delivery.month in months]
-    return read_files(spark, source, RAW_ARRIVALS, paths)
+    read = partial(read_files, spark, locate(sources, RAW_ARRIVALS), RAW_ARRIVALS)
+    return _of_months(spark, sources, months, read)
 
 
-def read_batch(spark: SparkSession, sources: Sources, months: Collection[date]) -> DataFrame:
-    """Like `read_months`, for a load that passes over the reports several times."""
-    return decoded_once(read_months(spark, sources, months), locate(sources, RAW_ARRIVALS))
+def read_batch(
+    warehouse: Warehouse, job: str, sources: Sources, months: Collection[date]
+) -> DataFrame:
+    """Like `read_months`, but as the `sound_rows` that a load can pass over several times."""
+    read = partial(sound_rows, warehouse, job, sources, RAW_ARRIVALS)
+    return _of_months(warehouse.spark, sources, months, read)
 
 
 def apply_new_files(
@@ -61,11 +64,26 @@ def apply_new_files(
     apply: Callable[[DataFrame], None],
     files_per_batch: int,
 ) -> None:
-    """Call `apply` on the raw reports of the files that the job has not had yet, in date order."""
-    spark = warehouse.spark
+    """Call `apply` on the raw reports of the files that the job has not had yet, in date order.
+
+    A month that has changed since, as by a part that came late, is given to it again as a whole.
+    """
     warehouse.load_in_batches(
         job,
-        delivered_months(spark, sources),
-        lambda months: apply(read_batch(spark, sources, months)),
+        deliveries(warehouse.spark, sources),
+        lambda months: apply(read_batch(warehouse, job, sources, months)),
         files_per_batch,
     )
+
+
+def _of_months(
+    spark: SparkSession,
+    sources: Sources,
+    months: Collection[date],
+    read: Callable[[list[str]], DataFrame],
+) -> DataFrame:
+    source = locate(sources, RAW_ARRIVALS)
+    if not source.monthly_files:
+        return from_files(read([source.path]), months)
+    listing = list_monthly_files(spark, source.path, source.format)
+    return read([part.path for part in listing if part.month in months])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.loads.batches import FILES_PER_BATCH, apply_new_files
-from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, convert_reports
+from landfall.plans.arrivals import IMMIGRATIONS, convert_reports
 from landfall.sinks.merges import upsert
 from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
@@ -25,7 +25,7 @@ def merge_reports(facts: ParquetTable, raw: DataFrame) -> None:
 
     Rows remember their file, so files can be merged in any order and any number of times.
     """
-    upsert(facts, convert_reports(raw, "file_month"), [ARRIVAL_ID], priority=F.col("file_month"))
+    upsert(facts, convert_reports(raw, "file_month"), priority=F.col("file_month"))
 
 
 def upsert_arrival_corrections(
@@ -36,7 +36,7 @@ def upsert_arrival_corrections(
 ) -> DataFrame:
     """Merge new monthly files into a fact table of each id's newest report, and return it.
 
-    A merge rewrites every month in which it corrects a row, so large batches are the cheapest.
+    New ids are appended, and a month is rewritten only if one of its rows is replaced.
     """
     warehouse = Warehouse(spark, output_dir)
     facts = warehouse.table(LAST_REPORTS)

@@ -1,27 +1,44 @@
 """The folder in which monthly files land: what is there, and turning it into a raw table."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.frames import local_frame
 from landfall.functions.dates import sas_date
-from landfall.loads.batches import delivered_months, from_files, read_months
-from landfall.plans.arrivals import record_reports_read
-from landfall.sinks.tables import TableLayout
+from landfall.loads.batches import deliveries, read_months
+from landfall.operators.joins import lookup
+from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.monthly_files import monthly_file_name
-from landfall.sources.readers import Source, Sources, locate
-from landfall.sources.sas import SAS_FORMAT
+from landfall.sources.layouts import RAW_ARRIVALS, SAS_FILES
+from landfall.sources.monthly_files import month_of_path, monthly_file_name
+from landfall.sources.readers import Source, Sources, locate, read_source
+from landfall.sources.sas import decode_sas
 
 # The extension lets the output folder serve as the source folder of other jobs.
 LANDED_ARRIVALS = TableLayout(
-    f"{RAW_ARRIVALS.name}.parquet", RAW_ARRIVALS.columns, ("file_month",), rebalance=False
+    f"{RAW_ARRIVALS.name}.parquet",
+    {**RAW_ARRIVALS.columns, "delivery": "string"},
+    ("file_month", "delivery"),
+    rebalance=False,
 )
 
+SAS_LEDGER = TableLayout(
+    "sas_ledger",
+    {
+        "delivery": "string",
+        "path": "string",
+        "file_month": "date",
+        "rows_landed": "bigint",
+        "lacking": "string",
+        "fault": "string",
+    },
+)
+
+_SAS_COLUMNS = {name: kind for name, kind in RAW_ARRIVALS.columns.items() if name != "file_month"}
+
 
 def _landing_folder(sources: Sources, file_format: str) -> Sources:
     if not isinstance(sources, Mapping):
@@ -40,7 +57,7 @@ def scan_monthly_files(
     that names it. A file without rows is listed too.
     """
     landing = _landing_folder(sources, file_format)
-    months = sorted(delivered_months(spark, landing))
+    months = sorted(deliveries(spark, landing))
     listing = local_frame(
         spark,
         {"file_name": "string", "file_month": "date", "is_latest": "boolean"},
@@ -63,22 +80,57 @@ def scan_monthly_files(
     )
 
 
+def land_sas_files(table: ParquetTable, ledger: ParquetTable, sas_files: DataFrame) -> None:
+    """Land the files whose content the ledger does not list yet, and list them.
+
+    Each file gets a partition of its own, named by its content, so landing it twice changes nothing.
+    """
+    named = sas_files.withColumn("delivery", F.concat(F.lit("md5-"), F.md5("content")))
+    listed = named.groupBy("delivery").agg(F.min("path").alias("path"))
+    new = scratch.materialize(
+        listed.join(ledger.read(), "delivery", "left_anti").withColumn(
+            "file_month", month_of_path(F.col("path"))
+        )
+    )
+    if new.isEmpty():
+        return
+    wanted = lookup(named, new, ["delivery", "path"]).select("delivery", "file_month", "content")
+    spread = wanted.repartition(new.count(), "delivery").distinct()
+    rows = scratch.materialize(decode_sas(spread, _SAS_COLUMNS))
+
+    findings = rows.groupBy("delivery").agg(
+        F.count("*").alias("decoded"), *(F.max(name).alias(name) for name in ("lacking", "fault"))
+    )
+    entries = scratch.materialize(
+        new.join(findings, "delivery", "left")
+        .withColumn("fault", F.expr("if(file_month IS NULL, 'the name gives no month', fault)"))
+        .withColumn("rows_landed", F.expr("if(fault IS NULL, coalesce(decoded, 0), 0)"))
+    )
+    sound = lookup(rows, entries.where("fault IS NULL"), "delivery", "left_semi")
+    typed = {name: F.col(name).try_cast(kind) for name, kind in _SAS_COLUMNS.items()}
+    table.overwrite_partitions(sound.withColumns(typed))
+    ledger.append(entries)
+
+
 def ingest_sas_files(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None, files_per_batch: int = 24
+    spark: SparkSession, sources: Sources, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the monthly SAS7BDAT files as a raw Parquet table, and return that table.
+    """Land the delivered SAS7BDAT files as a raw Parquet table, and return that table.
 
-    `sources` is the landing folder itself, or a configuration that names it. A file is decoded
-    once, by many tasks, into the partition of its month; every later job then reads Parquet.
+    The source `sas_files` holds them. Each content is decoded once, into the month that its name
+    gives, and every later job then reads Parquet. A file that is broken or names no month lands no
+    row at all, and a column that a file lacks is null. The table `sas_ledger` says which files those
+    are, and the run log how many.
     """
-    landing = _landing_folder(sources, SAS_FORMAT)
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table(LANDED_ARRIVALS)
-
-    def land(months: Sequence[date]) -> None:
-        table.overwrite_partitions(read_months(spark, landing, months))
-        record_reports_read(warehouse, "ingest_sas_files", from_files(table.read(), months))
-
-    available = delivered_months(spark, landing)
-    warehouse.load_in_batches("ingest_sas_files", available, land, files_per_batch)
-    return table.read()
+    table, ledger = warehouse.table(LANDED_ARRIVALS), warehouse.table(SAS_LEDGER)
+    with scratch.scope(spark):
+        land_sas_files(table, ledger, read_source(spark, sources, SAS_FILES))
+    totals = ledger.read().selectExpr(
+        "count_if(fault IS NULL) AS files_landed",
+        "count(fault) AS files_refused",
+        "count(lacking) AS files_lacking_columns",
+        "coalesce(sum(rows_landed), 0) AS rows_landed",
+    )
+    warehouse.record("ingest_sas_files", **totals.first().asDict())
+    return table.read().drop("delivery")

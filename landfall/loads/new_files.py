@@ -1,18 +1,14 @@
 """The append-only load: each arrival is stored once, as first reported, and a ledger is kept."""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import scratch
 from landfall.frames import local_frame, union_all
-from landfall.loads.batches import FILES_PER_BATCH, delivered_months, from_files, read_batch
+from landfall.loads.batches import FILES_PER_BATCH, deliveries, from_files, read_batch
 from landfall.operators.latest import greatest_per_key
 from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, convert_reports
 from landfall.sinks.merges import append_missing
@@ -39,17 +35,6 @@ LOAD_LEDGER = TableLayout(
 )
 
 
-class LedgerEntry(NamedTuple):
-    """What became of one file's rows, and the size of the fact table after it."""
-
-    file_month: date
-    rows_read: int
-    rows_rejected: int
-    rows_added: int
-    rows_skipped: int
-    rows_stored: int
-
-
 def earliest_file_first() -> Column:
     """The priority under which an id's earliest file wins."""
     return F.expr("-unix_date(file_month)")
@@ -61,30 +46,32 @@ def append_first_reports(facts: ParquetTable, reports: DataFrame) -> None:
     append_missing(facts, firsts, [ARRIVAL_ID])
 
 
-def ledger_entries(
-    facts: DataFrame, raw: DataFrame, months: Sequence[date], stored_before: int
-) -> list[LedgerEntry]:
-    """Account for each of some files that were just loaded, even if it had no rows.
+def tally_files(facts: ParquetTable, raw: DataFrame, months: Sequence[date]) -> dict[date, tuple]:
+    """Count the rows read, rejected and added of each file just loaded, even if it had none.
 
-    The rows a file added are counted in the fact table, where each carries its file. The entries
-    are therefore right even if a stopped run had stored some of them already.
+    The rows a file added are counted in the fact table, where each carries its file, so they are
+    right even if a stopped run had stored some already. Only the batch's months and ids are read.
     """
+    stored = facts.read_overlapping(convert_reports(raw), [ARRIVAL_ID, *facts.layout.partition_by])
     fates = union_all(
         [
-            raw.selectExpr("file_month", "if(cicid IS NULL, 'rejected', 'accepted') AS fate"),
-            from_files(facts, months).selectExpr("file_month", "'added' AS fate"),
+            raw.selectExpr("file_month", "true AS read", "cicid IS NULL AS rejected"),
+            from_files(stored, months).selectExpr("file_month", "true AS added"),
         ]
     )
-    tallies = fates.groupBy("file_month", "fate").count().collect()
-    counts = Counter({(month, fate): count for month, fate, count in tallies})
-    entries, stored = [], stored_before
-    for month in months:
-        rejected, accepted, added = (counts[month, f] for f in ("rejected", "accepted", "added"))
+    tallies = fates.groupBy("file_month").agg(*map(F.count_if, ("read", "rejected", "added")))
+    return dict.fromkeys(months, (0, 0, 0)) | {row[0]: row[1:] for row in tallies.collect()}
+
+
+def update_ledger(ledger: ParquetTable, tallies: dict[date, tuple]) -> None:
+    """Enter the tallies of some files, in place of any that they had. It has one row per month."""
+    ledger.recover()
+    entries, stored = [], 0
+    earlier = {entry.file_month: entry[1:4] for entry in ledger.read().collect()}
+    for month, (read, rejected, added) in sorted((earlier | tallies).items()):
         stored += added
-        entries.append(
-            LedgerEntry(month, accepted + rejected, rejected, added, accepted - added, stored)
-        )
-    return entries
+        entries.append((month, read, rejected, added, read - rejected - added, stored))
+    ledger.rewrite(local_frame(ledger.spark, LOAD_LEDGER.columns, entries).coalesce(1))
 
 
 def load_new_monthly_files(
@@ -93,20 +80,18 @@ def load_new_monthly_files(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append the new ids of each file that the ledger does not list yet, and return the ledger.
+    """Append the new ids of each file that is new or has changed, and return the ledger.
 
     A row is rejected if it has no id, added if it is the first of its id, and otherwise skipped.
+    `rows_stored` sums the rows added by a file and those of earlier months.
     """
-    warehouse = Warehouse(spark, output_dir)
+    job, warehouse = "load_new_monthly_files", Warehouse(spark, output_dir)
     facts, ledger = warehouse.table(FIRST_REPORTS), warehouse.table(LOAD_LEDGER)
-    entries = ledger.read().collect()
-    new_months = delivered_months(spark, sources) - {entry.file_month for entry in entries}
-    for months in batched(sorted(new_months), files_per_batch):
-        stored_before = max((entry.rows_stored for entry in entries), default=0)
-        with scratch.scope(spark):
-            raw = read_batch(spark, sources, months)
-            append_first_reports(facts, convert_reports(raw, "file_month"))
-            entries = ledger_entries(facts.read(), raw, months, stored_before)
-        # As one file, so that a stop leaves all of the batch's entries or none.
-        ledger.append(local_frame(spark, LOAD_LEDGER.columns, entries).coalesce(1))
+
+    def load(months: Sequence[date]) -> None:
+        raw = read_batch(warehouse, job, sources, months)
+        append_first_reports(facts, convert_reports(raw, "file_month"))
+        update_ledger(ledger, tally_files(facts, raw, months))
+
+    warehouse.load_in_batches(job, deliveries(spark, sources), load, files_per_batch)
     return ledger.read()

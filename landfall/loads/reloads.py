@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import is_one_of_dates, near_sas_days, sas_date
+from landfall.loads.batches import deliveries, from_files
 from landfall.operators.id_sets import id_block, id_mask, member_count
 from landfall.plans.arrivals import ARRIVAL_ID, IMMIGRATIONS, arrivals_fact
+from landfall.plans.extraction import sound_rows
 from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.readers import Sources, read_source
+from landfall.sources.readers import Sources
 
 IMMIGRATIONS_BY_DAY = replace(
     IMMIGRATIONS, name="immigrations_by_day", partition_by=("arrival_date",)
@@ -22,6 +24,7 @@ IMMIGRATIONS_BY_DAY = replace(
 
 def reload_month(facts: ParquetTable, raw: DataFrame, year: int, month: int) -> None:
     """Replace one month of the fact table, even by nothing, and touch no other month's files."""
+    facts.recover()
     # The test on the raw numbers is the one that the files can apply.
     nearby = raw.where(f"i94yr > {year - 1} AND i94yr < {year + 1}")
     nearby = nearby.where(f"i94mon > {month - 1} AND i94mon < {month + 1}")
@@ -40,9 +43,10 @@ def reload_month_partition(
 
     If there is no such table yet, it is first loaded as it stood when that month's file came in.
     """
-    raw = read_source(spark, sources, RAW_ARRIVALS)
+    warehouse = Warehouse(spark, output_dir)
+    raw = sound_rows(warehouse, "reload_month_partition", sources, RAW_ARRIVALS)
     known_by_then = arrivals_fact(raw.where(F.col("file_month") <= date(year, month, 1)))
-    facts = Warehouse(spark, output_dir).seeded_table(IMMIGRATIONS, known_by_then)
+    facts = warehouse.seeded_table(IMMIGRATIONS, known_by_then)
     reload_month(facts, raw, year, month)
     return facts.read()
 
@@ -86,28 +90,31 @@ def backfill_arrival_days(
     """Fill a fact table partitioned by arrival day, and return a summary of each stored day.
 
     Only days of the range that no earlier run filled are loaded, which resumes a stopped run.
-    With `reload` every day of the range is replaced.
+    With `reload` every day of the range is replaced. The range is pushed down to the files. Rows
+    without an id or an arrival date are counted in the run log once, when their file is first seen.
     """
     job = "backfill_arrival_days"
     warehouse = Warehouse(spark, output_dir)
     facts = warehouse.table(IMMIGRATIONS_BY_DAY)
-    raw = read_source(spark, sources, RAW_ARRIVALS)
+    raw = sound_rows(warehouse, job, sources, RAW_ARRIVALS)
+    has_id, arrival = F.isnotnull("cicid"), sas_date(F.col("arrdate"))
 
-    # One row per calendar day, however many reports there are.
-    reported = raw.groupBy(sas_date(F.col("arrdate")).alias("day")).agg(
-        F.count("cicid").alias("with_id"), F.count_if(F.isnull("cicid")).alias("without_id")
-    )
-    tallies = reported.collect()
-    warehouse.record(
-        job,
-        rows_without_id=sum(tally.without_id for tally in tallies),
-        rows_without_arrival_date=sum(tally.with_id for tally in tallies if tally.day is None),
-    )
+    def count_unusable(months: Sequence[date]) -> None:
+        unusable = from_files(raw, months).agg(
+            F.count_if(~has_id).alias("rows_without_id"),
+            F.count_if(has_id & arrival.isNull()).alias("rows_without_arrival_date"),
+        )
+        warehouse.record(job, **unusable.first().asDict())
+
+    delivered = deliveries(spark, sources)
+    warehouse.load_in_batches(f"{job}_files", delivered, count_unusable, len(delivered) or 1)
 
-    days = {tally.day for tally in tallies if tally.day and tally.with_id}
+    # One row per calendar day of the range, however many reports there are.
+    in_range = raw.where(has_id & near_sas_days(F.col("arrdate"), first_day, last_day))
+    days = {day for (day,) in in_range.select(arrival).distinct().collect()}
     if reload:
-        days |= {day for (day,) in facts.read().select("arrival_date").distinct().collect()}
-    wanted = [day for day in days if first_day <= day <= last_day]
+        days |= {date.fromisoformat(name.partition("=")[2]) for name in facts.partitions()}
+    wanted = {day: "" for day in days if day and first_day <= day <= last_day}
     warehouse.load_in_batches(
         job, wanted, lambda batch: load_days(facts, raw, batch), days_per_batch, again=reload
     )

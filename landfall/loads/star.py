@@ -1,18 +1,44 @@
 """The scheduled run that keeps the star itself current."""
 
+import zlib
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall import files
 from landfall.loads.batches import FILES_PER_BATCH, apply_new_files
+from landfall.plans.airports import AIRPORTS, build_airport_dimension
 from landfall.plans.arrivals import IMMIGRATIONS, convert_reports, record_reports_read
 from landfall.plans.calendar import TIME, time_dimension
-from landfall.plans.extraction import count_rows
-from landfall.plans.star import STAR_TABLES, place_dimension_builds
-from landfall.session import run_concurrently
+from landfall.plans.countries import COUNTRIES, build_country_dimension
+from landfall.plans.demographics import DEMOGRAPHICS, build_demographics_dimension
+from landfall.plans.extraction import sound_rows
+from landfall.plans.ports import port_lookup
+from landfall.plans.star import count_star_rows
+from landfall.plans.temperatures import CITY_TEMPERATURES, build_city_temperature_dimension
+from landfall.session import once, run_concurrently
 from landfall.sinks.merges import append_distinct, append_missing
+from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.readers import Sources
+from landfall.sources.layouts import (
+    AIRPORT_CODES,
+    CITY_DEMOGRAPHICS,
+    CITY_READINGS,
+    COUNTRY_CODES,
+    COUNTRY_READINGS,
+    PORT_CODES,
+    SourceLayout,
+)
+from landfall.sources.readers import Sources, locate
+
+# The dimensions that describe places, each with its job and its sources.
+_PLACE_DIMENSIONS = (
+    (COUNTRIES, build_country_dimension, (COUNTRY_CODES, COUNTRY_READINGS)),
+    (DEMOGRAPHICS, build_demographics_dimension, (PORT_CODES, CITY_DEMOGRAPHICS)),
+    (AIRPORTS, build_airport_dimension, (PORT_CODES, AIRPORT_CODES)),
+    (CITY_TEMPERATURES, build_city_temperature_dimension, (PORT_CODES, CITY_READINGS)),
+)
 
 
 def refresh_star_schema(
@@ -25,6 +51,7 @@ def refresh_star_schema(
 
     The tables end up as `build_star_schema` would leave them, but earlier files are not read
     again. Dates are stored before the arrivals on them, so no reader meets a fact without its date.
+    A dimension whose source files are unchanged keeps its files, and so its readers.
     """
     job = "refresh_star_schema"
     warehouse = Warehouse(spark, output_dir)
@@ -34,6 +61,18 @@ def refresh_star_schema(
         append_missing(warehouse.table(TIME), time_dimension(raw), ["sas_date"])
         append_distinct(warehouse.table(IMMIGRATIONS), convert_reports(raw))
 
+    ports = once(lambda: port_lookup(sound_rows(warehouse, job, sources, PORT_CODES)))
+
+    def refresh(table: TableLayout, build: Callable, inputs: Sequence[SourceLayout]) -> None:
+        def rebuild() -> None:
+            shared = {"ports": ports()} if PORT_CODES in inputs else {}
+            build(spark, sources, warehouse.root, **shared)
+
+        located = [locate(sources, layout) for layout in inputs]
+        state = files.fingerprint(spark, (source.path for source in located), with_times=True)
+        warehouse.build_if_changed(table, f"{zlib.crc32(repr(located).encode())} {state}", rebuild)
+
     load_new_files = partial(apply_new_files, warehouse, job, sources, load, files_per_batch)
-    run_concurrently(spark, [load_new_files, *place_dimension_builds(warehouse, sources)])
-    return count_rows({layout.name: warehouse.table(layout).read() for layout in STAR_TABLES})
+    refreshes = (partial(refresh, *dimension) for dimension in _PLACE_DIMENSIONS)
+    run_concurrently(spark, [load_new_files, *refreshes])
+    return count_star_rows(warehouse)

@@ -7,11 +7,15 @@ by group and block, which spreads a hot group over all tasks.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import narrowed_to
+# Ids are summarised in ever wider spans until no more than this many have to be collected.
+_MAX_SPANS = 10_000
 
 
 def id_block(id_column: str) -> Column:
@@ -54,9 +58,17 @@ def flag_members(rows: DataFrame, id_column: str, packed: DataFrame, flag: str)
     return joined.withColumn(flag, F.expr(is_member)).drop("block", "members")
 
 
-def near_ids(stored: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
-    """Shrink a large table before it is shuffled against a batch, keeping all ids of the batch.
+def within_id_ranges(rows: DataFrame, id_column: str, max_ranges: int = 16) -> Column:
+    """Make a filter of a few ranges that hold all ids of the rows, leaving out the widest gaps.
 
-    What stays are the batch's blocks or, if those are too many, its ranges of a million ids.
+    Unlike a join, it is pushed down to Parquet, which skips the row groups and pages outside it.
     """
-    return narrowed_to(stored, rows, id_block(id_column), F.shiftright(id_column, 20))
+    for shift in range(16, 64, 8):
+        spans = rows.groupBy(F.shiftright(id_column, shift)).agg(F.min(id_column), F.max(id_column))
+        spans = sorted((low, high) for _, low, high in spans.take(_MAX_SPANS + 1))
+        if len(spans) <= _MAX_SPANS:
+            break
+    widest = nlargest(max_ranges - 1, range(1, len(spans)), lambda n: spans[n][0] - spans[n - 1][1])
+    cuts = sorted({0, *widest, len(spans)})
+    ranges = (F.col(id_column).between(spans[a][0], spans[b - 1][1]) for a, b in pairwise(cuts))
+    return reduce(Column.__or__, ranges, F.lit(False))

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall import scratch
-
 # The limit applies to the size as stored, that is compressed; in memory it is several times that.
 BROADCAST_LIMIT_SETTING = "spark.landfall.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
@@ -21,20 +19,12 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= int(limit)
 
 
-def stored_if_large(frame: DataFrame) -> DataFrame:
-    """Compute a frame once if its input is large.
-
-    A filter or aggregate of a large table may or may not be small; only storing it shows its size.
-    """
-    return frame if is_small(frame) else scratch.materialize(frame)
-
-
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if its size allows.
 
-    If it is too large the join shuffles, and adaptive execution splits the partitions of hot keys.
+    Any other is left to adaptive execution, which broadcasts it if it turns out to be small after
+    all, and otherwise splits the partitions of hot keys.
     """
-    frame = stored_if_large(frame)
     return F.broadcast(frame) if is_small(frame) else frame
 
 
@@ -54,18 +44,3 @@ def present_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     same_key = " AND ".join(f"`{name}` <=> `wanted_{name}`" for name in keys.columns)
     wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
     return lookup(rows, wanted, F.expr(same_key), "left_semi")
-
-
-def narrowed_to(stored: DataFrame, rows: DataFrame, *values: Column) -> DataFrame:
-    """Drop from a large table what shares no value with a batch, if that takes no shuffle.
-
-    The cost of a load then follows the batch and not the history. `values` go from fine to coarse,
-    and the first that is few enough to broadcast is used. If none is, the table is returned whole.
-    """
-    if is_small(stored):
-        return stored
-    for value in values:
-        wanted = stored_if_large(rows.select(value.alias("wanted")).distinct())
-        if is_small(wanted):
-            return stored.join(F.broadcast(wanted), value == F.col("wanted"), "left_semi")
-    return stored

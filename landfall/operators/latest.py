@@ -25,6 +25,10 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], priority: Column) -> D
 
     The order is total, so a repeated task picks the same row.
     """
-    rank = F.struct(priority.alias("_priority"), *(c for c in rows.columns if c not in key))
-    best = rows.groupBy(*key).agg(F.max(rank).alias("best"))
+    best = rows.groupBy(*key).agg(F.max(standing(rows, key, priority)).alias("best"))
     return best.select(*(name if name in key else f"best.{name}" for name in rows.columns))
+
+
+def standing(rows: DataFrame, key: Sequence[str], priority: Column) -> Column:
+    """The value by which `greatest_per_key` orders the rows of a key."""
+    return F.struct(priority.alias("_priority"), *(c for c in rows.columns if c not in key))

@@ -7,7 +7,7 @@ from landfall.plans.countries import build_country_dimension
 from landfall.plans.demographics import build_demographics_dimension
 from landfall.plans.ports import load_port_lookup
 from landfall.plans.questions import sql_source_report, sql_star_report
-from landfall.plans.star import build_star_schema, publish_star_to_database
+from landfall.plans.star import build_star_schema, publish_star_to_database, star_run_log
 from landfall.plans.temperatures import build_city_temperature_dimension, latest_city_readings
 from landfall.plans.widening import star_join_arrivals
 
@@ -26,4 +26,5 @@ __all__ = [
     "sql_source_report",
     "sql_star_report",
     "star_join_arrivals",
+    "star_run_log",
 ]

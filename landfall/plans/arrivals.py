@@ -15,12 +15,12 @@ from landfall.functions.codes import travel_mode, visa_type
 from landfall.functions.dates import sas_date
 from landfall.functions.numbers import truncate_to_int
 from landfall.operators.id_sets import count_ids
-from landfall.plans.extraction import ROWS_READ
+from landfall.plans.extraction import ROWS_READ, sound_rows
 from landfall.sinks.merges import append_distinct
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.readers import Sources, decoded_once, locate, read_source
+from landfall.sources.readers import Sources, read_source
 
 ARRIVAL_ID = "immigration_id"
 
@@ -100,11 +100,6 @@ def record_reports_read(warehouse: Warehouse, job: str, raw: DataFrame) -> None:
     warehouse.record(job, **{ROWS_READ + RAW_ARRIVALS.name: rows_read}, rows_rejected=rejected)
 
 
-def extract_arrivals(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Read the raw reports for a build, which passes over them several times."""
-    return decoded_once(read_source(spark, sources, RAW_ARRIVALS), locate(sources, RAW_ARRIVALS))
-
-
 def build_arrivals_fact(
     spark: SparkSession,
     sources: Sources,
@@ -117,9 +112,9 @@ def build_arrivals_fact(
     Only rows that are not stored yet are appended. The table can thus be fed one monthly file at
     a time, and loading the same input again changes nothing.
     """
-    warehouse = Warehouse(spark, output_dir)
-    raw = extract_arrivals(spark, sources) if raw is None else raw
-    record_reports_read(warehouse, "build_arrivals_fact", raw)
+    warehouse, job = Warehouse(spark, output_dir), "build_arrivals_fact"
+    raw = sound_rows(warehouse, job, sources, RAW_ARRIVALS) if raw is None else raw
+    record_reports_read(warehouse, job, raw)
     table = warehouse.table(IMMIGRATIONS)
     append_distinct(table, convert_reports(raw))
     return table.read()

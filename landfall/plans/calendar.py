@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import calendar_parts, sas_date
+from landfall.plans.extraction import ROWS_READ, sound_rows
 from landfall.sinks.merges import append_missing
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.readers import Sources, read_source
+from landfall.sources.readers import Sources
 
 TIME = TableLayout(
     "time",
@@ -45,7 +46,9 @@ def build_time_dimension(
     raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add the dates of the arrival reports to the `time` table, and return the stored rows."""
-    table = Warehouse(spark, output_dir).table(TIME)
-    raw = read_source(spark, sources, RAW_ARRIVALS) if raw is None else raw
+    warehouse, job = Warehouse(spark, output_dir), "build_time_dimension"
+    raw = sound_rows(warehouse, job, sources, RAW_ARRIVALS) if raw is None else raw
+    warehouse.record(job, **{ROWS_READ + RAW_ARRIVALS.name: raw.count()})
+    table = warehouse.table(TIME)
     append_missing(table, time_dimension(raw), ["sas_date"])
     return table.read()

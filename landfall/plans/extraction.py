@@ -1,19 +1,67 @@
-"""Reading sources for a build and recording their sizes, which shows a faulty extract early."""
+"""Reading sources for a build or load, with their sizes and their malformed records on record."""
 
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.frames import union_all
+from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
+from landfall.sources.csv_files import FAULTS
 from landfall.sources.layouts import SourceLayout
-from landfall.sources.readers import Sources, read_source
+from landfall.sources.readers import (
+    RECORD_COLUMNS,
+    Sources,
+    locate,
+    read_records,
+    source_paths,
+)
 
-# In the run log, a source's size is the figure named by this prefix and the source.
+# In the run log, the number of a source's sound rows is named by this prefix and the source.
 ROWS_READ = "rows_read:"
 
 
+def malformed_layout(layout: SourceLayout) -> TableLayout:
+    """The table of a source's malformed records. Reading the same paths again replaces theirs."""
+    columns = {"source": "string", **RECORD_COLUMNS, "delivery": "bigint"}
+    return TableLayout(f"malformed/{layout.name}", columns, ("delivery",))
+
+
+def sound_rows(
+    warehouse: Warehouse,
+    job: str,
+    sources: Sources,
+    layout: SourceLayout,
+    paths: list[str] | None = None,
+) -> DataFrame:
+    """Read a source, or some of its files, for a job that passes over the rows several times.
+
+    Columnar files are cheap to read again. Others are decoded once and stored as Parquet. Malformed
+    CSV records are set aside, and counted in the run log as `<fault>:<source>`.
+    """
+    source = locate(sources, layout)
+    paths = source_paths(warehouse.spark, source) if paths is None else paths
+    records = read_records(warehouse.spark, source, layout, paths)
+    if "fault" not in records.columns:
+        return records if source.format in ("parquet", "orc") else scratch.materialize(records)
+
+    is_malformed = F.isnotnull("fault")
+    records = scratch.materialize(
+        records.withColumns({name: F.when(is_malformed, F.col(name)) for name in RECORD_COLUMNS})
+    )
+    malformed, table = records.where(is_malformed), warehouse.table(malformed_layout(layout))
+    counts = dict(malformed.groupBy("fault").count().collect())
+    if counts or table.exists():
+        delivery = zlib.crc32("\n".join(paths).encode())
+        origin = {"source": F.lit(layout.name), "delivery": F.lit(delivery)}
+        table.overwrite_partitions(malformed.withColumns(origin), [f"delivery={delivery}"])
+    warehouse.record(job, **{f"{fault}:{layout.name}": counts.get(fault, 0) for fault in FAULTS})
+    return records.where(~is_malformed).drop(*RECORD_COLUMNS)
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count several tables in one query: `table_name` and `row_count`."""
     return union_all(
@@ -25,12 +73,12 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def extract(
     warehouse: Warehouse, job: str, sources: Sources, *layouts: SourceLayout
 ) -> list[DataFrame]:
-    """Read sources and put their row counts in the run log.
+    """Read the `sound_rows` of sources and put their row counts in the run log.
 
     The counts come from a query of their own that decodes no column. A metric observed during
     the build would count a task twice when a lost executor makes Spark repeat it.
     """
-    frames = {layout.name: read_source(warehouse.spark, sources, layout) for layout in layouts}
+    frames = {layout.name: sound_rows(warehouse, job, sources, layout) for layout in layouts}
     counts = count_rows(frames).collect()
     warehouse.record(job, **{ROWS_READ + name: count for name, count in counts})
     return list(frames.values())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.text import tidy
-from landfall.plans.extraction import extract
+from landfall.plans.extraction import ROWS_READ, sound_rows
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import PORT_CODES
 from landfall.sources.readers import Sources, read_source
@@ -28,11 +28,11 @@ def port_cities(ports: DataFrame) -> DataFrame:
     )
 
 
-def extract_ports(warehouse: Warehouse, sources: Sources) -> DataFrame:
-    """Read the port list, record its size, and offer it to the session as the view `ports`."""
-    (port_codes,) = extract(warehouse, "load_port_lookup", sources, PORT_CODES)
-    ports = port_lookup(port_codes)
-    ports.replace("", None, ["port_city", "state_code"]).createOrReplaceTempView(PORTS_VIEW)
+def offer_ports(warehouse: Warehouse, port_codes: DataFrame) -> DataFrame:
+    """Record the size of the port list, and offer it to the session as the view `ports`."""
+    warehouse.record("load_port_lookup", **{ROWS_READ + PORT_CODES.name: port_codes.count()})
+    ports = port_lookup(port_codes).replace("", None, ["port_city", "state_code"])
+    ports.createOrReplaceTempView(PORTS_VIEW)
     return ports
 
 
@@ -44,5 +44,5 @@ def load_port_lookup(
     Codes stay text, so "042" and "42" are two ports. Values are unchanged, except that an empty
     city or state is null.
     """
-    extract_ports(Warehouse(spark, output_dir), sources)
-    return spark.table(PORTS_VIEW)
+    warehouse = Warehouse(spark, output_dir)
+    return offer_ports(warehouse, sound_rows(warehouse, "load_port_lookup", sources, PORT_CODES))

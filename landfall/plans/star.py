@@ -1,68 +1,112 @@
-"""Building the whole star schema, and publishing it."""
+"""Building the whole star schema with a log of its jobs, and publishing it."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.airports import AIRPORTS, build_airport_dimension
-from landfall.plans.arrivals import IMMIGRATIONS, build_arrivals_fact, extract_arrivals
+from landfall.plans.arrivals import IMMIGRATIONS, build_arrivals_fact
 from landfall.plans.calendar import TIME, build_time_dimension
 from landfall.plans.countries import COUNTRIES, build_country_dimension
 from landfall.plans.demographics import DEMOGRAPHICS, build_demographics_dimension
-from landfall.plans.extraction import count_rows, last_rows_read
-from landfall.plans.ports import extract_ports
+from landfall.plans.extraction import ROWS_READ, count_rows, last_rows_read, sound_rows
+from landfall.plans.ports import offer_ports, port_lookup
 from landfall.plans.temperatures import CITY_TEMPERATURES, build_city_temperature_dimension
-from landfall.session import run_concurrently
+from landfall.session import once, run_concurrently
 from landfall.sinks.databases import Database, configured_database
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.job_log import JobLog
+from landfall.sinks.warehouse import Warehouse, recorded_figures
+from landfall.sources.layouts import PORT_CODES, RAW_ARRIVALS
 from landfall.sources.readers import Sources
 
+logger = logging.getLogger(__name__)
+
 STAR_TABLES = (IMMIGRATIONS, TIME, COUNTRIES, DEMOGRAPHICS, AIRPORTS, CITY_TEMPERATURES)
 
+_PORTS_JOB = "load_port_lookup"
+_LOG = "star"
+
 
-def read_star(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+def read_star(spark: SparkSession, output_dir: str | None) -> dict[str, DataFrame]:
     """Read the six tables of a built star, by name."""
-    tables = [Warehouse(spark, output_dir).table(layout) for layout in STAR_TABLES]
-    for table in tables:
-        if not table.exists():
-            raise FileNotFoundError(f"{table.path} has not been built")
-    return {table.layout.name: table.read() for table in tables}
+    warehouse = Warehouse(spark, output_dir)
+    return {layout.name: warehouse.built_table(layout).read() for layout in STAR_TABLES}
 
 
-def place_dimension_builds(warehouse: Warehouse, sources: Sources) -> list[Callable[[], DataFrame]]:
-    """Load the port list, and prepare the builds of the four dimensions that describe places."""
-    arguments = (warehouse.spark, sources, warehouse.root)
-    ports = extract_ports(warehouse, sources)
-    return [
-        partial(build_country_dimension, *arguments),
-        partial(build_demographics_dimension, *arguments, ports=ports),
-        partial(build_airport_dimension, *arguments, ports=ports),
-        partial(build_city_temperature_dimension, *arguments, ports=ports),
-    ]
+def count_star_rows(warehouse: Warehouse) -> DataFrame:
+    """Count the rows of the six tables, 0 for one that has not been built."""
+    return count_rows({layout.name: warehouse.table(layout).read() for layout in STAR_TABLES})
 
 
 def build_star_schema(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str | None = None,
+    jobs: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build the fact table and its five dimensions, and report the rows read and stored.
 
     The port list is loaded first, since three dimensions need it. The six tables do not depend on
-    each other and are built side by side. Every build can be repeated, so a stopped run is
-    finished by running it again.
+    each other and are built side by side. Each job gets an entry in `star_run_log`. If one fails the
+    others still run, and its error is raised at the end. Every job can be repeated, so a failed or
+    stopped run is finished by running it again, or only the `jobs` that are named.
     """
     warehouse = Warehouse(spark, output_dir)
-    raw = extract_arrivals(spark, sources)
-    builds = [
-        partial(build_arrivals_fact, spark, sources, warehouse.root, raw=raw),
-        partial(build_time_dimension, spark, sources, warehouse.root, raw=raw),
-        *place_dimension_builds(warehouse, sources),
-    ]
-    run_concurrently(spark, builds)
-    read, stored = last_rows_read(warehouse), count_rows(read_star(spark, warehouse.root))
+    builds = _builds(warehouse, sources)
+    if unknown := set(jobs or ()) - set(builds):
+        raise ValueError(f"the star has no job {min(unknown)} (known: {', '.join(builds)})")
+    log = JobLog(warehouse, _LOG)
+    run_no = log.next_run_no()
+
+    def attempt(job: str) -> Exception | None:
+        try:
+            with log.attempt(run_no, job) as counts, recorded_figures() as figures:
+                counts["rows_out"] = builds[job]().count()
+                counts["rows_read"] = sum(figures[f] for f in figures if f.startswith(ROWS_READ))
+        except Exception as error:
+            return error
+        return None
+
+    chosen = [job for job in builds if jobs is None or job in jobs]
+    outcomes = [attempt(job) for job in chosen if job == _PORTS_JOB]
+    others = (partial(attempt, job) for job in chosen if job != _PORTS_JOB)
+    if errors := list(filter(None, outcomes + run_concurrently(spark, others))):
+        raise errors[0]
+    read, stored = last_rows_read(warehouse), count_star_rows(warehouse)
     return read.selectExpr("'source' AS role", "*").union(stored.selectExpr("'output'", "*"))
 
 
+def _builds(warehouse: Warehouse, sources: Sources) -> dict[str, Callable[[], DataFrame]]:
+    """Prepare the seven jobs, so that a source that several of them need is decoded once."""
+    arguments = (warehouse.spark, sources, warehouse.root)
+    raw = once(partial(sound_rows, warehouse, "build_star_schema", sources, RAW_ARRIVALS))
+    codes = once(partial(sound_rows, warehouse, _PORTS_JOB, sources, PORT_CODES))
+
+    def with_ports(build: Callable[..., DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: build(*arguments, ports=port_lookup(codes()))
+
+    return {
+        _PORTS_JOB: lambda: offer_ports(warehouse, codes()),
+        "build_arrivals_fact": lambda: build_arrivals_fact(*arguments, raw=raw()),
+        "build_time_dimension": lambda: build_time_dimension(*arguments, raw=raw()),
+        "build_country_dimension": lambda: build_country_dimension(*arguments),
+        "build_demographics_dimension": with_ports(build_demographics_dimension),
+        "build_airport_dimension": with_ports(build_airport_dimension),
+        "build_city_temperature_dimension": with_ports(build_city_temperature_dimension),
+    }
+
+
+def star_run_log(spark: SparkSession, sources: Sources, output_dir: str | None = None) -> DataFrame:
+    """Show how each job of each `build_star_schema` run ended, its row counts and its duration.
+
+    `rows_read` sums a job's sources, the port list only for its own job. A failed job has its
+    `error` instead of counts. Later runs never change earlier entries. No source is read.
+    """
+    return JobLog(Warehouse(spark, output_dir), _LOG).read().drop("started_at")
+
+
 def publish_star_to_database(
     spark: SparkSession,
     sources: Sources,
@@ -78,8 +122,11 @@ def publish_star_to_database(
     """
     warehouse = Warehouse(spark, output_dir)
     database = database or configured_database(spark, f"{warehouse.root}/_catalog")
+    if not database.is_shared():
+        logger.warning("publishing to a database in this application's memory; nobody else sees it")
     if build:
         build_star_schema(spark, sources, warehouse.root)
     names = list(read_star(spark, warehouse.root))
     database.publish([warehouse.table(layout) for layout in STAR_TABLES])
+    warehouse.record("publish_star_to_database", is_shared=int(database.is_shared()))
     return count_rows({name: database.read(name) for name in names})

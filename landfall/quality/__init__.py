@@ -11,6 +11,7 @@ from landfall.quality.deliveries import (
     monthly_file_drift,
     monthly_file_volume_check,
 )
+from landfall.quality.malformed import count_malformed_source_rows
 from landfall.quality.port_coverage import port_dimension_fan_out, unmatched_port_airports
 from landfall.quality.reports import arrival_date_audit, conflicting_arrival_ids
 from landfall.quality.source_rows import require_primary_keys, source_row_counts
@@ -21,6 +22,7 @@ __all__ = [
     "arrivals_null_profile",
     "audit_star_keys",
     "conflicting_arrival_ids",
+    "count_malformed_source_rows",
     "late_report_lag",
     "match_country_names",
     "monthly_file_drift",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.frames import union_all
 from landfall.operators.keys import all_present
 from landfall.plans.arrivals import IMMIGRATIONS, read_reports
-from landfall.plans.star import build_star_schema, read_star
+from landfall.plans.star import read_star
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
 
@@ -72,16 +72,13 @@ def check_star_keys(star: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def audit_star_keys(
-    spark: SparkSession, sources: Sources, output_dir: str | None = None, build: bool = True
+    spark: SparkSession, sources: Sources, output_dir: str | None = None
 ) -> DataFrame:
     """Count the stored rows that break each primary and foreign key of the star.
 
-    Without `build` the tables are checked as they are stored.
+    The tables are checked as they stand. Nothing is written, and no source is read.
     """
-    root = Warehouse(spark, output_dir).root
-    if build:
-        build_star_schema(spark, sources, root)
-    return check_star_keys(read_star(spark, root))
+    return check_star_keys(read_star(spark, output_dir))
 
 
 def reconcile(reports: DataFrame, facts: DataFrame) -> DataFrame:

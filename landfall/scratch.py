@@ -18,7 +18,8 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """Get the folder that the cluster shares for intermediate results.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder that
+    is removed when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="landfall-")
+        folder = files.session_folder(spark, f"file://{tempfile.gettempdir()}")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. They let Spark split a shuffle partition that one port, month or
-# file has swollen, also where that costs a further shuffle.
+# file has swollen, also where that costs a further shuffle, and drop checkpoints nothing refers to.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,3 +34,14 @@ def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]])
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def once[T](action: Callable[[], T]) -> Callable[[], T]:
+    """Let concurrent actions share a result, which the first to need it computes."""
+    cached, lock = cache(action), Lock()
+
+    def result() -> T:
+        with lock:
+            return cached()
+
+    return result

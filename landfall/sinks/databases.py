@@ -24,6 +24,9 @@ class Database(Protocol):
     def read(self, name: str) -> DataFrame:
         """Read a published table as any reader would."""
 
+    def is_shared(self) -> bool:
+        """Tell whether other applications can see it, and whether it outlasts this one."""
+
 
 def configured_database(spark: SparkSession, catalog_location: str) -> Database:
     """Get the JDBC database that the session's settings name, or else one in its catalog."""
@@ -66,6 +69,10 @@ class CatalogDatabase:
         """Read a published table through the catalog."""
         return self.spark.table(f"`{self.name}`.`{name}`")
 
+    def is_shared(self) -> bool:
+        """Without a metastore, Spark keeps the catalog in the session's memory."""
+        return self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
     def _register(self, table: ParquetTable) -> None:
         catalog, layout = self.spark.catalog, table.layout
         name, origin = f"`{self.name}`.`{layout.name}`", f"Published from {table.path}"
@@ -105,6 +112,10 @@ class JdbcDatabase:
         self.url = url
         self.options = {**self._DEFAULT_OPTIONS, **(options or {})}
 
+    def is_shared(self) -> bool:
+        """An embedded database in memory says so in its URL."""
+        return not any(mark in self.url for mark in (":memory:", ":mem:"))
+
     def publish(self, tables: Sequence[ParquetTable]) -> None:
         """Copy the tables over at most `numPartitions` connections, then switch the views."""
         slot = "b" if self._live_slot() == "a" else "a"

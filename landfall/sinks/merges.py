@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.latest import greatest_per_key
+from landfall import scratch
+from landfall.operators.joins import lookup
+from landfall.operators.latest import greatest_per_key, standing
 from landfall.sinks.tables import ParquetTable
 
 
@@ -14,6 +16,7 @@ def append_distinct(table: ParquetTable, rows: DataFrame) -> None:
 
     One grouping drops both repeats and stored rows, where an anti join would be a second shuffle.
     """
+    table.recover()
     columns = list(table.layout.columns)
     stored = table.read_overlapping(rows, columns).selectExpr(*columns, "false AS is_new")
     versions = rows.selectExpr(*columns, "true AS is_new").union(stored).groupBy(*columns)
@@ -25,21 +28,44 @@ def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) ->
     table.append(rows.join(table.read_overlapping(rows, key), list(key), "left_anti"))
 
 
-def upsert(table: ParquetTable, rows: DataFrame, key: Sequence[str], priority: Column) -> None:
-    """Merge rows into a partitioned table so that each key keeps its `greatest_per_key`.
+def upsert(table: ParquetTable, rows: DataFrame, priority: Column) -> None:
+    """Merge rows into a partitioned table so that each id keeps its `greatest_per_key`.
 
-    Keys must not be null. Since that order is total, the outcome does not depend on how rows are
-    spread over merges. A join on the key alone finds the partitions that may gain or lose a row,
-    and only those are rewritten.
+    Since that order is total, the outcome does not depend on how rows are spread over merges. Only
+    stored rows with an id of the batch are compared, and only a partition in which one of them loses
+    is rewritten.
     """
     table.recover()
+    key = [table.layout.id_column]
     rows = rows.select(*table.layout.columns)
     if not table.exists():
         table.append(greatest_per_key(rows, key, priority))
         return
 
-    keys = rows.select(*key).distinct()
-    contested = table.read_overlapping(rows, key).join(keys, list(key), "left_semi")
-    touched = table.partitions_of(rows.unionByName(contested))
-    candidates = table.read().where(table.in_partitions(touched)).unionByName(rows)
-    table.rewrite(greatest_per_key(candidates, key, priority), touched)
+    best = scratch.materialize(greatest_per_key(rows, key, priority))
+    rank = standing(rows, key, priority)
+    contested = scratch.materialize(
+        table.read_overlapping(best, key)
+        .join(best.select(*key, rank.alias("challenger")), key)
+        .select(*key, *table.layout.partition_by, (rank < F.col("challenger")).alias("loses"))
+    )
+    winners = lookup(best, contested.where("NOT loses"), key, "left_anti")
+    exchange(table, contested.where("loses"), winners)
+
+
+def exchange(table: ParquetTable, leaving: DataFrame, entering: DataFrame) -> None:
+    """Take the stored rows of some ids and partitions out of a table, and put other rows in.
+
+    A partition that only gains rows keeps its files. Rows are added before any is taken out, so a
+    stop in between loses none, and the repeated load takes the old ones out. Neither frame may be
+    one that still reads the table.
+    """
+    layout = table.layout
+    touched = table.stored_partitions_of(leaving)
+    is_touched = table.in_partitions(touched)
+    table.append(entering.where(~is_touched))
+    if touched:
+        place = F.struct(layout.id_column, *layout.partition_by)
+        gone = leaving.select(place.alias("gone"))
+        staying = lookup(table.read().where(is_touched), gone, place == F.col("gone"), "left_anti")
+        table.rewrite(staying.unionByName(entering.where(is_touched)), touched)

@@ -2,16 +2,18 @@
 
 import json
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import files, scratch
-from landfall.frames import Columns, empty_frame, schema_text
-from landfall.operators.id_sets import near_ids
-from landfall.operators.joins import is_small
+from landfall.frames import Columns, empty_frame, local_frame, schema_text
+from landfall.operators.id_sets import within_id_ranges
+
+# Rows of a partition that are written with the same value in this column go to the same file.
+FILE_NUMBER = "_file_number"
 
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -59,7 +61,8 @@ class ParquetTable:
         """
         if not self.exists():
             return empty_frame(self.spark, self.layout.columns)
-        return self._read_folder(self.path)
+        columns = self.layout.columns
+        return self.spark.read.schema(schema_text(columns)).parquet(self.path).select(*columns)
 
     def partitions(self) -> set[str]:
         """Name the partitions that have a folder."""
@@ -67,24 +70,49 @@ class ParquetTable:
         folders = files.glob(self.spark, "/".join([self.path, *(f"{name}=*" for name in levels)]))
         return {"/".join(folder.split("/")[-len(levels) :]) for folder in folders}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Name the partitions that the rows belong in."""
-        values = rows.select(*self.layout.partition_by).distinct()
-        return {name for (name,) in values.selectExpr(self._partition_name()).collect()}
+    def stored_partitions_of(self, rows: DataFrame) -> set[str]:
+        """Name those of the stored partitions that some of the rows belong in.
+
+        This is a semi join of the table's folders, so what is collected cannot grow with the rows.
+        """
+        folders = local_frame(self.spark, {"name": "string"}, list(zip(self.partitions())))
+        wanted = rows.select(*self.layout.partition_by).distinct()
+        found = folders.join(wanted.select(self._partition_name().alias("name")), "name", "semi")
+        return {name for (name,) in found.collect()}
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """True for rows of these partitions. As a filter it skips the files of all others."""
-        names = ", ".join(f"'{name}'" for name in sorted(partitions))
-        return F.expr(f"{self._partition_name()} IN ({names})" if names else "false")
+        return self._partition_name().isin(sorted(partitions))
 
     def read_overlapping(self, rows: DataFrame, key: Collection[str]) -> DataFrame:
-        """Read the table, less the partitions and ids in which no key of `rows` can lie."""
+        """Read the table, less the partitions and id ranges in which no key of `rows` can lie.
+
+        Both filters reach the files, so the rows that a load reads follow its batch.
+        """
         layout, stored = self.layout, self.read()
-        if not self.exists() or is_small(stored):
+        if not self.exists():
             return stored
         if layout.partition_by and set(layout.partition_by) <= set(key):
-            stored = stored.where(self.in_partitions(self.partitions_of(rows)))
-        return near_ids(stored, rows, layout.id_column) if layout.id_column in key else stored
+            stored = stored.where(self.in_partitions(self.stored_partitions_of(rows)))
+        if layout.id_column in key:
+            stored = stored.where(within_id_ranges(rows, layout.id_column))
+        return stored
+
+    def data_files(self) -> DataFrame:
+        """List each file's partition columns, `path`, `bytes` and `written_at`, opening none."""
+        columns = self.layout.columns
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+
+        def folder_value(name: str) -> Column:
+            text = F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)
+            return text.try_cast(columns[name]).alias(name)
+
+        return listing.select(
+            *map(folder_value, self.layout.partition_by),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("length").alias("bytes"),
+            F.col("modificationTime").alias("written_at"),
+        )
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -105,21 +133,29 @@ class ParquetTable:
         Stored ones among `partitions` for which there is no row are replaced by an empty partition.
         """
         replaced = self.partitions() & set(partitions) if partitions else set()
-        emptied = replaced - self.partitions_of(rows) if replaced else ()
+        emptied = replaced - self.stored_partitions_of(rows) if replaced else ()
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
         for partition in emptied:
             nothing = empty_frame(self.spark, self.layout.columns).drop(*self.layout.partition_by)
             nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Replace some partitions, or the whole table, by rows derived from the table itself.
 
         An overwrite that stops halfway would lose the only copy of those rows. They are therefore
-        staged first, and a note of the pending step lets `recover` finish it.
+        staged first, and a note of the pending step lets `recover` finish it. `check` sees the
+        staged rows, and leaves the table as it is by raising an error.
         """
         with files.temporary_folder(self.spark, self._staging) as folder:
-            scratch.store(rows.select(*self.layout.columns), f"{folder}/rows")
+            staged = scratch.store(self._conform(rows), f"{folder}/rows")
+            if check:
+                check(staged)
             step = {"rows": f"{folder}/rows", "partitions": partitions}
             files.write_text(self.spark, self._pending, json.dumps(step, default=sorted) + "\n")
             self.recover()
@@ -133,30 +169,31 @@ class ParquetTable:
         if not note.endswith("\n"):
             return
         step = json.loads(note)
-        rows = self._read_folder(step["rows"])
+        rows = self.spark.read.parquet(step["rows"])
         if step["partitions"] is None:
             self.overwrite(rows)
         else:
             self.overwrite_partitions(rows, step["partitions"])
         files.write_text(self.spark, self._pending, "")
 
-    def _read_folder(self, path: str) -> DataFrame:
-        columns = self.layout.columns
-        return self.spark.read.schema(schema_text(columns)).parquet(path).select(*columns)
-
-    def _partition_name(self) -> str:
+    def _partition_name(self) -> Column:
         parts = ", ".join(
             f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')"
             for name in self.layout.partition_by
         )
-        return f"concat_ws('/', {parts})"
+        return F.expr(f"concat_ws('/', {parts})")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        casts = [f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.layout.columns.items()]
+        return rows.selectExpr(*casts, *{FILE_NUMBER}.intersection(rows.columns))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        layout = self.layout
-        rows = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items())
-        )
-        if layout.partition_by and layout.rebalance:
+        layout, rows = self.layout, self._conform(rows)
+        if FILE_NUMBER in rows.columns:
+            file = [*layout.partition_by, FILE_NUMBER]
+            tasks = max(1, rows.select(*file).distinct().count())
+            rows = rows.repartition(tasks, *file).drop(FILE_NUMBER)
+        elif layout.partition_by and layout.rebalance:
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.id_column:
             rows = rows.sortWithinPartitions(*layout.partition_by, layout.id_column)

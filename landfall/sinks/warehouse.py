@@ -3,7 +3,9 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, date, datetime
 from itertools import batched
 
@@ -17,6 +19,18 @@ logger = logging.getLogger(__name__)
 
 _RUN_LOG = {"recorded_at": "timestamp", "job": "string", "figure": "string", "value": "double"}
 
+_listener: ContextVar[dict | None] = ContextVar("listener", default=None)
+
+
+@contextmanager
+def recorded_figures() -> Iterator[dict[str, float | None]]:
+    """Gather the figures that a block records, as well as logging them."""
+    outer = _listener.set({})
+    try:
+        yield _listener.get()
+    finally:
+        _listener.reset(outer)
+
 
 class Warehouse:
     """A folder with one subfolder per table.
@@ -33,6 +47,27 @@ class Warehouse:
         """Get a table, which need not exist yet."""
         return ParquetTable(self.spark, self.root, layout)
 
+    def built_table(self, layout: TableLayout) -> ParquetTable:
+        """Get a table that an earlier job must have written."""
+        table = self.table(layout)
+        if not table.exists():
+            raise FileNotFoundError(f"{table.path} has not been built")
+        return table
+
+    def build_if_changed(self, layout: TableLayout, inputs: str, build: Callable[[], object]) -> None:
+        """Build a table, unless it stands as it was built from inputs of the same description."""
+        table, note = self.table(layout), f"{self.root}/_progress/{layout.name}.inputs"
+
+        def state() -> str:
+            return f"{inputs}\n{files.fingerprint(self.spark, [table.path])}\n"
+
+        is_noted = table.exists() and files.exists(self.spark, note)
+        if is_noted and files.read_text(self.spark, note) == state():
+            logger.info("%s is up to date", layout.name)
+            return
+        build()
+        files.write_text(self.spark, note, state())
+
     def stream_checkpoint(self, job: str) -> str:
         """Name the folder in which a stream remembers the files it has taken."""
         return f"{self.root}/_streams/{job}"
@@ -51,30 +86,34 @@ class Warehouse:
     def load_in_batches(
         self,
         job: str,
-        available: Iterable[date],
+        available: Mapping[date, str],
         load: Callable[[Sequence[date]], None],
         batch_size: int,
         again: bool = False,
     ) -> None:
         """Call `load` on the dates that the job has not loaded yet, oldest first.
 
-        A batch is noted as done only after its load, so a stopped run repeats one batch at most.
-        With `again`, dates are loaded even if they are noted.
+        `available` gives each date the version of its input, and a new version is loaded again. A
+        batch is noted as done only after its load, so a stopped run repeats one batch at most. With
+        `again`, dates are loaded even if they are noted.
         """
         folder = f"{self.root}/_progress/{job}"
         notes = [] if again else files.glob(self.spark, f"{folder}/*.txt")
         done = {line for note in notes for line in files.read_text(self.spark, note).split()}
-        pending = sorted(day for day in available if day.isoformat() not in done)
+        marks = {day: f"{day.isoformat()}:{version}" for day, version in available.items()}
+        pending = sorted(day for day in available if marks[day] not in done)
         for batch in batched(pending, batch_size):
             logger.info("%s: loading %s to %s", job, batch[0], batch[-1])
             with scratch.scope(self.spark):
                 load(batch)
-            lines = "".join(f"{day.isoformat()}\n" for day in batch)
+            lines = "".join(f"{marks[day]}\n" for day in batch)
             files.write_text(self.spark, f"{folder}/{uuid.uuid4().hex}.txt", lines)
 
     def record(self, job: str, **figures: float | None) -> None:
         """Log a run's figures, such as rows read or a model's error, and keep them."""
         logger.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
+        if (listener := _listener.get()) is not None:
+            listener.update(figures)
         now = datetime.now(UTC).isoformat()
         lines = "".join(
             json.dumps({"recorded_at": now, "job": job, "figure": name, "value": value}) + "\n"

@@ -1,10 +1,42 @@
-"""CSV sources, whose columns are found by the names in their header."""
+"""CSV sources. Columns are found by their headings, and no bad value turns silently into null.
+
+Every record comes with its typed values, its text as `record`, and its `fault`, if any:
+`wrong_width` if it has another number of fields than the header, else `bad_value` if a field does
+not fit its column's type. An empty field is null and no fault.
+"""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.frames import Columns, schema_text
+from landfall.functions.delimited import CSV_DIALECT, field_count, parse_exported_field
+
+FAULTS = ("wrong_width", "bad_value")
+
+# A reader's `load`, batch or streaming, with its paths given: it takes a format, schema and options.
+type Load = Callable[..., DataFrame]
+
+
+def read_csv(
+    spark: SparkSession, load: Load, paths: list[str], columns: Columns, options: Mapping[str, str]
+) -> DataFrame:
+    """Read the declared columns of each record, and its `record`, `fault` and `file_path`."""
+    options = {**CSV_DIALECT, "header": "true", **options}
+    header = read_header(spark, paths, options) if options["header"] == "true" else None
+    headings = match_header(header or list(columns), columns)
+    read = _records_of_lines if _is_line_by_line(options) else _records_of_parser
+    records = read(load, header or list(columns), options)
+
+    texts = {name: F.col("fields")[heading] for name, heading in headings.items()}
+    values = {name: parse_exported_field(texts[name], kind) for name, kind in columns.items()}
+    misfits = ((texts[name] != "") & F.isnull(f"`{name}`") for name in columns)
+    fault = F.when(~F.col("is_whole"), FAULTS[0]).when(reduce(Column.__or__, misfits), FAULTS[1])
+    return records.withColumns(values).withColumn("fault", fault).drop("fields", "is_whole")
 
 
 def read_header(
@@ -30,9 +62,59 @@ def match_header(header: Sequence[str], names: Iterable[str]) -> dict[str, str]:
     return {name: headings[_letters(name)] for name in names}
 
 
-def has_blank_heading(header: Iterable[str]) -> bool:
+def _is_line_by_line(options: Mapping[str, str]) -> bool:
+    usual = {**CSV_DIALECT, "multiLine": "false", "encoding": "utf-8", "comment": ""}
+    return all(options.get(name, value).lower() == value for name, value in usual.items())
+
+
+def _records_of_lines(load: Load, header: list[str], options: Mapping[str, str]) -> DataFrame:
+    """Read files in splits, one record to a line, and keep each line exactly as it is."""
+    line, fields = F.col("record"), F.col("fields")
+    schema = schema_text(dict.fromkeys(header, "string"))
+    records = (
+        load("text", "record string", **options)
+        .where(line != "")
+        .select(
+            line,
+            "_metadata.file_path",
+            F.from_csv(line, schema, options).alias("fields"),
+            (field_count(line, F.lit(options["sep"])) == len(header)).alias("is_whole"),
+        )
+    )
+    if options["header"] != "true":
+        return records
+
+    # Few lines hold the longest heading, so few are compared with the header field by field.
+    named = [heading.lower() for heading in header if not _is_made_up(heading)]
+    found = F.array(*(F.lower(fields[heading]) for heading in header if not _is_made_up(heading)))
+    complaint = F.concat("file_path", F.lit(" has its columns in another order than other files"))
+    return records.where(
+        F.when(~F.lower(line).contains(max(named, key=len)), True)
+        .when(found == F.lit(named), False)
+        .when(F.sort_array(found) == F.lit(sorted(named)), F.raise_error(complaint))
+        .otherwise(True)
+    )
+
+
+def _records_of_parser(load: Load, header: list[str], options: Mapping[str, str]) -> DataFrame:
+    """Let Spark's parser find the records. One of the right width is written anew from its fields."""
+    # Makes Spark refuse a file with another header, instead of reading it by position.
+    checks = {"enforceSchema": str(any(map(_is_made_up, header))).lower()}
+    faults = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
+    schema = schema_text(dict.fromkeys([*header, "_misfit"], "string"))
+    fields = F.struct(*(f"`{heading}`" for heading in header))
+    written = F.to_csv(fields, {name: options[name] for name in (*CSV_DIALECT, "sep")})
+    return load("csv", schema, **checks | options | faults).select(
+        F.coalesce("_misfit", written).alias("record"),
+        "_metadata.file_path",
+        fields.alias("fields"),
+        F.isnull("_misfit").alias("is_whole"),
+    )
+
+
+def _is_made_up(heading: str) -> bool:
     """Tell whether Spark had to make a name up, as for the index column that pandas writes."""
-    return any(re.fullmatch(r"_c[0-9]+", heading) for heading in header)
+    return re.fullmatch(r"_c[0-9]+", heading) is not None
 
 
 def _letters(name: str) -> str:

@@ -118,6 +118,9 @@ DOWNLOAD_LINES = SourceLayout(
     key=("file_name", "line_no"),
 )
 
+# Delivered SAS7BDAT files, one to a row. The format `binaryFile` reads a folder as such a table.
+SAS_FILES = SourceLayout("sas_files", {"path": "string", "content": "binary"}, key=("path",))
+
 # The seven sources that the star schema is built from.
 STAR_SOURCES = (
     RAW_ARRIVALS,
@@ -129,4 +132,4 @@ STAR_SOURCES = (
     CITY_READINGS,
 )
 
-ALL_SOURCES = (*STAR_SOURCES, DOWNLOAD_LINES)
+ALL_SOURCES = (*STAR_SOURCES, DOWNLOAD_LINES, SAS_FILES)

@@ -1,4 +1,14 @@
-"""Arrivals come once a month, as a file or a folder of parts named like `i94_apr16_sub`."""
+"""Arrivals come once a month, as files or folders of parts whose names start like `i94_apr16_sub`.
+
+What follows that stem tells what a file is:
+
+- nothing, or anything that ends in the source's format, compressed or not (`.parquet`,
+  `.snappy.parquet`, `_rest.csv.bz2`): a delivery. A month may have several;
+- the ending of an upload under way or of a checksum (`.tmp`, `.md5`): no delivery;
+- the ending of another format: a second copy, which is passed over if its month has a delivery.
+
+Any other file named like `i94_*_sub*` is an error, since passing over it might lose a month.
+"""
 
 import re
 from dataclasses import dataclass
@@ -12,11 +22,22 @@ from landfall import files
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _CENTURY = 2000
 
-# Any other ending, such as ".tmp", marks an upload that is still under way.
-_ENDINGS = ("", ".sas7bdat", ".parquet", ".orc", ".avro", ".json", ".csv", ".csv.gz")
+# The endings of each format. A connector, which is named by its class, is taken to read SAS files.
+_FORMATS = {
+    "avro": ("avro",),
+    "csv": ("csv", "tsv", "txt"),
+    "json": ("json", "jsonl", "ndjson"),
+    "orc": ("orc",),
+    "parquet": ("parquet",),
+    "sas7bdat": ("sas7bdat",),
+    "xml": ("xml",),
+}
+_COMPRESSIONS = ("", ".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+_UNDER_WAY = ("._COPYING_", ".crdownload", ".filepart", ".inprogress", ".part", ".partial", ".tmp")
+_COMPANIONS = (".crc", ".done", ".md5", ".sha1", ".sha256")
 
-_NAME = re.compile(rf"i94_({'|'.join(_MONTHS)})([0-9]{{2}})_sub")
-_NAME_GLOB = f"i94_{{{','.join(_MONTHS)}}}[0-9][0-9]_sub{{{','.join(_ENDINGS)}}}"
+_STEM = re.compile(rf"i94_({'|'.join(_MONTHS)})([0-9]{{2}})_sub")
+_STEM_GLOB = f"i94_{{{','.join(_MONTHS)}}}[0-9][0-9]_sub"
 
 
 @dataclass(frozen=True, order=True)
@@ -32,32 +53,58 @@ def monthly_file_name(month: date) -> str:
     return f"i94_{_MONTHS[month.month - 1]}{month.year % 100:02d}_sub"
 
 
-def monthly_file_glob(spark: SparkSession, path: str) -> str:
-    """Match all deliveries in a folder, or just one if `path` itself names a delivery.
+def monthly_file_glob(path: str, file_format: str) -> str:
+    """Match all deliveries in a folder, or just one if `path` itself names a delivery."""
+    path = path.rstrip("/")
+    endings = ",".join(f"*{ending}" for ending in _endings(file_format))
+    return path if _month_of(path) else f"{path}/{_STEM_GLOB}{{,{endings}}}"
+
+
+def list_monthly_files(spark: SparkSession, path: str, file_format: str) -> list[MonthlyFile]:
+    """Find the deliveries, oldest first, without opening any.
 
     The path must exist, or a misspelled one would pass for a folder without new files.
     """
     path = path.rstrip("/")
     if not files.glob(spark, path):
         raise FileNotFoundError(f"there is no folder of monthly files at {path}")
-    return path if _NAME.match(path.rpartition("/")[2]) else f"{path}/{_NAME_GLOB}"
-
-
-def list_monthly_files(spark: SparkSession, path: str) -> list[MonthlyFile]:
-    """Find the deliveries, oldest first, without opening any."""
-    found = []
-    for file_path in files.glob(spark, monthly_file_glob(spark, path)):
-        month, year = _NAME.match(file_path.rpartition("/")[2]).groups()
-        first_day = date(_CENTURY + int(year), _MONTHS.index(month) + 1, 1)
-        found.append(MonthlyFile(first_day, file_path))
-    return sorted(found)
+    if _month_of(path):
+        return [MonthlyFile(_month_of(found), found) for found in files.glob(spark, path)]
+
+    candidates = files.glob(spark, f"{path}/[iI]94_*_[sS][uU][bB]*")
+    deliveries = [
+        MonthlyFile(_month_of(found), found)
+        for found in candidates
+        if _month_of(found) and found.endswith(("_sub", *_endings(file_format)))
+    ]
+    months, known = {item.month for item in deliveries}, ("_sub", *_endings(*_FORMATS))
+    for found in candidates:
+        is_placed = _month_of(found) in months and found.endswith(known)
+        if not is_placed and not found.endswith(_UNDER_WAY + _COMPANIONS):
+            raise ValueError(f"cannot take {found} as a monthly file in the format {file_format}")
+    return sorted(deliveries)
 
 
 def month_of_path(file_path: Column) -> Column:
-    """Read the month from the path of a delivery or of one of its parts.
+    """Read the month from the path of a delivery or of one of its parts; null if it names none.
 
     This runs for every row, so it cuts the name out instead of matching a pattern.
     """
-    stamp = F.substring_index(file_path, "/i94_", -1)
+    stamp = F.substring_index(F.concat(F.lit("/"), file_path), "/i94_", -1)
     month = F.find_in_set(F.substring(stamp, 1, 3), F.lit(",".join(_MONTHS)))
-    return F.make_date(F.substring(stamp, 4, 2).cast("int") + _CENTURY, month, F.lit(1))
+    year = F.substring(stamp, 4, 2).try_cast("int") + _CENTURY
+    return F.when(month > 0, F.make_date(year, month, F.lit(1)))
+
+
+def _month_of(path: str) -> date | None:
+    stem = _STEM.match(path.rpartition("/")[2])
+    return stem and date(_CENTURY + int(stem[2]), _MONTHS.index(stem[1]) + 1, 1)
+
+
+def _endings(*file_formats: str) -> tuple[str, ...]:
+    return tuple(
+        f".{extension}{compression}"
+        for name in file_formats
+        for extension in _FORMATS.get(name, _FORMATS["sas7bdat"])
+        for compression in _COMPRESSIONS
+    )

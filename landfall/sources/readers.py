@@ -3,18 +3,21 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import files, scratch
+from landfall import files
 from landfall.frames import Columns, empty_frame, schema_text
-from landfall.functions.delimited import CSV_DIALECT
-from landfall.sources.csv_files import has_blank_heading, match_header, read_header
+from landfall.sources.csv_files import Load, read_csv
 from landfall.sources.layouts import SourceLayout
 from landfall.sources.monthly_files import list_monthly_files, month_of_path, monthly_file_glob
 from landfall.sources.sas import SAS_FORMAT, read_sas
 
+# What a record of a CSV source has besides its declared columns.
+RECORD_COLUMNS = {"file_path": "string", "fault": "string", "record": "string"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -47,36 +50,39 @@ def locate(sources: Sources, layout: SourceLayout) -> Source:
     return sources[layout.name]
 
 
+def source_paths(spark: SparkSession, source: Source) -> list[str]:
+    """List what has to be read for all rows of a source."""
+    if not source.monthly_files:
+        return [source.path]
+    return [delivery.path for delivery in list_monthly_files(spark, source.path, source.format)]
+
+
 def read_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -> DataFrame:
     """Read all rows of a source, under its declared column names and types."""
     source = locate(sources, layout)
-    paths = [source.path]
-    if source.monthly_files:
-        paths = [delivery.path for delivery in list_monthly_files(spark, source.path)]
-    return read_files(spark, source, layout, paths)
+    return read_files(spark, source, layout, source_paths(spark, source))
 
 
 def read_files(
     spark: SparkSession, source: Source, layout: SourceLayout, paths: list[str]
 ) -> DataFrame:
-    """Read some of a source's files in one scan."""
+    """Read some of a source's files in one scan, which fails on a malformed CSV record.
+
+    Builds and batch loads set such records aside instead: see `landfall.plans.extraction`.
+    """
+    return _refuse_faults(read_records(spark, source, layout, paths))
+
+
+def read_records(
+    spark: SparkSession, source: Source, layout: SourceLayout, paths: list[str]
+) -> DataFrame:
+    """Like `read_files`, but with all records of a CSV source and their `RECORD_COLUMNS`."""
     if not paths:
         return empty_frame(spark, layout.columns)
     if source.format == SAS_FORMAT:
         rows = read_sas(spark, paths, _stored_columns(source, layout), **source.options)
-        return _conform(rows, source, layout, path_column="file_path")
-    scan = _describe_scan(spark, source, layout, paths)
-    rows = spark.read.load(paths, source.format, schema_text(scan.columns), **scan.options)
-    return _conform(rows, source, layout, scan.headings)
-
-
-def decoded_once(rows: DataFrame, source: Source) -> DataFrame:
-    """Prepare a source's rows for several passes.
-
-    Columnar files are cheap to read again. Others would be decoded whole by every pass, so their
-    rows are stored as Parquet first.
-    """
-    return rows if source.format in ("parquet", "orc") else scratch.materialize(rows)
+        return _conform(rows, source, layout)
+    return _scan(spark, partial(spark.read.load, paths), source, layout, paths)
 
 
 def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -> DataFrame:
@@ -86,24 +92,15 @@ def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -
         raise ValueError("SAS files cannot be streamed; land them with ingest_sas_files first")
     path = source.path
     if source.monthly_files:
-        path = monthly_file_glob(spark, path)
+        # The listing refuses a file that the pattern would pass over.
+        list_monthly_files(spark, path, source.format)
+        path = monthly_file_glob(path, source.format)
     if files.is_file(spark, path):
         # A stream accepts only a folder or a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    scan = _describe_scan(spark, source, layout, [path])
     # By default a stream ignores a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    rows = reader.load(path, source.format, schema_text(scan.columns), **scan.options)
-    return _conform(rows, source, layout, scan.headings)
-
-
-@dataclass(frozen=True)
-class _Scan:
-    """The schema and options to read files with, and the `headings` of columns named otherwise."""
-
-    columns: Columns
-    options: Mapping[str, str]
-    headings: Mapping[str, str] | None = None
+    return _refuse_faults(_scan(spark, partial(reader.load, path), source, layout, [path]))
 
 
 def _stored_columns(source: Source, layout: SourceLayout) -> Columns:
@@ -115,35 +112,31 @@ def _stored_columns(source: Source, layout: SourceLayout) -> Columns:
     }
 
 
-def _describe_scan(
-    spark: SparkSession, source: Source, layout: SourceLayout, paths: list[str]
-) -> _Scan:
-    columns = _stored_columns(source, layout)
-    if source.format != "csv":
-        return _Scan(columns, source.options)
-    options = {**CSV_DIALECT, "header": "true", "sep": layout.separator, **source.options}
-    header = read_header(spark, paths, options) if options["header"] == "true" else None
-    if header is None:
-        return _Scan(columns, options)
-
-    headings = match_header(header, columns)
-    types = {headings[name]: data_type for name, data_type in columns.items()}
-    if not has_blank_heading(header):
-        # Makes Spark refuse a file with another header, instead of reading it by position.
-        options.setdefault("enforceSchema", "false")
-    return _Scan({heading: types.get(heading, "string") for heading in header}, options, headings)
-
-
-def _conform(
-    rows: DataFrame,
-    source: Source,
-    layout: SourceLayout,
-    headings: Mapping[str, str] | None = None,
-    path_column: str = "_metadata.file_path",
+def _scan(
+    spark: SparkSession, load: Load, source: Source, layout: SourceLayout, paths: list[str]
 ) -> DataFrame:
+    columns = _stored_columns(source, layout)
+    if source.format == "csv":
+        records = read_csv(spark, load, paths, columns, {"sep": layout.separator, **source.options})
+        return _conform(records, source, layout, *RECORD_COLUMNS)
+    schema = None if source.format == "binaryFile" else schema_text(columns)
+    rows = load(source.format, schema, **source.options)
+    if source.monthly_files:
+        rows = rows.withColumn("file_path", F.col("_metadata.file_path"))
+    return _conform(rows, source, layout)
+
+
+def _conform(rows: DataFrame, source: Source, layout: SourceLayout, *carried: str) -> DataFrame:
     if source.monthly_files:
-        rows = rows.withColumn("file_month", month_of_path(F.col(path_column)))
-    stored = {name: name for name in layout.columns} | dict(headings or {})
-    return rows.selectExpr(
-        *(f"try_cast(`{stored[name]}` AS {kind}) `{name}`" for name, kind in layout.columns.items())
-    )
+        rows = rows.withColumn("file_month", month_of_path(F.col("file_path")))
+    casts = (f"try_cast(`{name}` AS {kind}) `{name}`" for name, kind in layout.columns.items())
+    return rows.selectExpr(*casts, *carried)
+
+
+def _refuse_faults(records: DataFrame) -> DataFrame:
+    if "fault" not in records.columns:
+        return records
+    complaint = F.format_string("%s has a malformed record (%s): %s", *RECORD_COLUMNS)
+    # A generator, unlike a filter, is not copied below the parsing, which would repeat that.
+    checked = records.select("*", F.explode(F.array(F.assert_true(F.isnull("fault"), complaint))))
+    return checked.select(*records.drop(*RECORD_COLUMNS).columns)

@@ -1,167 +1,75 @@
-"""Reading SAS7BDAT files in parallel, without a connector.
+"""Decoding SAS7BDAT files with pandas, one file at a time in each task.
 
-Such a file is a header followed by pages of one size. The first pages describe the columns, and
-no row crosses a page. Spark therefore cuts each file into byte ranges; a task fetches the opening
-pages and the pages that start in its range, and lets pandas decode them as one short file.
+A file has to fit a task's memory, and Spark's limit of 2 GB for a value. For larger ones, name a
+connector as the source's format instead.
 """
 
 import io
-import struct
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
-from typing import BinaryIO
 
 import pandas as pd
-from pandas.io.sas import sas_constants as sas
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.frames import Columns, schema_text
 
 SAS_FORMAT = "sas7bdat"
-SPLIT_BYTES = 64 * 1024 * 1024
 
 _ROWS_PER_BATCH = 50_000
-_FIXED_HEADER_BYTES = 288
 
 
-def read_sas(
-    spark: SparkSession,
-    paths: Sequence[str],
-    columns: Columns,
-    split_bytes: int | str = SPLIT_BYTES,
-    encoding: str = "infer",
-) -> DataFrame:
-    """Read the named columns of SAS7BDAT files, and each row's `file_path`.
+def decode_sas(sas_files: DataFrame, columns: Columns, encoding: str = "infer") -> DataFrame:
+    """Decode the `content` of each row into the named columns, beside its other columns.
 
-    SAS knows only text and doubles, so all but the string columns come as doubles. Missing
-    numbers and blank text are null. Names match in any case, and further columns are ignored.
+    SAS knows only text and doubles, so all but the string columns come as doubles. Missing numbers
+    and blank text are null, and text loses its padding. Names match in any case, further columns are
+    ignored, and `lacking` names those that a file does not have. A file that cannot be decoded to
+    its last row ends in a row that says why, as its `fault`.
     """
-    split_bytes = int(split_bytes)
-    splits = (
-        spark.read.format("binaryFile")
-        .load(list(paths))
-        .selectExpr(
-            "_metadata.file_path",
-            f"explode(sequence(0L, greatest(length - 1, 0L), {split_bytes}L)) AS start",
-        )
-    )
     types = {name: "string" if kind == "string" else "double" for name, kind in columns.items()}
-    decode = partial(_decode_splits, types=types, split_bytes=split_bytes, encoding=encoding)
-    return splits.repartition(max(splits.count(), 1)).mapInPandas(
-        decode, schema_text({**types, "file_path": "string"})
-    )
-
-
-@dataclass(frozen=True)
-class _Geometry:
-    """What a file's header says about its pages."""
-
-    byte_order: str
-    is_64_bit: bool
-    header_bytes: int
-    page_bytes: int
-    page_count: int
-
-    @classmethod
-    def of(cls, header: bytes) -> "_Geometry":
-        if len(header) < _FIXED_HEADER_BYTES or not header.startswith(sas.magic):
-            raise ValueError("not a SAS7BDAT file")
-        byte_order = "<" if header[sas.endianness_offset] == 1 else ">"
-        is_64_bit = header.startswith(sas.u64_byte_checker_value, sas.align_1_offset)
-        is_padded = header.startswith(sas.align_1_checker_value, sas.align_2_offset)
-        position = sas.header_size_offset + (sas.align_2_value if is_padded else 0)
-        sizes = struct.unpack_from(byte_order + ("IIQ" if is_64_bit else "III"), header, position)
-        return cls(byte_order, is_64_bit, *sizes)
-
-    @property
-    def file_bytes(self) -> int:
-        return self.header_bytes + self.page_count * self.page_bytes
-
-    def next_page_start(self, position: int) -> int:
-        """The first page boundary at or after `position`, or the end of the last page."""
-        return min(position + (self.header_bytes - position) % self.page_bytes, self.file_bytes)
-
-    def count_rows(self, pages: bytes) -> int:
-        starts = range(0, len(pages), self.page_bytes)
-        return sum(self._rows_on(pages[start : start + self.page_bytes]) for start in starts)
-
-    def _rows_on(self, page: bytes) -> int:
-        top = sas.page_bit_offset_x64 if self.is_64_bit else sas.page_bit_offset_x86
-        kind, blocks, subheaders = struct.unpack_from(self.byte_order + "HHH", page, top)
-        kind &= sas.page_type_mask2
-        if kind in (sas.page_data_type, sas.page_mix_type):
-            return blocks - subheaders
-        if kind not in sas.page_meta_types:
-            return 0
-        # A compressed file keeps each row as a subheader, among those that describe columns.
-        word = 8 if self.is_64_bit else 4
-        pointer = struct.Struct(self.byte_order + ("QQB7x" if self.is_64_bit else "IIB3x"))
-        first = top + sas.subheader_pointers_offset
-        pointers = pointer.iter_unpack(page[first : first + subheaders * pointer.size])
-        return sum(
-            length > 0
-            and flag != sas.truncated_subheader_id
-            and page[offset : offset + word] not in sas.subheader_signature_to_index
-            for offset, length, flag in pointers
-        )
-
-
-def _decode_splits(
-    batches: Iterator[pd.DataFrame], types: dict[str, str], split_bytes: int, encoding: str
-) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for uri, start in batch.itertuples(index=False):
-            storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            try:
-                with storage.open_input_file(path) as file:
-                    for rows in _decode_range(file, start, start + split_bytes, types, encoding):
-                        yield rows.assign(file_path=uri)
-            except (KeyError, ValueError) as error:
-                raise ValueError(f"cannot read {uri}: {error}") from error
-
-
-def _decode_range(
-    file: BinaryIO, start: int, end: int, types: dict[str, str], encoding: str
+    carried = dict(sas_files.drop("content").dtypes)
+    schema = schema_text({**types, **carried, "lacking": "string", "fault": "string"})
+    return sas_files.mapInPandas(partial(_decode_files, list(types), encoding), schema)
+
+
+def read_sas(
+    spark: SparkSession, paths: Sequence[str], columns: Columns, encoding: str = "infer"
+) -> DataFrame:
+    """Read files, with each row's `file_path`. A broken file or a lacking column is an error."""
+    found = spark.read.format("binaryFile").load(list(paths))
+    rows = decode_sas(found.select("_metadata.file_path", "content"), columns, encoding)
+    problem = F.coalesce("fault", F.concat(F.lit("no column "), "lacking"))
+    complaint = F.format_string("cannot read %s: %s", "file_path", problem)
+    return rows.where(F.isnull(F.assert_true(problem.isNull(), complaint))).drop("lacking", "fault")
+
+
+def _decode_files(
+    names: list[str], encoding: str, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    """Decode the pages that start in a byte range; the opening pages go with the first range."""
-    geometry = _Geometry.of(file.read(_FIXED_HEADER_BYTES))
-    if file.seek(0, io.SEEK_END) < geometry.file_bytes:
-        raise ValueError("the file is cut short")
-    with pd.read_sas(file, format=SAS_FORMAT, iterator=True):
-        opening_bytes = file.tell()
-    file.seek(0)
-    opening = file.read(opening_bytes)
-    first, last = (geometry.next_page_start(max(edge, opening_bytes)) for edge in (start, end))
-    file.seek(first)
-    pages = file.read(last - first)
-
-    excerpt = io.BytesIO(opening + pages)
-    with pd.read_sas(excerpt, format=SAS_FORMAT, iterator=True, encoding=None) as reader:
+    for file in (file for batch in batches for file in batch.to_dict("records")):
+        try:
+            for rows in _decode(file.pop("content"), names, encoding):
+                yield rows.assign(**file, fault=None)
+        except (ValueError, LookupError, AttributeError, AssertionError) as error:
+            fault = f"{type(error).__name__}: {error}"
+            yield pd.DataFrame([{**dict.fromkeys(names), **file, "lacking": None, "fault": fault}])
+
+
+def _decode(content: bytes, names: list[str], encoding: str) -> Iterator[pd.DataFrame]:
+    settings = {"format": SAS_FORMAT, "encoding": encoding, "chunksize": _ROWS_PER_BATCH}
+    with pd.read_sas(io.BytesIO(content), **settings) as reader:
         reader.convert_dates = False
-        if encoding == "infer":
-            is_known = reader.inferred_encoding in sas.encoding_names.values()
-            encoding = reader.inferred_encoding if is_known else reader.default_encoding
-        opening_rows = geometry.count_rows(opening[geometry.header_bytes :])
-        row_count = geometry.count_rows(pages)
-        if start == 0:
-            row_count += opening_rows
-        elif opening_rows:
-            reader.read(opening_rows)
-        text_columns = [name for name, kind in types.items() if kind == "string"]
-        for done in range(0, row_count, _ROWS_PER_BATCH):
-            rows = reader.read(min(_ROWS_PER_BATCH, row_count - done)).rename(columns=str.lower)
-            rows = rows[list(types)]
-            yield rows.assign(**{name: _decode_text(rows[name], encoding) for name in text_columns})
-
-
-def _decode_text(values: pd.Series, encoding: str) -> pd.Series:
-    """Decode each distinct value once; most text columns hold a few short codes."""
-    decoded = {value: value.decode(encoding) for value in values.dropna().unique()}
-    return values.map(decoded).astype(object)
+        decoded = 0
+        for rows in reader:
+            rows, decoded = rows.rename(columns=str.lower), decoded + len(rows)
+            lacking = [name for name in names if name not in rows]
+            rows = rows.assign(**dict.fromkeys(lacking))[names]
+            yield rows.assign(lacking=", ".join(lacking) or None)
+        if decoded != reader.row_count:
+            raise ValueError(f"the file ends after {decoded} of {reader.row_count} rows")
 
 
 # Tasks get this module's code with their closure, so executors need not have it installed.

@@ -1,11 +1,13 @@
 """Exact running counts of distinct arrivals, and two tables that are kept current from them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.frames import Columns, union_all
-from landfall.operators.id_sets import id_block, id_mask, member_count
-from landfall.operators.joins import is_small, lookup, narrowed_to
+from landfall.operators.id_sets import id_block, id_mask
+from landfall.operators.joins import lookup
 from landfall.operators.keys import all_present
 from landfall.operators.ranking import top_per_group
 from landfall.plans.arrivals import ARRIVAL_ID
@@ -32,16 +34,22 @@ CITY_LEADERBOARD = TableLayout(
 class RunningCounts:
     """Counts distinct ids per month and group over the batches of a stream.
 
-    Each batch stores, as bit masks, the ids that it was first to show in a group. It reads only
-    what earlier batches wrote for the months it touches, and overwrites only partitions of its own.
-    Repeating a batch therefore counts nothing twice.
+    Each batch stores, as bit masks, the ids that it was first to show in a group, and what it thereby
+    adds to each group's totals. Of earlier batches it reads only the masks near its own ids and the
+    totals of its own months. It overwrites only partitions of its own, so repeating it counts
+    nothing twice.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, group: Columns):
         self._group = [*_MONTH, *group]
-        masks = {"block": "bigint", "members": "bigint"}
-        columns = {**_MONTH, **group, **masks, **_REPORTS, "batch_id": "bigint"}
-        self._seen = warehouse.table(TableLayout(f"_state/{name}", columns, (*_MONTH, "batch_id")))
+        columns = {**_MONTH, **group, **_REPORTS, "batch_id": "bigint"}
+        masks = {**columns, "block": "bigint", "members": "bigint"}
+        self._seen = warehouse.table(
+            TableLayout(f"_state/{name}_ids", masks, ("batch_id",), "block", rebalance=False)
+        )
+        gains = TableLayout(f"_state/{name}_gains", {**columns, "arrivals": "bigint"}, tuple(_MONTH))
+        self._gains_by_month = warehouse.table(gains)
+        self._gains = warehouse.table(replace(gains, partition_by=(*_MONTH, "batch_id")))
 
     def add(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch in, and return the totals of all groups in the months that it touches.
@@ -49,12 +57,10 @@ class RunningCounts:
         They are `arrivals`, the distinct ids; `reports`, the rows; and `last_file`.
         """
         reports = reports.withColumn("block", id_block(ARRIVAL_ID))
-        earlier = self._seen.read().where(F.col("batch_id") < batch_id)
-        if not is_small(earlier):
-            earlier = narrowed_to(earlier.where(_in_months_of(reports)), reports, F.col("block"))
+        earlier = self._seen.read_overlapping(reports, ["block"])
         unseen = F.expr("~coalesce(bit_or(members), 0L)")
         blocks = (
-            union_all([reports, earlier])
+            union_all([reports, earlier.where(F.col("batch_id") < batch_id)])
             .groupBy(*self._group, "block")
             .agg(
                 id_mask(ARRIVAL_ID).bitwiseAND(unseen).alias("members"),
@@ -65,21 +71,19 @@ class RunningCounts:
         )
         self._seen.overwrite_partitions(blocks.where("reports > 0"))
 
-        seen = self._seen.read()
-        touched = seen.where(_in_months_of(seen.where(F.col("batch_id") == batch_id)))
-        return touched.groupBy(*self._group).agg(
-            member_count("members").alias("arrivals"),
+        own = self._seen.read().where(F.col("batch_id") == batch_id)
+        gains = self._totals(own.withColumn("arrivals", F.bit_count("members")))
+        self._gains.overwrite_partitions(gains.withColumn("batch_id", F.lit(batch_id)))
+        return self._totals(self._gains_by_month.read_overlapping(own, _MONTH))
+
+    def _totals(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self._group).agg(
+            F.sum("arrivals").alias("arrivals"),
             F.sum("reports").alias("reports"),
             F.max("last_file").alias("last_file"),
         )
 
 
-def _in_months_of(rows: DataFrame) -> str:
-    """A filter that skips the partitions of all months but those of the rows."""
-    months = ", ".join(f"({y}, {m})" for y, m in rows.select(*_MONTH).distinct().collect())
-    return f"(year, month) IN ({months})" if months else "false"
-
-
 def stream_daily_port_counts(
     spark: SparkSession,
     sources: Sources,

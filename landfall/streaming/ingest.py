@@ -3,12 +3,10 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from landfall.loads.new_files import FIRST_REPORTS, append_first_reports, earliest_file_first
-from landfall.plans.arrivals import ARRIVAL_ID, convert_reports, record_reports_read
+from landfall.loads.new_files import FIRST_REPORTS, earliest_file_first
+from landfall.plans.arrivals import convert_reports, record_reports_read
 from landfall.sinks.merges import upsert
-from landfall.sinks.tables import ParquetTable
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
 from landfall.sources.readers import Sources, stream_source
@@ -17,35 +15,24 @@ from landfall.streaming.runner import run_stream
 STREAMED_REPORTS = replace(FIRST_REPORTS, name="immigrations_streamed")
 
 
-def ingest_reports(facts: ParquetTable, reports: DataFrame) -> None:
-    """Store each new id as its earliest file reports it.
-
-    Reports that are newer than all stored ones can only add ids, and are appended. Only a batch
-    that is repeated, out of order or part of a file already begun needs a merge.
-    """
-    facts.recover()
-    if facts.exists():
-        (first_file,) = reports.agg(F.min("file_month")).first()
-        if not facts.read().where(F.col("file_month") >= first_file).isEmpty():
-            upsert(facts, reports, [ARRIVAL_ID], earliest_file_first())
-            return
-    append_first_reports(facts, reports)
-
-
 def stream_arrivals_ingest(
     spark: SparkSession,
     sources: Sources,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Stream new arrival files into a fact table of each id's first report, and return it."""
+    """Stream new arrival files into a fact table of each id's first report, and return it.
+
+    Files that come in date order only ever append. A month is rewritten only if an earlier file, or
+    a further part of one, comes late with a report that takes precedence.
+    """
     job = "stream_arrivals_ingest"
     warehouse = Warehouse(spark, output_dir)
     facts = warehouse.table(STREAMED_REPORTS)
 
     def ingest(raw: DataFrame, batch_id: int) -> None:
         record_reports_read(warehouse, job, raw)
-        ingest_reports(facts, convert_reports(raw, "file_month"))
+        upsert(facts, convert_reports(raw, "file_month"), earliest_file_first())
 
     stream = stream_source(spark, sources, RAW_ARRIVALS).drop("occup", "entdepu")
     run_stream(warehouse, job, stream, ingest, interval)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.frames import union_all
 from landfall.operators.id_sets import flag_members, pack_ids
-from landfall.operators.joins import narrowed_to
 from landfall.plans.arrivals import ARRIVAL_ID
+from landfall.sinks.merges import exchange
 from landfall.sinks.tables import ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
@@ -23,9 +24,12 @@ UNCLOSED_STAYS = TableLayout(
         "arrival_month": "date",
     },
     partition_by=("arrival_month",),
+    id_column=ARRIVAL_ID,
 )
 
-CLOSED_STAYS = TableLayout("_state/closed_stays", {"block": "bigint", "members": "bigint"})
+CLOSED_STAYS = TableLayout(
+    "_state/closed_stays", {"block": "bigint", "members": "bigint"}, id_column="block"
+)
 
 _ARRIVAL_MONTH = "trunc(arrival_date, 'month') AS arrival_month"
 
@@ -45,22 +49,21 @@ def update_stays(unclosed: ParquetTable, closed: ParquetTable, reports: DataFram
     """Close the stays whose departure is reported, and open or update the others.
 
     Closed ids are kept for good, at a bit each, so that no late or repeated report reopens a stay.
-    Only the months in which the reports may change a stay are rewritten.
+    New stays are appended, and only a month in which a stored stay is reported again is rewritten.
     """
     unclosed.recover()
     closed.append(pack_ids(reports.where("departure_date IS NOT NULL"), ARRIVAL_ID))
 
-    reported = reports.where("departure_date IS NULL").selectExpr(
-        ARRIVAL_ID, "arrival_date", "port_code", "file_month AS last_file", _ARRIVAL_MONTH
-    )
-    stored, batch_ids = unclosed.read(), pack_ids(reports, ARRIVAL_ID)
-    mentioned = flag_members(stored, ARRIVAL_ID, batch_ids, "is_mentioned")
-    touched = unclosed.partitions_of(union_all([reported, mentioned.where("is_mentioned")]))
+    batch_ids = scratch.materialize(pack_ids(reports, ARRIVAL_ID))
+    nearby = unclosed.read_overlapping(reports, [ARRIVAL_ID])
+    mentioned = flag_members(nearby, ARRIVAL_ID, batch_ids, "is_mentioned").where("is_mentioned")
+    mentioned = scratch.materialize(mentioned.drop("is_mentioned"))
 
-    stays = combine_stays(stored.where(unclosed.in_partitions(touched)).unionByName(reported))
-    closed_ids = narrowed_to(closed.read(), batch_ids, F.col("block"))
-    stays = flag_members(stays, ARRIVAL_ID, closed_ids, "is_closed")
-    unclosed.rewrite(stays.where("NOT is_closed"), touched)
+    reported = reports.where("departure_date IS NULL").withColumnRenamed("file_month", "last_file")
+    stays = combine_stays(union_all([mentioned, reported]))
+    closed_ids = closed.read_overlapping(batch_ids, ["block"])
+    stays = flag_members(stays, ARRIVAL_ID, closed_ids, "is_closed").where("NOT is_closed")
+    exchange(unclosed, mentioned, scratch.materialize(stays.drop("is_closed")))
 
 
 def stream_open_stays(

@@ -1,9 +1,11 @@
 """The Spark session and the source folders that the tests share."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from landfall.session import build_session
 from tests.odd_rows import odd_tables
@@ -35,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def generated_sources() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
@@ -56,3 +60,14 @@ def quarter(tmp_path) -> Quarter:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Run a job, with some parameters, on sources that hold only the given rows."""
+
+    def run(job: Callable, parameters: dict | None = None, **tables) -> DataFrame:
+        sources = write_sources(tmp_path_factory.mktemp("sources"), **tables)
+        return job(spark, sources, **parameters or {})
+
+    return run

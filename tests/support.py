@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
+    "binary": pa.binary(),
 }
 
 
@@ -53,6 +54,17 @@ def report(cicid: int | None, arrived: date = date(2016, 4, 10), **values) -> di
     return sound | values
 
 
+def census(city: str, state_code: str, **values) -> dict:
+    """A census row with only these values."""
+    return {"city": city, "state_code": state_code, **values}
+
+
+def airport(ident: str, iata_code: str | None, iso_region: str, **values) -> dict:
+    """An open US airport, with some values replaced."""
+    place = {"ident": ident, "iata_code": iata_code, "iso_region": iso_region}
+    return {**place, "type": "small_airport", "iso_country": "US"} | values
+
+
 def arrow_table(source: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Give rows the schema of a source. Columns that a row lacks are null."""
     columns = _LAYOUTS[source].columns

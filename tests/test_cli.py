@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from landfall.cli import JOBS, main
+from landfall.cli import JOBS, command_log, main
 from landfall.config import load_config, parse_config
 from landfall.sources.layouts import ALL_SOURCES
 from tests.support import assert_same_rows, report, write_sources
@@ -63,6 +63,26 @@ def test_mistakes_are_explained_before_spark_starts(capsys, arguments, complaint
     assert complaint in capsys.readouterr().err
 
 
+def test_runs_are_logged_with_their_outcome(spark, empty_sources, output_dir):
+    main(["run", "port_league_table", "--sources", empty_sources, "--output", output_dir])
+    with pytest.raises(SystemExit):
+        main(["run", "audit_star_keys", "--sources", empty_sources, "--output", output_dir])
+    log = command_log(spark, output_dir).read()
+    assert_same_rows(
+        log.selectExpr("run_no", "job", "status", "seconds > 0", "error LIKE '%not been built'"),
+        [
+            (1, "port_league_table", "succeeded", True, None),
+            (2, "audit_star_keys", "failed", True, True),
+        ],
+    )
+
+
+def test_publishing_to_a_catalog_in_memory_is_refused(spark, empty_sources, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "publish_star_to_database", "--sources", empty_sources])
+    assert "nobody could read that database" in capsys.readouterr().err
+
+
 def test_the_example_configuration_locates_every_source():
     config = load_config(PROJECT / "landfall.example.toml")
     assert set(config.sources) == {layout.name for layout in ALL_SOURCES}

@@ -3,14 +3,23 @@
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from landfall import loads, plans
 from landfall.loads.new_files import FIRST_REPORTS
 from landfall.sinks.warehouse import Warehouse
-from tests.quarter import FEBRUARY, JANUARY, MARCH
+from tests.quarter import FEBRUARY, FILES, JANUARY, MARCH
 from tests.stops import run_with_stops
-from tests.support import assert_same_rows, data_files, deliver, figures, report
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    deliver,
+    figures,
+    report,
+    write_sources,
+)
 
 FILE_BY_FILE = [
     loads.extend_time_dimension,
@@ -28,7 +37,7 @@ def test_a_load_survives_stops_and_never_reopens_a_file(spark, quarter, output_d
     quarter.deliver(FEBRUARY)
     run_with_stops(run)
     for loaded in quarter.landing.iterdir():
-        loaded.write_text("no longer readable")
+        loaded.write_bytes(bytes(loaded.stat().st_size))
     quarter.deliver(MARCH)
     run()
 
@@ -45,6 +54,32 @@ def test_an_older_file_that_comes_late_undoes_no_correction(spark, quarter, outp
     assert_same_rows(job(spark, quarter.sources, output_dir), quarter.defined_rows(job))
 
 
+@pytest.mark.parametrize("job", FILE_BY_FILE)
+def test_a_part_that_comes_late_is_loaded(spark, quarter, output_dir, job):
+    folder = quarter.landing / "i94_jan16_sub"
+    folder.mkdir()
+    reports = arrow_table("raw_arrivals", FILES[JANUARY]).drop_columns("file_month")
+    pq.write_table(reports[:1], folder / "part-0.parquet")
+    job(spark, quarter.sources, output_dir)
+    pq.write_table(reports[1:], folder / "part-1.parquet")
+    quarter.deliver(FEBRUARY, MARCH)
+    assert_same_rows(job(spark, quarter.sources, output_dir), quarter.defined_rows(job))
+
+
+def test_a_merge_rewrites_only_months_in_which_a_stored_row_loses(spark, quarter, output_dir):
+    merge = partial(loads.upsert_arrival_corrections, spark, quarter.sources, output_dir)
+    deliver(quarter.landing, FEBRUARY, [report(1, JANUARY), report(2, JANUARY), report(3, FEBRUARY)])
+    merge()
+    before = data_files(output_dir)
+    deliver(quarter.landing, JANUARY, [report(3, FEBRUARY, i94port="outdated")])
+    deliver(quarter.landing, MARCH, [report(1, FEBRUARY), report(4, FEBRUARY)])
+
+    facts = merge().select("immigration_id", "month", "port_code")
+
+    assert_same_rows(facts, [(1, 2, "AAA"), (2, 1, "AAA"), (3, 2, "AAA"), (4, 2, "AAA")])
+    assert {path.split("/")[2] for path in before - data_files(output_dir)} == {"month=1"}
+
+
 def test_the_ledger_lists_an_empty_file_and_agrees_with_the_facts(spark, quarter, output_dir):
     quarter.deliver(JANUARY)
     deliver(quarter.landing, FEBRUARY, [])
@@ -96,3 +131,15 @@ def test_a_refreshed_star_equals_one_built_at_once(spark, quarter, output_dir):
     quarter.deliver(FEBRUARY, MARCH)
     counts = loads.refresh_star_schema(spark, quarter.sources, output_dir)
     assert_same_rows(counts, quarter.defined_rows(loads.refresh_star_schema))
+
+
+def test_a_refresh_rebuilds_only_dimensions_whose_sources_changed(spark, tmp_path, output_dir):
+    sources = write_sources(tmp_path / "sources", country_codes=[(101, "Oz")])
+    loads.refresh_star_schema(spark, sources, output_dir)
+    before = data_files(output_dir)
+    write_sources(tmp_path / "sources", country_codes=[(102, "Ur")])
+
+    counts = dict(loads.refresh_star_schema(spark, sources, output_dir).collect())
+
+    assert counts["countries"] == 2
+    assert {path.split("/")[0] for path in before ^ data_files(output_dir)} == {"countries"}

@@ -1,11 +1,17 @@
 """The checks notice the faults that they are for. The faults are made up for the tests."""
 
+from datetime import date
+from math import inf
+
 from landfall import plans, quality
 from landfall.plans.arrivals import IMMIGRATIONS
+from landfall.plans.calendar import TIME
+from landfall.quality.malformed import EXTRACTED
 from landfall.quality.source_rows import key_checked_layout
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.layouts import CITY_READINGS
-from tests.support import assert_same_rows, month, report, write_sources
+from landfall.sources.layouts import CITY_READINGS, STAR_SOURCES
+from landfall.sources.readers import Source, locate, read_source
+from tests.support import assert_same_rows, data_files, month, report, write_sources
 
 
 def test_missing_doubled_and_withdrawn_rows_call_for_a_reload(spark, tmp_path, output_dir):
@@ -44,3 +50,39 @@ def test_kept_and_rejected_rows_are_delivered_unchanged(spark, tmp_path, output_
     folder = Warehouse(spark, output_dir).table(key_checked_layout(CITY_READINGS)).path
     assert_same_rows(spark.read.parquet(f"{folder}/verdict=kept"), [kept, kept])
     assert_same_rows(spark.read.parquet(f"{folder}/verdict=rejected"), [rejected])
+
+
+def test_the_audit_shows_a_damaged_star_and_leaves_it_as_it_is(spark, tmp_path, output_dir):
+    reports = [report(1), report(1, i94cit=999), report(2, arrdate=None, i94cit=None)]
+    sources = write_sources(tmp_path / "sources", raw_arrivals=reports, country_codes=[(101, "Oz")])
+    plans.build_star_schema(spark, sources, output_dir)
+    time = Warehouse(spark, output_dir).table(TIME)
+    time.rewrite(time.read().limit(0))
+    before = data_files(output_dir)
+
+    audit = quality.audit_star_keys(spark, sources, output_dir)
+
+    found = {row[:3]: row[3:] for row in audit.collect()}
+    assert found["immigrations", "arrival_date", "time"] == (2, 2)
+    assert found["immigrations", "country_of_citizenship", "countries"] == (2, 1)
+    assert found["immigrations", "immigration_id", None] == (3, 2)
+    assert found["countries", "country_code", None] == (1, 0)
+    assert data_files(output_dir) == before
+
+
+def test_malformed_rows_are_counted_and_sound_ones_delivered(spark, tmp_path, output_dir):
+    header = ",".join(CITY_READINGS.columns)
+    sound = '1743-11-01,-Infinity,,"Ely, ""Old""",""'
+    lines = [header, sound, sound, "1743-11-31,1,1,Ely,Oz", "1743-11-01,warm,1,Ely", " "]
+    (tmp_path / "readings.csv").write_text("\n".join(lines))
+    folder = write_sources(tmp_path / "sources", port_codes=[("AAA", "", None)])
+    sources = {layout.name: locate(folder, layout) for layout in STAR_SOURCES}
+    sources[CITY_READINGS.name] = Source(str(tmp_path / "readings.csv"), "csv")
+
+    counts = quality.count_malformed_source_rows(spark, sources, output_dir)
+
+    assert counts.count() == 7
+    expected = [("city_readings", 5, 2, 2, 1, 4), ("port_codes", 1, 1, 0, 0, 2)]
+    assert_same_rows(counts.where("rows_read > 0"), expected)
+    delivered = read_source(spark, f"{output_dir}/{EXTRACTED}", CITY_READINGS)
+    assert_same_rows(delivered, [(date(1743, 11, 1), -inf, None, 'Ely, "Old"', None)] * 2)

@@ -4,13 +4,16 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from landfall import downloads, insights, loads, plans, quality, streaming
 from landfall.cli import JOBS
 from landfall.loads.batches import read_months
-from landfall.operators.id_sets import near_ids
+from landfall.operators.id_sets import within_id_ranges
 from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.quarter import FEBRUARY, JANUARY, MARCH
+from tests.stops import stop_after
 from tests.support import assert_same_rows, defined_rows, month, session_settings
 
 REPORTS = [job for job in JOBS.values() if "output_dir" not in inspect.signature(job).parameters]
@@ -76,12 +79,74 @@ def test_loads_into_a_large_table_give_the_same_rows(spark, quarter, output_dir,
         assert_same_rows(job(spark, quarter.sources, output_dir), quarter.defined_rows(job))
 
 
-def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark, plan_of):
-    narrowed = near_ids(spark.range(5_000_000), spark.range(3, 6), "id")
-    assert "SortMergeJoin" not in plan_of(narrowed)
-    assert_same_rows(narrowed, spark.range(64))
+def test_no_report_writes_because_its_input_is_large(spark, odd_sources, monkeypatch):
+    stop_after(monkeypatch, writes=0)
+    with session_settings(spark, NOTHING_IS_SMALL):
+        for job in (plans.sql_star_report, plans.star_join_arrivals, insights.port_monthly_climate):
+            job(spark, odd_sources)
+
+
+@pytest.fixture
+def scans(monkeypatch, plan_of):
+    """Find, by a part of their path, the scans in all that has been written or collected."""
+    nodes = []
+
+    def spy(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            nodes.extend(plan_of(frame_of(self)).split("\n\n"))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    def start(path: str):
+        spy(DataFrameWriter, "parquet", lambda writer: writer._df)
+        spy(DataFrame, "collect", lambda frame: frame)
+        return lambda: [node for node in nodes if re.search(rf"Location: .*{path}", node)]
+
+    return start
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (loads.load_new_monthly_files, "immigrations_first_reported", "immigration_id"),
+        (loads.maintain_port_month_summary, "port_month_moves", "immigration_id"),
+        (loads.upsert_arrival_corrections, "immigrations_last_reported", "immigration_id"),
+        (streaming.stream_arrivals_ingest, "immigrations_streamed", "immigration_id"),
+        (streaming.stream_open_stays, "unclosed_stays", "immigration_id"),
+        (streaming.stream_open_stays, "_state/closed_stays", "block"),
+        (streaming.stream_daily_port_counts, "_state/daily_port_counts_ids", "block"),
+    ],
+)
+def test_no_load_scans_its_history_unfiltered(spark, quarter, output_dir, scans, job, table, column):
+    quarter.deliver(JANUARY)
+    job(spark, quarter.sources, output_dir)
+    quarter.deliver(FEBRUARY)
+    found = scans(rf"warehouse/{table}\]")
+
+    job(spark, quarter.sources, output_dir)
+
+    by_id = [f"GreaterThanOrEqual({column}," in scan for scan in found()]
+    assert any(by_id)
+    assert all(pushed or "PartitionFilters" in scan for pushed, scan in zip(by_id, found()))
+
+
+def test_filling_one_more_day_pushes_its_range_to_the_files(spark, quarter, output_dir, scans):
+    quarter.deliver(JANUARY, FEBRUARY)
+    loads.backfill_arrival_days(spark, quarter.sources, output_dir, JANUARY, JANUARY)
+    found = scans("landing")
+    loads.backfill_arrival_days(spark, quarter.sources, output_dir, FEBRUARY, FEBRUARY)
+    assert found() and all("GreaterThan(arrdate,20484.0)" in scan for scan in found())
+
 
+def test_id_ranges_leave_out_the_widest_gaps_however_scattered_the_ids(spark):
+    batch = spark.sql(f"SELECT explode(array(-5, 3, 6, 70000, {2**40})) AS id")
+    stored = spark.range(-10, 200_000).union(batch.where("id > 200000"))
+    assert stored.where(within_id_ranges(batch, "id")).count() == 7
+    assert stored.where(within_id_ranges(batch, "id", max_ranges=2)).count() == 70_007
+    assert stored.where(within_id_ranges(batch.limit(0), "id")).isEmpty()
 
-def test_a_batch_of_too_many_blocks_narrows_by_wider_ranges(spark):
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
-        assert near_ids(spark.range(5_000_000), spark.range(1_000_000), "id").count() == 2**20
+    scattered = spark.range(30_000).selectExpr("xxhash64(id) AS id")
+    assert scattered.where(within_id_ranges(scattered, "id")).count() == 30_000

@@ -1,75 +1,78 @@
-"""SAS7BDAT files come back row for row, however they are cut into tasks."""
+"""SAS7BDAT files are landed whole and once, or refused whole."""
 
+import io
 from datetime import date
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
 
 from landfall.loads import ingest_sas_files
+from landfall.loads.landing import SAS_LEDGER
 from landfall.plans import build_arrivals_fact
-from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.sas import read_sas
-from tests.sas_files import PAGE_BYTES, SasWriter
-from tests.support import assert_same_rows, data_files, figures, report
-
-COLUMNS = {"ID": float, "Ignored": float, "Port": str}
-WANTED = {"port": "string", "id": "bigint"}
-ROWS = [(n + 0.5 if n % 7 else None, 1, [None, "Béla", " 042"][n % 3]) for n in range(23)]
-
-VARIANTS = [
-    SasWriter(word_bytes, byte_order, rows_on, encoding)
-    for word_bytes, encoding in ((4, "cp1252"), (8, "utf-8"))
-    for byte_order in "<>"
-    for rows_on in ("data", "mixed", "compressed")
-]
-
-
-@pytest.mark.parametrize("split_bytes", [PAGE_BYTES - 500, 2 * PAGE_BYTES + 1, 2**26])
-def test_every_variant_survives_a_round_trip(spark, tmp_path, split_bytes):
-    expected = []
-    for number, writer in enumerate(VARIANTS):
-        (tmp_path / f"{number}.sas7bdat").write_bytes(writer.encode(COLUMNS, ROWS))
-        expected += [(port, key, f"file:{tmp_path}/{number}.sas7bdat") for key, _, port in ROWS]
-    (tmp_path / "empty.sas7bdat").write_bytes(SasWriter().encode(COLUMNS, []))
-    assert_same_rows(read_sas(spark, [str(tmp_path)], WANTED, split_bytes), expected)
-
-
-@pytest.mark.parametrize(
-    ("content", "complaint"),
-    [
-        # These files are deliberately corrupted.
-        (SasWriter().encode(COLUMNS, ROWS)[:-1], "cut short"),
-        (b"id,port\n" * 100, "not a SAS7BDAT file"),
-        (SasWriter().encode({"id": float}, [(1,)]), "port"),
-    ],
-    ids=["truncated", "other format", "column missing"],
-)
-def test_a_bad_file_is_named_instead_of_read_in_part(spark, tmp_path, content, complaint):
-    (tmp_path / "bad.sas7bdat").write_bytes(content)
-    with pytest.raises(PythonException, match=f"bad.sas7bdat: .*{complaint}"):
-        read_sas(spark, [str(tmp_path)], WANTED).collect()
-
-
-def test_each_monthly_file_is_landed_once(spark, tmp_path, output_dir):
-    columns = {
-        name: str if kind == "string" else float
-        for name, kind in RAW_ARRIVALS.columns.items()
-        if name != "file_month"
-    }
-
-    def deliver(name, reports):
-        rows = [tuple(row.get(column) for column in columns) for row in reports]
-        (tmp_path / name).write_bytes(SasWriter(rows_on="mixed").encode(columns, rows))
-
-    april = [report(2**40), report(2**40), report(None, i94cit=None, airline=None, arrdate=-0.5)]
-    may = [report(7, date(2016, 5, 2), occup="É")]
-    deliver("i94_apr16_sub.sas7bdat", april)
-    ingest_sas_files(spark, tmp_path, output_dir)
+from landfall.sinks.warehouse import Warehouse
+from landfall.sources.layouts import RAW_ARRIVALS, SAS_FILES
+from landfall.sources.readers import Source, read_source
+from tests.stops import run_with_stops
+from tests.support import assert_same_rows, data_files, figures
+
+
+@pytest.fixture(scope="module")
+def contents(generated_sources) -> list[bytes]:
+    """Whole generated files that have every column."""
+    table = pq.read_table(f"{generated_sources}/sas_files.parquet")
+    return [content for content in table["content"].to_pylist()[:3] if "entdepu" in plain(content)]
+
+
+def plain(content: bytes) -> pd.DataFrame:
+    rows = pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="infer")
+    return rows.rename(columns=str.lower).astype(object).where(pd.notna, None)
+
+
+def ids_and_ports(*contents: bytes) -> list[tuple]:
+    rows = pd.concat(map(plain, contents))
+    return [(cicid and int(cicid), port) for cicid, port in zip(rows.cicid, rows.i94port)]
+
+
+def test_files_are_landed_once_and_bad_ones_not_at_all(spark, tmp_path, output_dir, contents):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sources = {SAS_FILES.name: Source(str(landing), "binaryFile")}
+    (landing / "i94_apr16_sub.sas7bdat").write_bytes(contents[0])
+    ingest_sas_files(spark, sources, output_dir)
     landed_first = data_files(output_dir)
-    deliver("i94_may16_sub.sas7bdat", may)
 
-    landed = ingest_sas_files(spark, tmp_path, output_dir)
-    assert_same_rows(landed, [map(row.get, RAW_ARRIVALS.columns) for row in april + may])
+    (landing / "i94_apr16_sub_again.sas7bdat").write_bytes(contents[0])
+    (landing / "i94_may16_sub.sas7bdat").write_bytes(contents[1])
+    # These three are deliberately corrupted or misnamed.
+    (landing / "i94_jun16_sub.sas7bdat").write_bytes(contents[1][: len(contents[1]) // 2])
+    (landing / "i94_jul16_sub.sas7bdat").write_bytes(b"id,port\n" * 100)
+    (landing / "arrivals.sas7bdat").write_bytes(contents[1] + b"\0")
+    landed = run_with_stops(lambda: ingest_sas_files(spark, sources, output_dir), step=4)
+
+    assert_same_rows(landed.select("cicid", "i94port"), ids_and_ports(*contents[:2]))
+    assert {row.file_month for row in landed.collect()} == {date(2016, 4, 1), date(2016, 5, 1)}
     assert landed_first < data_files(output_dir)
-    assert figures(spark, output_dir)["rows_read:raw_arrivals"] == len(may)
-    assert build_arrivals_fact(spark, output_dir).count() == 2
+    assert figures(spark, output_dir).items() >= {"files_landed": 2, "files_refused": 3}.items()
+    assert not build_arrivals_fact(spark, output_dir).isEmpty()
+
+
+def test_every_generated_variant_is_decoded_or_explained(spark, generated_sources, output_dir):
+    landed = ingest_sas_files(spark, generated_sources, output_dir)
+
+    ledger = Warehouse(spark, output_dir).table(SAS_LEDGER).read().collect()
+    assert landed.dtypes == list(RAW_ARRIVALS.columns.items())
+    assert landed.count() == sum(entry.rows_landed for entry in ledger) >= 4200
+    assert sum(entry.fault is not None for entry in ledger) == 1
+    assert any(entry.lacking for entry in ledger)
+
+
+def test_a_source_in_sas_format_fails_on_a_broken_file(spark, tmp_path, contents):
+    sources = {RAW_ARRIVALS.name: Source(str(tmp_path), "sas7bdat", monthly_files=True)}
+    (tmp_path / "i94_apr16_sub.sas7bdat").write_bytes(contents[0])
+    raw = read_source(spark, sources, RAW_ARRIVALS)
+    assert_same_rows(raw.select("cicid", "i94port"), ids_and_ports(contents[0]))
+
+    (tmp_path / "i94_may16_sub.sas7bdat").write_bytes(contents[0][: len(contents[0]) // 2])
+    with pytest.raises(Exception, match="cannot read .*i94_may16_sub"):
+        read_source(spark, sources, RAW_ARRIVALS).count()

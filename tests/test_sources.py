@@ -7,9 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from landfall.loads import scan_monthly_files
-from landfall.plans import load_port_lookup
+from landfall.plans import build_arrivals_fact, load_port_lookup
+from landfall.plans.extraction import malformed_layout
+from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import CITY_DEMOGRAPHICS, CITY_READINGS, PORT_CODES, RAW_ARRIVALS
 from landfall.sources.readers import Source, read_source
+from landfall.streaming import stream_arrivals_ingest
 from tests.support import arrow_table, assert_same_rows, deliver, figures, month, report
 
 
@@ -25,7 +28,8 @@ def test_port_codes_stay_text_and_values_keep_their_spaces(spark, tmp_path, outp
     load_port_lookup(spark, {PORT_CODES.name: Source(str(path), "csv")}, output_dir)
     expected = [("042", "ALTON", " NY"), ("42", 'BÉLA, "OLD" PIER', None), ("7E2", None, "WA ")]
     assert_same_rows(spark.table("ports"), expected)
-    assert figures(spark, output_dir) == {"rows_read:port_codes": 3}
+    counts = {"rows_read:port_codes": 3, "wrong_width:port_codes": 0, "bad_value:port_codes": 0}
+    assert figures(spark, output_dir) == counts
 
 
 def test_columns_are_found_by_their_headings_in_any_order(spark, tmp_path):
@@ -87,3 +91,60 @@ def test_monthly_files_are_dated_by_name_and_ordered_by_the_calendar(spark, tmp_
             ("i94_apr16_sub", month(4), 0, None, None, True),
         ],
     )
+
+
+def test_a_month_is_found_under_any_name_that_ends_in_its_format(spark, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, name in {4: "i94_apr16_sub", 5: "i94_may16_sub.snappy.parquet"}.items():
+        pq.write_table(arrow_table(RAW_ARRIVALS.name, [report(number)]), landing / name)
+    (landing / "i94_apr16_sub.csv.gz").write_text("a second copy")
+
+    found = scan_monthly_files(spark, landing).select("file_month", "rows_read", "is_latest")
+
+    assert_same_rows(found, [(month(4), 1, False), (month(5), 1, True)])
+    sources = {RAW_ARRIVALS.name: Source(str(landing), monthly_files=True)}
+    assert stream_arrivals_ingest(spark, sources, output_dir).count() == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["i94_may16_sub.csv", "i94_apr16_sub.bak", "i94_mai16_sub.parquet", "I94_MAY16_SUB"]
+)
+def test_a_file_that_cannot_be_placed_is_an_error(spark, tmp_path, name):
+    deliver(tmp_path, month(4), [])
+    (tmp_path / name).write_text("perhaps a month")
+    with pytest.raises(ValueError, match=name):
+        scan_monthly_files(spark, tmp_path)
+
+
+@pytest.mark.parametrize("options", [{}, {"multiLine": "true"}])
+def test_bad_values_are_set_aside_by_a_build_and_fail_a_read(spark, tmp_path, output_dir, options):
+    rest = "2016.0,4.0,101.0,AAA,20554.0,1.0,,2.0,,,NaN,XY,042,2016-04-01"
+    sound = [f"{cicid},{rest}" for cicid in ("7.0", "9007199254740993.0", "2.0005795064E10")]
+    # These lines are deliberately corrupted.
+    bad = [f"abc,{rest}", f"7.5,{rest}", f"1e19,{rest}", f"8,{rest.replace('04-01', '02-30')}"]
+    misfits = ["7,2016", f"9,{rest},more"]
+    path = tmp_path / "arrivals.csv"
+    path.write_text("\n".join([",".join(RAW_ARRIVALS.columns), *sound, "", *bad, *misfits]))
+    sources = {RAW_ARRIVALS.name: Source(str(path), "csv", options)}
+
+    for _ in range(2):
+        facts = build_arrivals_fact(spark, sources, output_dir)
+
+    stored = facts.select("immigration_id", "country_of_citizenship")
+    assert_same_rows(stored, [(7, 101), (2**53 + 1, 101), (20005795064, 101)])
+    counts = {"bad_value:raw_arrivals": 4, "wrong_width:raw_arrivals": 2}
+    assert figures(spark, output_dir).items() >= counts.items()
+    aside = Warehouse(spark, output_dir).table(malformed_layout(RAW_ARRIVALS)).read()
+    assert {row.record.rstrip("\n"): row.fault for row in aside.collect()} == (
+        dict.fromkeys(bad, "bad_value") | dict.fromkeys(misfits, "wrong_width")
+    )
+    assert aside.count() == 6
+    with pytest.raises(Exception, match="arrivals.csv has a malformed record"):
+        read_source(spark, sources, RAW_ARRIVALS).count()
+
+
+def test_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("City,Code,State\nALTON,AAA,NY")
+    with pytest.raises(Exception, match="another order"):
+        read_csv(spark, tmp_path, PORT_CODES, "Code,City,State\nAAB,ELY,TX").collect()

@@ -5,17 +5,29 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from landfall import plans
+from landfall import insights, plans
 from landfall.frames import local_frame
 from landfall.plans.star import read_star
 from landfall.sinks.databases import JDBC_SETTINGS_PREFIX, CatalogDatabase, JdbcDatabase
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import STAR_SOURCES
+from landfall.sources.readers import Source, locate
 from tests.odd_rows import odd_tables
 from tests.stops import run_with_stops
-from tests.support import assert_same_rows, data_files, defined_rows, session_settings
+from tests.support import (
+    assert_same_rows,
+    census,
+    data_files,
+    defined_rows,
+    figures,
+    month,
+    report,
+    session_settings,
+    write_sources,
+)
 
 BUILDS = {
     "immigrations": plans.build_arrivals_fact,
@@ -65,6 +77,90 @@ def test_tables_are_partitioned_for_their_usual_filters(star_dir):
     }
 
 
+def test_a_failed_job_is_logged_and_can_be_repeated_alone(spark, tmp_path, output_dir):
+    folder = write_sources(
+        tmp_path / "sources",
+        raw_arrivals=[report(1), report(1), report(None, month(1))],
+        port_codes=[("AAA", "Ely", "TX")],
+        country_codes=[(101, "Oz")],
+        country_readings=[(month(1), 1.0, 0.1, "Oz")] * 2,
+        city_readings=[(month(n), 1.0, 0.1, "Ely", "United States") for n in (1, 2)],
+    )
+    sources = {layout.name: locate(folder, layout) for layout in STAR_SOURCES}
+    with pytest.raises(AnalysisException):
+        missing = {"city_readings": Source(f"{folder}/undelivered")}
+        plans.build_star_schema(spark, sources | missing, output_dir)
+    first_run = plans.star_run_log(spark, sources, output_dir).collect()
+    plans.build_star_schema(spark, sources, output_dir, ["build_city_temperature_dimension"])
+
+    log = plans.star_run_log(spark, sources, output_dir)
+
+    assert_same_rows(
+        log.drop("seconds", "error"),
+        [
+            (1, "load_port_lookup", "succeeded", 1, 1),
+            (1, "build_arrivals_fact", "succeeded", 3, 1),
+            (1, "build_time_dimension", "succeeded", 3, 2),
+            (1, "build_country_dimension", "succeeded", 3, 1),
+            (1, "build_demographics_dimension", "succeeded", 0, 0),
+            (1, "build_airport_dimension", "succeeded", 0, 0),
+            (1, "build_city_temperature_dimension", "failed", None, None),
+            (2, "build_city_temperature_dimension", "succeeded", 2, 1),
+        ],
+    )
+    assert_same_rows(log.where("run_no = 1"), first_run)
+    assert all(entry.seconds > 0 for entry in first_run)
+    (error,) = (entry.error for entry in first_run if entry.error is not None)
+    assert "undelivered" in error
+
+
+def test_the_stored_star_answers_as_the_sources_do(spark, odd_sources, star_dir):
+    plans.build_star_schema(spark, odd_sources, star_dir)
+    answers = insights.star_period_report(spark, odd_sources, star_dir)
+    questions = {
+        "cities": insights.top_arrival_cities_monthly,
+        "citizenships": insights.top_citizenships_by_port,
+        "foreign_born": insights.foreign_born_correlation,
+    }
+    for question, job in questions.items():
+        expected = job(spark, odd_sources)
+        assert_same_rows(answers.where(answers.question == question)[expected.columns], expected)
+
+
+def test_a_period_reads_only_its_own_partitions(spark, tmp_path, output_dir, capsys):
+    reports = [report(n, month(n), file_month=month(9)) for n in (1, 2, 3, 4)]
+    sources = write_sources(
+        tmp_path / "sources",
+        raw_arrivals=[*reports, report(5, i94yr=2015, i94mon=14), report(6, i94mon=None)],
+        port_codes=[("AAA", "Ely", "TX")],
+        country_codes=[(101, "Oz")],
+        country_readings=[(month(1), degrees, 0.1, "Oz") for degrees in (1.0, 2.0)],
+        city_demographics=[census("Ely", "TX", foreign_born=1, race=race) for race in "ab"],
+    )
+    plans.build_star_schema(spark, sources, output_dir)
+
+    answers = insights.star_period_report(spark, sources, output_dir, month(2), month(3))
+
+    assert_same_rows(
+        answers.select("question", "month", "arrivals", "cities"),
+        [
+            *((question, n, 1, None) for question in ("cities", "citizenships") for n in (2, 3)),
+            ("foreign_born", None, None, 1),
+        ],
+    )
+    answers.explain("formatted")
+    scans = [node for node in capsys.readouterr().out.split("\n\n") if "Location" in node]
+    assert all("PartitionFilters" in scan for scan in scans if "/immigrations]" in scan)
+    assert not any("raw_arrivals" in scan for scan in scans)
+
+
+def test_publishing_to_a_catalog_in_memory_says_so(spark, odd_sources, star_dir, caplog):
+    database = CatalogDatabase(spark, "unshared", f"{star_dir}/_catalog")
+    plans.publish_star_to_database(spark, odd_sources, star_dir, build=False, database=database)
+    assert "nobody else sees it" in caplog.text
+    assert figures(spark, star_dir)["is_shared"] == 0
+
+
 def test_a_star_that_was_never_built_cannot_be_published(spark, odd_sources, output_dir):
     with pytest.raises(FileNotFoundError, match="has not been built"):
         plans.publish_star_to_database(spark, odd_sources, output_dir, build=False)
