@@ -21,10 +21,10 @@ class SparseRows(NamedTuple):
         """Sum the rows, each times its factor."""
         return np.bincount(self.columns, self.values * factors[self.rows], n_columns)
 
-    def curvature(self, n_columns: int) -> np.ndarray:
-        """Bound the matrix's Gram matrix from above by a diagonal one."""
+    def curvature(self, pace: np.ndarray) -> np.ndarray:
+        """Bound the Gram matrix from above by a diagonal one, tightest where `pace` is greatest."""
         magnitudes = self._replace(values=np.abs(self.values))
-        return magnitudes.transposed_times(magnitudes.times(np.ones(n_columns)), n_columns)
+        return magnitudes.transposed_times(magnitudes.times(pace), len(pace)) / pace
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -36,25 +36,27 @@ def fit_logistic(
     examples: SparseRows,
     labels: np.ndarray,
     differences: SparseRows,
-    n_columns: int,
     pairing: float,
-    sparsity: float,
+    penalties: np.ndarray,
     iterations: int = 1000,
 ) -> tuple[np.ndarray, float]:
     """Find the weights and the intercept, by accelerated proximal gradient descent.
 
     They minimize the summed log loss, plus `pairing` times half the squared logit of each row of
-    `differences`, plus `sparsity` times the absolute weights.
+    `differences`, plus each absolute weight times its penalty, which must be positive.
     """
-    size, count = n_columns + 1, examples.n_rows
+    n_columns, count = len(penalties), examples.n_rows
+    size = n_columns + 1
     examples = SparseRows(
         np.concatenate([examples.rows, np.arange(count)]),
         np.concatenate([examples.columns, np.full(count, n_columns)]),
         np.concatenate([examples.values, np.ones(count)]),
         count,
     )
-    steps = 1 / (examples.curvature(size) / 4 + pairing * differences.curvature(size) + 1e-3)
-    shrinkage = np.append(sparsity * steps[:-1], 0)
+    # Lightly penalized weights have the farthest to go, and get the longest steps.
+    pace = np.append(1 / penalties, 1)
+    steps = 1 / (examples.curvature(pace) / 4 + pairing * differences.curvature(pace) + 1e-3)
+    shrinkage = steps * np.append(penalties, 0)
 
     weights = ahead = np.zeros(size)
     for iteration in range(iterations):

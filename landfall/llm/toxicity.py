@@ -57,7 +57,8 @@ class ToxicityModel:
 
         Only the text counts. One without a known term, such as a null one, gets the intercept's.
         """
-        scored = documents.withColumn("score", per_text(self._probabilities, whole_text(), "double"))
+        score = per_text(self._probabilities, whole_text(), "double")
+        scored = documents.withColumn("score", score)
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
@@ -68,7 +69,7 @@ def train_toxicity(
     labelled: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.5,
+    sparsity: float = 10.0,
     max_examples: int = 20_000,
     max_terms: int = 2_000,
 ) -> ToxicityModel:
@@ -77,7 +78,9 @@ def train_toxicity(
     Rows whose label is not 0 or 1 are ignored, and repeated rows count once. The fit uses a sample
     of at most `max_examples` whole texts and as many counterfactual pairs, chosen by hash, and the
     `max_terms` most telling terms. Features are made on the cluster; only their sparse vectors are
-    collected. Without any example, every text scores 0.
+    collected. The lasso penalty on a term is `sparsity` over the strength of the evidence for it,
+    so a stem that explains many labels is preferred to words that happen to fit a few. Without any
+    example, every text scores 0.
     """
     examples = _sample(
         labelled.where(F.col("toxic").cast("double").isin(0, 1)).select(
@@ -85,7 +88,7 @@ def train_toxicity(
         ),
         max_examples,
     )
-    terms = _telling_terms(examples, max_terms)
+    terms, evidence = _telling_terms(examples, max_terms)
 
     def vector(column: str) -> Column:
         return per_text(partial(_vectors, terms), F.col(column), _VECTOR).alias(column)
@@ -99,9 +102,8 @@ def train_toxicity(
 
     differences = _subtract(_matrix(pairs["line"]), _matrix(pairs["swapped"]), 2 * len(terms))
     labels = table["toxic"].to_numpy()
-    fitted = fit_logistic(
-        _matrix(table["text"]), labels, differences, 2 * len(terms), pairing, sparsity
-    )
+    penalties = sparsity / np.tile(evidence, 2)
+    fitted = fit_logistic(_matrix(table["text"]), labels, differences, pairing, penalties)
     return ToxicityModel(terms, *fitted)
 
 
@@ -125,10 +127,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return terms.view(np.int64), owners, words.counts
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Choose the terms, in the order of their hashes, and give each one's G statistic."""
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if n_toxic in (0, n_all):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     toxic, clean = F.sum("toxic"), F.sum("texts") - F.sum("toxic")
 
     def surprise(observed: Column, share: float) -> Column:
@@ -144,7 +147,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .orderBy(F.desc("g"), "term")
         .limit(max_terms)
     )
-    return np.array(sorted(row.term for row in chosen.collect()), np.int64)
+    table = chosen.toArrow().sort_by("term")
+    return table["term"].to_numpy(), table["g"].to_numpy()
 
 
 def _count_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
