@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from landfall.llm.batches import Batches
 from landfall.llm.steps import stored
 
+# Hadoop's names of the stores that PyArrow can open, with PyArrow's.
+_ARROW_SCHEMES = {"file": "file", "gs": "gs", "hdfs": "hdfs", "s3": "s3", "s3a": "s3"}
+
 _BLOCKS_PER_TASK = 16
 _BLOCKS_PER_SECTION = 1024
 
@@ -29,6 +32,7 @@ def count_tokens(
     separator: int,
     token_bytes: int = 2,
     block_tokens: int = 1 << 22,
+    ranged_reads: bool = True,
 ) -> DataFrame:
     """Index the token files at `paths`, which may be files, folders or patterns.
 
@@ -37,23 +41,29 @@ def count_tokens(
     0 tokens. Tokens after a file's last separator are a document that is not `terminated`. An empty
     file has no documents, and a file that ends inside a token is an error.
 
-    Tasks read their byte ranges through PyArrow, and so with its credentials, not Hadoop's.
+    Tasks fetch single blocks through PyArrow, and so with its credentials. Without `ranged_reads`,
+    and in a store that PyArrow does not know, Spark reads each file whole, which limits it to 2 GB.
     """
     if token_bytes not in (1, 2, 4, 8) or block_tokens < 1 or separator >> 8 * token_bytes:
         raise ValueError("a token has 1, 2, 4 or 8 bytes, which must hold the separator")
-    files = spark.read.format("binaryFile").load(paths)
-    files = files.select(F.col("_metadata.file_path").alias("path"), "length").where("length > 0")
-    block_bytes = block_tokens * token_bytes
-    n_blocks = F.ceil(F.col("length") / block_bytes)
-    is_cut_short = F.col("length") % token_bytes != 0
-    total, cut_short = files.agg(F.sum(n_blocks), F.min(F.when(is_cut_short, files.path))).first()
+    files = spark.read.format("binaryFile").load(paths).where("length > 0")
+    files = files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
+    n_blocks = F.ceil(F.col("length") / (block_tokens * token_bytes))
+    total, cut_short, is_reachable = files.agg(
+        F.sum(n_blocks),
+        F.min(F.when(F.col("length") % token_bytes != 0, F.col("path"))),
+        F.every(F.substring_index("path", ":", 1).isin(*_ARROW_SCHEMES)),
+    ).first()
     if cut_short:
         raise ValueError(f"{cut_short} ends inside a token of {token_bytes} bytes")
 
-    tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // _BLOCKS_PER_TASK)
-    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    found = blocks.repartition(tasks).mapInArrow(
-        partial(_find_separators, separator, token_bytes, block_tokens),
+    work = files.withColumn("blocks", F.sequence(F.lit(0), n_blocks - 1))
+    if ranged_reads and is_reachable:
+        tasks = max(spark.sparkContext.defaultParallelism, total // _BLOCKS_PER_TASK)
+        blocks = work.select("path", "length", F.explode("blocks").alias("block"))
+        work = blocks.repartition(tasks).withColumn("blocks", F.array("block"))
+    found = work.mapInArrow(
+        partial(_scan_blocks, separator, token_bytes, block_tokens),
         "path string, block bigint, ends array<bigint>, n_ends bigint, reach bigint, size bigint",
     )
     return _documents(stored(found))
@@ -61,26 +71,35 @@ def count_tokens(
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
     """Find PyArrow's file system for a URI or a local path, and the path inside it."""
-    return fs.FileSystem.from_uri(path if ":" in path.partition("/")[0] else os.path.abspath(path))
+    scheme, _, rest = path.partition(":")
+    uri = f"{_ARROW_SCHEMES[scheme]}:{rest}" if rest.startswith("/") else os.path.abspath(path)
+    return fs.FileSystem.from_uri(uri)
+
+
+def _read(file: dict, start: int, length: int) -> bytes:
+    if "content" in file:
+        return file["content"][start : start + length]
+    storage, location = resolve(file["path"])
+    with storage.open_input_file(location) as opened:
+        return opened.read_at(length, start)
 
 
-def _find_separators(
+def _scan_blocks(
     separator: int, token_bytes: int, block_tokens: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     """List where documents end in each block. The end of the file ends an unfinished one."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        first, size = row["block"] * block_tokens, row["length"] // token_bytes
+    files = (file for batch in batches for file in batch.to_pylist())
+    for file, block in ((file, block) for file in files for block in file["blocks"]):
+        first, size = block * block_tokens, file["length"] // token_bytes
         count = min(block_tokens, size - first)
-        storage, location = resolve(row["path"])
-        with storage.open_input_file(location) as file:
-            content = file.read_at(count * token_bytes, first * token_bytes)
+        content = _read(file, first * token_bytes, count * token_bytes)
         tokens = np.frombuffer(content, f"<u{token_bytes}", count)
         ends = first + np.flatnonzero(tokens == separator)
         if first + count == size and tokens[-1] != separator:
             ends = np.append(ends, size)
         summary = {
-            "path": row["path"],
-            "block": row["block"],
+            "path": file["path"],
+            "block": block,
             "ends": ends,
             "n_ends": len(ends),
             "reach": ends.max(initial=-1) + 1,

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from landfall.llm.token_counts import count_tokens
+from tests.support import session_settings
 
 SEPARATOR = 0x0101
 
@@ -41,6 +42,16 @@ def test_documents_are_found_across_blocks(spark, tmp_path, token_bytes, block_t
     assert sorted((unquote(Path(row.path).name), *row[1:]) for row in found) == expected
 
 
+def test_files_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    expected = write_tokens(tmp_path / "a.bin", [3, 0, 9], 2, terminated=False)
+    mount = {"fs.viewfs.mounttable.tokens.link./in": tmp_path.as_uri()}
+
+    with session_settings(spark, mount):
+        found = count_tokens(spark, "viewfs://tokens/in", SEPARATOR, block_tokens=4).collect()
+
+    assert sorted((Path(row.path).name, *row[1:]) for row in found) == expected
+
+
 def test_a_file_that_ends_inside_a_token_is_refused(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(bytes(3))
     with pytest.raises(ValueError, match="cut.bin"):
