@@ -47,7 +47,8 @@ def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
         ]
         total, carries = _add(np.concatenate(shifted + carries or [nothing]))
         sums.append(total)
-    return np.stack(sums), np.minimum(weights, 0).sum(axis=1) * ((1 << n_slices) - 1)
+    negative_weight = np.minimum(weights, 0).astype(object).sum(axis=1)
+    return np.stack(sums), negative_weight * ((1 << n_slices) - 1)
 
 
 def _add(bitmaps: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -81,6 +82,6 @@ def top_rows(sums: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray,
 
 
 def read_values(sums: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Read single sums back from their slices, modulo 2**64."""
-    bits = sums[:64, queries, rows >> 6].view(np.int64) >> (rows & 63) & 1
-    return (bits << np.arange(len(bits))[:, None]).sum(axis=0)
+    """Read single sums back from their slices, as Python integers of any size."""
+    bits = sums[:, queries, rows >> 6].view(np.int64) >> (rows & 63) & 1
+    return np.array([1 << place for place in range(len(sums))], object) @ bits.astype(object)

@@ -24,12 +24,12 @@ _WORDS_AT_ONCE = 1024
 def quantize(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
     """Turn rows of `vec_id` and `embedding` into `vec_id` and `vector`, of floor(scale * x).
 
-    A row takes no part if its id or embedding is null, if a component is null or not finite, or if
-    the vector is so long that its inner products might not fit 64 bits.
+    A row takes no part if its id or embedding is null, or if a component is null, not finite or too
+    large for a 63-bit integer.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(F.isnotnull("vec_id") & (squared_norm < float(1 << 62))).select(
+    is_usable = F.isnotnull("vec_id") & F.forall(scaled, lambda x: F.abs(x) < float(1 << 62))
+    return embeddings.where(is_usable).select(
         F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
     )
 
@@ -43,9 +43,10 @@ def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
 def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 2048) -> DataFrame:
     """Find the `k` greatest inner products of each quantized query, or all if there are fewer.
 
-    Gives `query_id`, `rank` (from 1), `vec_id` and `score`. Ties go to the smaller id, and rows with
-    the query's own id are passed over. The shorter of two vectors is filled up with zeros. A
-    repeated query is answered once; a repeated row of the index can be found each time.
+    Gives `query_id`, `rank` (from 1), `vec_id` and `score`. Ties go to the smaller id, and rows
+    with the query's own id are passed over. The shorter of two vectors is filled up with zeros. A
+    repeated query is answered once; a repeated row of the index can be found each time. A score
+    beyond 64 bits is given as the nearest that fits.
     """
     if k < 1 or block_queries < 1:
         raise ValueError("k and block_queries must be at least 1")
@@ -112,12 +113,14 @@ def _search_block(
         weights = _matrix(some.field("vector"), len(minima))[:, : len(minima)]
         query_ids = some.field("vec_id").to_numpy()
         sums, constants = weighted_sums(slices, weights)
+        constants += weights.astype(object) @ minima.astype(object)
         query, row = top_rows(sums, to_bitmaps(ids != query_ids[:, None]), k)
+        scores = read_values(sums, query, row) + constants[query]
         yield pa.record_batch(
             {
                 "query": some.field("query").take(query),
                 "query_id": query_ids[query],
                 "vec_id": ids[row],
-                "score": read_values(sums, query, row) + (constants + weights @ minima)[query],
+                "score": scores.clip(-(1 << 63), (1 << 63) - 1).astype(np.int64),
             }
         )

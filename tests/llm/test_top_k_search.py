@@ -53,7 +53,7 @@ def test_the_search_matches_brute_force_over_many_blocks(spark, components):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1.0, 2.0]), (2, [-0.001]), (3, []), (4, [8e6, 0.5, 9.0]), (1, [1.0, 2.0])]
+    usable = [(1, [1.0, 2.0]), (2, [-0.001]), (3, []), (4, [1e13, 0.5, 9.0]), (1, [1.0, 2.0])]
     unusable = [(5, None), (6, [None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [])]
     vectors = quantize(with_clashing_columns(frame(spark, SCHEMA, usable + unusable)))
 
