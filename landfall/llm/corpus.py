@@ -25,7 +25,7 @@ def document_key() -> Column:
 
 
 def set_aside(frame: DataFrame, *working: Column) -> DataFrame:
-    """Rename all columns so that they cannot clash with an operator's own, and add some of those."""
+    """Rename all columns so that they cannot clash with an operator's own, and add some such."""
     renamed = (_column(name).alias(_ASIDE + name) for name in frame.columns)
     return frame.select(*renamed, *working)
 

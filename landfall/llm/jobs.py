@@ -1,7 +1,8 @@
 """Each operator as a job over a whole corpus: a function of a Spark session and its folder.
 
-The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id,
-quality, toxic; for some documents, each once) and `embeddings.parquet` (vec_id, embedding).
+The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet`
+(doc_id, quality, toxic; for some documents, each once) and `embeddings.parquet` (vec_id,
+embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

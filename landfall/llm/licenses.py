@@ -37,9 +37,9 @@ def scan_licenses(
     - `license_path`: the path of the file that states it, and `inherited` if that is another file.
 
     Each file offers its leading comments, whole and by paragraph, and every line anywhere that
-    speaks of licensing. A license file (`LICENSE`, `COPYING.txt`, `LICENSE-MIT`) offers all its text
-    in the same way. If nothing in it matches, it is `NOASSERTION`, and still hides those further
-    up. Of several license files in one directory, the best match counts.
+    speaks of licensing. A license file (`LICENSE`, `COPYING.txt`, `LICENSE-MIT`) offers all its
+    text in the same way. If nothing in it matches, it is `NOASSERTION`, and still hides those
+    further up. Of several license files in one directory, the best match counts.
 
     Every row is returned, repeated ones too. A null repo is a repo of its own, and a file without a
     path neither inherits nor passes on a license. Empty and `.` parts of a path are ignored.

@@ -1,8 +1,8 @@
 """Small corpora for the tests. All texts are made up, from random letters."""
 
 import random
-import string
 from collections.abc import Iterable
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ CLASHING = ("row", "doc", "spans", "count", "key", "found", "first", "bytes", "a
 def words(seed, count: int) -> list[str]:
     """Make up words that no other seed gives in the same order."""
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(count)]
+    return ["".join(draw.choices(ascii_lowercase, k=draw.randint(2, 9))) for _ in range(count)]
 
 
 def prose(seed, count: int) -> str:

@@ -47,7 +47,8 @@ def test_counts_are_poisson_and_sources_reach_their_weights(spark):
 def test_only_the_seed_changes_the_draw(spark):
     rows = corpus(spark, a=200, b=20)
     first = mix_sources(rows).collect()
-    assert mix_sources(rows.repartition(5)).collect() == first != mix_sources(rows, seed=1).collect()
+    assert mix_sources(rows.repartition(5)).collect() == first
+    assert mix_sources(rows, seed=1).collect() != first
 
 
 def test_odd_rows(spark):

@@ -51,7 +51,8 @@ def test_odd_rows(spark):
     half_repeated = " ".join(["a"] * 30 + VOCABULARY[:30])
     texts = [None, "", " ".join(VOCABULARY[:49]), " ".join(VOCABULARY[:50]), half_repeated]
     texts += [f"a {half_repeated}", " ".join(words("long", 300_000))]
-    given = with_clashing_columns(documents(spark, [(None, None), *enumerate(texts), (3, texts[3])]))
+    rows = [(None, None), *enumerate(texts), (3, texts[3])]
+    given = with_clashing_columns(documents(spark, rows))
 
     found = judge_quality(given, given).sort("doc_id").collect()
 

@@ -19,7 +19,7 @@ FEW_BYTES = st.sampled_from([0, 1, 255])
 
 def brute_force(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + window] for data in encoded for at in range(len(data) - window + 1))
+    seen = Counter(data[at : at + window] for data in encoded for at in range(len(data)))
     results = []
     for data in encoded:
         removed = np.zeros(len(data), bool)
