@@ -57,7 +57,8 @@ def star_period_report(
 
     `question` is "cities" for each month's top cities, "citizenships" for each port's and month's
     top citizenships, and "foreign_born" for the one row that correlates visitors with foreign-born
-    residents. The columns of the other questions are null. Of the sources only the port list is read.
+    residents. The columns of the other questions are null. Of the sources only the port list is
+    read.
     """
     warehouse, ports = Warehouse(spark, output_dir), read_ports(spark, sources)
     facts, countries, census = (

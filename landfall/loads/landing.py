@@ -83,7 +83,8 @@ def scan_monthly_files(
 def land_sas_files(table: ParquetTable, ledger: ParquetTable, sas_files: DataFrame) -> None:
     """Land the files whose content the ledger does not list yet, and list them.
 
-    Each file gets a partition of its own, named by its content, so landing it twice changes nothing.
+    Each file gets a partition of its own, named by its content, so landing it twice changes
+    nothing.
     """
     named = sas_files.withColumn("delivery", F.concat(F.lit("md5-"), F.md5("content")))
     listed = named.groupBy("delivery").agg(F.min("path").alias("path"))
@@ -119,8 +120,8 @@ def ingest_sas_files(
 
     The source `sas_files` holds them. Each content is decoded once, into the month that its name
     gives, and every later job then reads Parquet. A file that is broken or names no month lands no
-    row at all, and a column that a file lacks is null. The table `sas_ledger` says which files those
-    are, and the run log how many.
+    row at all, and a column that a file lacks is null. The table `sas_ledger` says which files
+    those are, and the run log how many.
     """
     warehouse = Warehouse(spark, output_dir)
     table, ledger = warehouse.table(LANDED_ARRIVALS), warehouse.table(SAS_LEDGER)

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.sql import register_sql_functions
-from landfall.operators.joins import broadcast_if_small
 from landfall.plans.arrivals import IMMIGRATIONS, arrivals_fact
 from landfall.plans.calendar import TIME, time_dimension
 from landfall.plans.countries import COUNTRIES, country_dimension, read_countries
@@ -14,18 +13,19 @@ from landfall.sources.layouts import COUNTRY_READINGS, RAW_ARRIVALS, STAR_SOURCE
 from landfall.sources.readers import Sources, read_source
 
 # A country may have several rows, one per rival temperature, so it is reduced before the join.
+# The quarter comes from the date itself, since joining `time` would scan the sources again.
 QUARTERLY_ARRIVALS = """
 WITH trips AS (
-    SELECT DISTINCT immigration_id, arrival_date, country_of_citizenship, mode_of_travel, port_code
+    SELECT DISTINCT year(arrival_date) AS year, quarter(arrival_date) AS quarter,
+           country_of_citizenship, mode_of_travel, immigration_id, port_code
     FROM immigrations
+    WHERE arrival_date IS NOT NULL
 ),
 names AS (SELECT DISTINCT country_code, country FROM countries)
 SELECT year, quarter, country, mode_of_travel,
        count(DISTINCT immigration_id) AS arrivals,
        count(DISTINCT port_code) AS ports
-FROM trips
-JOIN time ON sas_date = arrival_date
-LEFT JOIN names ON country_code = country_of_citizenship
+FROM trips LEFT JOIN names ON country_code = country_of_citizenship
 GROUP BY year, quarter, country, mode_of_travel
 """
 
@@ -61,7 +61,7 @@ def sql_star_report(
     readings = read_source(spark, sources, COUNTRY_READINGS)
     views = {
         IMMIGRATIONS.name: arrivals_fact(raw),
-        TIME.name: broadcast_if_small(time_dimension(raw)),
+        TIME.name: time_dimension(raw),
         COUNTRIES.name: country_dimension(read_countries(spark, sources), readings),
     }
     _offer(views)

@@ -49,9 +49,9 @@ def build_star_schema(
     """Build the fact table and its five dimensions, and report the rows read and stored.
 
     The port list is loaded first, since three dimensions need it. The six tables do not depend on
-    each other and are built side by side. Each job gets an entry in `star_run_log`. If one fails the
-    others still run, and its error is raised at the end. Every job can be repeated, so a failed or
-    stopped run is finished by running it again, or only the `jobs` that are named.
+    each other and are built side by side. Each job gets an entry in `star_run_log`. If one fails
+    the others still run, and its error is raised at the end. Every job can be repeated, so a failed
+    or stopped run is finished by running it again, or only the `jobs` that are named.
     """
     warehouse = Warehouse(spark, output_dir)
     builds = _builds(warehouse, sources)

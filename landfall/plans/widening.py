@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.frames import union_all
 from landfall.operators.joins import lookup
 from landfall.plans.airports import airport_dimension
@@ -68,5 +69,7 @@ def widen_arrivals(reports: DataFrame, profiles: DataFrame, countries: DataFrame
 def star_join_arrivals(spark: SparkSession, sources: Sources) -> DataFrame:
     """Widen each arrival with details from all five dimensions, without multiplying rows."""
     ports = read_ports(spark, sources)
-    profiles = port_profiles(ports, *read_port_dimensions(spark, sources, ports))
+    # Stored, the profiles show their size, and the arrivals need not be shuffled to meet them.
+    dimensions = read_port_dimensions(spark, sources, ports)
+    profiles = scratch.materialize(port_profiles(ports, *dimensions))
     return widen_arrivals(read_reports(spark, sources), profiles, read_countries(spark, sources))

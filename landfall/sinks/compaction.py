@@ -11,9 +11,9 @@ from landfall.sinks.tables import FILE_NUMBER, ParquetTable
 def compact(table: ParquetTable, target_bytes: int) -> None:
     """Rewrite each partition that has at least twice the files that its size calls for.
 
-    Files are merged whole, oldest first, which keeps the narrow id ranges that loads skip by. Merged
-    files take less room and may call for fewer still, so this goes on until nothing is left to do,
-    and compacting again rewrites nothing.
+    Files are merged whole, oldest first, which keeps the narrow id ranges that loads skip by.
+    Merged files take less room and may call for fewer still, so this goes on until nothing is left
+    to do, and compacting again rewrites nothing.
     """
     if target_bytes < 1:
         raise ValueError("target_bytes must be at least 1")

@@ -32,8 +32,8 @@ def upsert(table: ParquetTable, rows: DataFrame, priority: Column) -> None:
     """Merge rows into a partitioned table so that each id keeps its `greatest_per_key`.
 
     Since that order is total, the outcome does not depend on how rows are spread over merges. Only
-    stored rows with an id of the batch are compared, and only a partition in which one of them loses
-    is rewritten.
+    stored rows with an id of the batch are compared, and only a partition in which one of them
+    loses is rewritten.
     """
     table.recover()
     key = [table.layout.id_column]

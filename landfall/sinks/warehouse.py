@@ -54,7 +54,7 @@ class Warehouse:
             raise FileNotFoundError(f"{table.path} has not been built")
         return table
 
-    def build_if_changed(self, layout: TableLayout, inputs: str, build: Callable[[], object]) -> None:
+    def build_if_changed(self, layout: TableLayout, inputs: str, build: Callable[[], None]) -> None:
         """Build a table, unless it stands as it was built from inputs of the same description."""
         table, note = self.table(layout), f"{self.root}/_progress/{layout.name}.inputs"
 

@@ -18,7 +18,7 @@ from landfall.functions.delimited import CSV_DIALECT, field_count, parse_exporte
 
 FAULTS = ("wrong_width", "bad_value")
 
-# A reader's `load`, batch or streaming, with its paths given: it takes a format, schema and options.
+# A batch or stream reader's `load` with its paths given: it takes a format, schema and options.
 type Load = Callable[..., DataFrame]
 
 
@@ -97,14 +97,14 @@ def _records_of_lines(load: Load, header: list[str], options: Mapping[str, str])
 
 
 def _records_of_parser(load: Load, header: list[str], options: Mapping[str, str]) -> DataFrame:
-    """Let Spark's parser find the records. One of the right width is written anew from its fields."""
+    """Let Spark's parser find the records. One of the right width is rewritten from its fields."""
     # Makes Spark refuse a file with another header, instead of reading it by position.
     checks = {"enforceSchema": str(any(map(_is_made_up, header))).lower()}
-    faults = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
+    fixed = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
     schema = schema_text(dict.fromkeys([*header, "_misfit"], "string"))
     fields = F.struct(*(f"`{heading}`" for heading in header))
     written = F.to_csv(fields, {name: options[name] for name in (*CSV_DIALECT, "sep")})
-    return load("csv", schema, **checks | options | faults).select(
+    return load("csv", schema, **checks | options | fixed).select(
         F.coalesce("_misfit", written).alias("record"),
         "_metadata.file_path",
         fields.alias("fields"),

@@ -25,9 +25,9 @@ def decode_sas(sas_files: DataFrame, columns: Columns, encoding: str = "infer")
     """Decode the `content` of each row into the named columns, beside its other columns.
 
     SAS knows only text and doubles, so all but the string columns come as doubles. Missing numbers
-    and blank text are null, and text loses its padding. Names match in any case, further columns are
-    ignored, and `lacking` names those that a file does not have. A file that cannot be decoded to
-    its last row ends in a row that says why, as its `fault`.
+    and blank text are null, and text loses its padding. Names match in any case, further columns
+    are ignored, and `lacking` names those that a file does not have. A file that cannot be decoded
+    to its last row ends in a row that says why, as its `fault`.
     """
     types = {name: "string" if kind == "string" else "double" for name, kind in columns.items()}
     carried = dict(sas_files.drop("content").dtypes)

@@ -34,10 +34,10 @@ CITY_LEADERBOARD = TableLayout(
 class RunningCounts:
     """Counts distinct ids per month and group over the batches of a stream.
 
-    Each batch stores, as bit masks, the ids that it was first to show in a group, and what it thereby
-    adds to each group's totals. Of earlier batches it reads only the masks near its own ids and the
-    totals of its own months. It overwrites only partitions of its own, so repeating it counts
-    nothing twice.
+    Each batch stores, as bit masks, the ids that it was first to show in a group, and what it
+    thereby adds to each group's totals. Of earlier batches it reads only the masks near its own ids
+    and the totals of its own months. It overwrites only partitions of its own, so repeating it
+    counts nothing twice.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, group: Columns):
@@ -47,9 +47,10 @@ class RunningCounts:
         self._seen = warehouse.table(
             TableLayout(f"_state/{name}_ids", masks, ("batch_id",), "block", rebalance=False)
         )
-        gains = TableLayout(f"_state/{name}_gains", {**columns, "arrivals": "bigint"}, tuple(_MONTH))
-        self._gains_by_month = warehouse.table(gains)
+        # One table, which is written by month and batch, and read by month.
+        gains = TableLayout(f"_state/{name}_gains", {**columns, "arrivals": "bigint"})
         self._gains = warehouse.table(replace(gains, partition_by=(*_MONTH, "batch_id")))
+        self._gains_by_month = warehouse.table(replace(gains, partition_by=tuple(_MONTH)))
 
     def add(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch in, and return the totals of all groups in the months that it touches.

@@ -40,7 +40,11 @@ def test_weekly_cities_follow_the_iso_year(answer):
     reports += [report(7, days[1], i94port="C"), report(8, i94port="C", arrdate=None)]
     assert_same_rows(
         answer(insights.top_arrival_cities_weekly, raw_arrivals=reports, port_codes=PORTS),
-        [(2015, 53, "ELY", "TX", 2, 1), (2015, 53, "FAR", "NV", 1, 2), (2016, 1, "ELY", "TX", 1, 1)],
+        [
+            (2015, 53, "ELY", "TX", 2, 1),
+            (2015, 53, "FAR", "NV", 1, 2),
+            (2016, 1, "ELY", "TX", 1, 1),
+        ],
     )
 
 
@@ -77,9 +81,9 @@ def test_visitors_per_resident(answer):
         census("Ely", "TX", total_population=400, foreign_born=100, race="Hill", count=9),
         census("Far", "NV", total_population=0, foreign_born=1, race="Hill"),
     ]
-    tables = {"raw_arrivals": visits("A", 1, 1, 2), "port_codes": PORTS, "city_demographics": cities}
+    tables = {"raw_arrivals": visits("A", 1, 1, 2), "port_codes": PORTS}
     assert_same_rows(
-        answer(insights.arrivals_per_resident, **tables),
+        answer(insights.arrivals_per_resident, city_demographics=cities, **tables),
         [("ELY", "TX", 2, 500, 100, 4.0, 0.2, "Hill"), ("FAR", "NV", 0, 0, 1, None, None, None)],
     )
 
@@ -87,8 +91,9 @@ def test_visitors_per_resident(answer):
 def test_age_bands_come_from_truncated_years_of_any_size(answer):
     years = [(2016.9, 1987.1), (3e9, 3e9 - 25), (2016, 1896), (2016, math.inf), (2016, 1897)]
     reports = [report(n, i94yr=year, biryear=born) for n, (year, born) in enumerate(years)]
-    found = answer(insights.visitor_age_profile, raw_arrivals=reports).drop("port_code", "visa_type")
-    assert_same_rows(found, [(20, 2, 0.4), (None, 2, 0.4), (110, 1, 0.2)])
+    found = answer(insights.visitor_age_profile, raw_arrivals=reports)
+    bands = found.drop("port_code", "visa_type")
+    assert_same_rows(bands, [(20, 2, 0.4), (None, 2, 0.4), (110, 1, 0.2)])
 
 
 def test_an_id_with_two_visa_types_counts_under_both(answer):

@@ -68,7 +68,8 @@ def test_a_part_that_comes_late_is_loaded(spark, quarter, output_dir, job):
 
 def test_a_merge_rewrites_only_months_in_which_a_stored_row_loses(spark, quarter, output_dir):
     merge = partial(loads.upsert_arrival_corrections, spark, quarter.sources, output_dir)
-    deliver(quarter.landing, FEBRUARY, [report(1, JANUARY), report(2, JANUARY), report(3, FEBRUARY)])
+    first = [report(1, JANUARY), report(2, JANUARY), report(3, FEBRUARY)]
+    deliver(quarter.landing, FEBRUARY, first)
     merge()
     before = data_files(output_dir)
     deliver(quarter.landing, JANUARY, [report(3, FEBRUARY, i94port="outdated")])

@@ -120,7 +120,7 @@ def scans(monkeypatch, plan_of):
         (streaming.stream_daily_port_counts, "_state/daily_port_counts_ids", "block"),
     ],
 )
-def test_no_load_scans_its_history_unfiltered(spark, quarter, output_dir, scans, job, table, column):
+def test_no_load_scans_all_its_history(spark, quarter, output_dir, scans, job, table, column):
     quarter.deliver(JANUARY)
     job(spark, quarter.sources, output_dir)
     quarter.deliver(FEBRUARY)
