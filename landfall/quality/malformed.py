@@ -27,9 +27,10 @@ def count_malformed_source_rows(
     """Extract the seven sources as typed Parquet, and count and set aside their malformed records.
 
     A CSV record has the `wrong_width` if it has another number of fields than its header, and else
-    a `bad_value` if a field is no real yyyy-mm-dd date, number or whole number (7.0 is, 7.5 is not)
-    where its column needs one. Such records go unchanged to `malformed/<source>`. `null_fields`
-    counts the nulls and empty texts of the sound rows. Repeats count each time.
+    a `bad_value` if a field is no real yyyy-mm-dd date, number or whole number where its column
+    needs one: 7.0 is whole, 7.5 is not, and neither is a 7 with spaces around it. Such records go
+    unchanged to `malformed/<source>`. `null_fields` counts the nulls and empty texts of the sound
+    rows. Repeats count each time.
     """
     warehouse = Warehouse(spark, output_dir)
     extracts = (partial(_extract, warehouse, sources, layout) for layout in STAR_SOURCES)
