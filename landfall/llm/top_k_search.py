@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import Batches
 from landfall.llm.bit_slices import read_values, to_bitmaps, to_slices, top_rows, weighted_sums
-from landfall.llm.steps import shuffle_partitions
+from landfall.llm.steps import shuffle_partitions, stored
 
 # As many queries are answered at once as make bitmaps of this many words together.
 _WORDS_AT_ONCE = 1024
@@ -35,9 +35,13 @@ def quantize(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
-    """Slice quantized vectors into blocks. The index can be stored and searched many times."""
+    """Slice quantized vectors into blocks, which can be searched many times.
+
+    They are stored, since a repeated task might get its rows in another order and cut other blocks.
+    """
     schema = "ids array<bigint>, minima array<bigint>, slices binary"
-    return vectors.select("vec_id", "vector").mapInArrow(partial(_index, block_rows), schema)
+    rows = vectors.select("vec_id", "vector")
+    return stored(rows.mapInArrow(partial(_index, block_rows), schema))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 2048) -> DataFrame:
