@@ -3,6 +3,9 @@
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Names of groups, by kind and part of speech. Any one of a row can stand where another does.
 IDENTITY_TERMS = (
     ("atheist", "buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "sikh"),
@@ -28,8 +31,14 @@ class IdentitySwapper:
             if len(kind) > 1
             for index, term in enumerate(kind)
         }
-        terms = "|".join(map(re.escape, sorted(self._others, key=len, reverse=True)))
-        self._pattern = re.compile(rf"\b(?:{terms or '(?!)'})\b")
+        self._terms = "|".join(map(re.escape, sorted(self._others, key=len, reverse=True)))
+        self._pattern = re.compile(rf"\b(?:{self._terms or '(?!)'})\b")
+
+    def sentences_with_terms(self, texts: pa.Array) -> list[str]:
+        """Pick out, in lower case, the distinct sentences that name a group."""
+        sentences = pc.split_pattern_regex(pc.utf8_lower(texts), r"[.!?]\s|\n").flatten()
+        names_one = pc.match_substring_regex(sentences, rf"(^|\PL)({self._terms})($|\PL)")
+        return sentences.filter(names_one).unique().to_pylist()
 
     def counterfactuals(self, text: str) -> list[str]:
         """Rewrite a text until each of its terms has been every other; none if it has no term."""

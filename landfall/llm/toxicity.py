@@ -1,9 +1,9 @@
 """A toxicity classifier that is trained not to react to the mere naming of a group.
 
 Labelled data tends to name some groups mostly in abuse, and a plain classifier then flags neutral
-mentions of them. Here each labelled line that names a group is paired with the same line about the
-other groups of its kind, and any change of the logit is penalized: the counterfactual logit pairing
-of Garg et al., "Counterfactual Fairness in Text Classification through Robustness" (2019).
+mentions of them. Here each labelled sentence that names a group is paired with the same one about
+the other groups of its kind, and any change of the logit is penalized: the counterfactual logit
+pairing of Garg et al., "Counterfactual Fairness in Text Classification through Robustness" (2019).
 
 The model is a logistic regression on words, pairs of words and beginnings of words, which catch the
 inflections of a stem in any language. Each is a feature twice: by its presence, so that an insult
@@ -96,11 +96,11 @@ def train_toxicity(
     table = examples.select(vector("text"), "toxic").toArrow()
     if not len(table):
         return ToxicityModel(terms, np.zeros(0), -np.inf)
-    swap = partial(_counterfactual_lines, IdentitySwapper(identity_terms))
-    lines = _sample(examples.mapInArrow(swap, "line string, swapped string"), max_examples)
-    pairs = lines.select(vector("line"), vector("swapped")).toArrow()
+    swap = partial(_counterfactuals, IdentitySwapper(identity_terms))
+    sentences = _sample(examples.mapInArrow(swap, "sentence string, swapped string"), max_examples)
+    pairs = sentences.select(vector("sentence"), vector("swapped")).toArrow()
 
-    differences = _subtract(_matrix(pairs["line"]), _matrix(pairs["swapped"]), 2 * len(terms))
+    differences = _subtract(_matrix(pairs["sentence"]), _matrix(pairs["swapped"]), 2 * len(terms))
     labels = table["toxic"].to_numpy()
     penalties = sparsity / np.tile(evidence, 2)
     fitted = fit_logistic(_matrix(table["text"]), labels, differences, pairing, penalties)
@@ -161,12 +161,12 @@ def _count_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms, "texts": np.bincount(codes), "toxic": toxic})
 
 
-def _counterfactual_lines(swapper: IdentitySwapper, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _counterfactuals(swapper: IdentitySwapper, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text"):
-        lines = pc.split_pattern(pc.utf8_lower(batch["text"]), "\n").flatten().unique().to_pylist()
-        pairs = [(line, swapped) for line in lines for swapped in swapper.counterfactuals(line)]
+        sentences = swapper.sentences_with_terms(batch["text"])
+        pairs = [(text, swapped) for text in sentences for swapped in swapper.counterfactuals(text)]
         if pairs:
-            yield pa.record_batch(list(zip(*pairs)), names=["line", "swapped"])
+            yield pa.record_batch(list(zip(*pairs)), names=["sentence", "swapped"])
 
 
 def _features(known: np.ndarray, texts: pa.Array) -> SparseRows:
