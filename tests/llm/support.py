@@ -1,10 +1,11 @@
-"""Small corpora for the tests. All texts are made up, from random letters."""
+"""Small corpora for the tests. All texts are made up."""
 
 import random
 from collections.abc import Iterable
 from string import ascii_lowercase
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,11 @@ def prose(seed, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def generated_texts(folder: str) -> list[str]:
+    """Read the texts of a generated corpus, whose ids count from 0, in that order."""
+    return pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple], parts: int = 3) -> DataFrame:
     """Make a frame of several partitions."""
     rows, names = list(rows), [field.split()[0] for field in schema.split(", ")]

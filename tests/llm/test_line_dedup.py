@@ -5,12 +5,14 @@ import random
 
 import pytest
 
+from landfall.llm.jobs import deduplicate_lines
 from landfall.llm.line_dedup import delete_repeated_runs
 from landfall.llm.prefix_doubling import common_prefixes, suffix_array
 from tests.llm.support import (
     assert_columns_survived,
     documents,
     frame,
+    generated_texts,
     prose,
     with_clashing_columns,
 )
@@ -96,3 +98,8 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert delete_repeated_runs(documents(spark, [])).count() == 0
+
+
+def test_the_job_matches_brute_force(spark, generated_sources):
+    found = deduplicate_lines(spark, generated_sources).sort("doc_id").collect()
+    assert [row.text for row in found] == brute_force(generated_texts(generated_sources), 50, 1)

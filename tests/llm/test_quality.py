@@ -4,8 +4,16 @@ import random
 import re
 from collections import Counter
 
+from landfall.llm.corpus import read_table
+from landfall.llm.jobs import judge_document_quality
 from landfall.llm.quality import MEASURES, judge_quality
-from tests.llm.support import assert_columns_survived, documents, with_clashing_columns, words
+from tests.llm.support import (
+    assert_columns_survived,
+    documents,
+    generated_texts,
+    with_clashing_columns,
+    words,
+)
 
 VOCABULARY = words("vocabulary", 2000)
 
@@ -64,3 +72,13 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert judge_quality(documents(spark, []), documents(spark, [(1, "a")])).count() == 0
+
+
+def test_the_job_measures_exactly_and_agrees_with_the_labels(spark, generated_sources):
+    judged = judge_document_quality(spark, generated_sources)
+
+    measured = judged.sort("doc_id").select(*MEASURES).collect()
+    assert measured == list(map(brute_force, generated_texts(generated_sources)))
+    labelled = judged.join(read_table(spark, generated_sources, "labels"), "doc_id")
+    verdicts = labelled.where("NOT base_failed").select("quality", "kept")
+    assert set(verdicts.collect()) == {(0, False), (1, True)}

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -10,9 +11,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from landfall.llm.jobs import deduplicate_substrings
 from landfall.llm.substring_dedup import remove_repeated_substrings
 from landfall.llm.suffix_arrays import lcp_array, merge_runs, suffix_array
-from tests.llm.support import assert_columns_survived, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_columns_survived,
+    documents,
+    generated_texts,
+    prose,
+    with_clashing_columns,
+)
 
 FEW_BYTES = st.sampled_from([0, 1, 255])
 
@@ -99,3 +107,15 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
+
+
+def test_the_job_matches_brute_force(spark, generated_sources):
+    texts = generated_texts(generated_sources)
+    sizes = [len(text.encode()) for text in texts]
+
+    found = deduplicate_substrings(spark, generated_sources).sort("doc_id").drop("doc_id")
+
+    assert found.collect() == [
+        (size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for size, (spans, kept) in zip(sizes, brute_force(texts, 400))
+    ]
