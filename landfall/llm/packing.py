@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import local_frame
 from landfall.llm.batches import Batches, binaries, offsets_of, ranges
-from landfall.llm.corpus import DOCUMENT_KEY, document_key, whole_text
+from landfall.llm.corpus import DOCUMENT_KEY, document_key, join_to_texts, whole_text
 from landfall.llm.packing_plan import Slots, plan_best_fit
 from landfall.llm.steps import numbered, stored
 from landfall.llm.tokens import Encoder, in_large_tasks, read_tokenizer
@@ -43,7 +43,7 @@ def pack_documents(
     pieces = stored(pieces.withColumn("serial", F.monotonically_increasing_id()))
 
     lengths = pieces.select("length", F.xxhash64("doc", "piece").alias("turn"), "serial")
-    return pieces.join(_take_slots(lengths, capacity), "serial").select(
+    return join_to_texts(pieces, _take_slots(lengths, capacity), "inner", "serial").select(
         "doc.doc_id",
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),
@@ -60,12 +60,13 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     The offsets mark where attention should not cross. Sequences are not padded.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -1,15 +1,16 @@
 """Turning texts into token ids inside a task, with a tokenizer file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from landfall.llm.batches import Batches, bounded, offsets_of
 from landfall.llm.words import word_dictionary
@@ -57,6 +58,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
         self._by_word = self._encode([_PROBE]).values == self._encode(_PROBE.split()).values
+        if self._by_word:
+            # No word holds a line end, so as a token it can part words that are encoded together.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._forget()
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -64,12 +68,13 @@ class Encoder:
         for batch in bounded(batches, "text", _PART_BYTES):
             if self._by_word:
                 words, counts = word_dictionary(batch["text"])
-                ids, firsts = self._look_up(words.dictionary).take(words.indices), offsets_of(counts)
+                ids = self._look_up(words.dictionary).take(words.indices)
+                firsts = offsets_of(counts)
             else:
                 ids, firsts = self._encode(batch["text"].to_pylist()), slice(None)
             yield batch, ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
         # Hashing the part's few words and probing with the many known ones takes least memory.
@@ -79,17 +84,23 @@ class Encoder:
 
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        new_ids = self._encode([word.decode(errors="replace") for word in new.to_pylist()])
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())])
+        # The pool would otherwise hold on to every smaller copy that the two arrays have outgrown.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), self._encode([])
 
-    def _encode(self, texts: list[str]) -> pa.LargeListArray:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for some in batched(texts, 64)
-        )
-        return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        lines = (b"\n".join(some).decode(errors="replace") + "\n" for some in batched(words, 256))
+        ids = self._encode(lines).values.to_numpy()
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        offsets = offsets_of(np.diff(ends, prepend=-1) - 1)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _encode(self, texts: Iterable[str]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.uint32) for text in texts]
+        return pa.array(ids, pa.list_(pa.uint32()))
