@@ -4,12 +4,11 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, "Bayesian Locality Sens
 Fast Similarity Search", 2012): MinHash bands propose pairs, a sequential test on the signatures
 drops the hopeless ones, and the shingle sets decide the rest.
 
-Exact copies are reduced to one text first. A bucket of any size is cut into blocks, and each two
-blocks meet in a bounded tile, so a crowd of near copies spreads over the cluster and no candidate
-is given up. Tiles return counts and a spanning forest instead of pairs.
+Exact copies are reduced to one text first, a *node*. Buckets of nodes are cut into bounded tiles
+(see `jaccard_buckets`), which return counts and a spanning forest instead of pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,13 +26,11 @@ from landfall.llm.corpus import (
     set_aside,
     whole_text,
 )
-from landfall.llm.jaccard_tiles import prune, verify
+from landfall.llm.jaccard_buckets import bucket_members, crowds_with_hubs, tiles
+from landfall.llm.jaccard_tiles import keep_close, prune, verify
 from landfall.llm.minhash import Similarity
 from landfall.llm.steps import outcome, shuffle_partitions, stored
 
-# A block holds about this many shingles at most, however few texts that is.
-_BLOCK_SHINGLES = 500_000
-
 
 def similarity_classes(
     documents: DataFrame, similarity: Similarity = Similarity(), block_texts: int = 512
@@ -47,7 +44,10 @@ def similarity_classes(
     A text without words has no links and is a class of its own. Rows equal in id and text are one
     document and get the same result. A class whose ids are all null has a null `class_id`.
     """
-    classes = outcome(documents.sparkSession, lambda: _classes(documents, similarity, block_texts))
+    # The Jaccard distance is a metric: two texts within half of it from a third are linked.
+    closeness = (1 + similarity.threshold) / 2
+    find = partial(_classes, documents, similarity, block_texts, closeness)
+    classes = outcome(documents.sparkSession, find)
     return restore(
         join_to_texts(set_aside(documents, document_key()), classes, "left"),
         class_id=F.coalesce("first", "doc").doc_id,
@@ -62,7 +62,9 @@ def drop_near_copies(
 
     Of rows equal in id and text one stays, chosen by a hash of their other columns.
     """
-    classes = outcome(documents.sparkSession, lambda: _classes(documents, similarity, block_texts))
+    # Two texts that are linked to a third share its class, whether or not they are linked.
+    find = partial(_classes, documents, similarity, block_texts, similarity.threshold)
+    classes = outcome(documents.sparkSession, find)
     later = classes.where(F.col("doc") != F.col("first"))
     others = F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("others")
     kept = join_to_texts(set_aside(documents, document_key(), others), later, "left_anti")
@@ -70,8 +72,13 @@ def drop_near_copies(
     return restore(kept.withColumn("turn", turn).where(F.col("turn") == 1))
 
 
-def _classes(documents: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Give each linked `doc` the `first` document of its class and its `n_links`."""
+def _classes(
+    documents: DataFrame, similarity: Similarity, block_texts: int, closeness: float
+) -> DataFrame:
+    """Give each linked `doc` the `first` document of its class and its `n_links`.
+
+    Texts whose Jaccard index with the same hub reaches `closeness` count as linked to each other.
+    """
     texts = documents.select(document_key(), whole_text().alias("text"))
     schema = f"{DOCUMENT_KEY}, shingles bigint, signature binary"
     content = F.struct("doc.digest", F.xxhash64("signature").alias("sketch")).alias("content")
@@ -84,7 +91,8 @@ def _classes(documents: DataFrame, similarity: Similarity, block_texts: int) ->
         .agg(earliest.alias("doc"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = stored(_verified_links(nodes, texts, similarity, block_texts))
+    members = bucket_members(nodes, similarity, block_texts)
+    found = stored(_links(nodes, texts, members, similarity, closeness))
     linked = stored(
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
@@ -110,48 +118,32 @@ def _sign(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _verified_links(
-    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int
+def _links(
+    nodes: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity, closeness: float
 ) -> DataFrame:
+    """Give rows of a `node`, a `root` that it is connected to, and a count of its `links`."""
+    wanted = nodes.join(members, "node", "left_semi").select("doc", "node", "copies")
+    fetched = stored(join_to_texts(texts, wanted, "inner").distinct().drop("doc"))
+    crowds = crowds_with_hubs(members)
+    circles = _circles(crowds, fetched, partial(keep_close, similarity, closeness))
+
     def by_tile(rows: DataFrame) -> DataFrame:
         spread = rows.repartition(shuffle_partitions(rows), "tile")
         return spread.sortWithinPartitions("tile", "side", "node")
 
-    tiles = _tiles(nodes, similarity, block_texts)
-    needed = stored(by_tile(tiles).mapInArrow(partial(prune, similarity), tiles.schema))
-    wanted = nodes.join(needed, "node", "left_semi").select("doc", "node", "copies")
-    fetched = stored(join_to_texts(texts, wanted, "inner").drop("doc").distinct())
-    return by_tile(needed.join(fetched, "node")).mapInArrow(
+    proposed = tiles(members, crowds, circles).join(nodes.select("node", "signature"), "node")
+    needed = stored(by_tile(proposed).mapInArrow(partial(prune, similarity), proposed.schema))
+    in_tiles = by_tile(needed.join(fetched, "node")).mapInArrow(
         partial(verify, similarity), "node bigint, root bigint, links bigint"
     )
+    sizes = stored(circles.groupBy("circle").agg(F.sum("copies").alias("size")))
+    others = F.col("size") - F.col("copies")
+    return in_tiles.union(circles.join(sizes, "circle").select("node", "circle", others))
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Send each text of a shared bucket to the tiles where its block meets the bucket's blocks."""
-    width = 2 * similarity.band_size
-    values = F.substring("signature", F.col("band") * width + 1, F.lit(width))
-    bands = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
-    members = nodes.withColumn("band", bands).withColumn("bucket", F.xxhash64("band", values))
-
-    share_of_block = F.greatest(F.lit(1 / block_texts), F.col("shingles") / _BLOCK_SHINGLES)
-    blocks = F.least(F.ceil(F.sum(share_of_block)), F.count("*"))
-    shared = stored(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), blocks.alias("blocks"))
-        .where(F.col("texts") > 1)
-        .drop("texts")
-    )
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    return (
-        members.select("node", "band", "bucket")
-        .join(shared, "bucket")
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.signum(own - other).cast("int").alias("side"),
-            "band",
-            "node",
-            "signature",
-        )
-    )
+def _circles(crowds: DataFrame, fetched: DataFrame, keep: Callable) -> DataFrame:
+    """Compare each node of a crowd with its most frequent hub: (node, circle, copies) if close."""
+    chosen = crowds.groupBy("node").agg(F.mode("hub", deterministic=True).alias("circle"))
+    hubs = fetched.select(F.col("node").alias("circle"), F.col("text").alias("hub_text"))
+    pairs = chosen.join(hubs, "circle").join(fetched, "node")
+    return stored(pairs.mapInArrow(keep, "node bigint, circle bigint, copies bigint"))

@@ -29,6 +29,19 @@ _PAIRS_AT_ONCE = 1 << 18
 _CELLS_AT_ONCE = 1 << 22
 
 
+def keep_close(
+    similarity: Similarity, closeness: float, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """Keep the rows whose `text` and `hub_text` have a Jaccard index of `closeness` or more."""
+    for batch in batches:
+        is_close = np.zeros(len(batch), bool)
+        for row in range(len(batch)):
+            pair = pa.concat_arrays([batch[name][row : row + 1] for name in ("text", "hub_text")])
+            sizes, shared = _overlaps(*similarity.shingles(pair))
+            is_close[row] = shared[0, 1] / (sizes.sum() - shared[0, 1]) >= closeness
+        yield batch.select(["node", "circle", "copies"]).filter(is_close)
+
+
 def prune(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Keep the rows that have a candidate in their tile, and so need their text."""
     for batch in whole_groups(batches, "tile"):
@@ -54,12 +67,12 @@ def verify(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]
 
 
 def _candidates(similarity: Similarity, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """List the promising pairs of each tile, but for those that an earlier band has had."""
+    """List the promising pairs of each tile, but for those of one circle or an earlier band."""
     signatures = flat_bytes(rows["signature"])[0].view(np.uint16).reshape(len(rows), -1)
     size = similarity.band_size
     buckets = hash_windows(signatures.ravel().astype(np.uint64), size)[::size]
     buckets = buckets.reshape(len(rows), -1).T.copy()
-    bands, sides = rows["band"].to_numpy(), rows["side"].to_numpy()
+    bands, sides, circles = (rows[name].to_numpy() for name in ("band", "side", "circle"))
 
     bounds = run_bounds(rows["tile"].to_numpy())
     higher = bounds[:-1] + np.add.reduceat(sides == LOWER, bounds[:-1])
@@ -73,7 +86,8 @@ def _candidates(similarity: Similarity, rows: pa.RecordBatch) -> Iterator[np.nda
         for band, bucket in enumerate(buckets[: bands[part].max()]):
             new = np.flatnonzero((bucket[left] != bucket[right]) | (bands[left] <= band))
             left, right = left[new], right[new]
-        yield similarity.promising(signatures, np.stack([left, right]))
+        pairs = np.stack([left, right])[:, circles[left] != circles[right]]
+        yield similarity.promising(signatures, pairs)
 
 
 def _links(similarity: Similarity, rows: pa.RecordBatch) -> np.ndarray:

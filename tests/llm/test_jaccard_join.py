@@ -8,13 +8,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.llm import jaccard_join
 from landfall.llm.components import connected_components
+from landfall.llm.jaccard_buckets import tiles
 from landfall.llm.jaccard_join import drop_near_copies, similarity_classes
+from landfall.llm.jobs import find_near_copies
 from landfall.llm.minhash import Similarity
 from tests.llm.support import (
     assert_columns_survived,
     documents,
     frame,
+    generated_texts,
     prose,
     with_clashing_columns,
     words,
@@ -49,11 +53,31 @@ def test_classes_and_links_match_brute_force(spark, block_texts):
     # Eight of ten shingles, which is exactly the threshold.
     texts += [prose("edge", 14), prose("edge", 12), "two words", "two\nwords", "two"]
     draw.shuffle(texts)
+    given, expected = documents(spark, enumerate(texts)), brute_force(texts)
 
-    result = similarity_classes(documents(spark, enumerate(texts)), block_texts=block_texts)
+    result = similarity_classes(given, block_texts=block_texts)
+    kept = drop_near_copies(given, block_texts=block_texts)
 
-    found = result.orderBy("doc_id").select("class_id", "n_links").collect()
-    assert found == brute_force(texts)
+    assert result.orderBy("doc_id").select("class_id", "n_links").collect() == expected
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({name for name, _ in expected})
+
+
+def test_the_work_on_a_crowd_of_near_copies_is_not_quadratic(spark, monkeypatch):
+    tiled = []
+
+    def counted(*frames):
+        tiled.append(tiles(*frames).count())
+        return tiles(*frames)
+
+    monkeypatch.setattr(jaccard_join, "tiles", counted)
+    draw = random.Random(3)
+    crowd = [edited(draw, words("crowd", 300), 1) for _ in range(2000)]
+
+    result = similarity_classes(documents(spark, enumerate(crowd)), block_texts=50)
+
+    assert result.select("class_id", "n_links").distinct().collect() == [(0, 1999)]
+    # Block against block, each text would go to some 35 tiles in every band.
+    assert tiled[0] < Similarity().bands * len(crowd)
 
 
 def test_the_posterior_bound_equals_numerical_integration():
@@ -103,3 +127,8 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
+
+
+def test_the_job_matches_brute_force(spark, generated_sources):
+    found = find_near_copies(spark, generated_sources).sort("doc_id").drop("doc_id")
+    assert found.collect() == brute_force(generated_texts(generated_sources))
