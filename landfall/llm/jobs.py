@@ -14,9 +14,10 @@ from landfall.llm.line_dedup import delete_repeated_runs
 from landfall.llm.mixing import mix_sources
 from landfall.llm.packing import pack_documents
 from landfall.llm.quality import MEASURES, judge_quality
+from landfall.llm.steps import stored
 from landfall.llm.substring_dedup import remove_repeated_substrings
 from landfall.llm.top_k_search import build_index, quantize, search
-from landfall.llm.toxicity import train_toxicity
+from landfall.llm.toxicity import MAX_EXAMPLES, train_toxicity
 from landfall.operators.joins import lookup
 
 
@@ -65,11 +66,19 @@ def mix_document_sources(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, corpus_dir, "documents"))
 
 
-def score_document_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Score every document with a model that has seen no label of the held-out fifth."""
+def score_document_toxicity(
+    spark: SparkSession, corpus_dir: str, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Score every document with a model that has seen no label of the held-out fifth.
+
+    The model is fitted to at most `max_examples` labels. They are drawn by hash before their texts
+    are fetched, so no text is shuffled however many are labelled.
+    """
     documents = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, corpus_dir, "labels").select("doc_id", "toxic").where(~_held_out())
-    model = train_toxicity(lookup(documents, labels, "doc_id"))
+    labels = read_table(spark, corpus_dir, "labels").where(~_held_out() & F.isnotnull("toxic"))
+    drawn = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    examples = stored(documents.join(F.broadcast(drawn), "doc_id"))
+    model = train_toxicity(examples, max_examples=max_examples)
     return model.score(documents).select("doc_id", _held_out(), "score", "predicted")
 
 

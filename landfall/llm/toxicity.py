@@ -34,6 +34,8 @@ from landfall.llm.words import (
     word_pairs,
 )
 
+MAX_EXAMPLES = 20_000
+
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The share of a text's words at which a density feature reaches half of its greatest value.
 _HALF_DENSITY = 0.01
@@ -57,7 +59,7 @@ class ToxicityModel:
 
         Only the text counts. One without a known term, such as a null one, gets the intercept's.
         """
-        score = per_text(self._probabilities, whole_text(), "double")
+        score = per_text(self._probabilities, F.make_valid_utf8(whole_text()), "double")
         scored = documents.withColumn("score", score)
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -70,7 +72,7 @@ def train_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
     sparsity: float = 10.0,
-    max_examples: int = 20_000,
+    max_examples: int = MAX_EXAMPLES,
     max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Fit a model to rows of `text` and `toxic`. A `pairing` of 0 gives the plain classifier.
@@ -84,7 +86,7 @@ def train_toxicity(
     """
     examples = _sample(
         labelled.where(F.col("toxic").cast("double").isin(0, 1)).select(
-            whole_text().alias("text"), F.col("toxic").cast("int")
+            F.make_valid_utf8(whole_text()).alias("text"), F.col("toxic").cast("int")
         ),
         max_examples,
     )

@@ -72,6 +72,8 @@ def test_odd_rows(spark, model):
     assert 0 < found[0].score == found[1].score < 0.5
     assert_columns_survived(found)
     assert model.score(documents(spark, [])).count() == 0
+    # This text is deliberately no valid UTF-8.
+    assert model.score(spark.sql("SELECT string(x'FF') || ' oaf' AS text")).first().predicted == 1
 
 
 @pytest.mark.parametrize("rows, toxic", [([], False), ([("a", 0)], False), ([("a", 1)], True)])
