@@ -68,16 +68,15 @@ def _later_runs(documents: DataFrame, min_chars: int, min_lines: int) -> DataFra
 
 def _recurring_lines(documents: DataFrame) -> DataFrame:
     """Give the lines that occur more than once their ids. No repeat can cross any other line."""
-    lines = stored(
-        documents.select(document_key(), F.split(whole_text(), "\n").alias("lines"))
-        .select("doc", F.posexplode_outer("lines").alias("line_no", "line"))
-        .select(
-            "doc",
-            "line_no",
-            F.unhex(F.md5("line")).alias("fingerprint"),
-            (F.length("line") + 1).alias("chars"),
-        )
-    )
+
+    def describe(line: Column, number: Column) -> Column:
+        fingerprint = F.unhex(F.md5(line)).alias("fingerprint")
+        return F.struct(number.alias("line_no"), fingerprint, (F.length(line) + 1).alias("chars"))
+
+    # In a projection of its own, or generated code would hash the whole text again for every line.
+    described = F.transform(F.split(whole_text(), "\n"), describe).alias("lines")
+    by_document = documents.select(document_key(), described)
+    lines = stored(by_document.select("doc", F.inline_outer("lines")))
     recurring = lines.groupBy("fingerprint").count().where(F.col("count") > 1)
     ids = with_sort_key(recurring, ["fingerprint"], "symbol")
     return lines.join(ids, "fingerprint").select("doc", "line_no", "symbol", "chars").distinct()
