@@ -13,7 +13,7 @@ address or rank. The one join that a frequent key can swell is one that adaptive
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.frames import union_all
+from landfall import scratch
 from landfall.llm.steps import numbered, stored
 
 
@@ -26,35 +26,34 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """Sort all suffixes. Gives each `address` its `rank`, from 0, equal suffixes by address.
 
     `names[k]` orders suffixes by their first 2**k symbols. Each pass names the pairs of a suffix's
-    name and that of the suffix 2**k further on. A suffix takes part only while it is tied with
-    another and has not ended, so the passes shrink, and end after log2 of the longest repeat.
+    name and that of the suffix 2**k further on. A suffix takes part only while it is tied with one
+    that differs from it somewhere, which a hash of each whole suffix tells. So the passes shrink,
+    and end after log2 of the longest repeat. All have the same plan, which Spark compiles once.
     """
-    columns = ["address", "previous", "remaining"]
-    tied = symbols.select(*columns, F.array("symbol").alias("names"))
-    settled = []
-    depth = 1
+    spark, columns = symbols.sparkSession, ["address", "previous", "remaining"]
+    from_the_end = Window.partitionBy(F.col("address") + F.col("remaining")).orderBy("remaining")
+    whole = F.bit_xor(F.xxhash64("symbol", "remaining")).over(from_the_end)
+    tied = symbols.select(*columns, whole.alias("whole"), F.array("symbol").alias("names"))
+    suffixes, passes = tied, []
+    depth = F.expr("shiftleft(1L, size(names) - 1)")
+    goes_on = F.col("remaining") > depth
     while not tied.isEmpty():
-        further_on = union_all([tied, *settled]).select(
-            (F.col("address") - depth).alias("address"), F.col("names").alias("tail")
+        further_on = suffixes.select(F.col("address").alias("next"), F.col("names").alias("tail"))
+        pairs = (
+            tied.withColumns({"head": F.element_at("names", -1), "next": F.col("address") + depth})
+            .join(further_on, "next", "left")
+            .withColumn("tail", F.when(goes_on, F.col("tail")).otherwise(F.array()))
         )
-        pairs = tied.join(further_on, "address", "left").withColumns(
-            {
-                "head": F.element_at("names", -1),
-                "tail": F.when(F.col("remaining") > depth, F.col("tail")).otherwise(F.array()),
-            }
-        )
-        names = with_sort_key(pairs.groupBy("head", "tail").count(), ["head", "tail"], "name")
-        depth *= 2
-        refined = stored(
-            pairs.join(names, ["head", "tail"]).select(
-                *columns,
-                F.array_append("names", F.col("name")).alias("names"),
-                ((F.col("count") > 1) & (F.col("remaining") >= depth)).alias("tied"),
-            )
-        )
-        settled.append(refined.where(~F.col("tied")).drop("tied"))
-        tied = refined.where("tied").drop("tied")
-    return numbered(union_all(settled or [tied]), ["names", "address"], "rank")
+        differ = (F.min("whole") != F.max("whole")).alias("tied")
+        names = with_sort_key(pairs.groupBy("head", "tail").agg(differ), ["head", "tail"], "name")
+        longer = F.array_append("names", F.col("name")).alias("names")
+        refined = pairs.join(names, ["head", "tail"]).select(*columns, "whole", longer, "tied")
+
+        passes.append(scratch.temporary_path(spark))
+        tied = stored(refined, passes[-1]).where("tied").drop("tied")
+        settled = spark.read.schema(refined.schema).parquet(*passes).where("NOT tied")
+        suffixes = settled.drop("tied").union(tied)
+    return numbered(suffixes.drop("whole"), ["names", "address"], "rank")
 
 
 def common_prefixes(symbols: DataFrame, suffixes: DataFrame) -> DataFrame:
