@@ -31,21 +31,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str], with_times: bool = False) -> str:
-    """Digest the names and sizes of the data files at or under some paths, without opening any.
-
-    Names count from each path on, so moving a whole folder changes nothing.
-    """
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Digest the names, sizes and times of the data files at or under some paths."""
 
     def describe(storage, status, prefix: str) -> Iterator[str]:
         name = status.getPath().getName()
-        if prefix and (name.startswith(("_", ".")) or name.endswith("._COPYING_")):
+        if prefix and name.startswith(("_", ".")):
             return
         if status.isDirectory():
             for child in storage.listStatus(status.getPath()):
                 yield from describe(storage, child, f"{prefix}{name}/")
         else:
-            yield f"{prefix}{name} {status.getLen()} {with_times and status.getModificationTime()}"
+            yield f"{prefix}{name} {status.getLen()} {status.getModificationTime()}"
 
     lines = [
         line

@@ -3,16 +3,16 @@
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall import files
 from landfall.functions.dates import is_one_of_dates
 from landfall.plans.extraction import sound_rows
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
-from landfall.sources.monthly_files import MonthlyFile, list_monthly_files
+from landfall.sources.monthly_files import MonthlyFile, list_monthly_files, month_of_path
 from landfall.sources.readers import Sources, locate, read_files, read_records
 
 FILES_PER_BATCH = 12
@@ -32,15 +32,22 @@ def deliveries(spark: SparkSession, sources: Sources) -> dict[date, str]:
     source = locate(sources, RAW_ARRIVALS)
     if source.monthly_files:
         listing = list_monthly_files(spark, source.path, source.format)
-    elif folders := files.glob(spark, f"{source.path}/file_month=*"):
+        return _versions(spark, listing, month_of_path(F.col("path")))
+    if folders := files.glob(spark, f"{source.path}/file_month=*"):
         listing = [MonthlyFile(date.fromisoformat(path[-10:]), path) for path in folders]
-    else:
-        months = read_records(spark, source, RAW_ARRIVALS, [source.path]).groupBy("file_month")
-        return {month: str(rows) for month, rows in months.count().collect() if month}
-    return {
-        month: files.fingerprint(spark, (part.path for part in parts))
-        for month, parts in groupby(listing, lambda part: part.month)
-    }
+        month = F.substring_index("path", "/file_month=", -1).substr(1, 10).cast("date")
+        return _versions(spark, listing, month)
+    months = read_records(spark, source, RAW_ARRIVALS, [source.path]).groupBy("file_month")
+    return {month: str(rows) for month, rows in months.count().collect() if month}
+
+
+def _versions(spark: SparkSession, listing: list[MonthlyFile], month: Column) -> dict[date, str]:
+    """Digest the parts that Spark would read. It lists them itself, however many they are."""
+    if not listing:
+        return {}
+    parts = spark.read.load([item.path for item in listing], "binaryFile", recursiveFileLookup=True)
+    digest = F.sum(F.xxhash64("_metadata.file_name", "length").cast("decimal(20)")).cast("string")
+    return {item.month: "" for item in listing} | dict(parts.groupBy(month).agg(digest).collect())
 
 
 def read_months(spark: SparkSession, sources: Sources, months: Collection[date]) -> DataFrame:

@@ -69,7 +69,7 @@ def refresh_star_schema(
             build(spark, sources, warehouse.root, **shared)
 
         located = [locate(sources, layout) for layout in inputs]
-        state = files.fingerprint(spark, (source.path for source in located), with_times=True)
+        state = files.fingerprint(spark, (source.path for source in located))
         warehouse.build_if_changed(table, f"{zlib.crc32(repr(located).encode())} {state}", rebuild)
 
     load_new_files = partial(apply_new_files, warehouse, job, sources, load, files_per_batch)

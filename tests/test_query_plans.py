@@ -2,18 +2,18 @@
 
 import inspect
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from landfall import downloads, insights, loads, plans, quality, streaming
+from landfall import downloads, insights, loads, plans, quality, scratch, streaming
 from landfall.cli import JOBS
 from landfall.loads.batches import read_months
 from landfall.operators.id_sets import within_id_ranges
 from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.quarter import FEBRUARY, JANUARY, MARCH
-from tests.stops import stop_after
 from tests.support import assert_same_rows, defined_rows, month, session_settings
 
 REPORTS = [job for job in JOBS.values() if "output_dir" not in inspect.signature(job).parameters]
@@ -79,16 +79,25 @@ def test_loads_into_a_large_table_give_the_same_rows(spark, quarter, output_dir,
         assert_same_rows(job(spark, quarter.sources, output_dir), quarter.defined_rows(job))
 
 
-def test_no_report_writes_because_its_input_is_large(spark, odd_sources, monkeypatch):
-    stop_after(monkeypatch, writes=0)
-    with session_settings(spark, NOTHING_IS_SMALL):
-        for job in (plans.sql_star_report, plans.star_join_arrivals, insights.port_monthly_climate):
-            job(spark, odd_sources)
+@pytest.mark.parametrize("settings", [{}, NOTHING_IS_SMALL], ids=["small", "large"])
+@pytest.mark.parametrize(
+    ("job", "writes"),
+    [
+        (insights.port_monthly_climate, 0),
+        (plans.latest_city_readings, 0),
+        (plans.sql_star_report, 0),
+        (plans.star_join_arrivals, 1),
+    ],
+)
+def test_a_report_stores_the_same_at_every_size(spark, odd_sources, job, writes, settings):
+    with session_settings(spark, settings), patch.object(scratch, "store", wraps=scratch.store):
+        job(spark, odd_sources)
+        assert scratch.store.call_count == writes
 
 
 @pytest.fixture
 def scans(monkeypatch, plan_of):
-    """Find, by a part of their path, the scans in all that has been written or collected."""
+    """Find, by a part of their path, the Parquet scans in all that has been written or collected."""
     nodes = []
 
     def spy(owner, action, frame_of):
@@ -103,7 +112,8 @@ def scans(monkeypatch, plan_of):
     def start(path: str):
         spy(DataFrameWriter, "parquet", lambda writer: writer._df)
         spy(DataFrame, "collect", lambda frame: frame)
-        return lambda: [node for node in nodes if re.search(rf"Location: .*{path}", node)]
+        wanted = re.compile(rf"(?s:Scan parquet.*)Location: .*{path}")
+        return lambda: list(filter(wanted.search, nodes))
 
     return start
 

@@ -1,5 +1,6 @@
 """Sources are read under their declared schema, whatever their format and layout."""
 
+import bz2
 from datetime import date
 
 import pyarrow as pa
@@ -148,3 +149,11 @@ def test_files_with_their_columns_in_different_orders_are_refused(spark, tmp_pat
     (tmp_path / "other.csv").write_text("City,Code,State\nALTON,AAA,NY")
     with pytest.raises(Exception, match="another order"):
         read_csv(spark, tmp_path, PORT_CODES, "Code,City,State\nAAB,ELY,TX").collect()
+
+
+def test_compressed_csv_months_can_be_streamed(spark, tmp_path, output_dir):
+    header = ",".join(RAW_ARRIVALS.columns).removesuffix(",file_month")
+    text = f"{header}\n7.0{',' * 13}"
+    (tmp_path / "i94_apr16_sub.csv.bz2").write_bytes(bz2.compress(text.encode()))
+    sources = {RAW_ARRIVALS.name: Source(str(tmp_path), "csv", monthly_files=True)}
+    assert stream_arrivals_ingest(spark, sources, output_dir).first().immigration_id == 7
