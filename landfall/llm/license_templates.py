@@ -25,6 +25,7 @@ LICENSE_TEMPLATES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written "
         "permission.",
+        "derived from this software without specific prior written permission.",
     ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0",
@@ -38,7 +39,7 @@ LICENSE_TEMPLATES = {
         "Licensed under CC BY-SA 4.0",
         "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
     "GPL-2.0": (
         "GNU General Public License, Version 2, June 1991",
         "Licensed under the GNU General Public License, version 2",

@@ -22,7 +22,7 @@ UNRECOGNIZED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?$"
 _COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|$)"
 # Parts of words without which a text states no license.
-_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
+_CUES = "licen|copyright|rights reserved|permission|redistribut|public domain|cc0 "
 
 
 def scan_licenses(
@@ -39,7 +39,8 @@ def scan_licenses(
     Each file offers its leading comments, whole and by paragraph, and every line anywhere that
     speaks of licensing. A license file (`LICENSE`, `COPYING.txt`, `LICENSE-MIT`) offers all its
     text in the same way. If nothing in it matches, it is `NOASSERTION`, and still hides those
-    further up. Of several license files in one directory, the best match counts.
+    further up. Of several licenses in a file, or license files in a directory, the best match
+    counts.
 
     Every row is returned, repeated ones too. A null repo is a repo of its own, and a file without a
     path neither inherits nor passes on a license. Empty and `.` parts of a path are ignored.
@@ -96,7 +97,7 @@ def _nearest_statements(listed: DataFrame, statement: Column) -> DataFrame:
 
 def _passages(lines: Column, is_license: Column) -> Column:
     def has_cue(text: Column) -> Column:
-        return F.lower(text).rlike("|".join(_CUES))
+        return F.lower(text).rlike(_CUES)
 
     first_code = F.array_position(F.transform(lines, lambda x: x.rlike(_COMMENT_OR_BLANK)), False)
     leading = F.slice(lines, 1, first_code.cast("int") - 1)
