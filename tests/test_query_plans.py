@@ -97,7 +97,7 @@ def test_a_report_stores_the_same_at_every_size(spark, odd_sources, job, writes,
 
 @pytest.fixture
 def scans(monkeypatch, plan_of):
-    """Find, by a part of their path, the Parquet scans in all that has been written or collected."""
+    """Find, by a part of their path, the Parquet scans in all that is written or collected."""
     nodes = []
 
     def spy(owner, action, frame_of):
