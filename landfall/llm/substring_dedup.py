@@ -44,8 +44,8 @@ def remove_repeated_substrings(
     cut has split, and empty for null. `shard_bytes` and `group_rows` bound what a task holds at
     once and do not change the result.
     """
-    if min_bytes < 1 or shard_bytes < 1 or group_rows < 2:
-        raise ValueError("min_bytes and shard_bytes must be at least 1, and group_rows at least 2")
+    if min_bytes < 2 or shard_bytes < 1 or group_rows < 2:
+        raise ValueError("min_bytes and group_rows must be at least 2, and shard_bytes at least 1")
     texts = set_aside(documents, document_key(), whole_text().cast("binary").alias("bytes"))
     spans = outcome(
         documents.sparkSession,
@@ -90,6 +90,15 @@ def _slice(data: Column | str, start: Column, stop: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), (stop - start).cast("int"))
 
 
+def _with_slices(data: Column, spans: Column, name: str) -> Column:
+    """Add its bytes to each span. The outer lambda holds the data, which each read would copy."""
+
+    def cut(held: Column) -> Column:
+        return F.transform(spans, lambda at: at.withField(name, _slice(held, at.start, at.stop)))
+
+    return F.transform(F.array(data), cut)[0]
+
+
 def _shared_contexts(anchors: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the text around the anchors that occur more than once."""
     shared = stored(anchors.groupBy("key").count().where(F.col("count") > 1).select("key"))
@@ -100,9 +109,7 @@ def _shared_contexts(anchors: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("doc")
         .agg(F.collect_list(F.struct("start", "stop", "anchor", "serial")).alias("places"))
     )
-    contexts = F.transform(
-        "places", lambda at: at.withField("context", _slice("bytes", at.start, at.stop))
-    )
+    contexts = _with_slices(F.col("bytes"), F.col("places"), "context")
     return join_to_texts(texts, wanted, "inner").select("doc", F.inline(contexts)).drop("stop")
 
 
@@ -143,5 +150,5 @@ def _lengthen_anchors(contexts: DataFrame, window: int, growth: int) -> DataFram
 def _without(data: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans.stop, F.lit(0).cast("bigint"))
     stops = F.array_append(spans.start, F.length(data).cast("bigint"))
-    kept = F.zip_with(starts, stops, lambda start, stop: _slice(data, start, stop).cast("string"))
-    return F.array_join(kept, "")
+    gaps = F.arrays_zip(starts.alias("start"), stops.alias("stop"))
+    return F.array_join(_with_slices(data, gaps, "kept").kept.cast("array<string>"), "")
