@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DOCUMENT_KEY = "doc struct<doc_id: bigint, digest: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
+DOCUMENT_KEY = f"doc {_KEY_TYPE}"
 
 _ASIDE = "input__"
 
@@ -19,9 +20,11 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """The column `doc`, which joins and sorts documents by id even if ids are null or shared."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("digest")).alias("doc")
+    """The column `doc`, which joins and sorts documents by id even if ids are null or shared.
+
+    It has exactly the type that it is read back with, or a join would cast it and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(_KEY_TYPE).alias("doc")
 
 
 def set_aside(frame: DataFrame, *working: Column) -> DataFrame:

@@ -65,11 +65,12 @@ def drop_near_copies(
     # Two texts that are linked to a third share its class, whether or not they are linked.
     find = partial(_classes, documents, similarity, block_texts, similarity.threshold)
     classes = outcome(documents.sparkSession, find)
-    later = classes.where(F.col("doc") != F.col("first"))
     others = F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("others")
-    kept = join_to_texts(set_aside(documents, document_key(), others), later, "left_anti")
     turn = F.row_number().over(Window.partitionBy("doc").orderBy("others"))
-    return restore(kept.withColumn("turn", turn).where(F.col("turn") == 1))
+    rows = set_aside(documents, document_key(), others).withColumn("turn", turn)
+    # Repeated rows are dropped before the shuffle, and the join reuses its partitioning.
+    classified = join_to_texts(rows.where(F.col("turn") == 1), classes, "left")
+    return restore(classified.where(F.coalesce("first", "doc") == F.col("doc")))
 
 
 def _classes(
@@ -145,5 +146,5 @@ def _circles(crowds: DataFrame, fetched: DataFrame, keep: Callable) -> DataFrame
     """Compare each node of a crowd with its most frequent hub: (node, circle, copies) if close."""
     chosen = crowds.groupBy("node").agg(F.mode("hub", deterministic=True).alias("circle"))
     hubs = fetched.select(F.col("node").alias("circle"), F.col("text").alias("hub_text"))
-    pairs = chosen.join(hubs, "circle").join(fetched, "node")
+    pairs = stored(chosen).join(hubs, "circle").join(fetched, "node")
     return stored(pairs.mapInArrow(keep, "node bigint, circle bigint, copies bigint"))

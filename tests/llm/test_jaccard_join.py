@@ -125,6 +125,11 @@ def test_odd_rows(spark):
     assert_columns_survived(found + kept)
 
 
+def test_dropping_near_copies_shuffles_the_kept_texts_once(spark, capsys):
+    drop_near_copies(documents(spark, [(1, "a"), (2, "a"), (3, "b")])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_no_rows(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
 
