@@ -21,7 +21,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _TASK_BYTES = 128 << 20
 _PART_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_BYTES = 56 << 20
 
 # A tokenizer that encodes this text as it encodes its words one by one ignores white space.
 _PROBE = " It's 12 o'clock,  they\tsaid:\n\nÉté . . déjà-vu ! \r\n"
@@ -75,7 +75,7 @@ class Encoder:
             yield batch, ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         # Hashing the part's few words and probing with the many known ones takes least memory.
         found = pc.index_in(self._words, words)

@@ -48,7 +48,7 @@ def test_the_plan_fills_sequences_as_item_by_item_best_fit_does(histogram):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_its_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
     definition = read_tokenizer(str(Path(os.environ[TOKENIZER_FOLDER_VARIABLE], name)))
     draw, tokenizer = random.Random(1), Tokenizer.from_str(definition)
     texts = [""] * 100 + ["".join(draw.choices(FRAGMENTS, k=n % 30)) for n in range(2000)]
