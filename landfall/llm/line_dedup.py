@@ -21,14 +21,13 @@ from landfall.llm.prefix_doubling import common_prefixes, suffix_array, with_sor
 from landfall.llm.steps import numbered, outcome, stored
 
 
-def delete_repeated_runs(
-    documents: DataFrame, min_chars: int = 50, min_lines: int = 1
-) -> DataFrame:
+def delete_repeated_runs(documents: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """Delete each run of whole lines that also starts at an earlier place in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. A run counts if it
-    has `min_lines` lines and `min_chars` characters, each line's end included. So a short line that
-    recurs by chance stays, but goes as part of a longer repeat. No line loses its first occurrence.
+    holds a line that is not blank, however short, so blank lines go only as part of such a repeat.
+    A caller may also ask for `min_lines` lines and `min_chars` characters, each line's end
+    included. No line loses its first occurrence.
 
     Replaces `text`, and adds `n_lines`, as they were before, and `removed_runs`: the maximal
     deleted runs as line numbers from 0, `start` included and `stop` not. A null text stays null.
@@ -71,7 +70,8 @@ def _recurring_lines(documents: DataFrame) -> DataFrame:
 
     def describe(line: Column, number: Column) -> Column:
         fingerprint = F.unhex(F.md5(line)).alias("fingerprint")
-        return F.struct(number.alias("line_no"), fingerprint, (F.length(line) + 1).alias("chars"))
+        chars, has_text = (F.length(line) + 1).alias("chars"), line.rlike(r"\S").alias("has_text")
+        return F.struct(number.alias("line_no"), fingerprint, chars, has_text)
 
     # In a projection of its own, or generated code would hash the whole text again for every line.
     described = F.transform(F.split(whole_text(), "\n"), describe).alias("lines")
@@ -79,7 +79,8 @@ def _recurring_lines(documents: DataFrame) -> DataFrame:
     lines = stored(by_document.select("doc", F.inline_outer("lines")))
     recurring = lines.groupBy("fingerprint").count().where(F.col("count") > 1)
     ids = with_sort_key(recurring, ["fingerprint"], "symbol")
-    return lines.join(ids, "fingerprint").select("doc", "line_no", "symbol", "chars").distinct()
+    columns = ["doc", "line_no", "symbol", "chars", "has_text"]
+    return lines.join(ids, "fingerprint").select(*columns).distinct()
 
 
 def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
@@ -90,7 +91,8 @@ def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """
     gap = F.col("line_no") - F.row_number().over(Window.partitionBy("doc").orderBy("line_no"))
     stretch = Window.partitionBy("doc", "gap")
-    in_order = stretch.orderBy("line_no")
+    in_order, in_reverse = stretch.orderBy("line_no"), stretch.orderBy(F.desc("line_no"))
+    text_line = F.when(F.col("has_text"), F.col("line_no"))
     placed = lines.withColumn("gap", gap).withColumns(
         {
             "previous": F.lag("symbol").over(in_order),
@@ -99,16 +101,22 @@ def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
             "begin": F.sum("chars").over(in_order) - F.col("chars"),
             "end": F.sum("chars").over(in_order),
             "total": F.sum("chars").over(stretch),
+            "since_text": F.col("line_no") - F.max(text_line).over(in_order) + 1,
+            "until_text": F.min(text_line).over(in_reverse) - F.col("line_no") + 1,
         }
     )
 
-    def shortest(edge: str, low: int, high: int, chars_left: Column, lines_left: str) -> Column:
+    def shortest(
+        edge: str, low: int, high: int, chars_left: Column, lines_left: str, to_text: str
+    ) -> Column:
         within_reach = F.count("*").over(stretch.orderBy(edge).rangeBetween(low, high))
-        length = F.greatest(within_reach, F.lit(min_lines)).cast("int")
-        return F.when((chars_left >= min_chars) & (length <= F.col(lines_left)), length)
+        length = F.greatest(within_reach, F.lit(min_lines), to_text).cast("int")
+        fits = (chars_left >= min_chars) & (length <= F.col(lines_left))
+        return F.when(fits & F.isnotnull(to_text), length)
 
-    forward = shortest("begin", 0, min_chars - 1, F.col("total") - F.col("begin"), "remaining")
-    backward = shortest("end", 1 - min_chars, 0, F.col("end"), "passed")
+    chars_ahead = F.col("total") - F.col("begin")
+    forward = shortest("begin", 0, min_chars - 1, chars_ahead, "remaining", "until_text")
+    backward = shortest("end", 1 - min_chars, 0, F.col("end"), "passed", "since_text")
     columns = ["doc", "line_no", "symbol", "previous", "remaining"]
     sized = placed.select(*columns, forward.alias("forward"), backward.alias("backward"))
     return numbered(stored(sized), ["doc.doc_id", "doc.digest", "line_no"], "address")

@@ -28,8 +28,8 @@ def brute_force(texts: list[str], min_chars: int, min_lines: int) -> list[str]:
         deleted = set()
         for start in range(len(lines)):
             length = max((shared(lines[start:], other) for other in earlier), default=0)
-            chars = sum(len(line) + 1 for line in lines[start : start + length])
-            if length >= min_lines and chars >= min_chars:
+            run = "".join(f"{line}\n" for line in lines[start : start + length])
+            if length >= min_lines and len(run) >= min_chars and run.strip():
                 deleted.update(range(start, start + length))
             earlier.append(lines[start:])
         results.append("\n".join(line for at, line in enumerate(lines) if at not in deleted))
@@ -58,7 +58,7 @@ def test_the_suffix_array_and_its_prefixes_equal_a_plain_sort(spark):
     }
 
 
-@pytest.mark.parametrize("min_chars, min_lines", [(12, 1), (8, 3)])
+@pytest.mark.parametrize("min_chars, min_lines", [(1, 1), (12, 1), (8, 3)])
 def test_random_lines_match_brute_force(spark, min_chars, min_lines):
     draw = random.Random(min_chars)
     pool = ["", "a", "bb", "çç", "a line of some length", "another long line"]
@@ -74,6 +74,31 @@ def test_random_lines_match_brute_force(spark, min_chars, min_lines):
     assert found == brute_force(texts, min_chars, min_lines)
 
 
+def test_a_short_line_that_hundreds_share_stays_only_in_the_first(spark):
+    footer = prose("footer", 15)[:30]
+    bodies = [(f"above {number}", f"below {number}") for number in range(300)]
+    texts = [f"{above}\n{footer}\n{below}" for above, below in bodies]
+
+    result = delete_repeated_runs(documents(spark, enumerate(texts)))
+
+    found = [row.text for row in result.orderBy("doc_id").collect()]
+    assert found == [texts[0], *map("\n".join, bodies[1:])]
+
+
+def test_blank_lines_go_only_as_part_of_a_repeat_with_text(spark):
+    gap = "\n \t" * 30
+    kept = {
+        f"a\n\nx\n\nb{gap}\nc": f"a\n\nx\n\nb{gap}\nc",
+        f"d\n\ne{gap}\nf": f"d\n\ne{gap}\nf",
+        "g\n\nx\n\nh": "g\nh",
+        "i\n\n\nx\nj": "i\n\nj",
+    }
+
+    result = delete_repeated_runs(documents(spark, enumerate(kept)))
+
+    assert [row.text for row in result.orderBy("doc_id").collect()] == list(kept.values())
+
+
 def test_odd_rows(spark):
     passage, other = prose("passage", 20), prose("other", 20)
     long_text = "\n".join(f"line {number}" for number in range(50_000))
@@ -90,7 +115,7 @@ def test_odd_rows(spark):
     result = delete_repeated_runs(with_clashing_columns(documents(spark, rows)))
 
     found = result.orderBy("doc_id").collect()
-    kept = [passage, None, "", "short\nend", f"short\n{other}", f"short\n{other}", long_text]
+    kept = [passage, None, "", "short\nend", other, other, long_text]
     assert [row.text for row in found] == kept
     assert (found[3].n_lines, found[3].removed_runs) == (3, [(1, 2)])
     assert_columns_survived(found)
@@ -102,4 +127,4 @@ def test_no_rows(spark):
 
 def test_the_job_matches_brute_force(spark, generated_sources):
     found = deduplicate_lines(spark, generated_sources).sort("doc_id").collect()
-    assert [row.text for row in found] == brute_force(generated_texts(generated_sources), 50, 1)
+    assert [row.text for row in found] == brute_force(generated_texts(generated_sources), 1, 1)

@@ -49,5 +49,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == mixed
 
 
+def test_a_short_line_that_hundreds_share_is_deleted(spark, tmp_path):
+    footer = prose("footer", 15)[:30]
+    rows = [(n, f"{prose(n, 9)}\n{footer}", "en", "source 0", 0) for n in range(300)]
+    folder = write_corpus(tmp_path, rows)
+    docs = read_table(spark, folder, "documents")
+
+    kept = corpus_pipeline.delete_repeated_lines(spark, docs, folder).sort("doc_id").collect()
+
+    assert [row.text for row in kept] == [rows[0][1], *(prose(n, 9) for n in range(1, 300))]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
