@@ -20,9 +20,15 @@ from landfall.operators.joins import lookup
 UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?$"
-_COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|$)"
+_MARKERS = r"#|//|/\*|\*|--|;|%|<!--"
+_COMMENT_OR_BLANK = rf"^\s*({_MARKERS}|$)"
+# Possessive, or Java would recurse once for each line of a long comment.
+_COMMENT_LINES = rf"(?md)(?:^[ \t]*+(?:{_MARKERS}).*+\n?)++"
+_BLOCK_EDGE = r"""/\*|\*/|<!--|-->|"{3}|'{3}"""
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_END = r"""[.!?]["')\]]*\s+"""
 # Parts of words without which a text states no license.
-_CUES = "licen|copyright|rights reserved|permission|redistribut|public domain|cc0 "
+_CUES = r"licen|copyright|rights\W+reserved|permission|redistribut|public\W+domain|cc0\s"
 
 
 def scan_licenses(
@@ -36,11 +42,11 @@ def scan_licenses(
     - `similarity`: that cosine, at least `min_similarity`;
     - `license_path`: the path of the file that states it, and `inherited` if that is another file.
 
-    Each file offers its leading comments, whole and by paragraph, and every line anywhere that
-    speaks of licensing. A license file (`LICENSE`, `COPYING.txt`, `LICENSE-MIT`) offers all its
-    text in the same way. If nothing in it matches, it is `NOASSERTION`, and still hides those
-    further up. Of several licenses in a file, or license files in a directory, the best match
-    counts.
+    Each file offers its leading comments whole, and every paragraph, sentence and line anywhere
+    that speaks of licensing. A comment's paragraphs are also offered without the code that they
+    touch. A license file (`LICENSE`, `COPYING.txt`, `LICENSE-MIT`) offers its whole text too. If
+    nothing in it matches, it is `NOASSERTION`, and still hides those further up. Of several
+    licenses in a file, or license files in a directory, the best match counts.
 
     Every row is returned, repeated ones too. A null repo is a repo of its own, and a file without a
     path neither inherits nor passes on a license. Empty and `.` parts of a path are ignored.
@@ -53,10 +59,9 @@ def scan_licenses(
             F.monotonically_increasing_id().alias("file"),
             F.when(F.size(parts) > 0, _folder("repo", parts, F.size(parts) - 1)).alias("folder"),
             is_license.alias("is_license"),
-            F.split(whole_text(), "\n").alias("lines"),
         )
-        .withColumn("passages", _passages(F.col("lines"), F.col("is_license")))
-        .drop("lines", original("text"))
+        .withColumn("passages", _passages(whole_text(original("text")), F.col("is_license")))
+        .drop(original("text"))
     )
     offered = listed.select("file", F.explode("passages").alias("text"))
     offered = offered.withColumn("passage", F.md5("text"))
@@ -95,15 +100,25 @@ def _nearest_statements(listed: DataFrame, statement: Column) -> DataFrame:
     )
 
 
-def _passages(lines: Column, is_license: Column) -> Column:
-    def has_cue(text: Column) -> Column:
-        return F.lower(text).rlike(_CUES)
+def _passages(text: Column, is_license: Column) -> Column:
+    def has_cue(passage: Column) -> Column:
+        return F.lower(passage).rlike(_CUES)
 
+    def with_cues(*passages: Column) -> Column:
+        return F.filter(F.array_distinct(F.concat(*passages)), has_cue)
+
+    def split_each(passages: Column, pattern: str) -> Column:
+        return F.flatten(F.transform(passages, lambda passage: F.split(passage, pattern)))
+
+    lines = F.split(text, "\n")
     first_code = F.array_position(F.transform(lines, lambda x: x.rlike(_COMMENT_OR_BLANK)), False)
     leading = F.slice(lines, 1, first_code.cast("int") - 1)
     header = F.array_join(F.when(is_license | (first_code == 0), lines).otherwise(leading), "\n")
-    paragraphs = F.split(header, r"\n[^\p{L}\p{N}\n]*\n")
-    return F.array_distinct(F.filter(F.concat(F.array(header), paragraphs, lines), has_cue))
+    comments = F.regexp_extract_all(text, F.lit(_COMMENT_LINES), 0)
+    sections = with_cues(F.array(header, text), comments, F.split(text, _BLOCK_EDGE))
+    paragraphs_and_lines = with_cues(split_each(sections, _PARAGRAPH_END), lines)
+    sentences = split_each(paragraphs_and_lines, _SENTENCE_END)
+    return F.when(has_cue(text), with_cues(F.array(header), paragraphs_and_lines, sentences))
 
 
 def _term_frequencies(passages: DataFrame) -> DataFrame:

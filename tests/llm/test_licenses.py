@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -43,6 +44,30 @@ def test_files_state_or_inherit_the_nearest_license(spark):
     assert [(row.license, row.license_path, row.inherited) for row in found] == list(tree.values())
 
 
+def test_a_wrapped_notice_is_found_anywhere_in_a_file(spark):
+    # The code and the copyright holder are made up for the test.
+    notice = textwrap.fill(LICENSE_TEMPLATES["MIT"][-1], 60)
+    code = "\n".join(f"{prose(number, 8)};" for number in range(60))
+    quotes, long_comment = '"' * 3, "// and so on\n" * 20_000
+    reserved = "LicenseRef-All-Rights-Reserved"
+    stated = {
+        f"<?php\n{textwrap.indent(notice, '// ')}\n{code}": "MIT",
+        f"/*\n{notice}\n*/\n{code}": "MIT",
+        f"package x;\n{code}\n/* {notice} */\n{code}": "MIT",
+        f"{code}\n<!-- {notice} -->\n{code}".replace("\n", "\r\n"): "MIT",
+        f"{quotes}{notice}{quotes}\n{code}": "MIT",
+        f"{code}\n{long_comment}\n{notice}\n\n{code}": "MIT",
+        "Copyright (c) 2020 Acme Inc. All rights reserved.": reserved,
+        f"{code}\n# By Acme Inc. All rights\n# reserved.\n{code}": reserved,
+    }
+    files = [("r", f"file{number}", text) for number, text in enumerate(stated)]
+
+    found = scan(spark, [("r", "LICENSE", "Licensed under the ISC License"), *files])
+
+    assert [row.license for row in found] == ["ISC", *stated.values()]
+    assert not any(row.inherited for row in found)
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = {"Red": ["a red red license 1.0"], "Blue": ["a blue license", "blue permission"]}
     notices = ["the red license 1.0", "blue blue permission, a license", "a license"]
