@@ -52,6 +52,17 @@ def test_the_search_matches_brute_force_over_many_blocks(spark, components):
     assert sorted(found.collect()) == brute_force(rows, 5)
 
 
+def test_the_copies_of_queries_and_blocks_are_never_broadcast(spark, capsys):
+    rows = [(name, [name / 256, 1.0]) for name in range(40)]
+    vectors = quantize(frame(spark, SCHEMA, rows))
+
+    found = search(build_index(vectors, block_rows=1), vectors, k=2, block_queries=2)
+
+    assert sorted(found.collect()) == brute_force(rows, 2)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [-0.001]), (3, []), (4, [1e13, 0.5, 9.0]), (1, [1.0, 2.0])]
     unusable = [(5, None), (6, [None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [])]
