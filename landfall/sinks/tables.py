@@ -3,18 +3,24 @@
 import json
 import secrets
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import files, scratch
 from landfall.frames import Columns, empty_frame, local_frame, schema_text
 from landfall.operators.id_sets import within_id_ranges
+from landfall.session import unsorted_writes
+from landfall.sinks.large_files import gather_files
 
 # Rows of a partition that are written with the same value in this column go to the same file.
 FILE_NUMBER = "_file_number"
 
+# The most rows of such a file that are shuffled one by one, and sorted by the task that writes it.
+SMALL_FILE_ROWS = 200_000
+
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -116,16 +122,14 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whether or not they are stored already."""
         # Under the default attempt number, the commit would also publish any files that a killed
         # run left in the table's `_temporary` folder, and so double their rows.
         attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path, mode="append")
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(attempt)})
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that the rows belong in, and leave the files of others alone.
@@ -134,8 +138,7 @@ class ParquetTable:
         """
         replaced = self.partitions() & set(partitions) if partitions else set()
         emptied = replaced - self.stored_partitions_of(rows) if replaced else ()
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         for partition in emptied:
             nothing = empty_frame(self.spark, self.layout.columns).drop(*self.layout.partition_by)
             nothing.write.parquet(f"{self.path}/{partition}", mode="overwrite")
@@ -187,14 +190,32 @@ class ParquetTable:
         casts = [f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.layout.columns.items()]
         return rows.selectExpr(*casts, *{FILE_NUMBER}.intersection(rows.columns))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        layout, rows = self.layout, self._conform(rows)
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
+        layout, rows, settings = self.layout, self._conform(rows), nullcontext()
         if FILE_NUMBER in rows.columns:
-            file = [*layout.partition_by, FILE_NUMBER]
-            tasks = max(1, rows.select(*file).distinct().count())
-            rows = rows.repartition(tasks, *file).drop(FILE_NUMBER)
+            rows, settings = self._by_file(rows), unsorted_writes(rows.sparkSession)
         elif layout.partition_by and layout.rebalance:
-            rows = rows.hint("rebalance", *layout.partition_by)
-        if layout.id_column:
-            rows = rows.sortWithinPartitions(*layout.partition_by, layout.id_column)
-        return rows.write.partitionBy(*layout.partition_by)
+            rows = self._in_id_order(rows.hint("rebalance", *layout.partition_by))
+        else:
+            rows = self._in_id_order(rows)
+        writer = rows.write.partitionBy(*layout.partition_by).options(**options)
+        with settings:
+            writer.parquet(self.path, mode=mode)
+
+    def _in_id_order(self, rows: DataFrame) -> DataFrame:
+        if not self.layout.id_column:
+            return rows
+        return rows.sortWithinPartitions(*self.layout.partition_by, self.layout.id_column)
+
+    def _by_file(self, rows: DataFrame) -> DataFrame:
+        """Give each numbered file a task of its own. One count per file is collected."""
+        layout, file = self.layout, [*self.layout.partition_by, FILE_NUMBER]
+        sizes = rows.groupBy(*file).count().collect()
+        columns = {**dict(rows.select(*file).dtypes), "_task": "int"}
+        tasks = local_frame(self.spark, columns, [(*size[:-1], n) for n, size in enumerate(sizes)])
+        same_file = [rows[name].eqNullSafe(tasks[name]) for name in file]
+        placed = rows.join(F.broadcast(tasks), same_file)
+        placed = placed.select(*(rows[name] for name in layout.columns), "_task")
+        if layout.id_column and any(size[-1] > SMALL_FILE_ROWS for size in sizes):
+            return gather_files(placed, "_task", len(sizes), layout.id_column)
+        return self._in_id_order(placed.repartitionById(len(sizes) or 1, "_task").drop("_task"))

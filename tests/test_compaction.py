@@ -3,13 +3,15 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from landfall.loads import compact_fact_table
 from landfall.plans import build_arrivals_fact
 from landfall.plans.arrivals import IMMIGRATIONS
 from landfall.sinks import compaction
-from landfall.sinks.tables import ParquetTable, TableLayout
+from landfall.sinks.tables import SMALL_FILE_ROWS, ParquetTable, TableLayout
 from landfall.sinks.warehouse import Warehouse
 from tests.quarter import FEBRUARY, JANUARY, MARCH
 from tests.stops import run_with_stops
@@ -65,3 +67,28 @@ def test_old_files_stay_if_the_merged_ones_lack_a_row(scattered, monkeypatch):
     with pytest.raises(RuntimeError, match="do not hold all"):
         compaction.compact(scattered, target_bytes=1 << 20)
     assert data_files(scattered.path) == before
+
+
+def test_a_large_file_reaches_its_task_in_runs_and_is_written_in_order(
+    spark, output_dir, monkeypatch, capsys
+):
+    n_rows, write = 2 * SMALL_FILE_ROWS, DataFrameWriter.parquet
+    table = Warehouse(spark, output_dir).table(LAYOUT)
+    rows = spark.range(n_rows).selectExpr("id div 2 AS id", "if(id % 5 = 0, 1, NULL) AS year")
+    table.append(rows.repartition(4))
+
+    def explained(writer, path, **options):
+        if path == table.path:
+            writer._df.explain("formatted")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    compaction.compact(table, target_bytes=1 << 27)
+
+    (shuffle,) = (node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node)
+    assert "run#" in shuffle
+    merged = [pq.ParquetFile(f"{table.path}/{name}") for name in sorted(data_files(table.path))]
+    assert [file.read()["id"].to_pylist() for file in merged] == [
+        [n // 2 for n in range(n_rows) if n % 5 == 0],
+        [n // 2 for n in range(n_rows) if n % 5],
+    ]
