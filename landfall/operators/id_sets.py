@@ -58,6 +58,15 @@ def flag_members(rows: DataFrame, id_column: str, packed: DataFrame, flag: str)
     return joined.withColumn(flag, F.expr(is_member)).drop("block", "members")
 
 
+def frequent_ids(rows: DataFrame, id_column: str) -> list[int]:
+    """Estimate which ids have thousands of rows, so that these can be reduced before a shuffle.
+
+    The thousand most frequent are named at most. Any other has under a thousandth of the rows.
+    """
+    counts = rows.select(id_column).sample(0.002, seed=0).groupBy(id_column).count()
+    return [row[0] for row in counts.where("count >= 8").orderBy(F.desc("count")).take(1000)]
+
+
 def within_id_ranges(rows: DataFrame, id_column: str, max_ranges: int = 16) -> Column:
     """Make a filter of a few ranges that hold all ids of the rows, leaving out the widest gaps.
 

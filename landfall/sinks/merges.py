@@ -2,13 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall import scratch
+from landfall.operators.id_sets import frequent_ids
 from landfall.operators.joins import lookup
 from landfall.operators.latest import greatest_per_key, standing
-from landfall.sinks.tables import ParquetTable
+from landfall.sinks.tables import ParquetTable, TableLayout
+
+
+def distinct_in_table_order(rows: DataFrame, layout: TableLayout, first_by: Column) -> DataFrame:
+    """Of rows that are equal in the columns of a table with an id, keep the first by `first_by`.
+
+    They are shuffled into ranges of partition and id. That one shuffle brings copies together and
+    arranges the rows for writing. Frequent ids lose their copies beforehand, so none floods a task.
+    """
+    order = list(dict.fromkeys([*layout.partition_by, layout.id_column, *layout.columns]))
+    copy = F.row_number().over(Window.partitionBy(*order).orderBy(first_by))
+
+    def firsts(some: DataFrame) -> DataFrame:
+        return some.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+    if frequent := frequent_ids(rows, layout.id_column):
+        is_frequent = F.col(layout.id_column).isin(frequent)
+        rows = rows.where(~is_frequent).union(firsts(rows.where(is_frequent)))
+    return firsts(rows.repartitionByRange(*order))
+
+
+def overwrite_distinct(table: ParquetTable, rows: DataFrame) -> None:
+    """Replace a table with an id by the distinct rows, in one shuffle. Nulls equal nulls."""
+    rows = distinct_in_table_order(rows.select(*table.layout.columns), table.layout, F.lit(0))
+    table.without_rebalance().overwrite(rows)
 
 
 def append_distinct(table: ParquetTable, rows: DataFrame) -> None:

@@ -4,7 +4,7 @@ import json
 import secrets
 from collections.abc import Callable, Collection
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall import files, scratch
 from landfall.frames import Columns, empty_frame, local_frame, schema_text
 from landfall.operators.id_sets import within_id_ranges
-from landfall.session import unsorted_writes
+from landfall.session import limit_scans, unsorted_writes
 from landfall.sinks.large_files import gather_files
 
 # Rows of a partition that are written with the same value in this column go to the same file.
@@ -53,9 +53,14 @@ class ParquetTable:
         self.spark = spark
         self.layout = layout
         self.path = f"{root}/{layout.name}"
+        self._root = root
         self._staging = f"{root}/_staging/{layout.name}"
         self._pending = f"{self._staging}/pending.json"
 
+    def without_rebalance(self) -> "ParquetTable":
+        """The same table, for writing rows that already lie together by partition."""
+        return ParquetTable(self.spark, self._root, replace(self.layout, rebalance=False))
+
     def exists(self) -> bool:
         """Tell whether anything was ever written here."""
         return files.exists(self.spark, self.path)
@@ -67,6 +72,7 @@ class ParquetTable:
         """
         if not self.exists():
             return empty_frame(self.spark, self.layout.columns)
+        limit_scans(self.spark)
         columns = self.layout.columns
         return self.spark.read.schema(schema_text(columns)).parquet(self.path).select(*columns)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall import files
 from landfall.frames import Columns, empty_frame, schema_text
+from landfall.session import limit_scans
 from landfall.sources.csv_files import Load, read_csv
 from landfall.sources.layouts import SourceLayout
 from landfall.sources.monthly_files import list_monthly_files, month_of_path, monthly_file_glob
@@ -115,6 +116,7 @@ def _stored_columns(source: Source, layout: SourceLayout) -> Columns:
 def _scan(
     spark: SparkSession, load: Load, source: Source, layout: SourceLayout, paths: list[str]
 ) -> DataFrame:
+    limit_scans(spark)
     columns = _stored_columns(source, layout)
     if source.format == "csv":
         records = read_csv(spark, load, paths, columns, {"sep": layout.separator, **source.options})
