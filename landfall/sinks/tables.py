@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall import files, scratch
 from landfall.frames import Columns, empty_frame, local_frame, schema_text
 from landfall.operators.id_sets import within_id_ranges
-from landfall.session import limit_scans, unsorted_writes
+from landfall.session import limit_scans, scan_limit, unsorted_writes
 from landfall.sinks.large_files import gather_files
 
 # Rows of a partition that are written with the same value in this column go to the same file.
@@ -205,6 +205,8 @@ class ParquetTable:
         else:
             rows = self._in_id_order(rows)
         writer = rows.write.partitionBy(*layout.partition_by).options(**options)
+        # A file can be split among tasks only between its row groups.
+        writer = writer.option("parquet.block.size", scan_limit(self.spark))
         with settings:
             writer.parquet(self.path, mode=mode)
 

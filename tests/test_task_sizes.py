@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from landfall import quality
+from landfall import loads, quality
 from landfall.session import SCAN_LIMIT_SETTING, changed_setting, limit_scans, size_setting
 from landfall.sinks.merges import overwrite_distinct
 from landfall.sinks.tables import TableLayout
@@ -70,6 +70,7 @@ def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
     "job",
     [
         quality.reconcile_fact_partitions,
+        loads.backfill_arrival_days,
     ],
 )
 def test_a_large_source_is_read_by_many_tasks(spark, large_sources, job):
@@ -88,3 +89,12 @@ def test_only_a_flood_of_copies_costs_a_shuffle_of_its_own(
 
     assert written[VISITS.name].count("Exchange") == shuffles
     assert_same_rows(table.read(), [(-2, None, 0), (-1, None, 1), (0, None, 0), (0, None, 1)])
+
+
+def test_one_large_stored_file_is_shared_among_tasks(spark, output_dir):
+    table, limit = Warehouse(spark, output_dir).table(VISITS), {SCAN_LIMIT_SETTING: "64k"}
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("xxhash64(id) id", "2016 year", "0 version")
+    with session_settings(spark, limit), changed_setting(spark, SPLIT_SIZE, "128m"):
+        table.append(rows)
+        shares = table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(n_rows for _, n_rows in shares.collect()) < 25_000
