@@ -71,6 +71,7 @@ def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
     [
         quality.reconcile_fact_partitions,
         loads.backfill_arrival_days,
+        quality.source_row_counts,
     ],
 )
 def test_a_large_source_is_read_by_many_tasks(spark, large_sources, job):
