@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.frames import union_all
 from landfall.operators.keys import all_present
-from landfall.session import run_concurrently
+from landfall.session import run_concurrently, unsorted_writes
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import STAR_SOURCES, SourceLayout
@@ -49,7 +49,7 @@ def require_primary_keys(
 ) -> DataFrame:
     """Split every source into rows with a complete primary key and rejected rows, and count both.
 
-    One pass without a shuffle writes both parts of a source, unchanged, to folders of their own.
+    One pass, with no shuffle or sort, writes both parts of a source unchanged to their own folders.
     """
     warehouse = Warehouse(spark, output_dir)
 
@@ -62,4 +62,6 @@ def require_primary_keys(
             "count_if(verdict = 'rejected') AS rows_rejected",
         )
 
-    return union_all(run_concurrently(spark, (partial(split, layout) for layout in STAR_SOURCES)))
+    with unsorted_writes(spark):
+        counts = run_concurrently(spark, (partial(split, layout) for layout in STAR_SOURCES))
+    return union_all(counts)

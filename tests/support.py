@@ -101,6 +101,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+def plans_run(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The plans of the queries that an action runs, with the steps that Spark adds to a write."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_query()
+    action()
+    queries = map(store.execution, range(first + 1, last_query()))
+    return [query.get().physicalPlanDescription() for query in queries if query.isDefined()]
+
+
 def run_sql(query: str, folder: str | Path) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the sources in a folder."""
     connection = duckdb.connect(config={"threads": 2})

@@ -12,7 +12,14 @@ from landfall.session import SCAN_LIMIT_SETTING, changed_setting, limit_scans, s
 from landfall.sinks.merges import overwrite_distinct
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, report, session_settings, write_sources
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    plans_run,
+    report,
+    session_settings,
+    write_sources,
+)
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 VISITS = TableLayout("visits", {"id": "bigint", "year": "int", "version": "int"}, ("year",), "id")
@@ -72,6 +79,7 @@ def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
         quality.reconcile_fact_partitions,
         loads.backfill_arrival_days,
         quality.source_row_counts,
+        quality.require_primary_keys,
     ],
 )
 def test_a_large_source_is_read_by_many_tasks(spark, large_sources, job):
@@ -99,3 +107,8 @@ def test_one_large_stored_file_is_shared_among_tasks(spark, output_dir):
         table.append(rows)
         shares = table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
         assert max(n_rows for _, n_rows in shares.collect()) < 25_000
+
+
+def test_kept_and_rejected_rows_are_written_without_a_sort(spark, odd_sources):
+    ran = plans_run(spark, lambda: quality.require_primary_keys(spark, odd_sources))
+    assert len(ran) == 7 and not any(") Sort" in plan for plan in ran)
