@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from landfall import loads, quality
+from landfall import loads, quality, streaming
 from landfall.session import SCAN_LIMIT_SETTING, changed_setting, limit_scans, size_setting
 from landfall.sinks.merges import overwrite_distinct
 from landfall.sinks.tables import TableLayout
@@ -80,6 +80,7 @@ def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
         loads.backfill_arrival_days,
         quality.source_row_counts,
         quality.require_primary_keys,
+        streaming.stream_arrivals_ingest,
     ],
 )
 def test_a_large_source_is_read_by_many_tasks(spark, large_sources, job):
