@@ -14,6 +14,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import lookup
+
 # Ids are summarised in ever wider spans until no more than this many have to be collected.
 _MAX_SPANS = 10_000
 
@@ -50,6 +52,19 @@ def pack_ids(rows: DataFrame, id_column: str) -> DataFrame:
     return blocks.agg(id_mask(id_column).alias("members"))
 
 
+def shared_ids(left: DataFrame, right: DataFrame, id_column: str) -> DataFrame:
+    """The packed set of the ids that both frames hold."""
+    others = pack_ids(right, id_column).withColumnRenamed("members", "others")
+    both = pack_ids(left, id_column).join(others.hint("shuffle_hash"), "block")
+    return both.selectExpr("block", "members & others AS members").where("members <> 0")
+
+
+def keep_members(rows: DataFrame, id_column: str, packed: DataFrame) -> DataFrame:
+    """Keep the rows whose id is in a packed set."""
+    is_member = F.expr(f"bit_get(members, int(`{id_column}` & 63)) = 1")
+    return lookup(rows, packed, (id_block(id_column) == F.col("block")) & is_member, "left_semi")
+
+
 def flag_members(rows: DataFrame, id_column: str, packed: DataFrame, flag: str) -> DataFrame:
     """Add a `flag` that tells whether the row's id is in a packed set, whose blocks may repeat."""
     masks = packed.groupBy("block").agg(F.bit_or("members").alias("members"))

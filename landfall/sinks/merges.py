@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall import scratch
-from landfall.operators.id_sets import frequent_ids
-from landfall.operators.joins import lookup
+from landfall.operators.id_sets import frequent_ids, keep_members, shared_ids
+from landfall.operators.joins import is_small, lookup
 from landfall.operators.latest import greatest_per_key, standing
 from landfall.sinks.tables import ParquetTable, TableLayout
 
@@ -69,10 +69,14 @@ def upsert(table: ParquetTable, rows: DataFrame, priority: Column) -> None:
 
     best = scratch.materialize(greatest_per_key(rows, key, priority))
     rank = standing(rows, key, priority)
+    stored, challengers = table.read_overlapping(best, key), best
+    # Most ids are on one side only. Finding that out from the ids alone spares their rows the join.
+    shared = scratch.materialize(shared_ids(stored, best, *key))
+    if is_small(shared):
+        stored, challengers = (keep_members(side, *key, shared) for side in (stored, best))
+    pairs = stored.join(challengers.select(*key, rank.alias("challenger")), key)
     contested = scratch.materialize(
-        table.read_overlapping(best, key)
-        .join(best.select(*key, rank.alias("challenger")), key)
-        .select(*key, *table.layout.partition_by, (rank < F.col("challenger")).alias("loses"))
+        pairs.select(*key, *table.layout.partition_by, (rank < F.col("challenger")).alias("loses"))
     )
     winners = lookup(best, contested.where("NOT loses"), key, "left_anti")
     exchange(table, contested.where("loses"), winners)
@@ -92,5 +96,11 @@ def exchange(table: ParquetTable, leaving: DataFrame, entering: DataFrame) -> No
     if touched:
         place = F.struct(layout.id_column, *layout.partition_by)
         gone = leaving.select(place.alias("gone"))
-        staying = lookup(table.read().where(is_touched), gone, place == F.col("gone"), "left_anti")
-        table.rewrite(staying.unionByName(entering.where(is_touched)), touched)
+        stored, entering = table.read().where(is_touched), entering.where(is_touched)
+        staying = lookup(stored, gone, place == F.col("gone"), "left_anti")
+        # Rows that no join has scattered still lie together by partition. A small table is shuffled
+        # all the same, which merges its files.
+        if layout.rebalance and is_small(gone) and not is_small(stored):
+            table = table.without_rebalance()
+            entering = entering.hint("rebalance", *layout.partition_by)
+        table.rewrite(staying.unionByName(entering), touched)

@@ -6,10 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from landfall import loads, quality, streaming
+from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from landfall.session import SCAN_LIMIT_SETTING, changed_setting, limit_scans, size_setting
-from landfall.sinks.merges import overwrite_distinct
+from landfall.sinks.merges import overwrite_distinct, upsert
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from tests.support import (
@@ -113,3 +115,18 @@ def test_one_large_stored_file_is_shared_among_tasks(spark, output_dir):
 def test_kept_and_rejected_rows_are_written_without_a_sort(spark, odd_sources):
     ran = plans_run(spark, lambda: quality.require_primary_keys(spark, odd_sources))
     assert len(ran) == 7 and not any(") Sort" in plan for plan in ran)
+
+
+def test_a_few_corrections_do_not_shuffle_a_large_table(spark, output_dir, written):
+    table = Warehouse(spark, output_dir).table(VISITS)
+    table.append(spark.range(-100, 20_000).selectExpr("id", "2015 AS year", "1 AS version"))
+    changes = [(-65, 2016, 2), (63, 2015, 2), (20_000, 2015, 0)]
+    batch = spark.createDataFrame([*changes, (7, 2016, 0)], "id bigint, year int, version int")
+
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        upsert(table, batch, F.col("version"))
+
+    assert "Exchange" not in written[VISITS.name]
+    assert any(plan.count("LeftSemi, BuildRight") == 2 for plan in written.values())
+    unchanged = [(n, 2015, 1) for n in range(-100, 20_000) if n not in (-65, 63)]
+    assert_same_rows(table.read(), unchanged + changes)
