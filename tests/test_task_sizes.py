@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import loads, quality, streaming
+from landfall import insights, loads, quality, streaming
 from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from landfall.session import SCAN_LIMIT_SETTING, changed_setting, limit_scans, size_setting
 from landfall.sinks.merges import overwrite_distinct, upsert
@@ -83,6 +83,7 @@ def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
         quality.source_row_counts,
         quality.require_primary_keys,
         streaming.stream_arrivals_ingest,
+        insights.arrivals_geography_rollup,
     ],
 )
 def test_a_large_source_is_read_by_many_tasks(spark, large_sources, job):
