@@ -14,6 +14,7 @@ from landfall.sources.readers import Sources, read_source
 
 # A country may have several rows, one per rival temperature, so it is reduced before the join.
 # The quarter comes from the date itself, since joining `time` would scan the sources again.
+# An id counts at its first trip: a second count(DISTINCT) would make a task hold its trips twice.
 QUARTERLY_ARRIVALS = """
 WITH trips AS (
     SELECT DISTINCT year(arrival_date) AS year, quarter(arrival_date) AS quarter,
@@ -21,11 +22,17 @@ WITH trips AS (
     FROM immigrations
     WHERE arrival_date IS NOT NULL
 ),
-names AS (SELECT DISTINCT country_code, country FROM countries)
+names AS (SELECT DISTINCT country_code, country FROM countries),
+numbered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY immigration_id, year, quarter, country, mode_of_travel ORDER BY port_code
+    ) AS trip_no
+    FROM trips LEFT JOIN names ON country_code = country_of_citizenship
+)
 SELECT year, quarter, country, mode_of_travel,
-       count(DISTINCT immigration_id) AS arrivals,
+       count_if(trip_no = 1) AS arrivals,
        count(DISTINCT port_code) AS ports
-FROM trips LEFT JOIN names ON country_code = country_of_citizenship
+FROM numbered
 GROUP BY year, quarter, country, mode_of_travel
 """
 

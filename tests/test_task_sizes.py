@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import insights, loads, quality, streaming
+from landfall import insights, loads, plans, quality, streaming
 from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from landfall.session import SCAN_LIMIT_SETTING, changed_setting, limit_scans, size_setting
 from landfall.sinks.merges import overwrite_distinct, upsert
@@ -84,6 +84,7 @@ def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
         quality.require_primary_keys,
         streaming.stream_arrivals_ingest,
         insights.arrivals_geography_rollup,
+        plans.sql_star_report,
     ],
 )
 def test_a_large_source_is_read_by_many_tasks(spark, large_sources, job):
@@ -131,3 +132,8 @@ def test_a_few_corrections_do_not_shuffle_a_large_table(spark, output_dir, writt
     assert any(plan.count("LeftSemi, BuildRight") == 2 for plan in written.values())
     unchanged = [(n, 2015, 1) for n in range(-100, 20_000) if n not in (-65, 63)]
     assert_same_rows(table.read(), unchanged + changes)
+
+
+def test_the_quarterly_report_does_not_multiply_its_trips(spark, odd_sources, capsys):
+    plans.sql_star_report(spark, odd_sources).explain()
+    assert "Expand" not in capsys.readouterr().out
