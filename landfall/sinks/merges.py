@@ -44,8 +44,13 @@ def append_distinct(table: ParquetTable, rows: DataFrame) -> None:
     table.recover()
     columns = list(table.layout.columns)
     stored = table.read_overlapping(rows, columns).selectExpr(*columns, "false AS is_new")
-    versions = rows.selectExpr(*columns, "true AS is_new").union(stored).groupBy(*columns)
-    table.append(versions.agg(F.every("is_new").alias("is_new")).where("is_new"))
+    both = rows.selectExpr(*columns, "true AS is_new").union(stored)
+    if table.layout.id_column:
+        versions = distinct_in_table_order(both, table.layout, F.col("is_new"))
+        table = table.without_rebalance()
+    else:
+        versions = both.groupBy(*columns).agg(F.every("is_new").alias("is_new"))
+    table.append(versions.where("is_new"))
 
 
 def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> None:

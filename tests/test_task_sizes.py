@@ -137,3 +137,8 @@ def test_a_few_corrections_do_not_shuffle_a_large_table(spark, output_dir, writt
 def test_the_quarterly_report_does_not_multiply_its_trips(spark, odd_sources, capsys):
     plans.sql_star_report(spark, odd_sources).explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_the_facts_of_the_star_are_shuffled_once(spark, odd_sources, output_dir, written):
+    plans.build_star_schema(spark, odd_sources, output_dir, ["build_arrivals_fact"])
+    assert written["immigrations"].count("Exchange") == 1
