@@ -12,6 +12,7 @@ from landfall.operators.keys import all_present
 from landfall.operators.ranking import top_per_group
 from landfall.plans.arrivals import ARRIVAL_ID
 from landfall.plans.ports import port_cities, read_ports
+from landfall.session import small_shuffle_tasks
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
@@ -70,7 +71,9 @@ class RunningCounts:
                 F.lit(batch_id).alias("batch_id"),
             )
         )
-        self._seen.overwrite_partitions(blocks.where("reports > 0"))
+        # Masks are small in the shuffle, and a task holds them twice: to merge and to sort them.
+        with small_shuffle_tasks(blocks.sparkSession):
+            self._seen.overwrite_partitions(blocks.where("reports > 0"))
 
         own = self._seen.read().where(F.col("batch_id") == batch_id)
         gains = self._totals(own.withColumn("arrivals", F.bit_count("members")))

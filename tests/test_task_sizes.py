@@ -17,6 +17,7 @@ from landfall.sinks.warehouse import Warehouse
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    data_files,
     plans_run,
     report,
     session_settings,
@@ -85,6 +86,7 @@ def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
         streaming.stream_arrivals_ingest,
         insights.arrivals_geography_rollup,
         plans.sql_star_report,
+        streaming.stream_daily_port_counts,
     ],
 )
 def test_a_large_source_is_read_by_many_tasks(spark, large_sources, job):
@@ -142,3 +144,17 @@ def test_the_quarterly_report_does_not_multiply_its_trips(spark, odd_sources, ca
 def test_the_facts_of_the_star_are_shuffled_once(spark, odd_sources, output_dir, written):
     plans.build_star_schema(spark, odd_sources, output_dir, ["build_arrivals_fact"])
     assert written["immigrations"].count("Exchange") == 1
+
+
+def test_the_masks_of_a_large_batch_are_merged_by_many_tasks(spark, tmp_path, output_dir):
+    sources = write_sources(tmp_path / "sources", raw_arrivals=map(report, range(0, 640_000, 64)))
+    settings = {
+        SCAN_LIMIT_SETTING: "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with session_settings(spark, settings), changed_setting(spark, SPLIT_SIZE, "128m"):
+        counts = streaming.stream_daily_port_counts(spark, sources, output_dir)
+
+    assert_same_rows(counts.select("arrivals"), [(10_000,)])
+    assert len(data_files(f"{output_dir}/_state/daily_port_counts_ids")) >= 4
