@@ -158,3 +158,17 @@ def test_the_masks_of_a_large_batch_are_merged_by_many_tasks(spark, tmp_path, ou
 
     assert_same_rows(counts.select("arrivals"), [(10_000,)])
     assert len(data_files(f"{output_dir}/_state/daily_port_counts_ids")) >= 4
+
+
+def test_a_period_of_a_large_star_is_read_by_many_tasks(spark, tmp_path, output_dir):
+    sources = write_sources(tmp_path / "sources", raw_arrivals=map(report, range(400)))
+    jobs = ["build_arrivals_fact", "build_country_dimension", "build_demographics_dimension"]
+    plans.build_star_schema(spark, sources, output_dir, jobs)
+    size = sum(path.stat().st_size for path in Path(output_dir, "immigrations").rglob("*.parquet"))
+
+    def ask() -> None:
+        insights.star_period_report(spark, sources, output_dir).collect()
+
+    limit = {SCAN_LIMIT_SETTING: str(size // PIECES)}
+    with session_settings(spark, limit), changed_setting(spark, SPLIT_SIZE, "128m"):
+        assert most_tasks(spark, ask) >= PIECES
