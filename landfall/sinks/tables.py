@@ -3,7 +3,7 @@
 import json
 import secrets
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall import files, scratch
 from landfall.frames import Columns, empty_frame, local_frame, schema_text
 from landfall.operators.id_sets import within_id_ranges
-from landfall.session import limit_scans, scan_limit, unsorted_writes
+from landfall.session import for_unsorted_write, limit_scans, scan_limit
 from landfall.sinks.large_files import gather_files
 
 # Rows of a partition that are written with the same value in this column go to the same file.
@@ -197,25 +197,25 @@ class ParquetTable:
         return rows.selectExpr(*casts, *{FILE_NUMBER}.intersection(rows.columns))
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
-        layout, rows, settings = self.layout, self._conform(rows), nullcontext()
-        if FILE_NUMBER in rows.columns:
-            rows, settings = self._by_file(rows), unsorted_writes(rows.sparkSession)
-        elif layout.partition_by and layout.rebalance:
-            rows = self._in_id_order(rows.hint("rebalance", *layout.partition_by))
-        else:
-            rows = self._in_id_order(rows)
-        writer = rows.write.partitionBy(*layout.partition_by).options(**options)
-        # A file can be split among tasks only between its row groups.
-        writer = writer.option("parquet.block.size", scan_limit(self.spark))
-        with settings:
+        with self._arranged(self._conform(rows)) as arranged:
+            writer = arranged.write.partitionBy(*self.layout.partition_by).options(**options)
+            # A file can be split among tasks only between its row groups.
+            writer = writer.option("parquet.block.size", scan_limit(self.spark))
             writer.parquet(self.path, mode=mode)
 
+    def _arranged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        if FILE_NUMBER in rows.columns:
+            return self._by_file(rows)
+        if self.layout.partition_by and self.layout.rebalance:
+            rows = rows.hint("rebalance", *self.layout.partition_by)
+        return nullcontext(self._in_id_order(rows))
+
     def _in_id_order(self, rows: DataFrame) -> DataFrame:
         if not self.layout.id_column:
             return rows
         return rows.sortWithinPartitions(*self.layout.partition_by, self.layout.id_column)
 
-    def _by_file(self, rows: DataFrame) -> DataFrame:
+    def _by_file(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
         """Give each numbered file a task of its own. One count per file is collected."""
         layout, file = self.layout, [*self.layout.partition_by, FILE_NUMBER]
         sizes = rows.groupBy(*file).count().collect()
@@ -225,5 +225,6 @@ class ParquetTable:
         placed = rows.join(F.broadcast(tasks), same_file)
         placed = placed.select(*(rows[name] for name in layout.columns), "_task")
         if layout.id_column and any(size[-1] > SMALL_FILE_ROWS for size in sizes):
-            return gather_files(placed, "_task", len(sizes), layout.id_column)
-        return self._in_id_order(placed.repartitionById(len(sizes) or 1, "_task").drop("_task"))
+            return for_unsorted_write(gather_files(placed, "_task", len(sizes), layout.id_column))
+        placed = placed.repartitionById(len(sizes) or 1, "_task").drop("_task")
+        return nullcontext(self._in_id_order(placed))

@@ -113,7 +113,8 @@ def plans_run(spark: SparkSession, action: Callable[[], object]) -> list[str]:
     first = last_query()
     action()
     queries = map(store.execution, range(first + 1, last_query()))
-    return [query.get().physicalPlanDescription() for query in queries if query.isDefined()]
+    ran = (query.get().physicalPlanDescription() for query in queries if query.isDefined())
+    return [plan for plan in ran if "CreateViewCommand" not in plan]
 
 
 def run_sql(query: str, folder: str | Path) -> duckdb.DuckDBPyRelation:

@@ -172,3 +172,17 @@ def test_a_period_of_a_large_star_is_read_by_many_tasks(spark, tmp_path, output_
     limit = {SCAN_LIMIT_SETTING: str(size // PIECES)}
     with session_settings(spark, limit), changed_setting(spark, SPLIT_SIZE, "128m"):
         assert most_tasks(spark, ask) >= PIECES
+
+
+def test_an_unsorted_write_leaves_the_writes_of_other_threads_alone(
+    spark, odd_sources, monkeypatch
+):
+    seen, write = set(), DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        seen.add(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    quality.require_primary_keys(spark, odd_sources)
+    assert seen == {"0"}
