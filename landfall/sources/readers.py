@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall import files
 from landfall.frames import Columns, empty_frame, schema_text
-from landfall.session import limit_scans
+from landfall.session import limit_scans, widen_shuffles
 from landfall.sources.csv_files import Load, read_csv
 from landfall.sources.layouts import SourceLayout
 from landfall.sources.monthly_files import list_monthly_files, month_of_path, monthly_file_glob
@@ -83,7 +83,13 @@ def read_records(
     if source.format == SAS_FORMAT:
         rows = read_sas(spark, paths, _stored_columns(source, layout), **source.options)
         return _conform(rows, source, layout)
-    return _scan(spark, partial(spark.read.load, paths), source, layout, paths)
+
+    def load(*arguments, **options) -> DataFrame:
+        stored = spark.read.load(paths, *arguments, **options)
+        widen_shuffles(spark, stored)
+        return stored
+
+    return _scan(spark, load, source, layout, paths)
 
 
 def stream_source(spark: SparkSession, sources: Sources, layout: SourceLayout) -> DataFrame:

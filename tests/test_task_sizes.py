@@ -1,5 +1,6 @@
 """A larger input gets more tasks instead of larger ones, and rows are not moved needlessly."""
 
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from landfall import insights, loads, plans, quality, streaming
 from landfall.operators.joins import BROADCAST_LIMIT_SETTING
-from landfall.session import SCAN_LIMIT_SETTING, changed_setting, limit_scans, size_setting
+from landfall.session import (
+    SCAN_LIMIT_SETTING,
+    changed_setting,
+    limit_scans,
+    size_setting,
+    widen_shuffles,
+)
 from landfall.sinks.merges import overwrite_distinct, upsert
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
@@ -25,10 +32,19 @@ from tests.support import (
 )
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 VISITS = TableLayout("visits", {"id": "bigint", "year": "int", "version": "int"}, ("year",), "id")
 PIECES = 40
 
 
+@pytest.fixture(autouse=True)
+def narrow_shuffles(spark):
+    """Keep the width that one test's input asked for from reaching another test."""
+    spark.conf.unset(SHUFFLE_WIDTH)
+    yield
+    spark.conf.unset(SHUFFLE_WIDTH)
+
+
 @pytest.fixture
 def large_sources(spark, tmp_path):
     """Sources with a file of arrivals that is `PIECES` times what one task may read."""
@@ -69,6 +85,11 @@ def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
     return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
+def fewest_partitions(plan: str) -> int:
+    """The number of partitions in the narrowest shuffle by key of a plan."""
+    return min(map(int, re.findall(r"Exchange (?:hash|range)partitioning\(.*, (\d+)\), ", plan)))
+
+
 @pytest.mark.parametrize(("given", "used"), [("1g", 16 << 20), ("128MB", 16 << 20), ("2k", 2048)])
 def test_the_size_of_a_scan_is_lowered_but_never_raised(spark, given, used):
     with changed_setting(spark, SPLIT_SIZE, given):
@@ -186,3 +207,22 @@ def test_an_unsorted_write_leaves_the_writes_of_other_threads_alone(
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     quality.require_primary_keys(spark, odd_sources)
     assert seen == {"0"}
+
+
+def test_the_repeats_of_a_large_source_are_found_in_many_partitions(spark, large_sources, capsys):
+    counts = quality.source_row_counts(spark, large_sources)
+    counts.explain()
+    assert fewest_partitions(capsys.readouterr().out) >= PIECES
+    assert_same_rows(counts.where("NOT is_empty"), [("raw_arrivals", 400, 400, 0, False)])
+
+
+def test_shuffles_are_never_narrowed(spark, large_sources):
+    spark.conf.set(SHUFFLE_WIDTH, "5000")
+    quality.source_row_counts(spark, large_sources)
+    assert spark.conf.get(SHUFFLE_WIDTH) == "5000"
+
+
+def test_rows_of_small_or_unknown_size_leave_shuffles_alone(spark):
+    widen_shuffles(spark, spark.range(1000))
+    widen_shuffles(spark, spark.sparkContext.parallelize([(1, 2)]).toDF("a int, b int").drop("b"))
+    assert spark.conf.get(SHUFFLE_WIDTH, None) is None
