@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall import scratch
 from landfall.plans.arrivals import convert_reports
+from landfall.session import widen_shuffles
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.layouts import RAW_ARRIVALS
 from landfall.sources.readers import Sources, stream_source
@@ -30,6 +31,9 @@ def run_stream(
     """
 
     def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+        # A batch has a session of its own, but a stored table joins it in the warehouse's.
+        for spark in (batch.sparkSession, warehouse.spark):
+            widen_shuffles(spark, batch)
         with scratch.scope(warehouse.spark):
             apply_batch(batch, batch_id)
 

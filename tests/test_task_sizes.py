@@ -226,3 +226,9 @@ def test_rows_of_small_or_unknown_size_leave_shuffles_alone(spark):
     widen_shuffles(spark, spark.range(1000))
     widen_shuffles(spark, spark.sparkContext.parallelize([(1, 2)]).toDF("a int, b int").drop("b"))
     assert spark.conf.get(SHUFFLE_WIDTH, None) is None
+
+
+def test_a_large_streamed_batch_is_merged_in_many_partitions(spark, large_sources, written):
+    facts = streaming.stream_arrivals_ingest(spark, large_sources)
+    assert fewest_partitions(written["immigrations_streamed"]) >= PIECES
+    assert_same_rows(facts.select("immigration_id"), zip(range(400)))
