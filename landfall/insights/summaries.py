@@ -9,6 +9,7 @@ from landfall.operators.joins import lookup
 from landfall.operators.keys import all_present
 from landfall.plans.arrivals import ARRIVAL_ID, read_reports
 from landfall.plans.ports import read_ports
+from landfall.session import widen_shuffles
 from landfall.sinks.tables import TableLayout
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.readers import Sources
@@ -71,4 +72,7 @@ def roll_up_geography(reports: DataFrame, ports: DataFrame) -> DataFrame:
 
 def arrivals_geography_rollup(spark: SparkSession, sources: Sources) -> DataFrame:
     """Summarise monthly arrivals by port, by state and in total, in one table for drill-down."""
-    return roll_up_geography(read_reports(spark, sources), read_ports(spark, sources))
+    reports = read_reports(spark, sources)
+    # A report whose id has no neighbours takes a mask of its own at each of the three levels.
+    widen_shuffles(spark, reports, copies=3)
+    return roll_up_geography(reports, read_ports(spark, sources))

@@ -232,3 +232,11 @@ def test_a_large_streamed_batch_is_merged_in_many_partitions(spark, large_source
     facts = streaming.stream_arrivals_ingest(spark, large_sources)
     assert fewest_partitions(written["immigrations_streamed"]) >= PIECES
     assert_same_rows(facts.select("immigration_id"), zip(range(400)))
+
+
+def test_a_large_rollup_has_partitions_for_all_three_levels(spark, large_sources, capsys):
+    levels = insights.arrivals_geography_rollup(spark, large_sources)
+    levels.explain()
+    assert fewest_partitions(capsys.readouterr().out) >= 3 * PIECES
+    expected = [("port", 400), ("state", 400), ("total", 400)]
+    assert_same_rows(levels.select("level", "arrivals"), expected)
