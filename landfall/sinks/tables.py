@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall import files, scratch
 from landfall.frames import Columns, empty_frame, local_frame, schema_text
 from landfall.operators.id_sets import within_id_ranges
-from landfall.session import for_unsorted_write, limit_scans, scan_limit
+from landfall.session import for_unsorted_write, limit_scans, scan_limit, widen_shuffles
 from landfall.sinks.large_files import gather_files
 
 # Rows of a partition that are written with the same value in this column go to the same file.
@@ -74,7 +74,9 @@ class ParquetTable:
             return empty_frame(self.spark, self.layout.columns)
         limit_scans(self.spark)
         columns = self.layout.columns
-        return self.spark.read.schema(schema_text(columns)).parquet(self.path).select(*columns)
+        stored = self.spark.read.schema(schema_text(columns)).parquet(self.path)
+        widen_shuffles(self.spark, stored)
+        return stored.select(*columns)
 
     def partitions(self) -> set[str]:
         """Name the partitions that have a folder."""

@@ -240,3 +240,18 @@ def test_a_large_rollup_has_partitions_for_all_three_levels(spark, large_sources
     assert fewest_partitions(capsys.readouterr().out) >= 3 * PIECES
     expected = [("port", 400), ("state", 400), ("total", 400)]
     assert_same_rows(levels.select("level", "arrivals"), expected)
+
+
+def test_a_large_star_is_sorted_and_asked_in_many_partitions(
+    spark, large_sources, output_dir, written, capsys
+):
+    jobs = ["build_arrivals_fact", "build_country_dimension", "build_demographics_dimension"]
+    for job in jobs:
+        plans.build_star_schema(spark, large_sources, output_dir, [job])
+    assert fewest_partitions(written["immigrations"]) >= PIECES
+
+    size = sum(path.stat().st_size for path in Path(output_dir, "immigrations").rglob("*.parquet"))
+    reader = spark.newSession()
+    reader.conf.set(SCAN_LIMIT_SETTING, str(size // PIECES))
+    insights.star_period_report(reader, large_sources, output_dir).explain()
+    assert fewest_partitions(capsys.readouterr().out) >= PIECES
